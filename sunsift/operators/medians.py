@@ -1,0 +1,45 @@
+"""Exact medians of groups of any size."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from sunsift.operators.joins import lookup
+from sunsift.workspace import materialize
+
+MAX_VALUES_IN_TASK = 1_000_000
+
+
+def exact_medians(
+    rows: DataFrame,
+    keys: Sequence[str],
+    value: str,
+    max_values_in_task: int = MAX_VALUES_IN_TASK,
+    sketch_accuracy: int = 10_000,
+) -> DataFrame:
+    """The ``count`` and the exact ``median`` of a double column, per key.
+
+    Spark's ``median`` holds a group's distinct values in one task. For a group beyond
+    ``max_values_in_task``, a quantile sketch first brackets the middle, and all values are clamped
+    into the bracket. That leaves the median as it is, but few distinct values.
+    """
+    values = rows.select(*keys, value)
+    large = values.groupBy(*keys).count().where(f"count > {max_values_in_task}")
+    distinct_values = large.agg(F.max("count")).collect()[0][0] or 0
+
+    # Wide enough for the sketch's rank error and for the two middle values.
+    margin = 2 / sketch_accuracy + 2 / max_values_in_task
+    share_kept = 2 * (margin + 2 / sketch_accuracy)
+    if share_kept >= 1:
+        raise ValueError("The task limit and the sketch accuracy are too small to narrow a group.")
+    bracket = F.percentile_approx(value, [0.5 - margin, 0.5 + margin], sketch_accuracy)
+    while distinct_values > max_values_in_task:
+        brackets = lookup(values, large, keys, "left_semi").groupBy(*keys).agg(bracket.alias("bracket"))
+        values = lookup(values, materialize(brackets), keys).selectExpr(
+            *keys, f"greatest(bracket[0], least(bracket[1], {value})) AS {value}"
+        )
+        distinct_values *= share_kept
+    return values.groupBy(*keys).agg(F.expr("count(*) AS count"), F.median(value).alias("median"))
