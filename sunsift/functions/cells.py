@@ -32,32 +32,24 @@ def parse_date(cell: Column) -> Column:
     return F.regexp_extract(strip(cell), _DATE, 1).try_cast("date")
 
 
-def parse_decimal(cell: Column, sql_type: str) -> Column:
-    """Decimal notation with optional sign and exponent, rounded half away from zero.
+def parse_number(cell: Column, sql_type: str, thousands_commas: bool = False) -> Column:
+    """Decimal notation with optional sign and exponent; commas only if ``thousands_commas``.
 
-    Spark's own cast is too lenient (it reads other scripts' digits) and stalls or fails on huge
-    exponents. So all but plain numbers are screened by a pattern and by their magnitude first.
+    A decimal type rounds half away from zero. An ``int`` cuts toward zero, as spreadsheets write 3
+    as '3.0'. Spark's own cast is too lenient (it reads other scripts' digits) and stalls on huge
+    exponents, so all but plain numbers are first screened by a pattern and by their magnitude.
     """
-    text = strip(cell)
+    text = F.replace(strip(cell), F.lit(",")) if thousands_commas else strip(cell)
     magnitude = F.abs(text.try_cast("double"))
     screened = F.when(magnitude < 1e-38, "0").when(magnitude < 1e38, text)
     number = F.when(cell.rlike(_PLAIN_NUMBER), cell).when(text.rlike(_NUMBER), screened)
-    return number.try_cast(sql_type)
-
-
-def parse_integer(cell: Column) -> Column:
-    """Any decimal notation, cut toward zero: spreadsheets write 3 as '3.0'."""
-    return parse_decimal(cell, "decimal(38,28)").try_cast("int")
+    return (number.try_cast("decimal(38,28)") if sql_type == "int" else number).try_cast(sql_type)
 
 
 def parse_cell(cell: Column, sql_type: str, thousands_commas: bool = False) -> Column:
-    """Read a cell as ``sql_type``. With ``thousands_commas``, commas in numbers are ignored."""
-    parsers = {"string": parse_text, "boolean": parse_boolean, "date": parse_date}
-    if sql_type in parsers:
-        return parsers[sql_type](cell)
-    if thousands_commas:
-        cell = F.replace(cell, F.lit(","))
-    return parse_integer(cell) if sql_type == "int" else parse_decimal(cell, sql_type)
+    """Read a cell as ``sql_type``."""
+    parser = {"string": parse_text, "boolean": parse_boolean, "date": parse_date}.get(sql_type)
+    return parser(cell) if parser else parse_number(cell, sql_type, thousands_commas)
 
 
 def range_bounds(cell: Column) -> Column:
