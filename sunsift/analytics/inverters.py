@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sunsift.functions.channels import call, per_tracker, round4, total
@@ -24,13 +24,19 @@ def outages(validated: DataFrame) -> DataFrame:
     site_day = ["site_name", "reading_date"]
     best = call("greatest", CURRENTS)
     dark = validated.where(f"{best} <= 0").select(*READING_KEY).distinct()
-    producing = validated.where(f"{best} > 0").groupBy(*site_day).agg(F.expr("true AS site_producing"))
+    producing = (
+        validated.where(f"{best} > 0").groupBy(*site_day).agg(F.expr("true AS site_producing"))
+    )
     return runs_of_days(
-        lookup(dark, producing, site_day), INVERTER, "int(count(site_producing)) AS days_site_producing"
+        lookup(dark, producing, site_day),
+        INVERTER,
+        "int(count(site_producing)) AS days_site_producing",
     )
 
 
-def peer_deviations(validated: DataFrame, inverter_aliases: DataFrame, rulebook: DataFrame) -> DataFrame:
+def peer_deviations(
+    validated: DataFrame, inverter_aliases: DataFrame, rulebook: DataFrame
+) -> DataFrame:
     """Each reading's power per installed kW against the median of its site on that day."""
     site_day = ["site_id", "reading_date"]
     counts = "idc_{n} IS NOT NULL AND vdc_{n} IS NOT NULL AND dc_load_kw_{n} > 0"
@@ -48,18 +54,24 @@ def peer_deviations(validated: DataFrame, inverter_aliases: DataFrame, rulebook:
     )
     return (
         lookup(ratios, medians, site_day, "inner")
-        .selectExpr(*ratios.columns, "peers", "site_median", "100 * load_ratio / site_median AS percent_of_median")
+        .selectExpr(
+            *ratios.columns,
+            "peers",
+            "site_median",
+            "100 * load_ratio / site_median AS percent_of_median",
+        )
         .selectExpr("*", f"{round4('percent_of_median')} <= {LOW_PERCENT_OF_MEDIAN} AS is_low")
     )
 
 
 def reporting_gaps(validated: DataFrame) -> DataFrame:
     """The runs of days without a device's data, from its first day up to the table's last."""
+    by_device = Window.partitionBy("site_id", "hw_id").orderBy("reading_date")
     return (
         validated.where(f"site_id IS NOT NULL AND {call('coalesce', READINGS)} IS NOT NULL")
         .select("site_id", "hw_id", "reading_date")
         .distinct()
-        .selectExpr("*", "lead(reading_date) OVER (PARTITION BY site_id, hw_id ORDER BY reading_date) AS next_date")
+        .withColumn("next_date", F.lead("reading_date").over(by_device))
         .withColumn("horizon", validated.select(F.max("reading_date")).scalar())
         .selectExpr("*", "coalesce(date_sub(next_date, 1), horizon) AS last_missing")
         .where("last_missing > reading_date")
@@ -92,7 +104,9 @@ def stuck_readings(validated: DataFrame, min_days: int = 3) -> DataFrame:
     )
     return (
         runs_of_days(repeats, INVERTER)
-        .selectExpr(*INVERTER, "date_sub(first_date, 1) AS first_date", "last_date", "days + 1 AS days")
+        .selectExpr(
+            *INVERTER, "date_sub(first_date, 1) AS first_date", "last_date", "days + 1 AS days"
+        )
         .where(f"days >= {min_days}")
     )
 
@@ -101,7 +115,9 @@ def device_history(validated: DataFrame) -> DataFrame:
     """Which device sat at each inverter position from when to when."""
     position = ["site_id", "inverter_key"]
     in_time = f"OVER (PARTITION BY {', '.join(position)} ORDER BY reading_date)"
-    keyed = validated.where("site_id IS NOT NULL").withColumn("inverter_key", name_key("inverter_name"))
+    keyed = validated.where("site_id IS NOT NULL").withColumn(
+        "inverter_key", name_key("inverter_name")
+    )
     return (
         first_per_key(keyed, [*position, "reading_date"], [F.desc("validated_id")])
         .selectExpr(

@@ -16,11 +16,12 @@ _WEAK_STRINGS = count_true(per_tracker(is_weak("deviation_{n}")))
 def site_daily_health(validated: DataFrame, sites: DataFrame) -> DataFrame:
     """Per site and day: reporting inverters, weak strings, mean deviation and DC power."""
     watts = per_tracker("double(idc_{n}) * double(vdc_{n})")
+    deviations = total(per_tracker("deviation_{n}"))
     figures = {
         "inverter_rows": "count(*)",
         "strings": f"sum({_STRINGS})",
         "weak_strings": f"sum({_WEAK_STRINGS})",
-        "mean_deviation": f"try_divide(sum({total(per_tracker('deviation_{n}'))}), sum({_STRINGS}))",
+        "mean_deviation": f"try_divide(sum({deviations}), sum({_STRINGS}))",
         "power_kw": f"sum(IF({call('coalesce', watts)} IS NULL, NULL, {total(watts)})) / 1000",
     }
     days = (
@@ -37,7 +38,9 @@ def manufacturer_rollup(validated: DataFrame, sites: DataFrame) -> DataFrame:
     by_site = (
         with_deviations(validated)
         .groupBy("site_id")
-        .agg(F.expr(f"sum({_STRINGS}) AS readings"), F.expr(f"sum({_WEAK_STRINGS}) AS weak_readings"))
+        .agg(
+            F.expr(f"sum({_STRINGS}) AS readings"), F.expr(f"sum({_WEAK_STRINGS}) AS weak_readings")
+        )
         .where("readings > 0")
     )
     makes = sites.selectExpr("site_id", "manufacturer", "year(commission_date) AS commission_year")
@@ -45,7 +48,7 @@ def manufacturer_rollup(validated: DataFrame, sites: DataFrame) -> DataFrame:
         by_site.join(makes, "site_id")
         .rollup("manufacturer", "commission_year")
         .agg(
-            F.expr("CASE grouping_id() WHEN 0 THEN 'year' WHEN 1 THEN 'manufacturer' ELSE 'all' END AS level"),
+            F.expr("decode(grouping_id(), 0, 'year', 1, 'manufacturer', 'all') AS level"),
             F.expr("count(*) AS site_count"),
             F.expr("sum(readings) AS readings"),
             F.expr("sum(weak_readings) AS weak_readings"),

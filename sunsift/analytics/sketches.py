@@ -26,7 +26,9 @@ def deviation_quantiles(validated: DataFrame, accuracy: int = 1000) -> DataFrame
         .groupBy("reading_date", "measurement_type")
         .agg(
             F.expr("count(*) AS readings"),
-            F.percentile_approx(F.expr(deviation("value", "best")), list(QUANTILES.values()), accuracy).alias("quantiles"),
+            F.percentile_approx(
+                F.expr(deviation("value", "best")), list(QUANTILES.values()), accuracy
+            ).alias("quantiles"),
         )
         .selectExpr("*", *(f"quantiles[{i}] AS {name}" for i, name in enumerate(QUANTILES)))
         .drop("quantiles")
@@ -38,12 +40,19 @@ def reporting_devices(readings: DataFrame, log2_registers: int = 14) -> DataFram
 
     Only days are sketched; weeks and months are unions of their sketches.
     """
-    periods = "'day', reading_date, 'week', trunc(reading_date, 'week'), 'month', trunc(reading_date, 'month')"
+    periods = """
+        'day', reading_date,
+        'week', trunc(reading_date, 'week'),
+        'month', trunc(reading_date, 'month')
+    """
     return (
         readings.selectExpr("reading_date", "trim(hw_id) AS device")
         .where("reading_date IS NOT NULL AND device != ''")
         .groupBy("reading_date")
-        .agg(F.expr("count(*) AS row_count"), F.hll_sketch_agg("device", log2_registers).alias("sketch"))
+        .agg(
+            F.expr("count(*) AS row_count"),
+            F.hll_sketch_agg("device", log2_registers).alias("sketch"),
+        )
         .selectExpr("row_count", "sketch", f"stack(3, {periods}) AS (grain, period_start)")
         .groupBy("grain", "period_start")
         .agg(

@@ -35,7 +35,10 @@ def weak_episodes(validated: DataFrame, min_days: int = MIN_EPISODE_DAYS) -> Dat
     """The runs of consecutive days on which a string is weak, and whether they still last."""
     whole_series = f"OVER ({BY_INVERTER} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING)"
     days = one_row_per_day(validated, CURRENTS).selectExpr(
-        "*", *per_tracker(f"max(IF(idc_{{n}} IS NULL, NULL, reading_date)) {whole_series} AS last_read_{{n}}")
+        "*",
+        *per_tracker(
+            f"max(IF(idc_{{n}} IS NULL, NULL, reading_date)) {whole_series} AS last_read_{{n}}"
+        ),
     )
     episodes = runs_of_days(
         string_readings(days, last_read="last_read_{n}").where("weak"),
@@ -50,7 +53,9 @@ def weak_episodes(validated: DataFrame, min_days: int = MIN_EPISODE_DAYS) -> Dat
 def worst_strings(validated: DataFrame, per_site: int = 5) -> DataFrame:
     """Each site's strings that lost the most current on their weak days."""
     string = ["hw_id", "inverter_name", "string_number"]
-    rows = validated.where("site_id IS NOT NULL").selectExpr("*", f"{call('greatest', CURRENTS)} AS best")
+    rows = validated.where("site_id IS NOT NULL").selectExpr(
+        "*", f"{call('greatest', CURRENTS)} AS best"
+    )
     losses = (
         string_readings(rows, amps="idc_{n}")
         .groupBy("site_id", *string)
@@ -73,7 +78,9 @@ def category_transitions(validated: DataFrame) -> DataFrame:
         *per_tracker("deviation_{n}"),
         *per_tracker(f"lag(deviation_{{n}}) OVER ({BY_INVERTER}) AS previous_{{n}}"),
     )
-    moves = tracker_rows("string_number", before=round4("previous_{n}"), after=round4("deviation_{n}"))
+    moves = tracker_rows(
+        "string_number", before=round4("previous_{n}"), after=round4("deviation_{n}")
+    )
     return (
         days.where("days_since = 1")
         .selectExpr(moves)
@@ -83,21 +90,30 @@ def category_transitions(validated: DataFrame) -> DataFrame:
             F.expr(f"{current_category('after')} AS to_category"),
         )
         .agg(F.expr("count(*) AS transitions"))
-        .selectExpr("*", "transitions / sum(transitions) OVER (PARTITION BY from_category) AS share")
+        .selectExpr(
+            "*", "transitions / sum(transitions) OVER (PARTITION BY from_category) AS share"
+        )
     )
 
 
-def strings_down(validated: DataFrame, inverter_aliases: DataFrame, rulebook: DataFrame) -> DataFrame:
+def strings_down(
+    validated: DataFrame, inverter_aliases: DataFrame, rulebook: DataFrame
+) -> DataFrame:
     """The trackers that deliver the current of fewer strings than they have, and the lost kW.
 
     The tracker with the most current per string shows what one string gives. Doubles pick out the
     few suspects, whose count of working strings is then settled in whole numbers.
     """
-    designed = with_design(validated, inverter_aliases, rulebook, ["strings_per_mppt", "dc_load_kw"])
+    designed = with_design(
+        validated, inverter_aliases, rulebook, ["strings_per_mppt", "dc_load_kw"]
+    )
     counted = f"IF(idc_{{n}} >= 0 AND strings_per_mppt_{{n}} > 0, {ticks('idc_{n}')}, NULL)"
     unit = call("greatest", per_tracker("try_divide(current_{n}, strings_per_mppt_{n})"))
     trackers = tracker_rows(
-        "mppt_no", current="current_{n}", strings_per_mppt="strings_per_mppt_{n}", dc_load_kw="dc_load_kw_{n}"
+        "mppt_no",
+        current="current_{n}",
+        strings_per_mppt="strings_per_mppt_{n}",
+        dc_load_kw="dc_load_kw_{n}",
     )
     working_by = (
         "(CAST(current * 2 AS decimal(15)) * strings_per_mppt_{n} + bigint(current_{n}))"
@@ -108,7 +124,9 @@ def strings_down(validated: DataFrame, inverter_aliases: DataFrame, rulebook: Da
         .selectExpr("*", f"{unit} AS unit")
         .selectExpr("*", trackers)
         .where("current < unit * (strings_per_mppt - 0.4D)")
-        .selectExpr("*", f"int(strings_per_mppt - {call('least', per_tracker(working_by))}) AS strings_down")
+        .selectExpr(
+            "*", f"int(strings_per_mppt - {call('least', per_tracker(working_by))}) AS strings_down"
+        )
         .where("strings_down >= 1")
         .selectExpr(
             "validated_id",
@@ -128,12 +146,24 @@ def baseline_drops(validated: DataFrame, window_days: int = 14, min_days: int =
     days = with_deviations(one_row_per_day(validated, CURRENTS)).selectExpr(
         "*", *per_tracker(f"collect_list(deviation_{{n}}) {preceding} AS recent_{{n}}")
     )
-    strings = tracker_rows("string_number", deviation="deviation_{n}", recent="sort_array(recent_{n})")
-    median = "(get(recent, int((size(recent) - 1) DIV 2)) + get(recent, int(size(recent) DIV 2))) / 2"
+    strings = tracker_rows(
+        "string_number", deviation="deviation_{n}", recent="sort_array(recent_{n})"
+    )
+    median = (
+        "(get(recent, int((size(recent) - 1) DIV 2)) + get(recent, int(size(recent) DIV 2))) / 2"
+    )
     return (
         days.selectExpr(*INVERTER, "reading_date", strings)
-        .selectExpr(*STRING, "reading_date", "deviation", f"{median} AS baseline", "size(recent) AS baseline_days")
-        .where(f"baseline_days >= {min_days} AND {round4('deviation - baseline')} <= {WEAK_CURRENT}")
+        .selectExpr(
+            *STRING,
+            "reading_date",
+            "deviation",
+            f"{median} AS baseline",
+            "size(recent) AS baseline_days",
+        )
+        .where(
+            f"baseline_days >= {min_days} AND {round4('deviation - baseline')} <= {WEAK_CURRENT}"
+        )
     )
 
 

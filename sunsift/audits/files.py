@@ -33,7 +33,9 @@ def profile_daily_files(cleaned: DataFrame) -> DataFrame:
 def coercion_losses(sheet_rows: DataFrame) -> DataFrame:
     """Per upload and typed column: the cells that are empty, read and lost, and the top loss."""
     typed = {name: sql_type for name, sql_type in PAYLOAD.items() if sql_type != "string"}
-    unread = call("array", (f"IF({name} IS NULL, coalesce({name}_cell, ''), NULL)" for name in typed))
+    unread = call(
+        "array", (f"IF({name} IS NULL, coalesce({name}_cell, ''), NULL)" for name in typed)
+    )
     # The text is null for a cell that was read, and empty for an empty one.
     texts = (
         with_values(daily_cells(sheet_rows), typed)

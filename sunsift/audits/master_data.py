@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sunsift.functions.text import name_key
-from sunsift.operators.checks import configure_checks, run_checks
+from sunsift.operators.checks import configure_checks, run_checks, single_tests
 from sunsift.operators.design_sheets import designed_sites
 from sunsift.operators.joins import lookup
 from sunsift.operators.merge import union_all, upsert
@@ -62,7 +62,9 @@ def broken_links(tables: Tables) -> DataFrame:
     """Per foreign key: the rows that leave it null, and those that point to nothing."""
 
     def audit(link: Link) -> DataFrame:
-        parents = tables.read(link.parent).selectExpr(f"{link.parent.id_column} AS id", "true AS found")
+        parents = tables.read(link.parent).selectExpr(
+            f"{link.parent.id_column} AS id", "true AS found"
+        )
         return (
             tables.read(link.child)
             .groupBy(F.col(link.column).alias("id"))
@@ -83,7 +85,9 @@ def broken_links(tables: Tables) -> DataFrame:
 
 def site_code_conflicts(sites: DataFrame, design_rows: DataFrame) -> DataFrame:
     """The sites whose code would be shared or too long once the design rows are loaded."""
-    coded = upsert(sites.select("site_name", "site_code"), designed_sites(design_rows), ["site_name"])
+    coded = upsert(
+        sites.select("site_name", "site_code"), designed_sites(design_rows), ["site_name"]
+    )
     coded = checkpoint(coded.where("site_code IS NOT NULL"))
     holders = coded.groupBy("site_code").agg(F.expr("count(*) AS sites_with_code"))
     problems = f"""array(
@@ -98,7 +102,7 @@ def site_code_conflicts(sites: DataFrame, design_rows: DataFrame) -> DataFrame:
 
 
 def reconcile_capacity(sites: DataFrame, rulebook: DataFrame) -> DataFrame:
-    """Per site: its declared capacity against that of its rules, and the rules that don't add up."""
+    """Each site's declared capacity against that of its rules, and the rules that don't add up."""
     keyed = rulebook.withColumn("inverter_key", name_key("inverter_name"))
     totals = (
         first_per_key(keyed, ["site_id", "inverter_key", "mppt_no"], ["metadata_id"])
@@ -106,7 +110,9 @@ def reconcile_capacity(sites: DataFrame, rulebook: DataFrame) -> DataFrame:
         .agg(
             F.expr("count(*) AS rules"),
             F.expr("sum(dc_load_kw) AS rulebook_kw"),
-            F.expr("count_if(bigint(strings_per_mppt) * modules_per_string != total_modules) AS wrong"),
+            F.expr(
+                "count_if(bigint(strings_per_mppt) * modules_per_string != total_modules) AS wrong"
+            ),
         )
     )
     return sites.join(totals, "site_id", "left").selectExpr(
@@ -127,7 +133,9 @@ def rulebook_coverage(staged: DataFrame, master: MasterData) -> DataFrame:
         .agg(F.expr("count(*) AS staged_rows"), F.expr("max(reading_date) AS last_date"))
     )
     at_site = with_site(names, master.sites, master.site_aliases).where("site_id IS NOT NULL")
-    listed = master.rulebook.select("site_id", name_key("inverter_name").alias("inverter_key"), "mppt_no")
+    listed = master.rulebook.select(
+        "site_id", name_key("inverter_name").alias("inverter_key"), "mppt_no"
+    )
     return (
         union_all([with_inverter_key(at_site, master.inverter_aliases), listed.distinct()])
         .groupBy("site_id", "inverter_key")
@@ -157,24 +165,21 @@ def design_change_impact(store: Store, design_rows: DataFrame) -> DataFrame:
         merge_rules(change, design_rows)
 
     checks = configure_checks(store.read(RULE_CONFIG))
-    found = "coalesce(arrays_zip(issues.issue_type, issues.mppt_no), array())"
     rows = store.read(STAGING)
     for name, tables in (("before", store), ("after", trial)):
         checked = run_checks(rows, checks, MasterData.of(tables))
-        rows = checked.selectExpr(*rows.columns, f"{found} AS {name}")
+        rows = checked.selectExpr(*rows.columns, f"failed_tests AS {name}")
+    issue_types = F.lit([check.issue_type for check, _ in single_tests(checks)])
     return (
-        rows.selectExpr("upload_id", "before", "after", "explode(array_union(before, after)) AS issue")
-        .selectExpr(
-            "upload_id",
-            "issue.issue_type",
-            "array_contains(before, issue) AS before",
-            "array_contains(after, issue) AS after",
-        )
+        rows.groupBy("upload_id", "before", "after")
+        .count()
+        .select("*", F.posexplode(issue_types).alias("test", "issue_type"))
+        .where("getbit(before | after, test) = 1")
         .groupBy("upload_id", "issue_type")
         .agg(
-            F.expr("count_if(before) AS issues_before"),
-            F.expr("count_if(after) AS issues_after"),
-            F.expr("count_if(NOT after) AS cleared"),
-            F.expr("count_if(NOT before) AS raised"),
+            F.expr("sum(count * getbit(before, test)) AS issues_before"),
+            F.expr("sum(count * getbit(after, test)) AS issues_after"),
+            F.expr("sum(count * getbit(before & ~after, test)) AS cleared"),
+            F.expr("sum(count * getbit(after & ~before, test)) AS raised"),
         )
     )

@@ -5,7 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sunsift.functions.channels import CURRENT, TICKS_PER_UNIT, VOLTAGE, call, count_true, ticks, total
+from sunsift.functions.channels import (
+    CURRENT,
+    TICKS_PER_UNIT,
+    VOLTAGE,
+    call,
+    count_true,
+    ticks,
+    total,
+)
 from sunsift.functions.text import name_key
 from sunsift.operators.checks import ERROR, SITE_NOT_FOUND
 from sunsift.operators.joins import lookup
@@ -38,7 +46,9 @@ def channel_total_mismatches(staged: DataFrame) -> DataFrame:
         staged.selectExpr("staging_id", tests)
         .selectExpr("*", f"IF(measurement_type = '{CURRENT}', 1, channels) AS divisor")
         .where("channels > 0")
-        .where(f"({gap} - {fixed_tolerance} * divisor) * 100 > abs(channel_sum) * {TOLERANCE_PERCENT}")
+        .where(
+            f"({gap} - {fixed_tolerance} * divisor) * 100 > abs(channel_sum) * {TOLERANCE_PERCENT}"
+        )
         .selectExpr(
             "staging_id",
             "measurement_type",
@@ -119,7 +129,10 @@ def resend_changes(staged: DataFrame, validated: DataFrame) -> DataFrame:
     """Each validated value that the newest staged re-send of its reading would change."""
     sent = staged.dropna(subset=["upload_id", *READING_KEY])
     newest = first_per_key(sent, READING_KEY, [F.desc(name) for name in SEND_ORDER])
-    pairs = (f"struct('{n}' AS column_name, old.{n} AS old_value, new.{n} AS new_value)" for n in READINGS)
+    pairs = (
+        f"struct('{n}' AS column_name, old.{n} AS old_value, new.{n} AS new_value)"
+        for n in READINGS
+    )
     return (
         validated.alias("old")
         .join(newest.alias("new"), list(READING_KEY))
@@ -140,7 +153,9 @@ def spelling_duplicates(validated: DataFrame, inverter_aliases: DataFrame) -> Da
     repeated = rows.groupBy(*identity).count().where("count > 1").drop("count")
     twins = checkpoint(lookup(rows, repeated, identity, "left_semi"))
     kept = first_per_key(twins, identity, [F.desc("source_upload_id"), F.desc("validated_id")])
-    kept = kept.selectExpr(*identity, "validated_id AS kept_validated_id", "readings AS kept_readings")
+    kept = kept.selectExpr(
+        *identity, "validated_id AS kept_validated_id", "readings AS kept_readings"
+    )
     return (
         lookup(twins, kept, identity)
         .where("validated_id != kept_validated_id")
@@ -156,7 +171,11 @@ def spelling_duplicates(validated: DataFrame, inverter_aliases: DataFrame) -> Da
 
 
 def recoverable_rows(
-    history: DataFrame, issues: DataFrame, validated: DataFrame, sites: DataFrame, site_aliases: DataFrame
+    history: DataFrame,
+    issues: DataFrame,
+    validated: DataFrame,
+    sites: DataFrame,
+    site_aliases: DataFrame,
 ) -> DataFrame:
     """The history rows whose only error was a site that is known by now, and that are missed."""
     only_site_errors = (

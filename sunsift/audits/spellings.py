@@ -32,7 +32,10 @@ def suggest_site_aliases(staged: DataFrame, sites: DataFrame, site_aliases: Data
         .agg(F.expr("min(struct(distance, suggested_site_id, suggested_site_name)) AS nearest"))
     )
     return unknown.join(nearest, "site_key", "left").select(
-        *unknown.columns, "nearest.suggested_site_id", "nearest.suggested_site_name", "nearest.distance"
+        *unknown.columns,
+        "nearest.suggested_site_id",
+        "nearest.suggested_site_name",
+        "nearest.distance",
     )
 
 
@@ -66,12 +69,17 @@ def site_identity_clusters(staged: DataFrame) -> DataFrame:
     all pairs would.
     """
     uses = checkpoint(
-        staged.select(name_key("site_name").alias("site_key"), F.expr("nullif(trim(raw_site_id), '') AS raw_id"))
+        staged.select(
+            name_key("site_name").alias("site_key"),
+            F.expr("nullif(trim(raw_site_id), '') AS raw_id"),
+        )
         .where("site_key != ''")
         .distinct()
     )
     least = uses.groupBy("raw_id").agg(F.min("site_key").alias("least_key"))
-    roots = component_roots(lookup(uses, least, ["raw_id"], "inner").select("site_key", "least_key"))
+    roots = component_roots(
+        lookup(uses, least, ["raw_id"], "inner").select("site_key", "least_key")
+    )
     clustered = lookup(uses, roots.withColumnRenamed("node", "site_key"), ["site_key"]).selectExpr(
         "site_key", "raw_id", "coalesce(root, site_key) AS cluster_key"
     )

@@ -72,7 +72,13 @@ def issues_page(issues: DataFrame, size: int = ISSUES_SHOWN) -> DataFrame:
 
 def validated_page(validated: DataFrame, size: int = READINGS_SHOWN) -> DataFrame:
     return first_rows(validated, [F.desc("reading_date"), F.desc("validated_id")], size).selectExpr(
-        "validated_id", "position", *READING_KEY, "idc_total", "vdc_avg", "source_upload_id", "updated_at"
+        "validated_id",
+        "position",
+        *READING_KEY,
+        "idc_total",
+        "vdc_avg",
+        "source_upload_id",
+        "updated_at",
     )
 
 
@@ -83,12 +89,18 @@ def filter_monitoring(
     anomalies_only: bool = False,
 ) -> DataFrame:
     return _where_equal(
-        monitoring, site_name=site_name, measurement_type=measurement_type, is_anomaly=anomalies_only or None
+        monitoring,
+        site_name=site_name,
+        measurement_type=measurement_type,
+        is_anomaly=anomalies_only or None,
     )
 
 
 def filter_issues(
-    issues: DataFrame, upload_id: int | None = None, severity: str | None = None, issue_type: str | None = None
+    issues: DataFrame,
+    upload_id: int | None = None,
+    severity: str | None = None,
+    issue_type: str | None = None,
 ) -> DataFrame:
     return _where_equal(issues, upload_id=upload_id, severity=severity, issue_type=issue_type)
 
@@ -138,8 +150,14 @@ def issue_counters(issues: DataFrame) -> DataFrame:
 
 def filter_choices(monitored: DataFrame, issues: DataFrame, size: int = ISSUES_SHOWN) -> DataFrame:
     """The ordered values of each filter: all monitored sites, and what the issues page shows."""
-    names = monitored.selectExpr("'site' AS facet", "site_name AS value").where("value != ''").distinct()
-    sites = with_position(names, ["value"]).selectExpr("facet", "value", "int(position) AS position")
+    names = (
+        monitored.selectExpr("'site' AS facet", "site_name AS value")
+        .where("value != ''")
+        .distinct()
+    )
+    sites = with_position(names, ["value"]).selectExpr(
+        "facet", "value", "int(position) AS position"
+    )
     order = "IF(facet = 'upload_id', value, NULL) DESC, value"
     on_page = (
         issues_page(issues, size)

@@ -18,7 +18,8 @@ def issue_trend(issues: DataFrame) -> DataFrame:
 
     def issues_between(first_day: int, last_day: int) -> str:
         days = f"RANGE BETWEEN {first_day} PRECEDING AND {last_day} PRECEDING"
-        return f"coalesce(sum(issues) OVER (PARTITION BY issue_type ORDER BY unix_date(issue_date) {days}), 0)"
+        by_type = "PARTITION BY issue_type ORDER BY unix_date(issue_date)"
+        return f"coalesce(sum(issues) OVER ({by_type} {days}), 0)"
 
     return (
         issues.where("created_at IS NOT NULL")
@@ -29,14 +30,24 @@ def issue_trend(issues: DataFrame) -> DataFrame:
             F.expr(f"count_if(severity = '{WARNING}') AS warnings"),
             F.count_distinct(name_key("site_name")).alias("sites_affected"),
         )
-        .selectExpr("*", f"{issues_between(6, 0)} AS issues_7d", f"{issues_between(13, 7)} AS issues_prior_7d")
+        .selectExpr(
+            "*",
+            f"{issues_between(6, 0)} AS issues_7d",
+            f"{issues_between(13, 7)} AS issues_prior_7d",
+        )
     )
 
 
-def delivery_delays(staged: DataFrame, uploads: DataFrame, late_after_days: int = LATE_AFTER_DAYS) -> DataFrame:
+def delivery_delays(
+    staged: DataFrame, uploads: DataFrame, late_after_days: int = LATE_AFTER_DAYS
+) -> DataFrame:
     """Per site, how many days pass until a day's readings first arrive."""
-    arrivals = uploads.where("loaded_at IS NOT NULL").select("upload_id", utc_date("loaded_at").alias("arrival"))
-    sent = staged.select("upload_id", name_key("site_name").alias("site_key"), "reading_date").dropna()
+    arrivals = uploads.where("loaded_at IS NOT NULL").select(
+        "upload_id", utc_date("loaded_at").alias("arrival")
+    )
+    sent = staged.select(
+        "upload_id", name_key("site_name").alias("site_key"), "reading_date"
+    ).dropna()
     return (
         lookup(sent, arrivals, ["upload_id"], "inner")
         .groupBy("site_key", "reading_date")

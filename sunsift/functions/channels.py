@@ -41,6 +41,11 @@ def call(function: str, arguments: Iterable[str]) -> str:
     return f"{function}({', '.join(arguments)})"
 
 
+def text_array(texts: Iterable[str]) -> str:
+    """An array of constants from the code, which hold neither quotes nor backslashes."""
+    return call("array", (f"'{text}'" for text in texts))
+
+
 def total(values: Iterable[str]) -> str:
     """The sum of the non-null values; 0 if there are none."""
     return "(" + " + ".join(f"coalesce({value}, 0)" for value in values) + ")"
@@ -82,5 +87,7 @@ def is_weak(current_deviation: str) -> str:
 
 
 def current_category(rounded_deviation: str) -> str:
-    tests = (f"WHEN {rounded_deviation} {test} THEN '{label}'" for test, label in CURRENT_CATEGORIES)
+    tests = (
+        f"WHEN {rounded_deviation} {test} THEN '{label}'" for test, label in CURRENT_CATEGORIES
+    )
     return f"CASE {' '.join(tests)} END"

@@ -38,16 +38,26 @@ def cluster_strings(
         .where(f"readings >= {min_readings}")
     )
     cells = points.groupBy(
-        *(F.expr(f"floor(asinh({axis}) * {_CELLS_PER_E_FOLD})") for axis in ("mean_deviation", "spread"))
-    ).agg(F.avg("mean_deviation").alias("x"), F.avg("spread").alias("y"), F.count("*").alias("weight"))
+        *(
+            F.expr(f"floor(asinh({axis}) * {_CELLS_PER_E_FOLD})")
+            for axis in ("mean_deviation", "spread")
+        )
+    ).agg(
+        F.avg("mean_deviation").alias("x"), F.avg("spread").alias("y"), F.count("*").alias("weight")
+    )
     grid = np.array(sorted(cells.select("x", "y", "weight").collect()) or [(0, 0, 1)], dtype=float)
 
     centres = _best_centres(grid[:, :2], grid[:, 2], clusters, np.random.default_rng(seed))
     distances = call(
         "array",
-        (f"hypot(mean_deviation - {x}D, spread - {y}D)" for x, y in sorted(centres.tolist(), reverse=True)),
+        (
+            f"hypot(mean_deviation - {x}D, spread - {y}D)"
+            for x, y in sorted(centres.tolist(), reverse=True)
+        ),
+    )
+    return points.selectExpr(
+        "*", f"int(array_position({distances}, array_min({distances}))) - 1 AS cluster"
     )
-    return points.selectExpr("*", f"int(array_position({distances}, array_min({distances}))) - 1 AS cluster")
 
 
 def describe_clusters(clustered: DataFrame) -> DataFrame:
@@ -59,12 +69,21 @@ def describe_clusters(clustered: DataFrame) -> DataFrame:
     )
 
 
-def _best_centres(points: np.ndarray, weights: np.ndarray, count: int, rng: np.random.Generator) -> np.ndarray:
-    trials = (_settle(points, weights, _seed_centres(points, weights, count, rng)) for _ in range(_RESTARTS))
-    return min(trials, key=lambda centres: weights @ _squared_distances(points, centres).min(axis=1))
+def _best_centres(
+    points: np.ndarray, weights: np.ndarray, count: int, rng: np.random.Generator
+) -> np.ndarray:
+    trials = (
+        _settle(points, weights, _seed_centres(points, weights, count, rng))
+        for _ in range(_RESTARTS)
+    )
+    return min(
+        trials, key=lambda centres: weights @ _squared_distances(points, centres).min(axis=1)
+    )
 
 
-def _seed_centres(points: np.ndarray, weights: np.ndarray, count: int, rng: np.random.Generator) -> np.ndarray:
+def _seed_centres(
+    points: np.ndarray, weights: np.ndarray, count: int, rng: np.random.Generator
+) -> np.ndarray:
     """Draw centres as k-means++ does; fewer than ``count`` if there are fewer points."""
     chosen, odds = [], weights
     while len(chosen) < count and odds.any():

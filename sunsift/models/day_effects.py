@@ -28,9 +28,13 @@ def fit_site(rows: pa.Table) -> pa.Table:
         return values - (np.bincount(device, values) / device_rows)[device]
 
     effects = _solve(
-        lambda trial: np.bincount(day, swing(trial[day])), np.bincount(day, swing(log_current)), np.bincount(day)
+        lambda trial: np.bincount(day, swing(trial[day])),
+        np.bincount(day, swing(log_current)),
+        np.bincount(day),
+    )
+    return rows.append_column(
+        "log_expected", pa.array(log_current - swing(log_current - effects[day]))
     )
-    return rows.append_column("log_expected", pa.array(log_current - swing(log_current - effects[day])))
 
 
 def partial_equations(cells: pa.Table) -> pa.Table:
@@ -48,7 +52,9 @@ def partial_equations(cells: pa.Table) -> pa.Table:
     for first in range(0, len(device_weight), _DEVICES_PER_SLAB):
         inside = (device >= first) & (device < first + _DEVICES_PER_SLAB)
         slab = np.zeros((_DEVICES_PER_SLAB, len(dates)))
-        slab[device[inside] - first, day[inside]] = weight[inside] / np.sqrt(device_weight[device[inside]])
+        slab[device[inside] - first, day[inside]] = weight[inside] / np.sqrt(
+            device_weight[device[inside]]
+        )
         matrix -= slab.T @ slab
 
     row, column = np.nonzero((matrix != 0) | np.eye(len(dates), dtype=bool))
@@ -84,7 +90,9 @@ def _encode(column: pa.ChunkedArray) -> tuple[pa.Array, np.ndarray]:
     return encoded.dictionary, encoded.indices.to_numpy()
 
 
-def _solve(apply: Callable[[np.ndarray], np.ndarray], right_side: np.ndarray, weights: np.ndarray) -> np.ndarray:
+def _solve(
+    apply: Callable[[np.ndarray], np.ndarray], right_side: np.ndarray, weights: np.ndarray
+) -> np.ndarray:
     """Conjugate gradients, preconditioned by ``weights``. The system may be singular."""
     solution, residual = np.zeros_like(right_side), right_side
     direction = residual / weights

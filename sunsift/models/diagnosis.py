@@ -43,7 +43,10 @@ UNKNOWN_CAUSE = "unclear"
 
 
 def diagnose_faults(
-    validated: DataFrame, inverter_aliases: DataFrame, rulebook: DataFrame, min_days: int = MIN_EPISODE_DAYS
+    validated: DataFrame,
+    inverter_aliases: DataFrame,
+    rulebook: DataFrame,
+    min_days: int = MIN_EPISODE_DAYS,
 ) -> DataFrame:
     """One row per weak-string episode, with its ``cause`` and the evidence.
 
@@ -72,12 +75,14 @@ def diagnose_faults(
         "best_current",
         "deviation",
         "weak",
-        "coalesce(100 * try_divide(per_string, best_per_string) - 100, deviation) AS design_deviation",
+        "coalesce(100 * try_divide(per_string, best_per_string) - 100, deviation)"
+        " AS design_deviation",
         "try_divide(voltage, best_voltage) AS voltage_ratio",
         "try_divide(unexplained, best_current - current) AS share_in_total",
     ).selectExpr(
         "*",
-        f"design_deviation - lag(IF(best_current > 0, design_deviation, NULL)) IGNORE NULLS {in_time} AS step",
+        f"design_deviation - lag(IF(best_current > 0, design_deviation, NULL))"
+        f" IGNORE NULLS {in_time} AS step",
         f"max(current) {in_time} > 0 AS ever_produced",
     )
     episodes = runs_of_days(
@@ -85,11 +90,17 @@ def diagnose_faults(
         STRING,
         "max_by(site_id, reading_date) AS site_id",
         "max_by(strings, reading_date) AS strings_per_mppt",
-        *(f"median({name}) AS {name}" for name in ("deviation", "design_deviation", "voltage_ratio", "share_in_total")),
+        *(
+            f"median({name}) AS {name}"
+            for name in ("deviation", "design_deviation", "voltage_ratio", "share_in_total")
+        ),
         "median(abs(step)) AS jitter",
         "min_by(step, reading_date) AS onset_step",
-        "min(current) = max(current) AND min(current) > 0 AND min(best_current) < max(best_current) AS is_frozen",
+        "min(current) = max(current) AND min(current) > 0"
+        " AND min(best_current) < max(best_current) AS is_frozen",
         "any(ever_produced) AS ever_produced",
     )
     tests = " ".join(f"WHEN {evidence} THEN '{cause}'" for cause, evidence in CAUSES)
-    return episodes.where(f"days >= {min_days}").selectExpr("*", f"CASE {tests} ELSE '{UNKNOWN_CAUSE}' END AS cause")
+    return episodes.where(f"days >= {min_days}").selectExpr(
+        "*", f"CASE {tests} ELSE '{UNKNOWN_CAUSE}' END AS cause"
+    )

@@ -28,7 +28,10 @@ _STEPS = 1_000_000
 
 
 def predict_current(
-    validated: DataFrame, inverter_aliases: DataFrame, rulebook: DataFrame, held_out_dates: int = HELD_OUT_DATES
+    validated: DataFrame,
+    inverter_aliases: DataFrame,
+    rulebook: DataFrame,
+    held_out_dates: int = HELD_OUT_DATES,
 ) -> Evaluation:
     """Predict ``idc_total`` on the latest dates, without a device's own readings of those dates.
 
@@ -38,7 +41,12 @@ def predict_current(
     cases = validated.where("site_id IS NOT NULL AND idc_total > 0")
     strings = total(per_tracker("double(strings_per_mppt_{n})"))
     cases = with_design(cases, inverter_aliases, rulebook, ["strings_per_mppt"]).selectExpr(
-        "validated_id", *_DEVICE, "reading_date", "idc_total", "ln(idc_total) AS log_current", f"ln({strings}) AS log_strings"
+        "validated_id",
+        *_DEVICE,
+        "reading_date",
+        "idc_total",
+        "ln(idc_total) AS log_current",
+        f"ln({strings}) AS log_strings",
     )
     devices = checkpoint(_learn_devices(cases.where(F.col("reading_date") < cutoff)))
     held_out = checkpoint(_with_level(cases.where(F.col("reading_date") >= cutoff), devices))
@@ -56,7 +64,10 @@ def predict_current(
         )
     )
     (errors,) = predictions.selectExpr(
-        *(f"percentile_approx(abs({guess} - idc_total), 0.5)" for guess in ("expected_idc", "plain_guess"))
+        *(
+            f"percentile_approx(abs({guess} - idc_total), 0.5)"
+            for guess in ("expected_idc", "plain_guess")
+        )
     ).collect()
     return Evaluation(predictions.drop("plain_guess"), *errors)
 
@@ -71,7 +82,9 @@ def _learn_devices(earlier: DataFrame) -> DataFrame:
             F.expr("sum(double(idc_total)) AS amps"),
             F.expr("count(*) AS cases"),
         )
-        .selectExpr("*", "log_current - avg(log_current) OVER (PARTITION BY site_id, hw_id) AS swing")
+        .selectExpr(
+            "*", "log_current - avg(log_current) OVER (PARTITION BY site_id, hw_id) AS swing"
+        )
     )
     weather = days.groupBy(*_SITE_DAY).agg(F.expr("avg(swing) AS weather"))
     latest = f"slice(sort_array(collect_list(struct(reading_date, level)), false), 1, {LEVEL_DAYS})"
@@ -85,7 +98,9 @@ def _learn_devices(earlier: DataFrame) -> DataFrame:
             F.expr("sum(amps) AS amps"),
             F.expr("sum(cases) AS cases"),
         )
-        .selectExpr(*_DEVICE, "levels[int(size(levels) DIV 2)] AS level", "log_strings", "amps", "cases")
+        .selectExpr(
+            *_DEVICE, "levels[int(size(levels) DIV 2)] AS level", "log_strings", "amps", "cases"
+        )
     )
 
 
@@ -102,14 +117,22 @@ def _with_level(cases: DataFrame, devices: DataFrame) -> DataFrame:
     return lookup(cases, known, _DEVICE).withColumns(guesses).where("level IS NOT NULL")
 
 
-def _with_others_weather(cases: DataFrame, witnesses: DataFrame, scope: Sequence[str], name: str) -> DataFrame:
+def _with_others_weather(
+    cases: DataFrame, witnesses: DataFrame, scope: Sequence[str], name: str
+) -> DataFrame:
     """Add the mean swing of the known devices in a case's ``scope`` that have another serial."""
     swings = witnesses.where("own_level IS NOT NULL").selectExpr(
         *scope, "hw_id", f"rint((log_current - own_level) * {_STEPS}) AS swing"
     )
-    own = swings.groupBy(*scope, "hw_id").agg(F.expr("sum(swing) AS own_sum"), F.expr("count(*) AS own_count"))
-    every = swings.groupBy(*scope).agg(F.expr("sum(swing) AS all_sum"), F.expr("count(*) AS all_count"))
-    others = f"try_divide(all_sum - coalesce(own_sum, 0), all_count - coalesce(own_count, 0)) / {_STEPS}"
+    own = swings.groupBy(*scope, "hw_id").agg(
+        F.expr("sum(swing) AS own_sum"), F.expr("count(*) AS own_count")
+    )
+    every = swings.groupBy(*scope).agg(
+        F.expr("sum(swing) AS all_sum"), F.expr("count(*) AS all_count")
+    )
+    others = (
+        f"try_divide(all_sum - coalesce(own_sum, 0), all_count - coalesce(own_count, 0)) / {_STEPS}"
+    )
     return lookup(lookup(cases, own, [*scope, "hw_id"]), every, scope).selectExpr(
         *cases.columns, f"{others} AS {name}"
     )

@@ -28,8 +28,12 @@ _REACH = f"{SIGMAS} * {{sigma}} * (1 + 1e-12) + 1e-6"
 
 def voltage_bands(validated: DataFrame, max_values_in_task: int = MAX_VALUES_IN_TASK) -> DataFrame:
     """Per tracker: how many voltages it has and keeps, their mean, and the band around it."""
-    rows = validated.where("site_id IS NOT NULL").withColumn("inverter_key", name_key("inverter_name"))
-    rows = rows.selectExpr(*_POSITION, *per_tracker(f"IF(vdc_{{n}} > 0, {ticks('vdc_{n}')}, NULL) AS value_{{n}}"))
+    rows = validated.where("site_id IS NOT NULL").withColumn(
+        "inverter_key", name_key("inverter_name")
+    )
+    rows = rows.selectExpr(
+        *_POSITION, *per_tracker(f"IF(vdc_{{n}} > 0, {ticks('vdc_{n}')}, NULL) AS value_{{n}}")
+    )
     large = rows.groupBy(*_POSITION).count().where(f"count > {max_values_in_task}")
     if large.isEmpty():
         bands = _clip_in_arrays(rows)
@@ -79,7 +83,9 @@ def _clip_in_arrays(rows: DataFrame) -> DataFrame:
 
 def _clip_by_aggregation(rows: DataFrame) -> DataFrame:
     """Carry only each group's remaining range from pass to pass; the values never move."""
-    values = checkpoint(rows.selectExpr(*_POSITION, tracker_rows("mppt_no", value="value_{n}")).dropna())
+    values = checkpoint(
+        rows.selectExpr(*_POSITION, tracker_rows("mppt_no", value="value_{n}")).dropna()
+    )
     reach = _REACH.format(sigma="sigma")
     settled, remaining = [], values
     while True:
@@ -92,7 +98,11 @@ def _clip_by_aggregation(rows: DataFrame) -> DataFrame:
                 F.expr("min(value) AS least"),
                 F.expr("max(value) AS most"),
             )
-            .selectExpr("*", f"greatest(least, mean - ({reach})) AS low", f"least(most, mean + {reach}) AS high")
+            .selectExpr(
+                "*",
+                f"greatest(least, mean - ({reach})) AS low",
+                f"least(most, mean + {reach}) AS high",
+            )
             .selectExpr("*", "low = least AND high = most AS settled")
         )
         settled.append(fits.where("settled").select(*_TRACKER, "kept_count", "mean", "sigma"))

@@ -30,7 +30,11 @@ def weather_adjusted(validated: DataFrame, max_rows_in_task: int = MAX_ROWS_IN_T
     rows = validated.where("site_id IS NOT NULL AND idc_total > 0").selectExpr(
         "validated_id", *_DEVICE, "reading_date", "ln(idc_total) AS log_current"
     )
-    large = rows.groupBy("site_id").agg(F.expr(f"ceil(count(*) / {max_rows_in_task}) AS parts")).where("parts > 1")
+    large = (
+        rows.groupBy("site_id")
+        .agg(F.expr(f"ceil(count(*) / {max_rows_in_task}) AS parts"))
+        .where("parts > 1")
+    )
     if large.isEmpty():
         fitted = _fit_whole_sites(rows)
     else:
@@ -58,14 +62,18 @@ def _fit_split_sites(rows: DataFrame) -> DataFrame:
             F.expr("double(count(*)) AS weight"), F.expr("avg(log_current) AS log_current")
         )
     )
-    equations = "site_id bigint, reading_date date, other_date date, " + ", ".join(f"{name} double" for name in _SUMS)
+    equations = "site_id bigint, reading_date date, other_date date, " + ", ".join(
+        f"{name} double" for name in _SUMS
+    )
     days = materialize(
         cells.groupBy("site_id", "part")
         .applyInArrow(day_effects.partial_equations, equations)
         .groupBy(*_SITE_DAY, "other_date")
         .agg(*(F.sum(name).alias(name) for name in _SUMS))
         .groupBy("site_id")
-        .applyInArrow(day_effects.solve_equations, "site_id bigint, reading_date date, day_effect double")
+        .applyInArrow(
+            day_effects.solve_equations, "site_id bigint, reading_date date, day_effect double"
+        )
     )
     devices = (
         lookup(cells, days, _SITE_DAY)

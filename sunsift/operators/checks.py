@@ -5,15 +5,16 @@ All checks are conditions on one wide row, so they share a single pass over the
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sunsift.functions.channels import call, count_true
+from sunsift.functions.channels import call
 from sunsift.operators.joins import lookup
 from sunsift.operators.names import MasterData, with_master_data
+from sunsift.operators.partitioning import stage_break
 from sunsift.schemas import FILE_ROW, INVERTER, READING_KEY, READINGS, TRACKERS
 from sunsift.workspace import materialize
 
@@ -113,19 +114,19 @@ def configure_checks(
     An active setting decides the severity. A check whose setting is inactive or absent still runs
     at its default severity, unless ``skip_inactive`` makes ``is_active = false`` switch it off.
     """
-    settings = rule_config.where(F.col("rule_name").isin([check.issue_type for check in checks]))
-    severities: dict[str, str] = {}
-    switched_off = set()
+    configured = {check.issue_type: check for check in checks}
+    settings = rule_config.where(F.col("rule_name").isin(*configured))
     for name, severity, active in settings.select("rule_name", "severity", "is_active").collect():
         if active:
-            severities[name] = severity
+            configured[name] = replace(configured[name], severity=severity)
         elif skip_inactive and active is not None:
-            switched_off.add(name)
-    return [
-        replace(check, severity=severities.get(check.issue_type, check.severity))
-        for check in checks
-        if check.issue_type not in switched_off
-    ]
+            configured[name] = replace(configured[name], fails="false")
+    return list(configured.values())
+
+
+def single_tests(checks: Sequence[Check]) -> list[tuple[Check, int | None]]:
+    """Each check once, or once with each tracker's number. A row has at most one issue of each."""
+    return [(check, n) for check in checks for n in (TRACKERS if check.per_tracker else [None])]
 
 
 def run_checks(
@@ -133,8 +134,8 @@ def run_checks(
 ) -> DataFrame:
     """Check the staged rows that belong to an upload. ``ROW_VALUE_CHECKS`` need no ``master``.
 
-    Adds ``site_id``, ``error_count``, ``warning_count`` and ``issues``, an array that is null for
-    a flawless row.
+    Adds ``site_id``, ``error_count`` and ``warning_count``; ``failed_tests``, with bit i set if
+    the i-th of the :func:`single_tests` fails; and ``issues``, which :func:`list_issues` unpacks.
     """
     rows = staged.where("upload_id IS NOT NULL")
     if master is None:
@@ -142,18 +143,22 @@ def run_checks(
     else:
         rows = with_master_data(rows, master, ["mppt_v_min", "mppt_v_max"])
 
-    tests = [(check, n) for check in checks for n in (TRACKERS if check.per_tracker else [None])]
-    flags = {f"fails_{index}": test for index, test in enumerate(tests)}
-    flagged = rows.selectExpr(
-        "*", *(f"{check.fails.format(n=n)} AS {flag}" for flag, (check, n) in flags.items())
-    )
-    issues = [f"IF({flag}, {_issue(check, n)}, NULL)" for flag, (check, n) in flags.items()]
-    return flagged.selectExpr(
+    tests = list(enumerate(single_tests(checks)))
+    bits = (f"IF({check.fails.format(n=n)}, {1 << i}L, 0L)" for i, (check, n) in tests)
+    issues = (f"IF(getbit(failed_tests, {i}) = 1, {_issue(*test)}, NULL)" for i, test in tests)
+
+    def count_at(severity: str) -> str:
+        mask = sum(1 << i for i, (check, _) in tests if check.severity == severity)
+        return f"bit_count(failed_tests & {mask}L)"
+
+    # Fused with the lookups, the messages would make a method too long for the JVM to compile.
+    return stage_break(rows.selectExpr("*", f"{' | '.join(bits)} AS failed_tests")).selectExpr(
         *staged.columns,
         "site_id",
-        f"{_count_at(ERROR, flags)} AS error_count",
-        f"{_count_at(WARNING, flags)} AS warning_count",
-        f"IF({count_true(flags)} > 0, array_compact({call('array', issues)}), NULL) AS issues",
+        "failed_tests",
+        f"{count_at(ERROR)} AS error_count",
+        f"{count_at(WARNING)} AS warning_count",
+        f"IF(failed_tests = 0, NULL, {call('array', issues)}) AS issues",
     )
 
 
@@ -202,7 +207,3 @@ def _issue(check: Check, tracker: int | None) -> str:
         string(X'{check.severity.encode().hex()}') AS severity,
         {check.message.format(n=tracker)} AS issue_message
     )"""
-
-
-def _count_at(severity: str, flags: Mapping[str, tuple[Check, int | None]]) -> str:
-    return count_true(flag for flag, (check, _) in flags.items() if check.severity == severity)

@@ -52,4 +52,9 @@ def _small_star(edges: DataFrame) -> DataFrame:
 def _are_stars(edges: DataFrame) -> bool:
     """Whether every node that has a parent occurs in that one edge only."""
     ends = edges.selectExpr("stack(2, node, true, parent, false) AS (vertex, is_child)")
-    return ends.groupBy("vertex").agg(F.expr("any(is_child) AND count(*) > 1 AS open")).where("open").isEmpty()
+    return (
+        ends.groupBy("vertex")
+        .agg(F.expr("any(is_child) AND count(*) > 1 AS open"))
+        .where("open")
+        .isEmpty()
+    )

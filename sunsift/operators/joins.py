@@ -1,22 +1,30 @@
 """Joins that hold up when one key owns a large share of the rows.
 
-Master data grows with the fleet, so nothing here forces a broadcast. Spark broadcasts a side whose
-size is below ``spark.sql.autoBroadcastJoinThreshold`` and shuffles it otherwise.
+Master data grows with the fleet, so a table is broadcast only while its size is within
+``spark.sql.autoBroadcastJoinThreshold``. Beyond that it is shuffled, and hot keys are split.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-_MORE_THAN_ANY_PARTITION_COUNT = 1 << 24
+from sunsift.operators.partitioning import estimated_bytes, stage_break
 
 
-def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
+def lookup(
+    rows: DataFrame, table: DataFrame, on: Sequence[str] | Column, how: str = "left"
+) -> DataFrame:
     """Join ``rows``, whose keys may be skewed, to a ``table`` that has few rows per key."""
-    return _splittable(rows.join(_splittable(table), list(on), how))
+    condition = on if isinstance(on, Column) else list(on)
+    if fits_broadcast(table):
+        return rows.join(F.broadcast(table), condition, how)
+    # Adaptive execution splits a hot key over many tasks only if each side has a shuffle of its
+    # own and no later step relies on the join's partitioning. An aggregate on the join key, before
+    # or after the join, would otherwise leave the hot key in one task.
+    return stage_break(rows.join(stage_break(table), condition, how))
 
 
 def look_up_once(
@@ -32,25 +40,13 @@ def look_up_once(
     """
     if all(map(fits_broadcast, tables)):
         return add_columns(rows)
-    found = add_columns(rows.select(*keys).distinct())
-    found = found.withColumnsRenamed({key: f"found_{key}" for key in keys})
-    same_keys = F.expr(" AND ".join(f"{key} <=> found_{key}" for key in keys))
-    joined = _splittable(rows.join(_splittable(found), same_keys, "left"))
-    return joined.drop(*(f"found_{key}" for key in keys))
+    renamed = {key: f"found_{key}" for key in keys}
+    found = add_columns(rows.select(*keys).distinct()).withColumnsRenamed(renamed)
+    same_keys = F.expr(" AND ".join(f"{key} <=> {name}" for key, name in renamed.items()))
+    return lookup(rows, found, same_keys).drop(*renamed.values())
 
 
 def fits_broadcast(table: DataFrame) -> bool:
     """Whether Spark's estimate of a table's size is within its broadcast threshold."""
-    query = table._jdf.queryExecution()
-    threshold = query.sparkSession().sessionState().conf().autoBroadcastJoinThreshold()
-    return query.optimizedPlan().stats().sizeInBytes() <= threshold
-
-
-def _splittable(rows: DataFrame) -> DataFrame:
-    """Make Spark forget how ``rows`` are partitioned, without moving them.
-
-    Adaptive execution splits a hot join key over many tasks only if each side has a shuffle of
-    its own and no later step relies on the join's partitioning. An aggregate on the join key,
-    before or after the join, would otherwise leave the hot key in one task.
-    """
-    return rows.coalesce(_MORE_THAN_ANY_PARTITION_COUNT)
+    settings = table.sparkSession._jsparkSession.sessionState().conf()
+    return estimated_bytes(table) <= settings.autoBroadcastJoinThreshold()

@@ -37,7 +37,9 @@ def exact_medians(
         raise ValueError("The task limit and the sketch accuracy are too small to narrow a group.")
     bracket = F.percentile_approx(value, [0.5 - margin, 0.5 + margin], sketch_accuracy)
     while distinct_values > max_values_in_task:
-        brackets = lookup(values, large, keys, "left_semi").groupBy(*keys).agg(bracket.alias("bracket"))
+        brackets = (
+            lookup(values, large, keys, "left_semi").groupBy(*keys).agg(bracket.alias("bracket"))
+        )
         values = lookup(values, materialize(brackets), keys).selectExpr(
             *keys, f"greatest(bracket[0], least(bracket[1], {value})) AS {value}"
         )

@@ -36,7 +36,9 @@ def near_names(names: DataFrame, known_names: DataFrame) -> DataFrame:
     )
     roomy = lookup(index, crowded, ["block"], "left_anti")
     candidates = _pairs(probes, roomy).union(
-        _pairs(*(_deletions(lookup(side, crowded, ["block"], "left_semi")) for side in (probes, index)))
+        _pairs(
+            *(_deletions(lookup(side, crowded, ["block"], "left_semi")) for side in (probes, index))
+        )
     )
     distance = F.levenshtein("name", "known", MAX_EDITS)
     return candidates.withColumn("distance", distance).where("distance >= 0")
@@ -49,7 +51,9 @@ def _blocks(texts: DataFrame, shifts: str) -> DataFrame:
         texts.selectExpr("text", f"explode({shifts}) AS growth")
         .selectExpr("*", f"explode({shifts}) AS shift")
         .where(f"abs(shift) + abs(growth - shift) <= {MAX_EDITS} AND length(text) >= growth")
-        .selectExpr("*", "length(text) - growth AS size", f"explode(sequence(0, {MAX_EDITS})) AS part")
+        .selectExpr(
+            "*", "length(text) - growth AS size", f"explode(sequence(0, {MAX_EDITS})) AS part"
+        )
         .where(f"{_PART_START} + shift >= 0")
         .selectExpr("text", f"xxhash64(size, part, {third}) AS block")
     )

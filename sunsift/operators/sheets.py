@@ -15,12 +15,15 @@ from pyspark.sql import functions as F
 from sunsift.functions.cells import parse_cell
 from sunsift.functions.text import strip
 from sunsift.operators.joins import lookup
+from sunsift.operators.partitioning import spread
 from sunsift.schemas import FILE_ROW
 
 
 def header_titles(sheet_rows: DataFrame) -> DataFrame:
     """The stripped ``titles`` of every upload that has a header row."""
-    return sheet_rows.where("row_no = 1").select("upload_id", _titles(F.col("cells")))
+    # As the output of a generator they are computed once, not inlined into every use.
+    titles = F.explode(F.array(F.transform("cells", strip)))
+    return sheet_rows.where("row_no = 1").select("upload_id", titles.alias("titles"))
 
 
 def outline_files(sheet_rows: DataFrame) -> DataFrame:
@@ -38,7 +41,8 @@ def bind_cells(sheet_rows: DataFrame, layouts: DataFrame, fields: Sequence[str])
     that it lacks. Such uploads give no rows.
     """
     complete = layouts.where("array_min(positions) > 0").select("upload_id", "positions")
-    return lookup(sheet_rows.where("row_no > 1"), complete, ["upload_id"], "inner").selectExpr(
+    data_rows = spread(sheet_rows.where("row_no > 1"), FILE_ROW)
+    return lookup(data_rows, complete, ["upload_id"], "inner").selectExpr(
         *FILE_ROW,
         *(f"get(cells, int(positions[{i}]) - 1) AS {name}_cell" for i, name in enumerate(fields)),
     )
@@ -67,7 +71,3 @@ def with_values(
 def _parse_all(names: Sequence[str], sql_type: str, thousands_commas: bool) -> Column:
     cells = F.expr(f"array({', '.join(f'{name}_cell' for name in names)})")
     return F.transform(cells, lambda cell: parse_cell(cell, sql_type, thousands_commas))
-
-
-def _titles(cells: Column) -> Column:
-    return F.transform(cells, strip).alias("titles")

@@ -18,9 +18,13 @@ def check_sites(rows: DataFrame, sites: DataFrame) -> DataFrame:
     matched = lookup(rows.withColumn("site_key", loose_name_key("site_name")), known, ["site_key"])
     failed = F.col("site_id").isNull()
     message = F.concat(
-        F.lit("Site '"), F.coalesce("site_name", F.lit("None")), F.lit("' not found in sites table.")
+        F.lit("Site '"),
+        F.coalesce("site_name", F.lit("None")),
+        F.lit("' not found in sites table."),
     )
-    return matched.selectExpr(*rows.columns, "site_id IS NOT NULL AS passed", "site_id").withColumns(
+    return matched.selectExpr(
+        *rows.columns, "site_id IS NOT NULL AS passed", "site_id"
+    ).withColumns(
         {
             "issue_type": F.when(failed, SITE_NOT_FOUND.issue_type),
             "severity": F.when(failed, ERROR),

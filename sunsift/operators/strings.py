@@ -25,7 +25,9 @@ def with_deviations(readings: DataFrame) -> DataFrame:
     return (
         readings.selectExpr("*", *per_tracker(f"{ticks('idc_{n}')} AS current_{{n}}"))
         .selectExpr("*", f"{call('greatest', per_tracker('current_{n}'))} AS best_current")
-        .selectExpr("*", *per_tracker(f"{deviation('current_{n}', 'best_current')} AS deviation_{{n}}"))
+        .selectExpr(
+            "*", *per_tracker(f"{deviation('current_{n}', 'best_current')} AS deviation_{{n}}")
+        )
     )
 
 
@@ -35,7 +37,9 @@ def string_readings(readings: DataFrame, **more: str) -> DataFrame:
     Adds ``string_number``, ``current``, ``best_current``, ``deviation`` and ``weak``, and a column
     for each per-tracker template in ``more``.
     """
-    strings = tracker_rows("string_number", current="current_{n}", deviation="deviation_{n}", **more)
+    strings = tracker_rows(
+        "string_number", current="current_{n}", deviation="deviation_{n}", **more
+    )
     return (
         with_deviations(readings)
         .selectExpr(*readings.columns, "best_current", strings)
@@ -51,7 +55,9 @@ def runs_of_days(days: DataFrame, keys: Sequence[str], *aggregates: str) -> Data
     date minus the row's number is constant.
     """
     row_number = F.row_number().over(Window.partitionBy(*keys).orderBy("reading_date"))
-    extent = ("min(reading_date) AS first_date", "max(reading_date) AS last_date", "int(count(*)) AS days")
+    extent = (
+        "min(reading_date) AS first_date", "max(reading_date) AS last_date", "int(count(*)) AS days"
+    )
     return (
         days.withColumn("run", F.unix_date("reading_date") - row_number)
         .groupBy(*keys, "run")

@@ -124,7 +124,8 @@ def apply_daily(change: Change, delivery: Delivery) -> DataFrame:
 def _read_files(delivery: Delivery) -> list[DataFrame]:
     """Each upload with its ``failure``, if any, and the cleaned rows of the others."""
     headers = check_daily_headers(delivery.sheet_rows).selectExpr(
-        "upload_id", "IF(header_ok, NULL, 'Missing required columns: ' || missing_columns) AS failure"
+        "upload_id",
+        "IF(header_ok, NULL, 'Missing required columns: ' || missing_columns) AS failure",
     )
     return run_together(
         headers.sparkSession,
@@ -143,7 +144,9 @@ def _count_by_upload(
         site_issues.selectExpr("upload_id", "1 AS site_issues"),
         kept.selectExpr("upload_id", "1 AS rows_kept"),
     ]
-    counts = union_all(tallies).groupBy("upload_id").agg(*(F.sum(name).alias(name) for name in _COUNTS))
+    counts = (
+        union_all(tallies).groupBy("upload_id").agg(*(F.sum(name).alias(name) for name in _COUNTS))
+    )
     return files.join(counts, "upload_id", "left").fillna(0)
 
 

@@ -39,7 +39,9 @@ def load_design(store: Store, delivery: Delivery) -> DataFrame:
             summary = materialize(_summarize(_failures(delivery), rows, sites_before))
             run_together(
                 store.spark,
-                lambda: close_uploads(change, summary.withColumn("remarks", F.coalesce("remarks", "failure"))),
+                lambda: close_uploads(
+                    change, summary.withColumn("remarks", F.coalesce("remarks", "failure"))
+                ),
                 lambda: archive_files(change, delivery, summary),
             )
             return summary.withColumnRenamed("failure", "failure_reason")
@@ -93,6 +95,7 @@ def _summarize(files: DataFrame, design_rows: DataFrame, sites_before: DataFrame
             *(F.sum(name).alias(name) for name in ("new_sites", "rulebook_count", "skipped")),
         )
     )
+    remarks = f"format_string('{_REMARKS}', sites_count, rulebook_count, skipped)"
     return (
         files.join(counts, "upload_id", "left")
         .fillna(0)
@@ -103,8 +106,7 @@ def _summarize(files: DataFrame, design_rows: DataFrame, sites_before: DataFrame
             "new_sites",
             "rulebook_count",
             "skipped",
-            f"IF(failure IS NULL, format_string('{_REMARKS}', sites_count, rulebook_count, skipped), NULL)"
-            " AS remarks",
+            f"IF(failure IS NULL, {remarks}, NULL) AS remarks",
             "failure",
         )
     )

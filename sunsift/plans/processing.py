@@ -70,8 +70,12 @@ def process_uploads(
 def resume_uploads(store: Store) -> DataFrame:
     """Process only the staged daily uploads that a stopped run has left 'loading'."""
     with store.change() as change:
-        unfinished = change.read(UPLOADS).where(f"file_type = '{DAILY_FILE}' AND status = '{LOADING}'")
-        return process_checked(change, check_rows(change, of_uploads(change.read(STAGING), unfinished)))
+        unfinished = change.read(UPLOADS).where(
+            f"file_type = '{DAILY_FILE}' AND status = '{LOADING}'"
+        )
+        return process_checked(
+            change, check_rows(change, of_uploads(change.read(STAGING), unfinished))
+        )
 
 
 def revalidate_uploads(
@@ -100,7 +104,9 @@ def validate_sites(store: Store, rows: DataFrame | None = None) -> SiteCheckResu
             store.spark,
             lambda: change.rewrite(
                 ISSUES,
-                lambda stored: replace_groups(stored.select("*", line), failed.select(line).distinct(), failed),
+                lambda stored: replace_groups(
+                    stored.select("*", line), failed.select(line).distinct(), failed
+                ),
                 touching=failed,
                 number_by=FILE_ROW,
             ),
@@ -109,7 +115,9 @@ def validate_sites(store: Store, rows: DataFrame | None = None) -> SiteCheckResu
     return SiteCheckResult(judged, total, passed, total - passed)
 
 
-def check_rows(tables: Tables, staged: DataFrame, checks: Sequence[Check] | None = None) -> DataFrame:
+def check_rows(
+    tables: Tables, staged: DataFrame, checks: Sequence[Check] | None = None
+) -> DataFrame:
     """Run the checks against the master data and the rule settings of a store."""
     if checks is None:
         checks = configure_checks(tables.read(RULE_CONFIG))
@@ -144,7 +152,9 @@ def process_checked(change: Change, checked: DataFrame) -> DataFrame:
         )
         return counts
 
-    copied, uploads, validated = run_together(change.spark, store_history, store_issues, store_validated)
+    copied, uploads, validated = run_together(
+        change.spark, store_history, store_issues, store_validated
+    )
     summary = (
         uploads.join(copied, "upload_id", "left")
         .join(validated, "upload_id", "left")
@@ -205,14 +215,18 @@ def merge_validated(change: Change, accepted: DataFrame, in_upload_order: bool =
     is_newer = f"old.source_staging_id IS NULL OR {source('new')} >= {source('old')}"
     return change.rewrite(
         VALIDATED,
-        lambda stored: upsert(stored, incoming, READING_KEY, "true" if in_upload_order else is_newer),
+        lambda stored: upsert(
+            stored, incoming, READING_KEY, "true" if in_upload_order else is_newer
+        ),
         touching=accepted,
     )
 
 
 def _staged(tables: Tables, upload_ids: Sequence[int] | None) -> DataFrame:
     upload_id = F.col("upload_id")
-    return tables.read(STAGING).where(upload_id.isNotNull() if upload_ids is None else upload_id.isin(*upload_ids))
+    return tables.read(STAGING).where(
+        upload_id.isNotNull() if upload_ids is None else upload_id.isin(*upload_ids)
+    )
 
 
 def _count_by_upload(rows: DataFrame, name: str) -> DataFrame:

@@ -22,7 +22,10 @@ def set_up(store: Store) -> list[str]:
         missing = [table for table in CORE_TABLES if not change.has(table)]
         run_together(
             store.spark,
-            *(partial(change.append, table, change.read(table, missing_ok=True)) for table in missing),
+            *(
+                partial(change.append, table, change.read(table, missing_ok=True))
+                for table in missing
+            ),
         )
         return _seed_rules(change)
 

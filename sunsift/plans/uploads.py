@@ -46,8 +46,14 @@ class Delivery(NamedTuple):
     sheet_rows: DataFrame
     unreadable: DataFrame
 
+    @property
+    def upload_ids(self) -> DataFrame:
+        return union_all(part.select("upload_id") for part in self).distinct()
 
-def register_files(store: Store, file_rows: DataFrame, file_type: str, uploaded_by: str) -> Delivery:
+
+def register_files(
+    store: Store, file_rows: DataFrame, file_type: str, uploaded_by: str
+) -> Delivery:
     """Register what the workbook or CSV reader found, in the order of the files' paths.
 
     A file that is known from a stopped or failed run keeps its id. One that has been loaded is
@@ -71,14 +77,18 @@ def register_files(store: Store, file_rows: DataFrame, file_type: str, uploaded_
     )
 
 
-def register_sheets(store: Store, sheet_rows: DataFrame, file_type: str, uploaded_by: str) -> Delivery:
+def register_sheets(
+    store: Store, sheet_rows: DataFrame, file_type: str, uploaded_by: str
+) -> Delivery:
     """Register files that come as sheet rows with an ``upload_id``, unless they are known."""
     with store.change() as change:
         uploads = sheet_rows.select("upload_id").distinct()
         unknown = uploads.join(change.read(UPLOADS), "upload_id", "left_anti").withColumns(
             {"file_name": F.expr("'upload ' || upload_id"), "file_type": F.lit(file_type)}
         )
-        change.append(UPLOADS, _opened(unknown, uploaded_by).withColumn("loaded_at", change.changed_at))
+        change.append(
+            UPLOADS, _opened(unknown, uploaded_by).withColumn("loaded_at", change.changed_at)
+        )
     return Delivery(sheet_rows, sheet_rows.selectExpr("upload_id", "'' AS failure").limit(0))
 
 
@@ -116,7 +126,9 @@ def archive_files(change: Change, delivery: Delivery, files: DataFrame) -> None:
 
     The original files are not moved; ``storage_path`` in the upload table points to them.
     """
-    for table, belongs in ((ARCHIVED_SHEETS, "failure IS NULL"), (FAILED_SHEETS, "failure IS NOT NULL")):
+    for table, belongs in (
+        (ARCHIVED_SHEETS, "failure IS NULL"), (FAILED_SHEETS, "failure IS NOT NULL")
+    ):
         wanted = files.where(belongs).select("upload_id")
         if change.has(table):
             held = of_uploads(change.read(table), wanted).select("upload_id").distinct()
@@ -126,13 +138,15 @@ def archive_files(change: Change, delivery: Delivery, files: DataFrame) -> None:
 
 def of_uploads(rows: DataFrame, uploads: DataFrame) -> DataFrame:
     """The rows of some uploads, each of which ``uploads`` lists once."""
-    return lookup(near_uploads(rows, uploads), uploads.select("upload_id"), ["upload_id"], "left_semi")
+    return lookup(
+        near_uploads(rows, uploads), uploads.select("upload_id"), ["upload_id"], "left_semi"
+    )
 
 
 def near_uploads(rows: DataFrame, uploads: DataFrame) -> DataFrame:
     """The rows within the range of ids in ``uploads``, so that the scan can skip older files."""
-    ((first, last),) = uploads.selectExpr("min(upload_id)", "max(upload_id)").collect()
-    return rows.limit(0) if first is None else rows.where(f"upload_id >= {first} AND upload_id <= {last}")
+    first, last = (uploads.select(bound("upload_id")).scalar() for bound in (F.min, F.max))
+    return rows.where(F.col("upload_id").between(first, last))
 
 
 def _opened(files: DataFrame, uploaded_by: str) -> DataFrame:
@@ -140,8 +154,9 @@ def _opened(files: DataFrame, uploaded_by: str) -> DataFrame:
 
 
 def _mark_failed(store: Store, delivery: Delivery, reason: str) -> None:
-    delivered = union_all(part.select("upload_id") for part in delivery).distinct()
     with store.change() as change:
         still_open = change.read(UPLOADS).where(F.col("status") == LOADING)
-        failed = delivered.join(still_open, "upload_id", "left_semi")
-        close_uploads(change, failed.withColumns({"status": F.lit(FAILED), "remarks": F.lit(reason)}))
+        failed = delivery.upload_ids.join(still_open, "upload_id", "left_semi")
+        close_uploads(
+            change, failed.withColumns({"status": F.lit(FAILED), "remarks": F.lit(reason)})
+        )

@@ -110,14 +110,18 @@ def weather_adjusted_performance(spark: SparkSession, folder: str) -> DataFrame:
 def expected_current_model(spark: SparkSession, folder: str) -> DataFrame:
     """The predicted current of each inverter on the last 14 days."""
     result = predict_current(*read_tables(spark, folder, *_WITH_DESIGN))
-    log.info("Held-out median error: %s A; by the device's mean: %s A.", result.error, result.plain_error)
+    log.info(
+        "Held-out median error: %s A; by the device's mean: %s A.", result.error, result.plain_error
+    )
     return result.predictions
 
 
 def weak_string_forecast(spark: SparkSession, folder: str) -> DataFrame:
     """For each string reading of the last 14 days, the chance that it is weak three days on."""
     result = forecast_weak_strings(*read_tables(spark, folder, VALIDATED))
-    log.info("Held-out squared error: %s; assuming no change: %s.", result.error, result.plain_error)
+    log.info(
+        "Held-out squared error: %s; assuming no change: %s.", result.error, result.plain_error
+    )
     return result.predictions
 
 

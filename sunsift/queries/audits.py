@@ -7,7 +7,16 @@ from pyspark.sql import DataFrame, SparkSession
 from sunsift.audits import master_data, readings, spellings
 from sunsift.operators.names import MasterData
 from sunsift.operators.replacement import collateral_losses
-from sunsift.schemas import HISTORY, INVERTER_ALIASES, ISSUES, RULEBOOK, SITE_ALIASES, SITES, STAGING, VALIDATED
+from sunsift.schemas import (
+    HISTORY,
+    INVERTER_ALIASES,
+    ISSUES,
+    RULEBOOK,
+    SITE_ALIASES,
+    SITES,
+    STAGING,
+    VALIDATED,
+)
 from sunsift.sources.store import Store, read_tables
 
 
@@ -42,13 +51,15 @@ def resend_changes(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def merge_spelling_duplicates(spark: SparkSession, folder: str) -> DataFrame:
-    """The validated rows that repeat an inverter-day under another spelling, and the one to keep."""
+    """The validated rows that repeat an inverter-day in another spelling, and the one to keep."""
     return readings.spelling_duplicates(*read_tables(spark, folder, VALIDATED, INVERTER_ALIASES))
 
 
 def recoverable_rejected_rows(spark: SparkSession, folder: str) -> DataFrame:
     """The history rows that were rejected only for a site which is known by now."""
-    return readings.recoverable_rows(*read_tables(spark, folder, HISTORY, ISSUES, VALIDATED, SITES, SITE_ALIASES))
+    return readings.recoverable_rows(
+        *read_tables(spark, folder, HISTORY, ISSUES, VALIDATED, SITES, SITE_ALIASES)
+    )
 
 
 def ambiguous_master_names(spark: SparkSession, folder: str) -> DataFrame:

@@ -18,7 +18,9 @@ from sunsift.queries import (
     validation,
 )
 
-_MODULES = (daily_files, design_files, validation, processing, audits, dashboard, analytics, streams)
+_MODULES = (
+    daily_files, design_files, validation, processing, audits, dashboard, analytics, streams
+)
 
 QUERIES: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     name: query

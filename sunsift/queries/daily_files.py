@@ -42,14 +42,18 @@ def load_daily_files(spark: SparkSession, folder: str) -> DataFrame:
     """Load the waiting daily files, and give each one's status and counts."""
     source = Store(spark, folder)
     store = source.working_copy()
-    return load_daily(store, register_sheets(store, source.read(DAILY_SHEETS), DAILY_FILE, AUTOMATION))
+    return load_daily(
+        store, register_sheets(store, source.read(DAILY_SHEETS), DAILY_FILE, AUTOMATION)
+    )
 
 
 def daily_files_to_validated(spark: SparkSession, folder: str) -> DataFrame:
     """Load, check and validate the waiting daily files, and give the rows that they validated."""
     source = Store(spark, folder)
     store = source.working_copy()
-    load_and_process(store, register_sheets(store, source.read(DAILY_SHEETS), DAILY_FILE, AUTOMATION))
+    load_and_process(
+        store, register_sheets(store, source.read(DAILY_SHEETS), DAILY_FILE, AUTOMATION)
+    )
     merged = with_action(store, VALIDATED).where("action != 'kept'")
     return merged.selectExpr("site_id", *PAYLOAD, "source_upload_id", "warning_count", "action")
 
@@ -61,4 +65,8 @@ def replace_date_site(spark: SparkSession, folder: str) -> DataFrame:
     removed = stage_with_replacement(store, clean_daily_sheets(source.read(DAILY_SHEETS)))
     log.info("Re-sent dates and sites replaced %d rows.", removed)
     earlier_id = F.when(~F.col("loaded_at").eqNullSafe(store.changed_at), F.col("staging_id"))
-    return store.read(STAGING).withColumn("staging_id", earlier_id).selectExpr("staging_id", *FILE_ROW, *PAYLOAD)
+    return (
+        store.read(STAGING)
+        .withColumn("staging_id", earlier_id)
+        .selectExpr("staging_id", *FILE_ROW, *PAYLOAD)
+    )

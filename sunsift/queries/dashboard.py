@@ -31,9 +31,17 @@ def monitoring_metrics(spark: SparkSession, folder: str) -> DataFrame:
     return pages.monitoring_counters(monitor_strings(*read_tables(spark, folder, STAGING)))
 
 
+def monitoring_view_metrics(spark: SparkSession, folder: str) -> DataFrame:
+    """The counters above the monitoring page, over its 2000 rows, for each choice of filters."""
+    page = pages.staged_monitoring_page(*read_tables(spark, folder, STAGING))
+    return pages.monitoring_counters(page)
+
+
 def issues_view(spark: SparkSession, folder: str) -> DataFrame:
     """The errors among the newest 2000 stored issues."""
-    return pages.filter_issues(pages.issues_page(*read_tables(spark, folder, ISSUES)), severity=ERROR)
+    return pages.filter_issues(
+        pages.issues_page(*read_tables(spark, folder, ISSUES)), severity=ERROR
+    )
 
 
 def issue_metrics(spark: SparkSession, folder: str) -> DataFrame:
@@ -41,6 +49,11 @@ def issue_metrics(spark: SparkSession, folder: str) -> DataFrame:
     return pages.issue_counters(*read_tables(spark, folder, ISSUES))
 
 
+def issues_view_metrics(spark: SparkSession, folder: str) -> DataFrame:
+    """The counters above the issues page, over its 2000 rows, for each upload and overall."""
+    return pages.issue_counters(pages.issues_page(*read_tables(spark, folder, ISSUES)))
+
+
 def export_issues_csv(spark: SparkSession, folder: str) -> DataFrame:
     """Export all stored errors as CSV, and give them as read back from the files."""
     path = scratch_path(spark, "issues")

@@ -16,7 +16,16 @@ from sunsift.plans.derived_tables import rebuild_monitoring
 from sunsift.plans.setup import set_up
 from sunsift.plans.uploads import FAILED
 from sunsift.queries._outcomes import with_action
-from sunsift.schemas import FILE_ROW, HISTORY, ISSUES, PAYLOAD, RULE_CONFIG, STAGING, UPLOADS, VALIDATED
+from sunsift.schemas import (
+    FILE_ROW,
+    HISTORY,
+    ISSUES,
+    PAYLOAD,
+    RULE_CONFIG,
+    STAGING,
+    UPLOADS,
+    VALIDATED,
+)
 from sunsift.sources.store import Store
 
 log = logging.getLogger(__name__)
@@ -30,7 +39,9 @@ def string_monitoring(spark: SparkSession, folder: str) -> DataFrame:
 
 def refresh_monitoring(spark: SparkSession, folder: str) -> DataFrame:
     """The string monitoring table without the results that a later upload has replaced."""
-    return rebuild_monitoring(Store(spark, folder).working_copy([STAGING])).selectExpr(*MONITORING_COLUMNS)
+    return rebuild_monitoring(Store(spark, folder).working_copy([STAGING])).selectExpr(
+        *MONITORING_COLUMNS
+    )
 
 
 def process_daily_uploads(spark: SparkSession, folder: str) -> DataFrame:
@@ -46,12 +57,18 @@ def resume_stopped_uploads(spark: SparkSession, folder: str) -> DataFrame:
         store.read(HISTORY).selectExpr("upload_id", "1 AS history_rows"),
         store.read(ISSUES).selectExpr("upload_id", "1 AS issue_rows"),
     ]
-    counts = union_all(tallies).groupBy("upload_id").agg(*(F.count(part.columns[1]).alias(part.columns[1]) for part in tallies))
+    counts = (
+        union_all(tallies)
+        .groupBy("upload_id")
+        .agg(*(F.count(part.columns[1]).alias(part.columns[1]) for part in tallies))
+    )
     return (
         store.read(UPLOADS)
         .join(counts, "upload_id", "left")
         .fillna(0)
-        .selectExpr("upload_id", "resumed > 0 AS resumed", "status", "remarks", "history_rows", "issue_rows")
+        .selectExpr(
+            "upload_id", "resumed > 0 AS resumed", "status", "remarks", "history_rows", "issue_rows"
+        )
     )
 
 
@@ -70,17 +87,25 @@ def upsert_validated(spark: SparkSession, folder: str) -> DataFrame:
     """The validated table after merging the accepted staged rows, with what happened to each."""
     store = Store(spark, folder).working_copy()
     with store.change() as change:
-        processing.merge_validated(change, accepted_rows(processing.check_rows(change, change.read(STAGING))))
-    return with_action(store, VALIDATED).selectExpr("site_id", *PAYLOAD, "source_upload_id", "action")
+        processing.merge_validated(
+            change, accepted_rows(processing.check_rows(change, change.read(STAGING)))
+        )
+    return with_action(store, VALIDATED).selectExpr(
+        "site_id", *PAYLOAD, "source_upload_id", "action"
+    )
 
 
 def reprocess_issues(spark: SparkSession, folder: str) -> DataFrame:
     """Revalidate the staged uploads, and give the issues per upload and type before and after."""
     store = Store(spark, folder).working_copy()
     before = store.read(ISSUES).selectExpr("upload_id", "issue_type", "true AS before")
-    reprocessed = processing.revalidate_uploads(store).selectExpr("upload_id", "true AS reprocessed")
+    reprocessed = processing.revalidate_uploads(store).selectExpr(
+        "upload_id", "true AS reprocessed"
+    )
     counts = (
-        union_all([before, store.read(ISSUES).selectExpr("upload_id", "issue_type", "true AS after")])
+        union_all(
+            [before, store.read(ISSUES).selectExpr("upload_id", "issue_type", "true AS after")]
+        )
         .groupBy("upload_id", "issue_type")
         .agg(F.expr("count(before) AS issues_before"), F.expr("count(after) AS issues_after"))
     )
@@ -95,7 +120,9 @@ def set_up_store(spark: SparkSession, folder: str) -> DataFrame:
     """Create the missing tables and default rules, and give the rule settings afterwards."""
     store = Store(spark, folder).working_copy()
     seeded = F.col("rule_name").isin(set_up(store)).alias("seeded")
-    return store.read(RULE_CONFIG).select("rule_name", "severity", "is_active", "description", seeded)
+    return store.read(RULE_CONFIG).select(
+        "rule_name", "severity", "is_active", "description", seeded
+    )
 
 
 def retract_failed_uploads(spark: SparkSession, folder: str) -> DataFrame:
@@ -104,7 +131,9 @@ def retract_failed_uploads(spark: SparkSession, folder: str) -> DataFrame:
     return removal.retract_uploads(store, F.col("status") == FAILED)
 
 
-def retire_sites(spark: SparkSession, folder: str, commissioned_before: date = date(2013, 1, 1)) -> DataFrame:
+def retire_sites(
+    spark: SparkSession, folder: str, commissioned_before: date = date(2013, 1, 1)
+) -> DataFrame:
     """Retire the oldest sites, and give the rows deleted and unlinked in each table."""
     store = Store(spark, folder).working_copy()
     return removal.retire_sites(store, F.col("commission_date") < commissioned_before)

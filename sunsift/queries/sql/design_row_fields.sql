@@ -8,7 +8,8 @@ cells AS (
         AND upload_id NOT IN (SELECT upload_id FROM headers WHERE position IS NULL)
 ),
 bounds AS (
-    SELECT upload_id, row_no, ['mppt_v_min', 'mppt_v_max'][n], cell, IF(len(runs) >= 2, runs[n], NULL)
+    SELECT upload_id, row_no, ['mppt_v_min', 'mppt_v_max'][n], cell,
+        IF(len(runs) >= 2, runs[n], NULL)
     FROM (SELECT *, regexp_extract_all(cell, '[0-9.]+') AS runs FROM cells), range(1, 3) r(n)
     WHERE field = 'mppt_range'
 )

@@ -7,7 +7,8 @@ WITH winners AS MATERIALIZED (
     QUALIFY (upload_id, row_no) = max((upload_id, row_no)) OVER rule
 )
 SELECT w.*,
-    coalesce(metadata_id, (1::BIGINT << 60) + row_number() OVER (ORDER BY first_seen)) AS metadata_id,
+    coalesce(metadata_id, (1::BIGINT << 60) + row_number() OVER (ORDER BY first_seen))
+        AS metadata_id,
     IF(r.metadata_id IS NULL, 'inserted', 'updated') AS action
 FROM winners w LEFT JOIN metadata_rulebook r USING (site_id, inverter_name, mppt_no)
 UNION ALL BY NAME

@@ -7,6 +7,7 @@ WITH held AS (
 SELECT site_name, reading_date, last_upload_id, min(upload_id) AS erased_by_upload_id, lost_rows
 FROM held
 JOIN (SELECT DISTINCT upload_id, site_name FROM raw_daily_staging) USING (site_name)
-JOIN (SELECT DISTINCT upload_id, reading_date FROM raw_daily_staging) USING (upload_id, reading_date)
+JOIN (SELECT DISTINCT upload_id, reading_date FROM raw_daily_staging)
+    USING (upload_id, reading_date)
 WHERE upload_id > last_upload_id
 GROUP BY ALL

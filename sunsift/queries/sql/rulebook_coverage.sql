@@ -4,7 +4,8 @@ SELECT site_id, inverter_key,
     CASE WHEN staged_rows = 0 THEN 'silent' WHEN trackers = 0 THEN 'unlisted' ELSE 'reporting' END
         AS coverage
 FROM (
-    SELECT site_id, lower(trim(resolved_inverter_name, ' ')) AS inverter_key, staging_id, reading_date
+    SELECT site_id, lower(trim(resolved_inverter_name, ' ')) AS inverter_key,
+        staging_id, reading_date
     FROM raw_daily_staging JOIN $resolve_names USING (staging_id)
     WHERE site_id IS NOT NULL AND inverter_name IS NOT NULL
     UNION ALL BY NAME

@@ -7,7 +7,8 @@ WITH files AS MATERIALIZED (
     FROM $daily_header_check LEFT JOIN upload_batch USING (upload_id)
 ),
 loaded AS MATERIALIZED (
-    FROM $clean_daily_rows WHERE upload_id IN (SELECT upload_id FROM files WHERE outcome = 'archived')
+    FROM $clean_daily_rows
+    WHERE upload_id IN (SELECT upload_id FROM files WHERE outcome = 'archived')
 ),
 kept AS (
     FROM loaded r

@@ -7,7 +7,8 @@ WITH means AS (
             [vdc_1, vdc_2, vdc_3, vdc_4, vdc_5, vdc_6][n]
         )) AS avg_value
     FROM raw_daily_staging, range(1, 7) r(n), (VALUES ('Current'), ('Voltage')) t(measurement_type)
-    WHERE upload_id || raw_site_id || site_name || hw_id || inverter_name || reading_date IS NOT NULL
+    WHERE upload_id || raw_site_id || site_name || hw_id || inverter_name || reading_date
+        IS NOT NULL
     GROUP BY ALL
     HAVING avg_value IS NOT NULL
 ),

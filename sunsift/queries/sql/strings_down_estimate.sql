@@ -11,7 +11,8 @@ gaps AS (
     WHERE best_ticks > 0
 )
 SELECT validated_id, mppt_no, site_id, reading_date, strings_per_mppt,
-    (missing // best_ticks + IF(2 * (missing % best_ticks) > best_ticks, 1, 0))::INT AS strings_down,
+    (missing // best_ticks + IF(2 * (missing % best_ticks) > best_ticks, 1, 0))::INT
+        AS strings_down,
     dc_load_kw::DOUBLE * strings_down / strings_per_mppt AS lost_kw
 FROM gaps
 WHERE 2 * missing > best_ticks

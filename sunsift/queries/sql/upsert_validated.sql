@@ -8,5 +8,6 @@ FROM (
     SELECT *, upload_id AS source_upload_id FROM winners
     UNION ALL BY NAME
     SELECT *, 'kept' AS action
-    FROM daily_validated_data ANTI JOIN winners USING (site_name, hw_id, inverter_name, reading_date)
+    FROM daily_validated_data
+    ANTI JOIN winners USING (site_name, hw_id, inverter_name, reading_date)
 )

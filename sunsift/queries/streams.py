@@ -27,7 +27,9 @@ def stream_drop_folder(spark: SparkSession, folder: str) -> DataFrame:
     """Load the waiting daily files as they arrive, and give how each ended."""
     source = Store(spark, folder)
     store = source.working_copy([UPLOADS, SITES])
-    drop_folder.load_arriving_sheets(store, replay(source, DAILY_SHEETS), AUTOMATION).awaitTermination()
+    drop_folder.load_arriving_sheets(
+        store, replay(source, DAILY_SHEETS), AUTOMATION
+    ).awaitTermination()
     return drop_folder.drop_folder_report(store)
 
 

@@ -6,13 +6,15 @@ import logging
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from sunsift.functions.channels import tracker_rows
 from sunsift.operators import checks
 from sunsift.operators.names import MasterData, with_master_data
+from sunsift.operators.site_check import check_sites
 from sunsift.plans.processing import check_rows, validate_sites
 from sunsift.schemas import FILE_ROW, ISSUES, RULE_CONFIG, SITES, STAGING
-from sunsift.sources.store import Store
+from sunsift.sources.store import Store, read_tables
 
 log = logging.getLogger(__name__)
 
@@ -23,9 +25,11 @@ def resolve_names(spark: SparkSession, folder: str) -> DataFrame:
     return with_master_data(store.read(STAGING), MasterData.of(store)).selectExpr(
         "staging_id",
         "site_id",
-        "CASE WHEN site_by_alias THEN 'alias' WHEN site_id IS NOT NULL THEN 'direct' ELSE 'none' END AS site_match",
+        "CASE WHEN site_by_alias THEN 'alias' WHEN site_id IS NOT NULL THEN 'direct'"
+        " ELSE 'none' END AS site_match",
         "coalesce(alias_target, inverter_name) AS resolved_inverter_name",
-        "CASE WHEN alias_target IS NOT NULL THEN 'alias' WHEN in_rulebook THEN 'direct' ELSE 'none' END AS inverter_match",
+        "CASE WHEN alias_target IS NOT NULL THEN 'alias' WHEN in_rulebook THEN 'direct'"
+        " ELSE 'none' END AS inverter_match",
     )
 
 
@@ -67,7 +71,9 @@ def check_row_values(spark: SparkSession, folder: str) -> DataFrame:
     """The staged rows with a missing date, a missing required value or a negative reading."""
     store = Store(spark, folder)
     configured = checks.configure_checks(store.read(RULE_CONFIG), checks.ROW_VALUE_CHECKS)
-    return checks.list_issues(checks.run_checks(store.read(STAGING), configured)).drop("site_id", "mppt_no")
+    return checks.list_issues(checks.run_checks(store.read(STAGING), configured)).drop(
+        "site_id", "mppt_no"
+    )
 
 
 def validate_uploads(spark: SparkSession, folder: str) -> DataFrame:
@@ -82,16 +88,33 @@ def acceptance_gate(spark: SparkSession, folder: str) -> DataFrame:
     """Whether each staged row may enter the validated table, and why not."""
     store = Store(spark, folder)
     judged = checks.apply_gate(check_rows(store, store.read(STAGING)))
-    return judged.selectExpr("staging_id", *FILE_ROW, "site_id", "reason IS NULL AS accepted", "reason")
+    return judged.selectExpr(
+        "staging_id", *FILE_ROW, "site_id", "reason IS NULL AS accepted", "reason"
+    )
 
 
 def validate_staging_sites(spark: SparkSession, folder: str) -> DataFrame:
     """The quick site check over all of staging: each row with its site or its issue."""
     result = validate_sites(Store(spark, folder).working_copy([STAGING, SITES, ISSUES]))
-    log.info("Site check of %d rows: %d passed, %d failed.", result.total, result.passed, result.failed)
+    log.info(
+        "Site check of %d rows: %d passed, %d failed.", result.total, result.passed, result.failed
+    )
     return result.rows
 
 
+def site_check_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """How many rows of each staged upload pass and fail the quick site check."""
+    return (
+        check_sites(*read_tables(spark, folder, STAGING, SITES))
+        .groupBy("upload_id")
+        .agg(
+            F.expr("count(*) AS total"),
+            F.expr("count_if(passed) AS passed"),
+            F.expr("count_if(NOT passed) AS failed"),
+        )
+    )
+
+
 def _issues(store: Store, chosen: Sequence[checks.Check]) -> DataFrame:
     configured = checks.configure_checks(store.read(RULE_CONFIG), chosen)
     return checks.list_issues(check_rows(store, store.read(STAGING), configured))

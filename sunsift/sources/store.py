@@ -29,7 +29,8 @@ from sunsift.sources.folders import Folder
 from sunsift.workspace import scratch_path
 
 _VERSIONS = "_versions"
-_WEEK = "coalesce(CAST(trunc(reading_date, 'week') AS string), 'undated')"
+_WEEK = "trunc(reading_date, 'week')"
+_NO_WEEK = "__HIVE_DEFAULT_PARTITION__"
 _TIME_COLUMNS = ("created_at", "updated_at", "loaded_at")
 
 
@@ -113,10 +114,8 @@ class Store(Tables):
 
     def refresh(self) -> None:
         """Catch up with changes that other jobs have published."""
-        published = [name for name in self._root.list(_VERSIONS) if name.endswith(".json")]
-        if published:
-            latest = self._root.read_text(f"{_VERSIONS}/{published[-1]}")
-            self._version = _Version(**json.loads(latest))
+        if published := self._latest_versions(1):
+            self._version = published[0]
 
     @contextmanager
     def change(self) -> Iterator[Change]:
@@ -135,6 +134,31 @@ class Store(Tables):
         trial._publish(_Version(folders=folders, last_ids=dict(self._version.last_ids)))
         return trial
 
+    def unused_paths(self, keep_versions: int) -> list[str]:
+        """The folders written by past jobs that none of the latest versions needs.
+
+        Deleting them is left to the operator. What a running job is writing is never listed.
+        """
+        if keep_versions < 1:
+            raise ValueError("At least the current version must be kept.")
+        kept = self._latest_versions(keep_versions)
+        needed = {
+            folder for version in kept for table in version.folders.values() for folder in table
+        }
+        unused = []
+        for table in kept[-1].folders if kept else ():
+            for name in self._root.list(table):
+                number, write = name.partition("-")[0], f"{table}/{name}"
+                if number.isdigit() and int(number) <= kept[-1].number and write not in needed:
+                    weeks = {f"{write}/{week}" for week in self._root.list(write) if _week_of(week)}
+                    unused += sorted(weeks - needed) if weeks & needed else [write]
+        return [self._locate(folder) for folder in unused]
+
+    def _latest_versions(self, count: int) -> list[_Version]:
+        names = [name for name in self._root.list(_VERSIONS) if name.endswith(".json")]
+        texts = (self._root.read_text(f"{_VERSIONS}/{name}") for name in names[-count:])
+        return [_Version(**json.loads(text)) for text in texts]
+
     def _publish(self, version: _Version) -> None:
         name = f"{_VERSIONS}/{version.number:012d}.json"
         try:
@@ -172,8 +196,9 @@ class Change(Tables):
         """
         folders = self._folders(table)
         if touching is not None and any(map(_week_of, folders)):
-            weeks = {week for (week,) in touching.selectExpr(_WEEK).distinct().collect()}
-            folders = [folder for folder in folders if _week_of(folder) in {None, *weeks}]
+            weeks = touching.selectExpr(f"{_WEEK} AS week").distinct().selectExpr("string(week)")
+            touched = {None, *(week or _NO_WEEK for (week,) in weeks.collect())}
+            folders = [folder for folder in folders if _week_of(folder) in touched]
         return self._write(table, edit(self._scan(table, folders)), folders, number_by)
 
     def record_batch(self, stream_id: str, batch_id: int) -> None:
@@ -214,7 +239,9 @@ class Change(Tables):
         values = {name: name if name in given else "NULL" for name in table.types}
         if table.id_column:
             is_new = f"{values[table.id_column]} IS NULL"
-            defaults = dict.fromkeys(_TIME_COLUMNS, f"timestamp_micros({self._version.unix_micros})")
+            defaults = dict.fromkeys(
+                _TIME_COLUMNS, f"timestamp_micros({self._version.unix_micros})"
+            )
             defaults[table.id_column] = f"{last_id + 1} + monotonically_increasing_id()"
             for name in defaults.keys() & values.keys():
                 values[name] = f"IF({is_new}, {defaults[name]}, {values[name]})"

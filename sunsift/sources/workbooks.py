@@ -20,7 +20,8 @@ DESIGN_SHEET = "Meta Data"
 FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
 _FILE_ROWS = (
-    "storage_path string, file_modified_at timestamp, row_no int, cells array<string>, failure string"
+    "storage_path string, file_modified_at timestamp,"
+    " row_no int, cells array<string>, failure string"
 )
 _BATCH_ROWS = 10_000
 
@@ -52,7 +53,7 @@ def parse_workbooks(files: DataFrame, sheet_name: str | None = None) -> DataFram
     def parse_file(content: bytes) -> Iterator[tuple]:
         failure = "The sheet is empty."
         try:
-            for row_no, cells in xlsx.sheet_rows(content, sheet_name):
+            for row_no, cells in xlsx.Workbook(content).rows(sheet_name):
                 failure = None
                 yield row_no, cells, None
         except xlsx.UNREADABLE as error:

@@ -8,115 +8,119 @@ from __future__ import annotations
 import io
 import posixpath
 import re
-import zipfile
 import zlib
 from collections.abc import Iterator
 from datetime import datetime, timedelta
-from xml.etree import ElementTree
-
-# Spreadsheet number formats that are built in and show a date.
-DATE_FORMAT_IDS = {14, 15, 16, 17, 22}
-
-UNREADABLE = (
-    zipfile.BadZipFile,
-    zlib.error,
-    ElementTree.ParseError,
-    EOFError,
-    LookupError,
-    RuntimeError,
-    ValueError,
-)
-
-
-def sheet_rows(content: bytes, sheet_name: str | None) -> Iterator[tuple[int, list[str | None]]]:
-    """Stream the number and the cells of each non-empty row of the named or else the first sheet."""
-    with zipfile.ZipFile(io.BytesIO(content)) as archive:
-        workbook = ElementTree.fromstring(archive.read("xl/workbook.xml"))
-        shared = [_text(item) for item in _elements(archive, "xl/sharedStrings.xml", "si")]
-        date_styles = _date_styles(archive)
-        from_1904 = any(p.get("date1904") in ("1", "true") for p in workbook.iterfind("{*}workbookPr"))
-        epoch = datetime(1904, 1, 1) if from_1904 else datetime(1899, 12, 30)
+from xml.etree.ElementTree import Element, ParseError, TreeBuilder, XMLParser, fromstring
+from zipfile import BadZipFile, ZipFile
 
+# The built-in number formats of a spreadsheet that show a date.
+DATE_FORMAT_IDS = {"14", "15", "16", "17", "22"}
+
+# What reading a damaged, encrypted or foreign file can raise.
+UNREADABLE = (BadZipFile, zlib.error, ParseError, EOFError, LookupError, RuntimeError, ValueError)
+
+_CHUNK_BYTES = 1 << 16
+
+
+class Workbook:
+    """One workbook. Its sheets are streamed, so only its shared texts are held unpacked."""
+
+    def __init__(self, content: bytes) -> None:
+        self._archive = ZipFile(io.BytesIO(content))
+        self._index = fromstring(self._archive.read("xl/workbook.xml"))
+        namespace = self._index.tag.removesuffix("workbook")
+        self._value, self._inline, self._run, self._plain = (
+            namespace + tag for tag in ("v", "is", "r", "t")
+        )
+        self._shared_texts = [
+            self._text(item) for item in self._children("xl/sharedStrings.xml", "*")
+        ]
+        self._date_styles = self._find_date_styles()
+        systems = {options.get("date1904") for options in self._index.iterfind("{*}workbookPr")}
+        self._epoch = datetime(1904, 1, 1) if systems & {"1", "true"} else datetime(1899, 12, 30)
+
+    def rows(self, sheet_name: str | None) -> Iterator[tuple[int, list[str | None]]]:
+        """The number and the cells of each non-empty row of the named, or else the first, sheet."""
         row_no = 0
-        for row in _elements(archive, _sheet_part(archive, workbook, sheet_name), "row"):
+        for row in self._children(self._sheet_part(sheet_name), "*/{*}sheetData"):
             row_no = int(row.get("r", row_no + 1))
-            texts, column = {}, -1
+            if not 0 < row_no < 1 << 31:
+                raise ValueError(f"no such row: {row_no}")
+            texts, column = {}, 0
             for cell in row:
-                column = _column_index(cell.get("r")) if cell.get("r") else column + 1
-                if text := _cell_text(cell, shared, epoch if cell.get("s") in date_styles else None):
+                column = _column_number(cell.get("r", "")) or column + 1
+                if text := self._cell_text(cell):
                     texts[column] = text
             if texts:
-                yield row_no, [texts.get(column) for column in range(max(texts) + 1)]
-
-
-def _sheet_part(archive: zipfile.ZipFile, workbook: ElementTree.Element, name: str | None) -> str:
-    links = ElementTree.fromstring(archive.read("xl/_rels/workbook.xml.rels"))
-    targets = {link.get("Id"): link.get("Target") for link in links}
-    for sheet in workbook.iterfind("{*}sheets/{*}sheet"):
-        if name in (None, sheet.get("name")):
-            (link_id,) = (value for key, value in sheet.items() if key.endswith("}id"))
-            return archive.getinfo(posixpath.join("/xl", targets[link_id])[1:]).filename
-    raise LookupError(f"no sheet named '{name}'" if name else "no sheet")
-
-
-def _elements(archive: zipfile.ZipFile, part: str, tag: str) -> Iterator[ElementTree.Element]:
-    if part in archive.namelist():
-        suffix = "}" + tag
-        for _, element in ElementTree.iterparse(archive.open(part)):
-            if element.tag.endswith(suffix):
-                yield element
-                element.clear()
-
-
-def _date_styles(archive: zipfile.ZipFile) -> set[str]:
-    """The numbers of the cell styles that show a date."""
-    formats = set(DATE_FORMAT_IDS)
-    for custom in _elements(archive, "xl/styles.xml", "numFmt"):
-        placeholders = re.sub(r'"[^"]*"|\[[^]]*]|\\.', "", custom.get("formatCode", ""))
-        if re.search("[dy]", placeholders, re.IGNORECASE):
-            formats.add(int(custom.attrib["numFmtId"]))
-    return {
-        str(number)
-        for styles in _elements(archive, "xl/styles.xml", "cellXfs")
-        for number, style in enumerate(styles)
-        if int(style.get("numFmtId", 0)) in formats
-    }
-
-
-def _cell_text(cell: ElementTree.Element, shared: list[str], epoch: datetime | None) -> str | None:
-    """A cell as text. With an ``epoch``, a number counts days since then."""
-    namespace, kind = cell.tag[: cell.tag.index("}") + 1], cell.get("t", "n")
-    if kind == "inlineStr":
-        return "".join(map(_text, cell.findall(f"{namespace}is")))
-    value = cell.findtext(f"{namespace}v")
-    if not value:
-        return None
-    if kind == "s":
-        return shared[int(value)]
-    if kind == "b":
-        return "TRUE" if value == "1" else "FALSE"
-    if kind == "d":
-        return f"{datetime.fromisoformat(value):%Y-%m-%d %H:%M:%S}"
-    if kind == "n" and epoch and 0 <= float(value) < (datetime.max - epoch).days:
-        return str(epoch + timedelta(seconds=round(float(value) * 86_400)))
-    return value
-
-
-def _text(item: ElementTree.Element) -> str:
-    """A text with its formatted runs joined and its ``_xHHHH_`` escapes resolved."""
-    namespace = item.tag[: item.tag.index("}") + 1]
-    text = "".join(part.findtext(f"{namespace}t", "") for part in [item, *item.findall(f"{namespace}r")])
-    if "_x" in text:
+                yield row_no, list(map(texts.get, range(1, max(texts) + 1)))
+
+    def _sheet_part(self, name: str | None) -> str:
+        links = fromstring(self._archive.read("xl/_rels/workbook.xml.rels"))
+        targets = {link.attrib["Id"]: link.attrib["Target"] for link in links}
+        for sheet in self._index.iterfind("{*}sheets/{*}sheet"):
+            if name in (None, sheet.get("name")):
+                (link_id,) = (value for key, value in sheet.items() if key.endswith("}id"))
+                return self._archive.getinfo(posixpath.join("/xl", targets[link_id])[1:]).filename
+        raise LookupError(f"no sheet named '{name}'" if name else "no sheet")
+
+    def _children(self, part: str, parent_path: str) -> Iterator[Element]:
+        """Stream the children of one element of an optional XML part, dropping each once read."""
+        if part not in self._archive.namelist():
+            return
+        builder = TreeBuilder()
+        document, parser = builder.start("document", {}), XMLParser(target=builder)
+        with self._archive.open(part) as stream:
+            while chunk := stream.read(_CHUNK_BYTES):
+                parser.feed(chunk)
+                for parent in document.findall(parent_path):
+                    yield from parent[:-1]
+                    del parent[:-1]
+        parser.close()
+        yield from document.findall(f"{parent_path}/*")
+
+    def _find_date_styles(self) -> set[str]:
+        formats = set(DATE_FORMAT_IDS)
+        for custom in self._children("xl/styles.xml", "*/{*}numFmts"):
+            placeholders = re.sub(r'"[^"]*"|\[[^]]*]|\\.', "", custom.attrib["formatCode"])
+            if re.search("[dy]", placeholders, re.IGNORECASE):
+                formats.add(custom.attrib["numFmtId"])
+        styles = enumerate(self._children("xl/styles.xml", "*/{*}cellXfs"))
+        return {str(number) for number, style in styles if style.get("numFmtId") in formats}
+
+    def _cell_text(self, cell: Element) -> str | None:
+        if (inline := cell.find(self._inline)) is not None:
+            return self._text(inline)
+        kind, value = cell.get("t", "n"), cell.findtext(self._value)
+        if not value:
+            return None
+        if kind == "s":
+            return self._shared_texts[int(value)]
+        if kind == "b":
+            return "TRUE" if value == "1" else "FALSE"
+        if kind == "d":
+            return f"{datetime.fromisoformat(value):%Y-%m-%d %H:%M:%S}"
+        is_date = kind == "n" and cell.get("s") in self._date_styles
+        if is_date and 0 <= float(value) < (datetime.max - self._epoch).days:
+            return str(self._epoch + timedelta(seconds=round(float(value) * 86_400)))
+        return value
+
+    def _text(self, item: Element) -> str:
+        """A text with its formatted runs joined and its ``_xHHHH_`` escapes resolved."""
+        text = item.findtext(self._plain) or "".join(
+            run.findtext(self._plain, "") for run in item.findall(self._run)
+        )
+        if "_x" not in text:
+            return text
         text = re.sub("_x([0-9A-Fa-f]{4})_", lambda escape: chr(int(escape[1], 16)), text)
         return text.encode("utf-16", "surrogatepass").decode("utf-16", "replace")
-    return text
 
 
-def _column_index(address: str) -> int:
-    letters = address.rstrip("0123456789")
-    if len(letters) > 3:
+def _column_number(address: str) -> int:
+    """1 for 'A7', 28 for 'AB7', and 0 without an address."""
+    number = 0
+    for letter in address.rstrip("0123456789"):
+        number = number * 26 + ord(letter) - ord("A") + 1
+    if not 0 <= number <= 16_384:
         raise ValueError(f"no such cell: {address}")
-    index = 0
-    for letter in letters:
-        index = index * 26 + ord(letter) - ord("A") + 1
-    return index - 1
+    return number

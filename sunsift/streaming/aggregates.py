@@ -46,27 +46,37 @@ HOURLY_ISSUES = Table(
 )
 
 
-def keep_monitoring_current(store: Store, staged: DataFrame, every: str | None = None) -> StreamingQuery:
+def keep_monitoring_current(
+    store: Store, staged: DataFrame, every: str | None = None
+) -> StreamingQuery:
     """Maintain the string monitoring table. A late row revises all strings of its group."""
 
     def apply(change: Change, means: DataFrame) -> None:
         groups = means.select(*MONITORING_GROUP)
         change.rewrite(
-            MONITORING, lambda stored: replace_groups(stored, groups, label_strings(means)), touching=means
+            MONITORING,
+            lambda stored: replace_groups(stored, groups, label_strings(means)),
+            touching=means,
         )
 
     return start_stream(store, "string_monitoring", channel_means(staged), apply, checkpoint, every)
 
 
-def keep_inverter_status(store: Store, staged: DataFrame, every: str | None = None) -> StreamingQuery:
+def keep_inverter_status(
+    store: Store, staged: DataFrame, every: str | None = None
+) -> StreamingQuery:
     """Maintain for each inverter when it last reported, on which device, and last produced."""
     status = (
-        staged.withColumns({"site_key": name_key("site_name"), "inverter_key": name_key("inverter_name")})
+        staged.withColumns(
+            {"site_key": name_key("site_name"), "inverter_key": name_key("inverter_name")}
+        )
         .where("site_key != '' AND inverter_key != '' AND reading_date IS NOT NULL")
         .groupBy("site_key", "inverter_key")
         .agg(
             F.expr("count(*) AS rows_seen"),
-            F.expr("max(struct(reading_date AS last_date, staging_id, hw_id, idc_total)) AS latest"),
+            F.expr(
+                "max(struct(reading_date AS last_date, staging_id, hw_id, idc_total)) AS latest"
+            ),
             F.expr("max(IF(idc_total > 0, reading_date, NULL)) AS last_producing_date"),
         )
         .select("*", "latest.*")

@@ -35,11 +35,15 @@ ALERTS = Table(
 )
 
 
-def keep_alerts_current(store: Store, staged: DataFrame, every: str | None = None) -> StreamingQuery:
+def keep_alerts_current(
+    store: Store, staged: DataFrame, every: str | None = None
+) -> StreamingQuery:
     """Open and clear alerts as rows arrive, in any order. A correction replaces its day."""
 
     def apply(change: Change, batch: DataFrame) -> None:
-        latest = change.rewrite(LATEST_READINGS, lambda stored: _latest_days(union_all([stored, batch])))
+        latest = change.rewrite(
+            LATEST_READINGS, lambda stored: _latest_days(union_all([stored, batch]))
+        )
         change.overwrite(ALERTS, _open_alerts(latest.rows))
 
     readings = staged.select(*LATEST_READINGS.types).dropna(subset=READING_KEY)

@@ -37,7 +37,9 @@ def watch_drop_folder(
     def pick(files: DataFrame) -> _Arrivals:
         named = files.withColumn("file_name", file_name_of("path"))
         is_workbook = is_workbook_name(F.col("file_name"))
-        delivery = register_files(store, parse_workbooks(named.where(is_workbook)), DAILY_FILE, uploaded_by)
+        delivery = register_files(
+            store, parse_workbooks(named.where(is_workbook)), DAILY_FILE, uploaded_by
+        )
         return _Arrivals(delivery, named.where(~is_workbook).select("file_name"))
 
     files = store.spark.readStream.format("binaryFile").schema(FILE_SCHEMA).load(folder)
@@ -57,7 +59,9 @@ def load_arriving_sheets(
         files = materialize(batch.select("upload_id").distinct().join(names, "upload_id", "left"))
         is_workbook = F.coalesce(is_workbook_name(F.col("file_name")), F.lit(False))
         picked = lookup(batch, files.where(is_workbook), ["upload_id"], "left_semi")
-        return _Arrivals(register_sheets(store, picked, DAILY_FILE, uploaded_by), files.where(~is_workbook))
+        return _Arrivals(
+            register_sheets(store, picked, DAILY_FILE, uploaded_by), files.where(~is_workbook)
+        )
 
     return start_stream(store, "arriving_sheets", sheet_rows, _load, pick, every)
 

@@ -22,7 +22,9 @@ def append_issues(store: Store, staged: DataFrame, every: str | None = None) ->
     return start_stream(store, "validation_issues", staged, apply, every=every)
 
 
-def keep_validated_current(store: Store, staged: DataFrame, every: str | None = None) -> StreamingQuery:
+def keep_validated_current(
+    store: Store, staged: DataFrame, every: str | None = None
+) -> StreamingQuery:
     """Merge the accepted rows of uploads that arrive whole, in any order.
 
     A validated row remembers its source, so an older upload that comes late cannot displace it.

@@ -78,6 +78,7 @@ def run_together(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     """
     with ThreadPoolExecutor(max_workers=max(len(steps), 1)) as pool:
         running = [
-            pool.submit(copy_context().run, inheritable_thread_target(spark)(step)) for step in steps
+            pool.submit(copy_context().run, inheritable_thread_target(spark)(step))
+            for step in steps
         ]
     return [step.result() for step in running]

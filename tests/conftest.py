@@ -8,6 +8,7 @@ import pytest
 from sunsift import Store, build_session
 from sunsift.plans.setup import set_up
 from tests.messy_tables import write_empty_tables, write_messy_tables
+from tests.support import NOTHING_BROADCAST
 
 
 @pytest.fixture(scope="session")
@@ -16,6 +17,10 @@ def spark(tmp_path_factory):
         {
             "spark.master": "local[*]",
             "spark.driver.memory": "6g",
+            # Runs on small tables end before the optimising compiler would pay off.
+            "spark.driver.extraJavaOptions": (
+                "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+            ),
             "spark.sql.shuffle.partitions": "4",
             "spark.ui.showConsoleProgress": "false",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
@@ -45,7 +50,19 @@ def empty(tmp_path_factory):
     return write_empty_tables(tmp_path_factory.mktemp("empty"))
 
 
-@pytest.fixture(params=["fleet", "messy", "empty"])
+@pytest.fixture(scope="session")
+def other_messy(tmp_path_factory):
+    return write_messy_tables(tmp_path_factory.mktemp("messy"), seed=2)
+
+
+@pytest.fixture
+def shuffled(other_messy, settings):
+    """More odd rows, under the plans for a fleet whose master data is too large to broadcast."""
+    settings(NOTHING_BROADCAST)
+    return other_messy
+
+
+@pytest.fixture(params=["fleet", "messy", "shuffled", "empty"])
 def folder(request):
     return request.getfixturevalue(request.param)
 

@@ -19,7 +19,17 @@ DEVICES = ["H1", "h1 ", "H2", "H3", "", " "]
 CURRENTS = [10, 10, 10, 9.5, 9, 9.0001, 8, 7.5, 7, 5, 2.5, 0, None]
 VOLTAGES = [600, 600, 601.5, 570, 570.0001, 500, 499.9999, 800, 800.0001, 0, None]
 EXTREMES = [-1, -0.0001, 0.0001, "9999999999.9999", "-9999999999.9999"]
-MESSAGES = ['say "hi", twice', "back\\slash\\", "two\nlines", "cr\r\nlf\r", " padded ", "#", '"', "", "é" * 5000]
+MESSAGES = [
+    'say "hi", twice',
+    "back\\slash\\",
+    "two\nlines",
+    "cr\r\nlf\r",
+    " padded ",
+    "#",
+    '"',
+    "",
+    "é" * 5000,
+]
 
 NUMBER_CELLS = ["10", "9", "600", "850.5", " 7.25\t", "+.5", "12.", "6.1E2", "1.00005", "0"]
 ODD_NUMBER_CELLS = [
@@ -31,7 +41,9 @@ ODD_DATE_CELLS = [
     *("2024-01-02 24:00:00", "2024-01-02T00:00:00", "0000-01-01", "45293", "", None),
 ]
 FLAG_CELLS = ["Yes", " TRUE ", "n", "0", "1", "1.0", "t", "", None]
-RANGE_CELLS = ["500-800", "480 V – 850.5 V", "900-400", "1,000-1,500", "600", "v. 5", "1.2.3-700", None]
+RANGE_CELLS = [
+    "500-800", "480 V – 850.5 V", "900-400", "1,000-1,500", "600", "v. 5", "1.2.3-700", None
+]
 
 
 def write_empty_tables(folder):
@@ -101,7 +113,9 @@ class _Maker(random.Random):
             "site_name": self.site_name(),
             "hw_id": self.mostly(["H1"], [*DEVICES, None], 0.6),
             "inverter_name": self.mostly(INVERTER_NAMES[:1], [*INVERTER_NAMES, None], 0.5),
-            "reading_date": self.mostly([day(self.randint(1, 9))], [day(40), date(1969, 12, 31), None]),
+            "reading_date": self.mostly(
+                [day(self.randint(1, 9))], [day(40), date(1969, 12, 31), None]
+            ),
             "has_rsds": self.choice([True, False, None]),
             **self.readings(),
         }
@@ -120,7 +134,11 @@ class _Maker(random.Random):
 
     def site_aliases(self):
         return [
-            {"raw_site_name": name, "site_id": self.site_id(), "is_active": self.mostly([True], [False, None], 0.7)}
+            {
+                "raw_site_name": name,
+                "site_id": self.site_id(),
+                "is_active": self.mostly([True], [False, None], 0.7),
+            }
             for name in self.shuffled(["birch", "BIRCH ", " Birch", "Birch, East", "Fir", "Gum"])
         ]
 
@@ -172,7 +190,9 @@ class _Maker(random.Random):
                 "file_name": self.mostly(["a.xlsx", "b.XLS"], ["~$a.xlsx", "a.xlsx.bak", "xlsx"]),
                 "file_type": self.mostly(["daily_raw"], ["metadata"]),
                 "loaded_at": self.instant(),
-                "status": self.choice(["loading", "loading", "completed", "failed", "Failed", None]),
+                "status": self.choice(
+                    ["loading", "loading", "completed", "failed", "Failed", None]
+                ),
                 "remarks": self.choice([*MESSAGES, None]),
             }
             for upload_id in self.sample(range(1, 40), 35)
@@ -180,7 +200,10 @@ class _Maker(random.Random):
 
     def staged(self):
         rows = [{**self.file_row(), **self.payload()} for _ in range(600)]
-        chain = [{"site_name": f"Link {n // 2 * 7 % 31}", "raw_site_id": f"L{(n + 1) // 2}"} for n in range(60)]
+        chain = [
+            {"site_name": f"Link {n // 2 * 7 % 31}", "raw_site_id": f"L{(n + 1) // 2}"}
+            for n in range(60)
+        ]
         return self.shuffled(rows + self.sample(rows, 40) + chain)
 
     def history(self, staged):
@@ -188,7 +211,10 @@ class _Maker(random.Random):
         return copies + [{**self.file_row(), **self.payload()} for _ in range(200)]
 
     def validated(self):
-        inverters = {(self.choice(SITE_NAMES[:3]), self.choice(DEVICES), self.choice(INVERTER_NAMES)) for _ in range(24)}
+        inverters = {
+            (self.choice(SITE_NAMES[:3]), self.choice(DEVICES), self.choice(INVERTER_NAMES))
+            for _ in range(24)
+        }
         rows = []
         for inverter in sorted(inverters | {("Alder", "H1", "INV-1"), ("ALDER", "h1 ", "inv-1 ")}):
             site_id, values = self.site_id() if inverter[1] in DEVICES[2:] else 1, self.readings()
@@ -212,7 +238,9 @@ class _Maker(random.Random):
                 **self.file_row(),
                 **self.payload(),
                 "site_id": self.choice([self.site_id(), None]),
-                "issue_type": self.mostly(["SITE_NOT_FOUND"], ["MISSING_DATE", "missing_date", ""], 0.6),
+                "issue_type": self.mostly(
+                    ["SITE_NOT_FOUND"], ["MISSING_DATE", "missing_date", ""], 0.6
+                ),
                 "severity": self.mostly(["error"], ["warning", "info", "Error"], 0.6),
                 "issue_message": self.choice([*MESSAGES, None]),
                 "created_at": self.instant(),
@@ -230,7 +258,9 @@ class _Maker(random.Random):
             "site_name": self.name_cell([*SITE_NAMES, *OTHER_SITE_NAMES[:3]]),
             "hw_id": self.name_cell(DEVICES[:1]),
             "inverter_name": self.name_cell(INVERTER_NAMES[:4]),
-            "reading_date": self.mostly([str(day(n)) for n in range(1, 50, 3)], ODD_DATE_CELLS, 0.7),
+            "reading_date": self.mostly(
+                [str(day(n)) for n in range(1, 50, 3)], ODD_DATE_CELLS, 0.7
+            ),
             "has_rsds": self.choice(FLAG_CELLS),
         }
 
@@ -238,7 +268,9 @@ class _Maker(random.Random):
         numbers = [*ODD_NUMBER_CELLS, "1,080", "-7.9", "2147483648", "9999.994", ", 5"]
         return {
             **{field: self.mostly(NUMBER_CELLS, numbers, 0.6) for field in DESIGN_TITLES},
-            "site_name": self.name_cell(["Alder", "Birch, East", "Aldre", "ALDRE", "Cedre", "Dune"]),
+            "site_name": self.name_cell(
+                ["Alder", "Birch, East", "Aldre", "ALDRE", "Cedre", "Dune"]
+            ),
             "site_code": self.name_cell(["A", "B", "y" * 51]),
             "commission_date": self.mostly(["2012-05-01"], ODD_DATE_CELLS, 0.5),
             "inverter_name": self.name_cell(["INV-1", "Inv-1", "Roof", "ROOF"]),
@@ -252,7 +284,9 @@ class _Maker(random.Random):
 
     def design_sheets(self):
         def columns():
-            chosen = [(field, self.choice(titles).upper()) for field, titles in DESIGN_TITLES.items()]
+            chosen = [
+                (field, self.choice(titles).upper()) for field, titles in DESIGN_TITLES.items()
+            ]
             return [*chosen, ("ac_kw", "Tilt"), ("dc_kw", "tilt"), ("dc_kw", None)]
 
         return self.sheets(range(30, 37), columns, self.design_cells)
@@ -267,6 +301,8 @@ class _Maker(random.Random):
                 rows.append({"upload_id": upload_id, "row_no": 1, "cells": header})
             for row_no in range(2, 2 if place == 2 else self.choice([8, 60])):
                 by_field = make_cells()
-                cells = [by_field[field] for field, _ in columns][: self.mostly([None], [0, 9], 0.9)]
+                cells = [by_field[field] for field, _ in columns][
+                    : self.mostly([None], [0, 9], 0.9)
+                ]
                 rows.append({"upload_id": upload_id, "row_no": row_no, "cells": cells})
         return self.shuffled(rows)

@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame
 
 from sunsift.queries.statements import statement
 
+NOTHING_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
+
 _ARROW_TYPES = {
     "string": pa.string(),
     "int": pa.int32(),
@@ -47,10 +49,14 @@ def arrow_table(table, rows):
     """Rows given as dicts, in a table's schema. Absent ids count from 1; other columns are null."""
     columns = {}
     for name, sql_type in table.types.items():
-        values = [row.get(name, n if name == table.id_column else None) for n, row in enumerate(rows, 1)]
+        values = [
+            row.get(name, n if name == table.id_column else None) for n, row in enumerate(rows, 1)
+        ]
         if sql_type.startswith("decimal"):
             precision, scale = map(int, sql_type[len("decimal(") : -1].split(","))
-            values = [None if value is None else round(Decimal(str(value)), scale) for value in values]
+            values = [
+                None if value is None else round(Decimal(str(value)), scale) for value in values
+            ]
             columns[name] = pa.array(values, pa.decimal128(precision, scale))
         else:
             columns[name] = pa.array(values, _ARROW_TYPES[sql_type])
@@ -90,7 +96,7 @@ def rows_of(result, *columns):
 
 
 def assert_same_rows(actual, expected, **tolerances):
-    """Equal columns and rows, in any order. Doubles may differ slightly, or by a column's tolerance."""
+    """Equal columns and rows, in any order. Doubles may differ by their column's tolerance."""
     names = expected.columns if isinstance(expected, DataFrame) else expected.column_names
     assert actual.columns == names
     actual_rows, expected_rows = rows_of(actual), rows_of(expected)
@@ -115,4 +121,9 @@ def _close(a, b, tolerance):
 
 
 def _sort_key(row):
-    return [(value is not None, round(value, 3) if isinstance(value, float) else str(value) if isinstance(value, list) else value) for value in row]
+    def comparable(value):
+        if isinstance(value, float):
+            return round(value, 3)
+        return str(value) if isinstance(value, list) else value
+
+    return [(value is not None, comparable(value)) for value in row]
