@@ -15,6 +15,7 @@ from sunsift.functions.channels import (
     tracker_rows,
 )
 from sunsift.operators.names import with_design
+from sunsift.operators.partitioning import stage_break
 from sunsift.operators.ranking import top_per_key
 from sunsift.operators.strings import (
     BY_INVERTER,
@@ -104,29 +105,27 @@ def strings_down(
     The tracker with the most current per string shows what one string gives. Doubles pick out the
     few suspects, whose count of working strings is then settled in whole numbers.
     """
-    designed = with_design(
-        validated, inverter_aliases, rulebook, ["strings_per_mppt", "dc_load_kw"]
+    fields = ["strings_per_mppt", "dc_load_kw"]
+    current = ticks("idc_{n}")
+    counted = (
+        f"IF(idc_{{n}} >= 0 AND strings_per_mppt_{{n}} > 0, {current}, NULL) AS current_{{n}}"
     )
-    counted = f"IF(idc_{{n}} >= 0 AND strings_per_mppt_{{n}} > 0, {ticks('idc_{n}')}, NULL)"
-    unit = call("greatest", per_tracker("try_divide(current_{n}, strings_per_mppt_{n})"))
-    trackers = tracker_rows(
-        "mppt_no",
-        current="current_{n}",
-        strings_per_mppt="strings_per_mppt_{n}",
-        dc_load_kw="dc_load_kw_{n}",
+    by_unit = (
+        "struct(try_divide(current_{n}, strings_per_mppt_{n}) AS unit,"
+        " bigint(current_{n}) AS current, strings_per_mppt_{n} AS strings)"
     )
-    working_by = (
-        "(CAST(current * 2 AS decimal(15)) * strings_per_mppt_{n} + bigint(current_{n}))"
-        " DIV nullif(bigint(current_{n}) * 2, 0)"
+    trackers = tracker_rows("mppt_no", **{name: f"{name}_{{n}}" for name in ("current", *fields)})
+    working = (
+        "(CAST(current * 2 AS decimal(15)) * best.strings + best.current) DIV (best.current * 2)"
     )
     return (
-        designed.selectExpr("*", *per_tracker(f"{counted} AS current_{{n}}"))
-        .selectExpr("*", f"{unit} AS unit")
+        with_design(validated, inverter_aliases, rulebook, fields)
+        .selectExpr("*", *per_tracker(counted))
+        .transform(stage_break)
+        .selectExpr("*", f"{call('greatest', per_tracker(by_unit))} AS best")
         .selectExpr("*", trackers)
-        .where("current < unit * (strings_per_mppt - 0.4D)")
-        .selectExpr(
-            "*", f"int(strings_per_mppt - {call('least', per_tracker(working_by))}) AS strings_down"
-        )
+        .where("current < coalesce(best.unit, 0) * (strings_per_mppt - 0.4D)")
+        .selectExpr("*", f"IF(best.unit > 0, int(strings_per_mppt - {working}), 0) AS strings_down")
         .where("strings_down >= 1")
         .selectExpr(
             "validated_id",

@@ -49,7 +49,7 @@ def delivery_delays(
         "upload_id", name_key("site_name").alias("site_key"), "reading_date"
     ).dropna()
     return (
-        lookup(sent, arrivals, ["upload_id"], "inner")
+        lookup(sent.distinct(), arrivals, ["upload_id"], "inner")
         .groupBy("site_key", "reading_date")
         .agg(F.expr("datediff(min(arrival), reading_date) AS delay"))
         .groupBy("site_key")

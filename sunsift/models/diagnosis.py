@@ -11,8 +11,14 @@ from pyspark.sql import DataFrame
 from sunsift.analytics.strings import MIN_EPISODE_DAYS, STRING
 from sunsift.functions.channels import WEAK_CURRENT, call, per_tracker, ticks, total
 from sunsift.operators.names import with_design
-from sunsift.operators.strings import one_row_per_day, runs_of_days, string_readings
-from sunsift.schemas import CHANNELS, CURRENTS, READING_KEY, VOLTAGES
+from sunsift.operators.strings import (
+    BY_INVERTER,
+    expand_strings,
+    one_row_per_day,
+    runs_of_days,
+    with_deviations,
+)
+from sunsift.schemas import CHANNELS, VOLTAGES
 
 _LOST_STRINGS = "(-design_deviation / 100 * strings_per_mppt)"
 
@@ -55,45 +61,17 @@ def diagnose_faults(
     and ``share_in_total``, how much of the missing current the inverter's total does contain.
     ``onset_step`` is the change with which the episode began.
     """
-    days = one_row_per_day(validated, ["site_id", "idc_total", *CHANNELS])
-    per_string = "IF(strings_per_mppt_{n} > 0, double(idc_{n}) / strings_per_mppt_{n}, NULL)"
-    days = with_design(days, inverter_aliases, rulebook, ["strings_per_mppt"]).selectExpr(
-        "*",
-        f"{call('greatest', per_tracker(per_string))} AS best_per_string",
-        f"double({call('greatest', VOLTAGES)}) AS best_voltage",
-        f"{ticks('idc_total')} - {total(map(ticks, CURRENTS))} AS unexplained",
-    )
-    in_time = f"OVER (PARTITION BY {', '.join(STRING)} ORDER BY reading_date)"
-    readings = string_readings(
-        days, strings="strings_per_mppt_{n}", per_string=per_string, voltage="double(vdc_{n})"
-    ).selectExpr(
-        *READING_KEY,
-        "string_number",
-        "site_id",
-        "strings",
-        "current",
-        "best_current",
-        "deviation",
-        "weak",
-        "coalesce(100 * try_divide(per_string, best_per_string) - 100, deviation)"
-        " AS design_deviation",
-        "try_divide(voltage, best_voltage) AS voltage_ratio",
-        "try_divide(unexplained, best_current - current) AS share_in_total",
-    ).selectExpr(
-        "*",
-        f"design_deviation - lag(IF(best_current > 0, design_deviation, NULL))"
-        f" IGNORE NULLS {in_time} AS step",
-        f"max(current) {in_time} > 0 AS ever_produced",
+    columns = ["site_id", "idc_total", *CHANNELS]
+    days = with_design(
+        one_row_per_day(validated, columns), inverter_aliases, rulebook, ["strings_per_mppt"]
     )
+    typical = ("deviation", "design_deviation", "voltage_ratio", "share_in_total")
     episodes = runs_of_days(
-        readings.where("weak"),
+        _weak_readings_with_evidence(days),
         STRING,
         "max_by(site_id, reading_date) AS site_id",
         "max_by(strings, reading_date) AS strings_per_mppt",
-        *(
-            f"median({name}) AS {name}"
-            for name in ("deviation", "design_deviation", "voltage_ratio", "share_in_total")
-        ),
+        *(f"median({name}) AS {name}" for name in typical),
         "median(abs(step)) AS jitter",
         "min_by(step, reading_date) AS onset_step",
         "min(current) = max(current) AND min(current) > 0"
@@ -104,3 +82,38 @@ def diagnose_faults(
     return episodes.where(f"days >= {min_days}").selectExpr(
         "*", f"CASE {tests} ELSE '{UNKNOWN_CAUSE}' END AS cause"
     )
+
+
+def _weak_readings_with_evidence(days: DataFrame) -> DataFrame:
+    per_string = "IF(strings_per_mppt_{n} > 0, current_{n} / strings_per_mppt_{n}, NULL)"
+    # Without a rule the plain deviation stands in; a dark inverter tells nothing.
+    by_design = f"coalesce(100 * try_divide({per_string}, best_per_string) - 100, deviation_{{n}})"
+    before = f"lag(by_design_{{n}}) IGNORE NULLS OVER ({BY_INVERTER})"
+    series = (
+        with_deviations(days)
+        .selectExpr("*", f"{call('greatest', per_tracker(per_string))} AS best_per_string")
+        .selectExpr(
+            "*",
+            f"double({call('greatest', VOLTAGES)}) AS best_voltage",
+            f"{ticks('idc_total')} - {total(per_tracker('current_{n}'))} AS unexplained",
+            *per_tracker(f"IF(best_current > 0, {by_design}, NULL) AS by_design_{{n}}"),
+        )
+        .selectExpr(
+            "*",
+            *per_tracker(f"by_design_{{n}} - {before} AS step_{{n}}"),
+            *per_tracker(f"max(current_{{n}}) OVER ({BY_INVERTER}) AS peak_{{n}}"),
+        )
+    )
+    readings = expand_strings(
+        series,
+        strings="strings_per_mppt_{n}",
+        design_deviation="by_design_{n}",
+        step="step_{n}",
+        ever_produced="peak_{n} > 0",
+        voltage="vdc_{n}",
+    )
+    return readings.where("weak").selectExpr(
+        "*",
+        "try_divide(voltage, best_voltage) AS voltage_ratio",
+        "try_divide(unexplained, best_current - current) AS share_in_total",
+    )

@@ -54,16 +54,16 @@ def voltage_bands(validated: DataFrame, max_values_in_task: int = MAX_VALUES_IN_
 
 def _clip_in_arrays(rows: DataFrame) -> DataFrame:
     """Fold over each array. A step removes a value or settles, so its length bounds the steps."""
-    step = f"""aggregate(band.kept, 0D, (sum, value) -> sum + value, sum ->
-        aggregate(
-            band.kept,
-            struct(sum / size(band.kept) AS mean, 0D AS squares),
-            (fit, value) -> struct(fit.mean AS mean, fit.squares + pow(value - fit.mean, 2) AS squares),
-            fit -> struct(
-                filter(band.kept, value -> abs(value - fit.mean) <= {_REACH.format(sigma="sqrt(fit.squares / size(band.kept))")}) AS kept,
+    # The last argument of aggregate() receives the total, and so gives it a name.
+    spread = "sqrt(squares / size(band.kept))"
+    distance = "abs(value - total / size(band.kept))"
+    step = f"""aggregate(band.kept, 0D, (total, value) -> total + value, total ->
+        aggregate(band.kept, 0D, (squares, value) -> squares + pow({distance}, 2), squares ->
+            struct(
+                filter(band.kept, value -> {distance} <= {_REACH.format(sigma=spread)}) AS kept,
                 size(band.kept) AS kept_count,
-                fit.mean AS mean,
-                sqrt(fit.squares / size(band.kept)) AS sigma
+                total / size(band.kept) AS mean,
+                {spread} AS sigma
             )
         )
     )"""

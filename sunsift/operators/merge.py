@@ -7,7 +7,8 @@ from functools import reduce
 
 from pyspark.sql import DataFrame
 
-from sunsift.operators.joins import lookup
+from sunsift.operators.joins import fits_broadcast, lookup
+from sunsift.workspace import materialize
 
 
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:
@@ -37,5 +38,12 @@ def upsert(
 
 
 def replace_groups(stored: DataFrame, groups: DataFrame, fresh: DataFrame) -> DataFrame:
-    """Drop the stored rows of ``groups``, a table of distinct keys, and add the ``fresh`` rows."""
-    return union_all([lookup(stored, groups, groups.columns, "left_anti"), fresh])
+    """Drop the stored rows of ``groups``, a table of distinct keys, and add the ``fresh`` rows.
+
+    Most groups are new as a rule. If there are too many to broadcast, the stored ones among them
+    are first found from the keys alone, which tends to spare the wide rows a shuffle.
+    """
+    keys = groups.columns
+    if not (fits_broadcast(groups) or fits_broadcast(stored)):
+        groups = materialize(groups.join(stored.select(*keys).distinct(), keys, "left_semi"))
+    return union_all([lookup(stored, groups, keys, "left_anti"), fresh])

@@ -29,21 +29,19 @@ def latest_claims(uploaded: DataFrame) -> DataFrame:
     )
 
 
-def with_claimant(rows: DataFrame, claims: DataFrame) -> DataFrame:
-    """Add ``claimed_by``: the upload of :func:`latest_claims` for the row's site and date."""
-    claimed = lookup(rows.selectExpr("*", _BLOCK), claims, ["site_name", "block"])
-    return claimed.selectExpr(*rows.columns, f"claimants[{_DAY_IN_BLOCK}] AS claimed_by")
-
-
 def unclaimed(stored: DataFrame, claims: DataFrame) -> DataFrame:
     """The rows, stored before the claiming uploads came, that none of them replaces."""
-    return with_claimant(stored, claims).where("claimed_by IS NULL").drop("claimed_by")
+    return _with_claimant(stored, claims).where("claimed_by IS NULL").drop("claimed_by")
+
+
+def mark_superseded(uploaded: DataFrame, claims: DataFrame) -> DataFrame:
+    """Tell for the rows of the claiming uploads whether a later one has ``superseded`` them."""
+    superseded = F.expr("coalesce(claimed_by > upload_id, false)")
+    return _with_claimant(uploaded, claims).withColumn("superseded", superseded).drop("claimed_by")
 
 
 def not_superseded(uploaded: DataFrame, claims: DataFrame) -> DataFrame:
-    """The rows of the claiming uploads themselves that no later one replaces."""
-    claimed = with_claimant(uploaded, claims)
-    return claimed.where("claimed_by IS NULL OR claimed_by <= upload_id").drop("claimed_by")
+    return mark_superseded(uploaded, claims).where("NOT superseded").drop("superseded")
 
 
 def collateral_losses(staged: DataFrame) -> DataFrame:
@@ -70,6 +68,11 @@ def collateral_losses(staged: DataFrame) -> DataFrame:
     )
 
 
+def _with_claimant(rows: DataFrame, claims: DataFrame) -> DataFrame:
+    claimed = lookup(rows.selectExpr("*", _BLOCK), claims, ["site_name", "block"])
+    return claimed.selectExpr(*rows.columns, f"claimants[{_DAY_IN_BLOCK}] AS claimed_by")
+
+
 def _claims(uploaded: DataFrame) -> DataFrame:
     sites = uploaded.select("upload_id", "site_name").dropna().distinct()
     days = (

@@ -31,3 +31,16 @@ def check_sites(rows: DataFrame, sites: DataFrame) -> DataFrame:
             "issue_message": F.when(failed, message),
         }
     )
+
+
+def tally_site_check(rows: DataFrame, sites: DataFrame) -> DataFrame:
+    """How many rows of each upload pass and fail. Each spelling is looked up once per upload."""
+    return (
+        check_sites(rows.groupBy("upload_id", "site_name").count(), sites)
+        .groupBy("upload_id")
+        .agg(
+            F.expr("sum(count) AS total"),
+            F.expr("sum(IF(passed, count, 0)) AS passed"),
+            F.expr("sum(IF(passed, 0, count)) AS failed"),
+        )
+    )

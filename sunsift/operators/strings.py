@@ -31,23 +31,25 @@ def with_deviations(readings: DataFrame) -> DataFrame:
     )
 
 
-def string_readings(readings: DataFrame, **more: str) -> DataFrame:
-    """One row per reading and string that has a current, with the reading's own columns.
+def expand_strings(deviations: DataFrame, **more: str) -> DataFrame:
+    """One row for each string that has a current in the rows of :func:`with_deviations`.
 
-    Adds ``string_number``, ``current``, ``best_current``, ``deviation`` and ``weak``, and a column
-    for each per-tracker template in ``more``.
+    Adds ``string_number``, ``current``, ``deviation`` and ``weak``, and a column for each
+    per-tracker template in ``more``.
     """
-    strings = tracker_rows(
-        "string_number", current="current_{n}", deviation="deviation_{n}", **more
-    )
+    templates = {"current": "current_{n}", "deviation": "deviation_{n}", **more}
     return (
-        with_deviations(readings)
-        .selectExpr(*readings.columns, "best_current", strings)
+        deviations.selectExpr("*", tracker_rows("string_number", **templates))
         .where("current IS NOT NULL")
         .selectExpr("*", f"{is_weak('deviation')} AS weak")
     )
 
 
+def string_readings(readings: DataFrame, **more: str) -> DataFrame:
+    """:func:`expand_strings` for plain readings."""
+    return expand_strings(with_deviations(readings), **more)
+
+
 def runs_of_days(days: DataFrame, keys: Sequence[str], *aggregates: str) -> DataFrame:
     """One row per maximal run of consecutive reading dates of a key, which has a row per date.
 

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -13,7 +12,7 @@ from sunsift.operators.daily_sheets import check_daily_headers, clean_daily_shee
 from sunsift.operators.joins import lookup
 from sunsift.operators.merge import replace_groups, union_all
 from sunsift.operators.monitoring import channel_means, monitor_strings
-from sunsift.operators.replacement import latest_claims, not_superseded, unclaimed, with_claimant
+from sunsift.operators.replacement import latest_claims, mark_superseded, not_superseded, unclaimed
 from sunsift.operators.site_check import check_sites
 from sunsift.plans.processing import check_rows, process_checked, replace_issues
 from sunsift.plans.uploads import COMPLETED, FAILED, Delivery, archive_files, close_uploads, loading
@@ -21,7 +20,12 @@ from sunsift.schemas import CHANNELS, FILE_ROW, HISTORY, MONITORING, SITES, STAG
 from sunsift.sources.store import Change, Store
 from sunsift.workspace import checkpoint, materialize, run_together
 
-_COUNTS = ("rows_loaded", "monitoring_rows", "site_issues", "rows_kept")
+_COUNTS = {
+    "rows_loaded": "count(passed)",
+    "monitoring_rows": "sum(strings)",
+    "site_issues": "count_if(NOT passed)",
+    "rows_kept": "count_if(NOT superseded)",
+}
 _REMARKS = "%d rows loaded, %d string monitoring rows built, %d rows of unknown sites."
 
 
@@ -44,14 +48,10 @@ def load_and_process(store: Store, delivery: Delivery) -> DataFrame:
     with loading(store, delivery) as change:
         files, rows = _read_files(delivery)
         uploads = files.where("failure IS NULL").select("upload_id")
+        restage = partial(replace_groups, groups=uploads, fresh=rows.orderBy(*FILE_ROW))
         written, *_ = run_together(
             store.spark,
-            lambda: change.rewrite(
-                STAGING,
-                lambda stored: replace_groups(stored, uploads, rows),
-                touching=rows,
-                number_by=FILE_ROW,
-            ),
+            lambda: change.rewrite(STAGING, restage, touching=rows),
             lambda: close_uploads(change, _with_outcome(files, "'No data rows.'")),
             lambda: archive_files(change, delivery, files),
         )
@@ -66,44 +66,30 @@ def stage_with_replacement(store: Store, rows: DataFrame) -> int:
     """
     rows = checkpoint(rows)
     claims = latest_claims(rows)
+    kept = not_superseded(rows, claims).orderBy(*FILE_ROW)
     with store.change() as change:
-        replaced = union_all(
-            [
-                with_claimant(change.read(STAGING), claims).where("claimed_by IS NOT NULL"),
-                with_claimant(rows, claims).where("claimed_by > upload_id"),
-            ]
-        )
-        removed, _ = run_together(
-            store.spark,
-            replaced.count,
-            lambda: change.rewrite(
-                STAGING,
-                lambda stored: union_all([unclaimed(stored, claims), not_superseded(rows, claims)]),
-                touching=rows,
-                number_by=FILE_ROW,
-            ),
-        )
-    return removed
+        offered = union_all([change.read(STAGING), rows]).count()
+        change.rewrite(STAGING, lambda stored: union_all([unclaimed(stored, claims), kept]), rows)
+    return offered - store.read(STAGING).count()
 
 
 def apply_daily(change: Change, delivery: Delivery) -> DataFrame:
     """The work of :func:`load_daily`, as part of a change that the caller publishes."""
-    files, rows = _read_files(delivery)
+    files, cleaned = _read_files(delivery)
     uploads = files.where("failure IS NULL").select("upload_id")
-    claims = latest_claims(rows)
-    kept = not_superseded(rows, claims)
-    site_issues = check_sites(rows, change.read(SITES)).where("NOT passed")
+    claims = latest_claims(cleaned)
+    rows = checkpoint(check_sites(mark_superseded(cleaned, claims), change.read(SITES)))
+    kept = rows.where("NOT superseded")
 
-    def replace(table: Table, fresh: DataFrame, number_by: Sequence[str] = ()) -> None:
+    def replace(table: Table, fresh: DataFrame) -> None:
         change.rewrite(
             table,
             lambda stored: replace_groups(unclaimed(stored, claims), uploads, fresh),
             touching=rows,
-            number_by=number_by,
         )
 
     def close() -> DataFrame:
-        counts = materialize(_count_by_upload(files, rows, kept, site_issues))
+        counts = materialize(files.join(_count_by_upload(rows), "upload_id", "left").fillna(0))
         remarks = f"format_string('{_REMARKS}', rows_loaded, monitoring_rows, site_issues)"
         outcomes = _with_outcome(counts, remarks)
         close_uploads(change, outcomes)
@@ -112,11 +98,11 @@ def apply_daily(change: Change, delivery: Delivery) -> DataFrame:
     summary, *_ = run_together(
         change.spark,
         close,
-        partial(replace, STAGING, kept, FILE_ROW),
-        partial(replace, HISTORY, kept),
-        partial(replace, MONITORING, monitor_strings(kept)),
-        partial(replace_issues, change, uploads, site_issues),
-        partial(archive_files, change, delivery, files),
+        lambda: replace(STAGING, kept.orderBy(*FILE_ROW)),
+        lambda: replace(HISTORY, kept),
+        lambda: replace(MONITORING, monitor_strings(kept)),
+        lambda: replace_issues(change, uploads, rows.where("NOT passed")),
+        lambda: archive_files(change, delivery, files),
     )
     return summary
 
@@ -134,20 +120,11 @@ def _read_files(delivery: Delivery) -> list[DataFrame]:
     )
 
 
-def _count_by_upload(
-    files: DataFrame, rows: DataFrame, kept: DataFrame, site_issues: DataFrame
-) -> DataFrame:
+def _count_by_upload(rows: DataFrame) -> DataFrame:
     strings = count_true(f"{channel} IS NOT NULL" for channel in CHANNELS)
-    tallies = [
-        rows.selectExpr("upload_id", "1 AS rows_loaded"),
-        channel_means(rows).selectExpr("upload_id", f"{strings} AS monitoring_rows"),
-        site_issues.selectExpr("upload_id", "1 AS site_issues"),
-        kept.selectExpr("upload_id", "1 AS rows_kept"),
-    ]
-    counts = (
-        union_all(tallies).groupBy("upload_id").agg(*(F.sum(name).alias(name) for name in _COUNTS))
-    )
-    return files.join(counts, "upload_id", "left").fillna(0)
+    monitored = channel_means(rows).selectExpr("upload_id", f"{strings} AS strings")
+    counts = (F.expr(count).alias(name) for name, count in _COUNTS.items())
+    return union_all([rows, monitored]).groupBy("upload_id").agg(*counts)
 
 
 def _with_outcome(files: DataFrame, remarks: str) -> DataFrame:

@@ -65,7 +65,7 @@ def _upsert_in_order(change: Change, table: Table, incoming: DataFrame, keys: li
     """Ids follow ``first_seen``, because the lowest id wins among names that differ in case."""
     stored = change.read(table).selectExpr("*", "NULL AS first_seen")
     merged = upsert(stored, incoming.withColumn("updated_at", change.changed_at), keys)
-    change.overwrite(table, merged, number_by=["first_seen", table.id_column])
+    change.overwrite(table, merged.orderBy("first_seen", table.id_column))
 
 
 def _failures(delivery: Delivery) -> DataFrame:

@@ -15,6 +15,7 @@ from sunsift.operators.checks import (
     list_issues,
     run_checks,
 )
+from sunsift.operators.joins import lookup
 from sunsift.operators.merge import replace_groups, union_all, upsert
 from sunsift.operators.names import MasterData
 from sunsift.operators.ranking import first_per_key
@@ -98,20 +99,14 @@ def validate_sites(store: Store, rows: DataFrame | None = None) -> SiteCheckResu
         rows = change.read(STAGING) if rows is None else rows
         wanted = [name for name in ("staging_id", *FILE_ROW, *READING_KEY) if name in rows.columns]
         judged = checkpoint(check_sites(rows.select(*wanted), change.read(SITES)))
-        failed = judged.where("NOT passed").drop("passed")
+        failed = judged.where("NOT passed")
+        # Within a struct nulls match each other, so incomplete lines are recognised as well.
         line = F.struct(*FILE_ROW, *READING_KEY, "issue_type").alias("line")
-        _, ((total, passed),) = run_together(
-            store.spark,
-            lambda: change.rewrite(
-                ISSUES,
-                lambda stored: replace_groups(
-                    stored.select("*", line), failed.select(line).distinct(), failed
-                ),
-                touching=failed,
-                number_by=FILE_ROW,
-            ),
-            judged.selectExpr("count(*)", "count_if(passed)").collect,
+        lines, issues = failed.select(line).distinct(), failed.orderBy(*FILE_ROW)
+        change.rewrite(
+            ISSUES, lambda stored: replace_groups(stored.select("*", line), lines, issues), failed
         )
+    ((total, passed),) = judged.selectExpr("count(*)", "count_if(passed)").collect()
     return SiteCheckResult(judged, total, passed, total - passed)
 
 
@@ -178,26 +173,42 @@ def process_checked(change: Change, checked: DataFrame) -> DataFrame:
 def copy_to_history(change: Change, staged: DataFrame) -> Written:
     """Append the staged lines that the history lacks, each once.
 
-    Rows without a row number can't be recognised and are always copied.
+    Rows without a row number can't be recognised and are always copied. The few lines that are
+    held already or staged twice are found from the keys alone, so the wide rows aren't shuffled.
     """
     staged = staged.where("upload_id IS NOT NULL").selectExpr("staging_id", *FILE_ROW, *PAYLOAD)
-    held = near_uploads(change.read(HISTORY), staged).select(*FILE_ROW).distinct()
-    lines = first_per_key(staged.where("row_no IS NOT NULL"), FILE_ROW, ["staging_id"])
-    missing = lines.join(held, list(FILE_ROW), "left_anti")
-    return change.append(HISTORY, union_all([missing, staged.where("row_no IS NULL")]))
+    held = near_uploads(change.read(HISTORY), staged).select(*FILE_ROW)
+    repeated = materialize(
+        union_all([staged, held])
+        .where("row_no IS NOT NULL")
+        .groupBy(*FILE_ROW)
+        .agg(
+            F.expr("count(*) AS copies"),
+            F.expr("count(staging_id) AS staged_copies"),
+            F.expr("min(staging_id) AS first_copy"),
+        )
+        .where("copies > 1 AND staged_copies > 0")
+    )
+    is_new = "copies IS NULL OR (copies = staged_copies AND staging_id = first_copy)"
+    return change.append(HISTORY, lookup(staged, repeated, FILE_ROW).where(is_new))
 
 
 def replace_issues(change: Change, uploads: DataFrame, issues: DataFrame) -> Written:
-    """Put ``issues`` in the place of all stored issues of ``uploads``."""
+    """Put ``issues``, numbered in file order, in the place of all stored issues of ``uploads``."""
     uploads = uploads.select("upload_id")
     return change.rewrite(
         ISSUES,
-        lambda stored: replace_groups(stored, uploads, issues),
+        lambda stored: replace_groups(stored, uploads, issues.orderBy(*FILE_ROW, *READING_KEY)),
         touching=of_uploads(change.read(ISSUES, missing_ok=True), uploads),
-        number_by=FILE_ROW,
     )
 
 
+def check_and_merge(change: Change, staged: DataFrame, in_upload_order: bool = True) -> Written:
+    """Apply :func:`merge_validated` to what passes the checks, without storing any issues."""
+    checked = checkpoint(check_rows(change, staged).drop("issues"))
+    return merge_validated(change, accepted_rows(checked), in_upload_order)
+
+
 def merge_validated(change: Change, accepted: DataFrame, in_upload_order: bool = True) -> Written:
     """Upsert the newest accepted row of each reading into the validated table.
 

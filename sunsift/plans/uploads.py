@@ -66,7 +66,7 @@ def register_files(
     with store.change() as change:
         unknown = files.join(change.read(UPLOADS), identity, "left_anti")
         named = unknown.withColumn("file_name", file_name_of("storage_path"))
-        change.append(UPLOADS, _opened(named, uploaded_by), number_by=_FILE_IDENTITY)
+        change.append(UPLOADS, _opened(named, uploaded_by).orderBy(*_FILE_IDENTITY))
 
     unfinished = store.read(UPLOADS).where(F.col("status").isin(LOADING, FAILED))
     waiting = materialize(files.join(unfinished.select(*identity, "upload_id"), identity))
@@ -78,17 +78,24 @@ def register_files(
 
 
 def register_sheets(
-    store: Store, sheet_rows: DataFrame, file_type: str, uploaded_by: str
+    store: Store,
+    sheet_rows: DataFrame,
+    file_type: str,
+    uploaded_by: str,
+    files: DataFrame | None = None,
 ) -> Delivery:
-    """Register files that come as sheet rows with an ``upload_id``, unless they are known."""
+    """Register files that come as sheet rows with an ``upload_id``, unless they are known.
+
+    ``files`` may list each ``upload_id`` with its ``file_name``; else they are named by their id.
+    """
+    if files is None:
+        upload_ids = sheet_rows.select("upload_id").distinct()
+        files = upload_ids.withColumn("file_name", F.expr("'upload ' || upload_id"))
     with store.change() as change:
-        uploads = sheet_rows.select("upload_id").distinct()
-        unknown = uploads.join(change.read(UPLOADS), "upload_id", "left_anti").withColumns(
-            {"file_name": F.expr("'upload ' || upload_id"), "file_type": F.lit(file_type)}
-        )
-        change.append(
-            UPLOADS, _opened(unknown, uploaded_by).withColumn("loaded_at", change.changed_at)
-        )
+        unknown = files.join(change.read(UPLOADS, missing_ok=True), "upload_id", "left_anti")
+        if not unknown.isEmpty():
+            details = {"file_type": F.lit(file_type), "loaded_at": change.changed_at}
+            change.append(UPLOADS, _opened(unknown, uploaded_by).withColumns(details))
     return Delivery(sheet_rows, sheet_rows.selectExpr("upload_id", "'' AS failure").limit(0))
 
 
@@ -126,9 +133,8 @@ def archive_files(change: Change, delivery: Delivery, files: DataFrame) -> None:
 
     The original files are not moved; ``storage_path`` in the upload table points to them.
     """
-    for table, belongs in (
-        (ARCHIVED_SHEETS, "failure IS NULL"), (FAILED_SHEETS, "failure IS NOT NULL")
-    ):
+    has_failed = F.col("failure").isNotNull()
+    for table, belongs in {ARCHIVED_SHEETS: ~has_failed, FAILED_SHEETS: has_failed}.items():
         wanted = files.where(belongs).select("upload_id")
         if change.has(table):
             held = of_uploads(change.read(table), wanted).select("upload_id").distinct()
@@ -138,9 +144,8 @@ def archive_files(change: Change, delivery: Delivery, files: DataFrame) -> None:
 
 def of_uploads(rows: DataFrame, uploads: DataFrame) -> DataFrame:
     """The rows of some uploads, each of which ``uploads`` lists once."""
-    return lookup(
-        near_uploads(rows, uploads), uploads.select("upload_id"), ["upload_id"], "left_semi"
-    )
+    upload_ids = uploads.select("upload_id")
+    return lookup(near_uploads(rows, upload_ids), upload_ids, ["upload_id"], "left_semi")
 
 
 def near_uploads(rows: DataFrame, uploads: DataFrame) -> DataFrame:

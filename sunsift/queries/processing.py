@@ -8,7 +8,6 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sunsift.operators.checks import accepted_rows
 from sunsift.operators.merge import union_all
 from sunsift.operators.monitoring import MONITORING_COLUMNS
 from sunsift.plans import processing, removal
@@ -52,15 +51,16 @@ def process_daily_uploads(spark: SparkSession, folder: str) -> DataFrame:
 def resume_stopped_uploads(spark: SparkSession, folder: str) -> DataFrame:
     """Finish the uploads that a stop left half done, and give the state of all uploads."""
     store = Store(spark, folder).working_copy()
-    tallies = [
-        processing.resume_uploads(store).selectExpr("upload_id", "1 AS resumed"),
-        store.read(HISTORY).selectExpr("upload_id", "1 AS history_rows"),
-        store.read(ISSUES).selectExpr("upload_id", "1 AS issue_rows"),
-    ]
+    resumed = processing.resume_uploads(store)
+    counted = {
+        "resumed": resumed,
+        "history_rows": store.read(HISTORY),
+        "issue_rows": store.read(ISSUES),
+    }
     counts = (
-        union_all(tallies)
+        union_all(rows.selectExpr("upload_id", f"1 AS {name}") for name, rows in counted.items())
         .groupBy("upload_id")
-        .agg(*(F.count(part.columns[1]).alias(part.columns[1]) for part in tallies))
+        .agg(*(F.count(name).alias(name) for name in counted))
     )
     return (
         store.read(UPLOADS)
@@ -87,9 +87,7 @@ def upsert_validated(spark: SparkSession, folder: str) -> DataFrame:
     """The validated table after merging the accepted staged rows, with what happened to each."""
     store = Store(spark, folder).working_copy()
     with store.change() as change:
-        processing.merge_validated(
-            change, accepted_rows(processing.check_rows(change, change.read(STAGING)))
-        )
+        processing.check_and_merge(change, change.read(STAGING))
     return with_action(store, VALIDATED).selectExpr(
         "site_id", *PAYLOAD, "source_upload_id", "action"
     )

@@ -26,10 +26,9 @@ from sunsift.streaming.runner import replay
 def stream_drop_folder(spark: SparkSession, folder: str) -> DataFrame:
     """Load the waiting daily files as they arrive, and give how each ended."""
     source = Store(spark, folder)
-    store = source.working_copy([UPLOADS, SITES])
-    drop_folder.load_arriving_sheets(
-        store, replay(source, DAILY_SHEETS), AUTOMATION
-    ).awaitTermination()
+    store = source.working_copy([SITES])
+    arrivals, names = replay(source, DAILY_SHEETS), source.read(UPLOADS)
+    drop_folder.load_arriving_sheets(store, arrivals, names, AUTOMATION).awaitTermination()
     return drop_folder.drop_folder_report(store)
 
 

@@ -6,15 +6,15 @@ import logging
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from sunsift.functions.channels import tracker_rows
 from sunsift.operators import checks
 from sunsift.operators.names import MasterData, with_master_data
-from sunsift.operators.site_check import check_sites
+from sunsift.operators.site_check import tally_site_check
 from sunsift.plans.processing import check_rows, validate_sites
-from sunsift.schemas import FILE_ROW, ISSUES, RULE_CONFIG, SITES, STAGING
+from sunsift.schemas import FILE_ROW, ISSUES, READINGS, RULE_CONFIG, SITES, STAGING
 from sunsift.sources.store import Store, read_tables
+from sunsift.workspace import checkpoint
 
 log = logging.getLogger(__name__)
 
@@ -87,8 +87,8 @@ def validate_uploads(spark: SparkSession, folder: str) -> DataFrame:
 def acceptance_gate(spark: SparkSession, folder: str) -> DataFrame:
     """Whether each staged row may enter the validated table, and why not."""
     store = Store(spark, folder)
-    judged = checks.apply_gate(check_rows(store, store.read(STAGING)))
-    return judged.selectExpr(
+    checked = checkpoint(check_rows(store, store.read(STAGING)).drop(*READINGS, "issues"))
+    return checks.apply_gate(checked).selectExpr(
         "staging_id", *FILE_ROW, "site_id", "reason IS NULL AS accepted", "reason"
     )
 
@@ -104,15 +104,7 @@ def validate_staging_sites(spark: SparkSession, folder: str) -> DataFrame:
 
 def site_check_summary(spark: SparkSession, folder: str) -> DataFrame:
     """How many rows of each staged upload pass and fail the quick site check."""
-    return (
-        check_sites(*read_tables(spark, folder, STAGING, SITES))
-        .groupBy("upload_id")
-        .agg(
-            F.expr("count(*) AS total"),
-            F.expr("count_if(passed) AS passed"),
-            F.expr("count_if(NOT passed) AS failed"),
-        )
-    )
+    return tally_site_check(*read_tables(spark, folder, STAGING, SITES))
 
 
 def _issues(store: Store, chosen: Sequence[checks.Check]) -> DataFrame:

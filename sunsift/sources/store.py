@@ -172,22 +172,21 @@ class Change(Tables):
     """The version that a job is writing. It reads its own writes.
 
     A row without an id is new: it gets an id above all earlier ones, and the time of the change.
-    Ids have gaps, and follow the columns ``number_by`` where those are given. Writing creates an
-    absent table. Different tables may be written from different threads.
+    Ids have gaps and follow the order of the rows. Writing creates an absent table. Different
+    tables may be written from different threads.
     """
 
-    def append(self, table: Table, rows: DataFrame, number_by: Sequence[str] = ()) -> Written:
-        return self._write(table, rows, [], number_by)
+    def append(self, table: Table, rows: DataFrame) -> Written:
+        return self._write(table, rows, replaced=[])
 
-    def overwrite(self, table: Table, rows: DataFrame, number_by: Sequence[str] = ()) -> Written:
-        return self._write(table, rows, self._folders(table), number_by)
+    def overwrite(self, table: Table, rows: DataFrame) -> Written:
+        return self._write(table, rows, replaced=self._folders(table))
 
     def rewrite(
         self,
         table: Table,
         edit: Callable[[DataFrame], DataFrame],
         touching: DataFrame | None = None,
-        number_by: Sequence[str] = (),
     ) -> Written:
         """Replace stored rows by ``edit`` of them.
 
@@ -199,19 +198,16 @@ class Change(Tables):
             weeks = touching.selectExpr(f"{_WEEK} AS week").distinct().selectExpr("string(week)")
             touched = {None, *(week or _NO_WEEK for (week,) in weeks.collect())}
             folders = [folder for folder in folders if _week_of(folder) in touched]
-        return self._write(table, edit(self._scan(table, folders)), folders, number_by)
+        return self._write(table, edit(self._scan(table, folders)), replaced=folders)
 
     def record_batch(self, stream_id: str, batch_id: int) -> None:
         """Note that this change stores a micro-batch, so that a replay can be recognised."""
         self._version.last_batches[stream_id] = batch_id
 
-    def _write(
-        self, table: Table, rows: DataFrame, replaced: Sequence[str], number_by: Sequence[str]
-    ) -> Written:
+    def _write(self, table: Table, rows: DataFrame, replaced: Sequence[str]) -> Written:
         last_id = self._last_id(table)
         observed = Observation()
-        rows = self._complete(table, rows.orderBy(*number_by) if number_by else rows, last_id)
-        rows = rows.observe(
+        rows = self._complete(table, rows, last_id).observe(
             observed, F.expr("count(*) AS count"), F.expr(f"max({table.id_column or 0}) AS last_id")
         )
         target = f"{table.name}/{self._version.number}-{uuid.uuid4().hex}"

@@ -47,21 +47,26 @@ def watch_drop_folder(
 
 
 def load_arriving_sheets(
-    store: Store, sheet_rows: DataFrame, uploaded_by: str, every: str | None = None
+    store: Store,
+    sheet_rows: DataFrame,
+    file_names: DataFrame,
+    uploaded_by: str,
+    every: str | None = None,
 ) -> StreamingQuery:
     """Load daily files that arrive whole, as a stream of sheet rows.
 
-    The upload table gives their names; a file that it doesn't list as a workbook is ignored.
+    ``file_names`` gives the ``file_name`` of each ``upload_id``. A file without a name, or with
+    one that is no workbook's, is ignored.
     """
 
     def pick(batch: DataFrame) -> _Arrivals:
-        names = store.read(UPLOADS).select("upload_id", "file_name")
+        names = file_names.select("upload_id", "file_name")
         files = materialize(batch.select("upload_id").distinct().join(names, "upload_id", "left"))
         is_workbook = F.coalesce(is_workbook_name(F.col("file_name")), F.lit(False))
-        picked = lookup(batch, files.where(is_workbook), ["upload_id"], "left_semi")
-        return _Arrivals(
-            register_sheets(store, picked, DAILY_FILE, uploaded_by), files.where(~is_workbook)
-        )
+        picked = files.where(is_workbook)
+        rows = lookup(batch, picked, ["upload_id"], "left_semi")
+        delivery = register_sheets(store, rows, DAILY_FILE, uploaded_by, picked)
+        return _Arrivals(delivery, files.where(~is_workbook))
 
     return start_stream(store, "arriving_sheets", sheet_rows, _load, pick, every)
 

@@ -5,12 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from sunsift.operators.checks import accepted_rows, list_issues
-from sunsift.plans.processing import check_rows, merge_validated
+from sunsift.operators.checks import list_issues
+from sunsift.plans.processing import check_and_merge, check_rows
 from sunsift.schemas import ISSUES
 from sunsift.sources.store import Change, Store
 from sunsift.streaming.runner import start_stream
-from sunsift.workspace import checkpoint
 
 
 def append_issues(store: Store, staged: DataFrame, every: str | None = None) -> StreamingQuery:
@@ -31,7 +30,6 @@ def keep_validated_current(
     """
 
     def apply(change: Change, batch: DataFrame) -> None:
-        accepted = accepted_rows(checkpoint(check_rows(change, batch).drop("issues")))
-        merge_validated(change, accepted, in_upload_order=False)
+        check_and_merge(change, batch, in_upload_order=False)
 
     return start_stream(store, "validated_upsert", staged, apply, every=every)

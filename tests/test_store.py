@@ -12,13 +12,10 @@ from sunsift.workspace import materialize, run_together, shared_folder, temporar
 from tests.support import day, frame, reading, rows_of, write_tables
 
 
-def append(store, table, rows, **options):
+def append(store, table, rows):
+    new_rows = frame(store.spark, table, [{table.id_column: None, **row} for row in rows])
     with store.change() as change:
-        return change.append(
-            table,
-            frame(store.spark, table, [{table.id_column: None, **row} for row in rows]),
-            **options,
-        )
+        return change.append(table, new_rows)
 
 
 def local_path(uri):
@@ -56,9 +53,7 @@ def test_of_two_overlapping_changes_the_second_is_refused(spark, store):
 
 
 def test_new_rows_get_rising_ids_and_the_time_of_their_change(store):
-    append(
-        store, STAGING, [reading(on=n, row_no=50 - n) for n in range(1, 40)], number_by=["row_no"]
-    )
+    append(store, STAGING, [reading(on=50 - n, row_no=n) for n in range(11, 50)])
     written = append(store, STAGING, [reading(row_no=99)])
     by_id = dict(rows_of(store.read(STAGING), "staging_id", "row_no"))
     assert list(by_id.values()) == [*range(11, 50), 99]

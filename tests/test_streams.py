@@ -1,6 +1,7 @@
 """A stream's table doesn't depend on the order of arrival, on batching or on restarts."""
 
 import random
+from functools import partial
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -125,12 +126,10 @@ def test_the_streamed_table_equals_the_batch_result(
     assert_same_rows(stored.select(expected.column_names), expected, deviation_percent=1.0001e-4)
 
 
-def test_arriving_sheets_are_each_loaded_once(feed, messy):
-    store = feed(
-        DAILY_SHEETS,
-        upload_order,
-        lambda store, rows: drop_folder.load_arriving_sheets(store, rows, "tester"),
-    )
+def test_arriving_sheets_are_each_loaded_once(spark, feed, messy):
+    names = Store(spark, messy).read(UPLOADS)
+    start = partial(drop_folder.load_arriving_sheets, file_names=names, uploaded_by="tester")
+    store = feed(DAILY_SHEETS, upload_order, start)
     assert_same_rows(
         drop_folder.drop_folder_report(store), run_statement(messy, "stream_drop_folder")
     )
