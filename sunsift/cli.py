@@ -106,6 +106,11 @@ def rebuild(store: Store, args: Namespace) -> None:
     _REBUILDS[args.table](store)
 
 
+def purge(store: Store, args: Namespace) -> None:
+    """After processing, clear staging of the completed uploads that the history holds in full."""
+    _show(removal.purge_staging(store, args.through_upload_id))
+
+
 def retract(store: Store, args: Namespace) -> None:
     """Delete uploads with their staged rows, issues and monitoring."""
     _show(removal.retract_uploads(store, F.col("upload_id").isin(args.upload_ids)))
@@ -144,7 +149,7 @@ def query(store: Store, args: Namespace) -> None:
 
 
 def unused(store: Store, args: Namespace) -> None:
-    """List the folders that the latest versions don't need, for a retention job to delete."""
+    """List the paths that the latest versions don't need, for a retention job to delete."""
     for path in store.unused_paths(args.keep_versions):
         print(path)
 
@@ -188,6 +193,7 @@ def _parser() -> ArgumentParser:
     for command in (resume, check_sites):
         add(command)
     add(rebuild).add_argument("table", choices=_REBUILDS)
+    add(purge).add_argument("through_upload_id", type=int, help="the last upload to clear")
     add(retract).add_argument("upload_ids", nargs="+", type=int)
     add(retire).add_argument("site_ids", nargs="+", type=int)
 

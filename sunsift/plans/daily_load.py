@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sunsift.functions.channels import count_true
-from sunsift.operators.daily_sheets import check_daily_headers, clean_daily_sheets
+from sunsift.operators.daily_sheets import clean_daily_sheets, header_failures
 from sunsift.operators.joins import lookup
 from sunsift.operators.merge import replace_groups, union_all
 from sunsift.operators.monitoring import channel_means, monitor_strings
@@ -109,10 +109,7 @@ def apply_daily(change: Change, delivery: Delivery) -> DataFrame:
 
 def _read_files(delivery: Delivery) -> list[DataFrame]:
     """Each upload with its ``failure``, if any, and the cleaned rows of the others."""
-    headers = check_daily_headers(delivery.sheet_rows).selectExpr(
-        "upload_id",
-        "IF(header_ok, NULL, 'Missing required columns: ' || missing_columns) AS failure",
-    )
+    headers = header_failures(delivery.sheet_rows)
     return run_together(
         headers.sparkSession,
         lambda: materialize(union_all([headers, delivery.unreadable])),

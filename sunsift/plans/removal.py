@@ -1,4 +1,4 @@
-"""Delete uploads or sites without leaving anything that points to them."""
+"""Delete uploads or sites without leaving anything that points to them, and clear staging."""
 
 from __future__ import annotations
 
@@ -8,8 +8,10 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from sunsift.audits.readings import reconcile_history
 from sunsift.operators.joins import lookup
-from sunsift.schemas import LINKS, MONITORING, SITES, UPLOADS, Link, Table
+from sunsift.plans.uploads import COMPLETED, COMPLETED_WITH_ERRORS, of_uploads
+from sunsift.schemas import HISTORY, LINKS, MONITORING, SITES, STAGING, UPLOADS, Link, Table
 from sunsift.sources.literals import literal_rows
 from sunsift.sources.store import Change, Store
 from sunsift.workspace import materialize, run_together
@@ -38,6 +40,31 @@ def retire_sites(store: Store, which: Column | str) -> DataFrame:
     return _delete(store, SITES, which, LINKS)
 
 
+def purge_staging(store: Store, through_upload_id: int | None = None) -> DataFrame:
+    """Clear staging of the completed uploads that the raw history provably holds in full.
+
+    Rows without a row number stay, as no copy can be shown to be theirs. Returns the rows purged
+    and the rows left of each staged upload.
+    """
+    with store.change() as change:
+        staged = change.read(STAGING)
+        done = change.read(UPLOADS).where(F.col("status").isin(COMPLETED, COMPLETED_WITH_ERRORS))
+        if through_upload_id is not None:
+            done = done.where(F.col("upload_id") <= through_upload_id)
+        proofs = reconcile_history(of_uploads(staged, done), change.read(HISTORY))
+        copied = materialize(proofs.where("fully_copied").select("upload_id", "fully_copied"))
+
+        def mark(rows: DataFrame) -> DataFrame:
+            purged = F.expr("fully_copied IS NOT NULL AND row_no IS NOT NULL")
+            return lookup(rows, copied, ["upload_id"]).withColumn("purged", purged)
+
+        change.rewrite(
+            STAGING, lambda stored: mark(stored).where("NOT purged"), mark(staged).where("purged")
+        )
+    counts = ("count_if(purged) AS rows_purged", "count_if(NOT purged) AS rows_left")
+    return mark(staged).groupBy("upload_id").agg(*map(F.expr, counts))
+
+
 def _delete(store: Store, parent: Table, which: Column | str, links: Sequence[Link]) -> DataFrame:
     with store.change() as change:
         ids = materialize(change.read(parent).where(which).select(parent.id_column))

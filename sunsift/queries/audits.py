@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sunsift.audits import master_data, readings, spellings
+from sunsift.audits import integrity, master_data, readings, spellings
 from sunsift.operators.names import MasterData
 from sunsift.operators.replacement import collateral_losses
 from sunsift.schemas import (
@@ -69,7 +69,12 @@ def ambiguous_master_names(spark: SparkSession, folder: str) -> DataFrame:
 
 def orphan_references(spark: SparkSession, folder: str) -> DataFrame:
     """How many rows of each table point to a missing site or upload."""
-    return master_data.broken_links(Store(spark, folder))
+    return integrity.broken_links(Store(spark, folder))
+
+
+def constraint_violations(spark: SparkSession, folder: str) -> DataFrame:
+    """How many rows of each table lack a required value or repeat a unique key."""
+    return integrity.broken_constraints(Store(spark, folder))
 
 
 def capacity_reconciliation(spark: SparkSession, folder: str) -> DataFrame:

@@ -123,6 +123,11 @@ def set_up_store(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def purge_staging(spark: SparkSession, folder: str) -> DataFrame:
+    """Clear staging of completed uploads that the history holds, and give what goes and stays."""
+    return removal.purge_staging(Store(spark, folder).working_copy([UPLOADS, STAGING, HISTORY]))
+
+
 def retract_failed_uploads(spark: SparkSession, folder: str) -> DataFrame:
     """Retract the failed uploads, and give the rows deleted and unlinked in each table."""
     store = Store(spark, folder).working_copy([UPLOADS, STAGING, ISSUES, HISTORY, VALIDATED])

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 TRACKERS = range(1, 7)
@@ -58,13 +58,16 @@ class Table:
     """A table's name, its columns with their SQL types, and how it is stored.
 
     ``id_column`` is filled by the store for new rows. A ``weekly`` table is partitioned by the
-    week of its ``reading_date``.
+    week of its ``reading_date``. Parquet enforces neither ``required`` columns nor ``unique`` keys,
+    so an audit reports the rows that break them.
     """
 
     name: str
     types: Mapping[str, str]
     id_column: str | None = None
     weekly: bool = False
+    required: Sequence[str] = ()
+    unique: Sequence[Sequence[str]] = ()
 
     @property
     def ddl(self) -> str:
@@ -75,6 +78,8 @@ SITES = Table(
     "sites",
     {"site_id": "bigint", "site_name": "string", **SITE_VALUES, **_EDIT_TIMES},
     id_column="site_id",
+    required=["site_name"],
+    unique=[["site_name"], ["site_code"]],
 )
 RULEBOOK = Table(
     "metadata_rulebook",
@@ -87,6 +92,8 @@ RULEBOOK = Table(
         **_EDIT_TIMES,
     },
     id_column="metadata_id",
+    required=["site_id", "inverter_name", "mppt_no"],
+    unique=[["site_id", "inverter_name", "mppt_no"]],
 )
 SITE_ALIASES = Table(
     "site_alias",
@@ -98,6 +105,8 @@ SITE_ALIASES = Table(
         **_EDIT_TIMES,
     },
     id_column="alias_id",
+    required=["raw_site_name", "site_id"],
+    unique=[["raw_site_name"]],
 )
 INVERTER_ALIASES = Table(
     "inverter_alias",
@@ -110,6 +119,8 @@ INVERTER_ALIASES = Table(
         **_EDIT_TIMES,
     },
     id_column="alias_id",
+    required=["site_id", "raw_inverter_name", "metadata_inverter_name"],
+    unique=[["site_id", "raw_inverter_name"]],
 )
 RULE_CONFIG = Table(
     "validation_rule_config",
@@ -120,6 +131,8 @@ RULE_CONFIG = Table(
         "description": "string",
         "updated_at": "timestamp",
     },
+    required=["rule_name", "severity"],
+    unique=[["rule_name"]],
 )
 UPLOADS = Table(
     "upload_batch",
@@ -135,6 +148,7 @@ UPLOADS = Table(
         "file_modified_at": "timestamp",
     },
     id_column="upload_id",
+    required=["file_name", "file_type"],
 )
 STAGING = Table(
     "raw_daily_staging",
@@ -153,6 +167,7 @@ HISTORY = Table(
     },
     id_column="raw_history_id",
     weekly=True,
+    unique=[FILE_ROW],
 )
 VALIDATED = Table(
     "daily_validated_data",
@@ -168,6 +183,8 @@ VALIDATED = Table(
     },
     id_column="validated_id",
     weekly=True,
+    required=READING_KEY,
+    unique=[READING_KEY],
 )
 ISSUES = Table(
     "validation_issues",

@@ -19,6 +19,7 @@ from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field
 from functools import reduce
+from itertools import chain
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -114,8 +115,8 @@ class Store(Tables):
 
     def refresh(self) -> None:
         """Catch up with changes that other jobs have published."""
-        if published := self._latest_versions(1):
-            self._version = published[0]
+        if published := self._version_files():
+            self._version = self._load(published[-1])
 
     @contextmanager
     def change(self) -> Iterator[Change]:
@@ -135,17 +136,16 @@ class Store(Tables):
         return trial
 
     def unused_paths(self, keep_versions: int) -> list[str]:
-        """The folders written by past jobs that none of the latest versions needs.
+        """What past jobs wrote and none of the latest versions needs.
 
-        Deleting them is left to the operator. What a running job is writing is never listed.
+        Deleting it is left to the operator. What a running job is writing is never listed.
         """
         if keep_versions < 1:
             raise ValueError("At least the current version must be kept.")
-        kept = self._latest_versions(keep_versions)
-        needed = {
-            folder for version in kept for table in version.folders.values() for folder in table
-        }
-        unused = []
+        published = self._version_files()
+        kept = [self._load(name) for name in published[-keep_versions:]]
+        needed = {folder for version in kept for folder in chain(*version.folders.values())}
+        unused = published[:-keep_versions]
         for table in kept[-1].folders if kept else ():
             for name in self._root.list(table):
                 number, write = name.partition("-")[0], f"{table}/{name}"
@@ -154,10 +154,12 @@ class Store(Tables):
                     unused += sorted(weeks - needed) if weeks & needed else [write]
         return [self._locate(folder) for folder in unused]
 
-    def _latest_versions(self, count: int) -> list[_Version]:
-        names = [name for name in self._root.list(_VERSIONS) if name.endswith(".json")]
-        texts = (self._root.read_text(f"{_VERSIONS}/{name}") for name in names[-count:])
-        return [_Version(**json.loads(text)) for text in texts]
+    def _version_files(self) -> list[str]:
+        names = self._root.list(_VERSIONS)
+        return [f"{_VERSIONS}/{name}" for name in names if name.endswith(".json")]
+
+    def _load(self, version_file: str) -> _Version:
+        return _Version(**json.loads(self._root.read_text(version_file)))
 
     def _publish(self, version: _Version) -> None:
         name = f"{_VERSIONS}/{version.number:012d}.json"
@@ -235,9 +237,8 @@ class Change(Tables):
         values = {name: name if name in given else "NULL" for name in table.types}
         if table.id_column:
             is_new = f"{values[table.id_column]} IS NULL"
-            defaults = dict.fromkeys(
-                _TIME_COLUMNS, f"timestamp_micros({self._version.unix_micros})"
-            )
+            now = f"timestamp_micros({self._version.unix_micros})"
+            defaults = dict.fromkeys(_TIME_COLUMNS, now)
             defaults[table.id_column] = f"{last_id + 1} + monotonically_increasing_id()"
             for name in defaults.keys() & values.keys():
                 values[name] = f"IF({is_new}, {defaults[name]}, {values[name]})"

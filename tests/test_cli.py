@@ -7,7 +7,7 @@ import pytest
 from sunsift import Store
 from sunsift.cli import main
 from sunsift.schemas import ISSUES, MONITORING, SITES, STAGING, UPLOADS, VALIDATED
-from tests.sample_files import daily_sheet, design_sheet, write_workbook
+from tests.sample_files import daily_sheet, design_sheet, write_csv, write_workbook
 from tests.support import day, reading, rows_of
 
 
@@ -24,12 +24,6 @@ def stored(spark, tmp_path):
     )
 
 
-def write_csv(path, rows):
-    with open(path, "w", newline="") as file:
-        csv.writer(file).writerows(rows)
-    return path
-
-
 def test_workbooks_become_validated_rows_issues_and_reports(run, stored, tmp_path, capsys):
     write_workbook(
         tmp_path / "design.xlsx", {"Cover": [], "Meta Data": design_sheet({}, {"mppt_no": 2})}

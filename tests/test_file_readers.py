@@ -5,10 +5,12 @@ import random
 
 import pytest
 
-from sunsift.sources.csv_files import read_csv_files
+from sunsift.schemas import ISSUES
+from sunsift.sources.csv_files import read_csv_files, read_daily_csv
+from sunsift.sources.issue_export import export_issues
 from sunsift.sources.workbooks import file_name_of, read_workbooks
-from tests.sample_files import write_workbook, write_workbook_xml
-from tests.support import rows_of
+from tests.sample_files import daily_sheet, write_csv, write_workbook, write_workbook_xml
+from tests.support import frame, reading, rows_of
 
 AWKWARD_TEXTS = [
     '"',
@@ -110,6 +112,33 @@ def test_csv_files_come_back_exactly_wherever_they_are_split(
     assert by_file(read_csv_files(spark, str(tmp_path)), "row_no", "cells", "failure") == expected
 
 
+def test_daily_csv_files_are_bound_by_their_own_headers_or_refused(spark, tmp_path):
+    sheet = daily_sheet(reading(1, [" 9.5"]))
+    files = {"plain": sheet, "turned": [row[::-1] for row in sheet], "short": [sheet[0][2:]]}
+    for name, rows in files.items():
+        write_csv(tmp_path / f"{name}.csv", rows)
+    (tmp_path / "torn.csv").write_text((tmp_path / "plain.csv").read_text() + '"open')
+
+    rows, refused = read_daily_csv(spark, str(tmp_path))
+    assert by_file(rows, "row_no", "site_name", "idc_1", "idc_2") == [
+        (name, 2, "Alder", " 9.5", None) for name in ("plain.csv", "turned.csv")
+    ]
+    assert by_file(refused, "failure") == [
+        ("short.csv", "Missing required columns: Site ID, Site"),
+        ("torn.csv", "Misplaced quote in record 3."),
+    ]
+
+
+def test_exported_issues_are_ordinary_csv(spark, tmp_path):
+    issues = frame(spark, ISSUES, [{"issue_message": text} for text in AWKWARD_TEXTS])
+    export_issues(issues, str(tmp_path / "export"))
+    messages = {}
+    for path in (tmp_path / "export").glob("*.csv"):
+        with open(path, encoding="utf-8", newline="") as file:
+            messages |= {int(row["issue_id"]): row["issue_message"] for row in csv.DictReader(file)}
+    assert messages == {n: text or "" for n, text in enumerate(AWKWARD_TEXTS, 1)}
+
+
 def test_blank_csv_lines_keep_their_number(spark, tmp_path):
     (tmp_path / "a.csv").write_text("a,b\n\nc,")
     assert rows_of(read_csv_files(spark, str(tmp_path)), "row_no", "cells") == [

@@ -227,6 +227,18 @@ def test_nothing_points_to_what_was_removed(source, parent, remove):
     assert store.read(VALIDATED).count() == source.read(VALIDATED).count()
 
 
+def test_purging_after_processing_removes_only_what_the_history_holds(source):
+    store = source.working_copy([table for table in CORE_TABLES if table is not HISTORY])
+    set_up(store)
+    processing.process_uploads(store)
+    report = removal.purge_staging(store, through_upload_id=6)
+
+    purged = source.read(STAGING).join(store.read(STAGING), "staging_id", "left_anti")
+    assert purged.count() == report.agg(F.sum("rows_purged")).first()[0] > 0
+    assert purged.join(store.read(HISTORY), list(FILE_ROW), "left_anti").isEmpty()
+    assert purged.where("upload_id > 6").isEmpty()
+
+
 def test_setting_up_again_keeps_edited_rules(store):
     set_rule(store, "NEGATIVE_VALUE", "warning")
     assert set_up(store) == []

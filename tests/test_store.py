@@ -86,9 +86,10 @@ def test_a_rewrite_touches_only_the_weeks_concerned(spark, store):
 
     dropped = before - set(store.paths(STAGING))
     assert all(local_path(path).exists() for path in dropped)
-    assert set(store.unused_paths(keep_versions=1)) - set(
-        store.unused_paths(keep_versions=2)
-    ) == dropped
+    assert dropped < set(store.unused_paths(keep_versions=1))
+    assert not dropped & set(store.unused_paths(keep_versions=2))
+    for unused in map(local_path, store.unused_paths(keep_versions=1)):
+        assert not any(local_path(path).is_relative_to(unused) for path in store.paths(STAGING))
 
 
 def test_what_a_running_job_writes_is_not_listed_as_unused(spark, store):
