@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from sunsift.functions.channels import call, per_tracker, round4, total
+from sunsift.functions.channels import per_tracker
+from sunsift.functions.sql_text import call, round4, total
 from sunsift.functions.text import name_key
 from sunsift.operators.joins import lookup
 from sunsift.operators.medians import exact_medians

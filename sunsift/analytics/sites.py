@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sunsift.functions.channels import call, count_true, is_weak, per_tracker, total
+from sunsift.functions.channels import is_weak, per_tracker
+from sunsift.functions.sql_text import call, count_true, total
 from sunsift.operators.joins import lookup
 from sunsift.operators.strings import with_deviations
 

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sunsift.functions.channels import CURRENT, VOLTAGE, call, deviation, ticks
+from sunsift.functions.channels import CURRENT, VOLTAGE, deviation, ticks
+from sunsift.functions.sql_text import call
 from sunsift.functions.text import name_key
 from sunsift.schemas import CURRENTS, VOLTAGES
 

@@ -7,13 +7,12 @@ from pyspark.sql import functions as F
 
 from sunsift.functions.channels import (
     WEAK_CURRENT,
-    call,
     current_category,
     per_tracker,
-    round4,
     ticks,
     tracker_rows,
 )
+from sunsift.functions.sql_text import call, median_of, round4
 from sunsift.operators.names import with_design
 from sunsift.operators.partitioning import stage_break
 from sunsift.operators.ranking import top_per_key
@@ -35,12 +34,8 @@ MIN_READINGS = 14
 def weak_episodes(validated: DataFrame, min_days: int = MIN_EPISODE_DAYS) -> DataFrame:
     """The runs of consecutive days on which a string is weak, and whether they still last."""
     whole_series = f"OVER ({BY_INVERTER} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING)"
-    days = one_row_per_day(validated, CURRENTS).selectExpr(
-        "*",
-        *per_tracker(
-            f"max(IF(idc_{{n}} IS NULL, NULL, reading_date)) {whole_series} AS last_read_{{n}}"
-        ),
-    )
+    last_read = f"max(IF(idc_{{n}} IS NULL, NULL, reading_date)) {whole_series} AS last_read_{{n}}"
+    days = one_row_per_day(validated, CURRENTS).selectExpr("*", *per_tracker(last_read))
     episodes = runs_of_days(
         string_readings(days, last_read="last_read_{n}").where("weak"),
         STRING,
@@ -54,9 +49,7 @@ def weak_episodes(validated: DataFrame, min_days: int = MIN_EPISODE_DAYS) -> Dat
 def worst_strings(validated: DataFrame, per_site: int = 5) -> DataFrame:
     """Each site's strings that lost the most current on their weak days."""
     string = ["hw_id", "inverter_name", "string_number"]
-    rows = validated.where("site_id IS NOT NULL").selectExpr(
-        "*", f"{call('greatest', CURRENTS)} AS best"
-    )
+    rows = validated.where("site_id IS NOT NULL").withColumn("best", F.greatest(*CURRENTS))
     losses = (
         string_readings(rows, amps="idc_{n}")
         .groupBy("site_id", *string)
@@ -106,15 +99,14 @@ def strings_down(
     few suspects, whose count of working strings is then settled in whole numbers.
     """
     fields = ["strings_per_mppt", "dc_load_kw"]
-    current = ticks("idc_{n}")
-    counted = (
-        f"IF(idc_{{n}} >= 0 AND strings_per_mppt_{{n}} > 0, {current}, NULL) AS current_{{n}}"
-    )
+    counts = "idc_{n} >= 0 AND strings_per_mppt_{n} > 0"
+    counted = f"IF({counts}, {ticks('idc_{n}')}, NULL) AS current_{{n}}"
     by_unit = (
         "struct(try_divide(current_{n}, strings_per_mppt_{n}) AS unit,"
         " bigint(current_{n}) AS current, strings_per_mppt_{n} AS strings)"
     )
     trackers = tracker_rows("mppt_no", **{name: f"{name}_{{n}}" for name in ("current", *fields)})
+    # The current in units of one string, rounded with halves up.
     working = (
         "(CAST(current * 2 AS decimal(15)) * best.strings + best.current) DIV (best.current * 2)"
     )
@@ -148,21 +140,17 @@ def baseline_drops(validated: DataFrame, window_days: int = 14, min_days: int =
     strings = tracker_rows(
         "string_number", deviation="deviation_{n}", recent="sort_array(recent_{n})"
     )
-    median = (
-        "(get(recent, int((size(recent) - 1) DIV 2)) + get(recent, int(size(recent) DIV 2))) / 2"
-    )
     return (
         days.selectExpr(*INVERTER, "reading_date", strings)
         .selectExpr(
             *STRING,
             "reading_date",
             "deviation",
-            f"{median} AS baseline",
+            f"{median_of('recent')} AS baseline",
             "size(recent) AS baseline_days",
         )
-        .where(
-            f"baseline_days >= {min_days} AND {round4('deviation - baseline')} <= {WEAK_CURRENT}"
-        )
+        .where(F.col("baseline_days") >= min_days)
+        .where(f"{round4('deviation - baseline')} <= {WEAK_CURRENT}")
     )
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sunsift.functions.channels import call
+from sunsift.functions.sql_text import any_null, call
 from sunsift.functions.text import strip
 from sunsift.operators.daily_sheets import daily_cells
 from sunsift.operators.sheets import with_values
@@ -14,7 +14,6 @@ from sunsift.schemas import PAYLOAD, READING_KEY
 
 def profile_daily_files(cleaned: DataFrame) -> DataFrame:
     """Per upload: its rows, its range of dates, its sites and dates, and its surplus repeats."""
-    has_key = " AND ".join(f"{name} IS NOT NULL" for name in READING_KEY)
     return (
         cleaned.groupBy("upload_id", *READING_KEY)
         .count()
@@ -25,7 +24,7 @@ def profile_daily_files(cleaned: DataFrame) -> DataFrame:
             F.expr("max(reading_date) AS last_date"),
             F.expr("count(DISTINCT site_name) AS site_count"),
             F.expr("count(DISTINCT reading_date) AS date_count"),
-            F.expr(f"sum(IF({has_key}, count - 1, 0)) AS repeated_rows"),
+            F.expr(f"sum(IF({any_null(READING_KEY)}, 0, count - 1)) AS repeated_rows"),
         )
     )
 

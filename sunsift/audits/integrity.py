@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sunsift.functions.sql_text import any_null
 from sunsift.operators.merge import union_all
 from sunsift.schemas import CORE_TABLES, LINKS, Link, Table
 from sunsift.sources.store import Tables
@@ -56,8 +57,7 @@ def broken_constraints(tables: Tables) -> DataFrame:
     reports = []
     for table in CORE_TABLES:
         if table.required:
-            lacking = " OR ".join(f"{name} IS NULL" for name in table.required)
-            rows = tables.read(table).where(lacking)
+            rows = tables.read(table).where(any_null(table.required))
             reports.append(report(rows, "count(*)", table, "required", table.required))
         for key in table.unique:
             keys = tables.read(table).dropna(subset=key).groupBy(*key).count()

@@ -5,15 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sunsift.functions.channels import (
-    CURRENT,
-    TICKS_PER_UNIT,
-    VOLTAGE,
-    call,
-    count_true,
-    ticks,
-    total,
-)
+from sunsift.functions.channels import CURRENT, TICKS_PER_UNIT, VOLTAGE, ticks
+from sunsift.functions.sql_text import call, count_true, total
 from sunsift.functions.text import name_key
 from sunsift.operators.checks import ERROR, SITE_NOT_FOUND
 from sunsift.operators.joins import lookup

@@ -31,16 +31,32 @@ from sunsift.plans.uploads import (
     register_files,
 )
 from sunsift.queries.catalog import QUERIES
-from sunsift.schemas import ISSUES, UPLOADS
+from sunsift.schemas import ISSUES, STAGING, UPLOADS
 from sunsift.session import build_session
 from sunsift.sources import issue_export
 from sunsift.sources.csv_files import read_csv_files
 from sunsift.sources.store import ConcurrentChangeError, MissingTableError, Store
 from sunsift.sources.workbooks import DESIGN_SHEET, read_workbooks
+from sunsift.streaming import aggregates, alerts, validation
 from sunsift.streaming.drop_folder import watch_drop_folder
+from sunsift.streaming.runner import watch_parquet
 
 ROWS_SHOWN = 50
 
+_STREAMS = {
+    "issues": (STAGING, validation.append_issues),
+    "validated": (STAGING, validation.keep_validated_current),
+    "monitoring": (STAGING, aggregates.keep_monitoring_current),
+    "alerts": (STAGING, alerts.keep_alerts_current),
+    "inverter-status": (STAGING, aggregates.keep_inverter_status),
+    "issue-counts": (ISSUES, aggregates.keep_issue_counts),
+}
+_REBUILDS = {
+    "monitoring": derived_tables.rebuild_monitoring,
+    "site-health": derived_tables.rebuild_site_health,
+}
+_ALIAS_EDITS = {"site": settings.set_site_aliases, "inverter": settings.set_inverter_aliases}
+
 
 def main(argv: Sequence[str] | None = None) -> int:
     """Run a command. The exit status is 1 if it, or any file that it loads, has failed."""
@@ -78,6 +94,12 @@ def watch(store: Store, args: Namespace) -> None:
     watch_drop_folder(store, args.folder, args.uploaded_by, args.every).awaitTermination()
 
 
+def stream(store: Store, args: Namespace) -> None:
+    """Keep a table current from Parquet files of staged rows, or of issues, as they arrive."""
+    source, start = _STREAMS[args.job]
+    start(store, watch_parquet(store.spark, args.folder, source), args.every).awaitTermination()
+
+
 def process(store: Store, args: Namespace) -> None:
     """Check staged uploads and merge their accepted rows into the validated table."""
     _show(processing.process_uploads(store, args.upload_ids or None))
@@ -154,13 +176,6 @@ def unused(store: Store, args: Namespace) -> None:
         print(path)
 
 
-_REBUILDS = {
-    "monitoring": derived_tables.rebuild_monitoring,
-    "site-health": derived_tables.rebuild_site_health,
-}
-_ALIAS_EDITS = {"site": settings.set_site_aliases, "inverter": settings.set_inverter_aliases}
-
-
 def _parser() -> ArgumentParser:
     parser = ArgumentParser(
         prog="sunsift", description="Load, validate and monitor inverter readings."
@@ -186,8 +201,11 @@ def _parser() -> ArgumentParser:
         action="store_true",
         help="check and validate the rows instead of monitoring them",
     )
-    watcher.add_argument("folder")
-    watcher.add_argument("--every", help="keep polling at an interval such as '5 minutes'")
+    streamer = add(stream)
+    streamer.add_argument("job", choices=_STREAMS)
+    for poller in (watcher, streamer):
+        poller.add_argument("folder")
+        poller.add_argument("--every", help="keep polling at an interval such as '5 minutes'")
     for command in (process, revalidate):
         add(command).add_argument("upload_ids", nargs="*", type=int, help="default: all staged")
     for command in (resume, check_sites):

@@ -9,7 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sunsift.functions.channels import CURRENT, VOLTAGE, call
+from sunsift.functions.channels import CURRENT, VOLTAGE
+from sunsift.functions.sql_text import call
 from sunsift.operators.checks import ERROR, WARNING
 from sunsift.operators.monitoring import (
     MONITORING_COLUMNS,

@@ -1,13 +1,8 @@
-"""Formulas over the channels of a reading, and the thresholds by which strings are judged.
-
-The formulas take and return SQL text, for ``selectExpr`` and ``expr``. Most are applied to six or
-twelve channels at once, which Spark parses far faster than it receives as many column objects.
-"""
+"""Formulas over the channels of a reading, as SQL text, and the thresholds for judging strings."""
 
 from __future__ import annotations
 
-from collections.abc import Iterable
-
+from sunsift.functions.sql_text import call, round4
 from sunsift.schemas import TRACKERS
 
 CURRENT = "Current"
@@ -37,24 +32,6 @@ def per_tracker(template: str) -> list[str]:
     return [template.format(n=n) for n in TRACKERS]
 
 
-def call(function: str, arguments: Iterable[str]) -> str:
-    return f"{function}({', '.join(arguments)})"
-
-
-def text_array(texts: Iterable[str]) -> str:
-    """An array of constants from the code, which hold neither quotes nor backslashes."""
-    return call("array", (f"'{text}'" for text in texts))
-
-
-def total(values: Iterable[str]) -> str:
-    """The sum of the non-null values; 0 if there are none."""
-    return "(" + " + ".join(f"coalesce({value}, 0)" for value in values) + ")"
-
-
-def count_true(conditions: Iterable[str]) -> str:
-    return "(" + " + ".join(["0", *(f"IF({condition}, 1, 0)" for condition in conditions)]) + ")"
-
-
 def tracker_rows(number: str, **templates: str) -> str:
     """A generator of one row per tracker: its ``number``, and a column for each template."""
     fields = [f"{{n}} AS {number}", *(f"{value} AS {name}" for name, value in templates.items())]
@@ -74,14 +51,6 @@ def deviation(value: str, best: str) -> str:
     return f"(IF({best} = 0, {value} * 0, ({value} - {best}) * 100 / {best}) + 0)"
 
 
-def round4(value: str) -> str:
-    """Round to four decimals, without the detour through text that ``round`` takes.
-
-    Adding zero turns a negative zero into a plain one.
-    """
-    return f"(rint(({value}) * 10000) / 10000 + 0)"
-
-
 def is_weak(current_deviation: str) -> str:
     return f"({round4(current_deviation)} <= {WEAK_CURRENT})"
 

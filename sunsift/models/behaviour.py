@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sunsift.analytics.strings import MIN_READINGS, STRING
-from sunsift.functions.channels import call
+from sunsift.functions.sql_text import call
 from sunsift.operators.strings import string_readings
 from sunsift.workspace import checkpoint
 

@@ -9,7 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from sunsift.analytics.strings import MIN_EPISODE_DAYS, STRING
-from sunsift.functions.channels import WEAK_CURRENT, call, per_tracker, ticks, total
+from sunsift.functions.channels import WEAK_CURRENT, per_tracker, ticks
+from sunsift.functions.sql_text import call, total
 from sunsift.operators.names import with_design
 from sunsift.operators.strings import (
     BY_INVERTER,

@@ -12,7 +12,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sunsift.functions.channels import per_tracker, total
+from sunsift.functions.channels import per_tracker
+from sunsift.functions.sql_text import median_of, total
 from sunsift.models.holdout import HELD_OUT_DATES, Evaluation, first_held_out_date
 from sunsift.operators.joins import lookup
 from sunsift.operators.names import with_design
@@ -64,10 +65,8 @@ def predict_current(
         )
     )
     (errors,) = predictions.selectExpr(
-        *(
-            f"percentile_approx(abs({guess} - idc_total), 0.5)"
-            for guess in ("expected_idc", "plain_guess")
-        )
+        "percentile_approx(abs(expected_idc - idc_total), 0.5)",
+        "percentile_approx(abs(plain_guess - idc_total), 0.5)",
     ).collect()
     return Evaluation(predictions.drop("plain_guess"), *errors)
 
@@ -98,9 +97,7 @@ def _learn_devices(earlier: DataFrame) -> DataFrame:
             F.expr("sum(amps) AS amps"),
             F.expr("sum(cases) AS cases"),
         )
-        .selectExpr(
-            *_DEVICE, "levels[int(size(levels) DIV 2)] AS level", "log_strings", "amps", "cases"
-        )
+        .selectExpr(*_DEVICE, f"{median_of('levels')} AS level", "log_strings", "amps", "cases")
     )
 
 

@@ -11,7 +11,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sunsift.functions.channels import call
+from sunsift.functions.sql_text import any_null, call
 from sunsift.operators.joins import lookup
 from sunsift.operators.names import MasterData, with_master_data
 from sunsift.operators.partitioning import stage_break
@@ -187,7 +187,7 @@ def apply_gate(checked: DataFrame) -> DataFrame:
     reason = f"""CASE
         WHEN row_no IS NOT NULL AND (error_count > 0 OR copy_has_error) THEN 'error_issue'
         WHEN site_id IS NULL THEN 'no_site'
-        WHEN {" OR ".join(f"{name} IS NULL" for name in READING_KEY)} THEN 'null_key'
+        WHEN {any_null(READING_KEY)} THEN 'null_key'
     END"""
     judged = lookup(checked, disputed, FILE_ROW).withColumn("reason", F.expr(reason))
     return judged.drop("copy_has_error")

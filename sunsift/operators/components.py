@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sunsift.operators.joins import lookup
-from sunsift.workspace import checkpoint
+from sunsift.workspace import materialize
 
 
 def component_roots(links: DataFrame) -> DataFrame:
@@ -19,14 +19,14 @@ def component_roots(links: DataFrame) -> DataFrame:
 
     Roots themselves get no row.
     """
-    edges = checkpoint(
+    edges = materialize(
         links.toDF("a", "b")
         .where("a != b")
         .selectExpr("greatest(a, b) AS node", "least(a, b) AS parent")
         .distinct()
     )
     while not _are_stars(edges):
-        edges = checkpoint(_small_star(_large_star(edges)))
+        edges = materialize(_small_star(_large_star(edges)))
     return edges.withColumnRenamed("parent", "root")
 
 

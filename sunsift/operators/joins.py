@@ -21,10 +21,16 @@ def lookup(
     condition = on if isinstance(on, Column) else list(on)
     if fits_broadcast(table):
         return rows.join(F.broadcast(table), condition, how)
-    # Adaptive execution splits a hot key over many tasks only if each side has a shuffle of its
-    # own and no later step relies on the join's partitioning. An aggregate on the join key, before
-    # or after the join, would otherwise leave the hot key in one task.
-    return stage_break(rows.join(stage_break(table), condition, how))
+    return shuffled_join(rows, table, condition, how)
+
+
+def shuffled_join(rows: DataFrame, table: DataFrame, on: list[str] | Column, how: str) -> DataFrame:
+    """A join that adaptive execution is free to split at a hot key.
+
+    It does so only if each side has a shuffle of its own and no later step relies on the join's
+    partitioning. An aggregate on the join key, before or after, would leave the key in one task.
+    """
+    return stage_break(rows.join(stage_break(table), on, how))
 
 
 def look_up_once(

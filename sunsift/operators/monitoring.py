@@ -12,12 +12,11 @@ from sunsift.functions.channels import (
     VOLTAGE_CATEGORY,
     WEAK_CURRENT,
     WEAK_VOLTAGE,
-    call,
     current_category,
     deviation,
-    round4,
     ticks,
 )
+from sunsift.functions.sql_text import any_null, call, round4
 from sunsift.schemas import CHANNELS, CURRENTS, READING_KEY, TRACKERS, VOLTAGES
 
 # One inverter-day as one upload reports it.
@@ -46,7 +45,7 @@ def monitor_strings(readings: DataFrame) -> DataFrame:
 def monitored_rows(readings: DataFrame) -> DataFrame:
     """The readings that yield monitoring rows: with a whole key and at least one channel."""
     required = [*MONITORING_GROUP, call("coalesce", CHANNELS)]
-    return readings.where(" AND ".join(f"{value} IS NOT NULL" for value in required))
+    return readings.where(f"NOT {any_null(required)}")
 
 
 def channel_means(readings: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sunsift.operators.joins import lookup
+from sunsift.operators.joins import lookup, shuffled_join
 
 MAX_EDITS = 2
 
@@ -60,16 +60,21 @@ def _blocks(texts: DataFrame, shifts: str) -> DataFrame:
 
 
 def _deletions(texts: DataFrame) -> DataFrame:
-    """Block each text by all that remains of it after up to ``MAX_EDITS`` deletions."""
-    rests = texts.select("text").distinct().selectExpr("text", "text AS rest", "1 AS place")
+    """Block each text by all that remains of it after up to ``MAX_EDITS`` deletions.
+
+    Deleting behind the end deletes nothing. Of a run of equal characters only the first is tried.
+    """
+    rests = texts.select("text").distinct().selectExpr("text", "text AS rest", "1 AS start")
     for _ in range(MAX_EDITS):
-        # Deleting at the place behind the end deletes nothing.
-        rests = rests.selectExpr(
-            "text", "rest", "explode(sequence(place, length(rest) + 1)) AS place"
-        ).selectExpr("text", "left(rest, place - 1) || substr(rest, place + 1) AS rest", "place")
-    return rests.selectExpr("text", "xxhash64(rest) AS block").distinct()
+        rests = (
+            rests.selectExpr("*", "explode(sequence(start, length(rest) + 1)) AS place")
+            .where("place = start OR substr(rest, place, 1) != substr(rest, place - 1, 1)")
+            .selectExpr("text", "overlay(rest, '', place, 1) AS rest", "place AS start")
+        )
+    return rests.selectExpr("text", "xxhash64(rest) AS block")
 
 
 def _pairs(names: DataFrame, known: DataFrame) -> DataFrame:
-    pairs = lookup(names, known.withColumnRenamed("text", "known"), ["block"], "inner")
-    return pairs.selectExpr("text AS name", "known")
+    # Spark's size estimates overlook how explode multiplies rows, so a broadcast is ruled out.
+    known = known.withColumnRenamed("text", "known").hint("merge")
+    return shuffled_join(names, known, ["block"], "inner").selectExpr("text AS name", "known")

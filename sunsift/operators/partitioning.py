@@ -6,6 +6,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
+from sunsift.schemas import WEEK
+
 _MORE_THAN_ANY_PARTITION_COUNT = 1 << 24
 # Spark gives a task at least this much of a file, and parsing pays for a task from this much on.
 _SMALLEST_SPLIT_BYTES = 4 << 20
@@ -25,6 +27,14 @@ def spread(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return rows
 
 
+def by_week(rows: DataFrame) -> DataFrame:
+    """Regroup hashed rows so that each task writes one good-sized file, not a sliver per week.
+
+    Adaptive execution cuts a large week into as many tasks as its size calls for.
+    """
+    return rows.selectExpr("*", f"{WEEK} AS week").hint("rebalance", "week").drop("week")
+
+
 def stage_break(rows: DataFrame) -> DataFrame:
     """Start new generated code and forget how ``rows`` are partitioned, without moving them."""
     return rows.coalesce(_MORE_THAN_ANY_PARTITION_COUNT)

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sunsift.functions.channels import call
+from sunsift.functions.sql_text import call
 from sunsift.operators.joins import lookup
 from sunsift.workspace import materialize
 

@@ -7,7 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from sunsift.functions.channels import call, deviation, is_weak, per_tracker, ticks, tracker_rows
+from sunsift.functions.channels import deviation, is_weak, per_tracker, ticks, tracker_rows
+from sunsift.functions.sql_text import call
 from sunsift.schemas import INVERTER, READING_KEY
 
 # The window over an inverter's days. After one_row_per_day, the calendar bounds its size.

@@ -7,7 +7,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sunsift.functions.channels import count_true
+from sunsift.functions.sql_text import count_true
 from sunsift.operators.daily_sheets import clean_daily_sheets, header_failures
 from sunsift.operators.joins import lookup
 from sunsift.operators.merge import replace_groups, union_all

@@ -18,6 +18,7 @@ from sunsift.operators.checks import (
 from sunsift.operators.joins import lookup
 from sunsift.operators.merge import replace_groups, union_all, upsert
 from sunsift.operators.names import MasterData
+from sunsift.operators.partitioning import by_week
 from sunsift.operators.ranking import first_per_key
 from sunsift.operators.site_check import check_sites
 from sunsift.plans.uploads import (
@@ -224,11 +225,10 @@ def merge_validated(change: Change, accepted: DataFrame, in_upload_order: bool =
         return f"struct({', '.join(f'{side}.source_{name}' for name in SEND_ORDER)})"
 
     is_newer = f"old.source_staging_id IS NULL OR {source('new')} >= {source('old')}"
+    overwrites = "true" if in_upload_order else is_newer
     return change.rewrite(
         VALIDATED,
-        lambda stored: upsert(
-            stored, incoming, READING_KEY, "true" if in_upload_order else is_newer
-        ),
+        lambda stored: by_week(upsert(stored, incoming, READING_KEY, overwrites)),
         touching=accepted,
     )
 

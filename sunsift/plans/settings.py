@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sunsift.functions.sql_text import any_null
 from sunsift.operators.checks import CHECKS
 from sunsift.operators.joins import lookup
 from sunsift.operators.merge import upsert
@@ -53,9 +54,7 @@ def _set_aliases(
     )
     with store.change() as change:
         faults = {
-            "are incomplete": aliases.where(
-                " OR ".join(f"{name} IS NULL" for name in (*keys, target))
-            ),
+            "are incomplete": aliases.where(any_null([*keys, target])),
             "are given twice": aliases.groupBy(*keys).count().where("count > 1"),
             "point to no site": lookup(
                 aliases, change.read(SITES).select("site_id"), ["site_id"], "left_anti"

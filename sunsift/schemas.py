@@ -17,6 +17,8 @@ READING_KEY = (*INVERTER, "reading_date")
 FILE_ROW = ("upload_id", "row_no")
 # Of several staged rows for one reading, the greatest in this order was sent last.
 SEND_ORDER = (*FILE_ROW, "staging_id")
+# The partition of a row in a weekly table.
+WEEK = "trunc(reading_date, 'week')"
 
 PAYLOAD = {
     "raw_site_id": "string",

@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import copy
 import json
+import threading
 import time
 import uuid
 from collections.abc import Callable, Iterator, Sequence
@@ -25,12 +26,12 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from sunsift.schemas import CORE_TABLES, LINKS, Table
+from sunsift.schemas import CORE_TABLES, LINKS, WEEK, Table
 from sunsift.sources.folders import Folder
+from sunsift.sources.literals import literal_rows
 from sunsift.workspace import scratch_path
 
 _VERSIONS = "_versions"
-_WEEK = "trunc(reading_date, 'week')"
 _NO_WEEK = "__HIVE_DEFAULT_PARTITION__"
 _TIME_COLUMNS = ("created_at", "updated_at", "loaded_at")
 
@@ -103,6 +104,8 @@ class Tables:
         return folder if ":/" in folder else f"{self.uri}/{folder}"
 
     def _scan(self, table: Table, folders: Sequence[str]) -> DataFrame:
+        if not folders:
+            return literal_rows(self.spark, [], table.ddl)
         return self.spark.read.schema(table.ddl).parquet(*map(self._locate, folders))
 
 
@@ -111,22 +114,28 @@ class Store(Tables):
 
     def __init__(self, spark: SparkSession, root: str) -> None:
         super().__init__(spark, Folder(spark, root), _Version())
+        self._turn = threading.RLock()
         self.refresh()
 
     def refresh(self) -> None:
         """Catch up with changes that other jobs have published."""
-        if published := self._version_files():
-            self._version = self._load(published[-1])
+        with self._turn:
+            if published := self._version_files():
+                self._version = self._load(published[-1])
 
     @contextmanager
     def change(self) -> Iterator[Change]:
-        """Group writes. They take effect together if the block ends without an error."""
-        self.refresh()
-        version = copy.deepcopy(self._version)
-        version.number += 1
-        version.unix_micros = max(time.time_ns() // 1000, version.unix_micros + 1)
-        yield Change(self.spark, self._root, version)
-        self._publish(version)
+        """Group writes. They take effect together if the block ends without an error.
+
+        Threads that share this object, such as several streams, take turns.
+        """
+        with self._turn:
+            self.refresh()
+            version = copy.deepcopy(self._version)
+            version.number += 1
+            version.unix_micros = max(time.time_ns() // 1000, version.unix_micros + 1)
+            yield Change(self.spark, self._root, version)
+            self._publish(version)
 
     def working_copy(self, tables: Sequence[Table] = CORE_TABLES) -> Store:
         """A scratch store that starts with these tables, for trial runs. No data is copied."""
@@ -197,7 +206,7 @@ class Change(Tables):
         """
         folders = self._folders(table)
         if touching is not None and any(map(_week_of, folders)):
-            weeks = touching.selectExpr(f"{_WEEK} AS week").distinct().selectExpr("string(week)")
+            weeks = touching.selectExpr(f"{WEEK} AS week").distinct().selectExpr("string(week)")
             touched = {None, *(week or _NO_WEEK for (week,) in weeks.collect())}
             folders = [folder for folder in folders if _week_of(folder) in touched]
         return self._write(table, edit(self._scan(table, folders)), replaced=folders)
@@ -214,7 +223,7 @@ class Change(Tables):
         )
         target = f"{table.name}/{self._version.number}-{uuid.uuid4().hex}"
         if table.weekly:
-            weekly = rows.selectExpr("*", f"{_WEEK} AS week")
+            weekly = rows.selectExpr("*", f"{WEEK} AS week")
             weekly.write.partitionBy("week").parquet(self._locate(target))
             added = [f"{target}/{name}" for name in self._root.list(target) if _week_of(name)]
         else:

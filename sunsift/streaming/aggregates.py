@@ -52,14 +52,10 @@ def keep_monitoring_current(
     """Maintain the string monitoring table. A late row revises all strings of its group."""
 
     def apply(change: Change, means: DataFrame) -> None:
-        groups = means.select(*MONITORING_GROUP)
-        change.rewrite(
-            MONITORING,
-            lambda stored: replace_groups(stored, groups, label_strings(means)),
-            touching=means,
-        )
+        groups, strings = means.select(*MONITORING_GROUP), label_strings(means)
+        change.rewrite(MONITORING, lambda stored: replace_groups(stored, groups, strings), means)
 
-    return start_stream(store, "string_monitoring", channel_means(staged), apply, checkpoint, every)
+    return start_stream(store, "string_monitoring", channel_means(staged), apply, _settle, every)
 
 
 def keep_inverter_status(
@@ -104,4 +100,9 @@ def _mirror(
     def apply(change: Change, changed: DataFrame) -> None:
         change.rewrite(table, lambda stored: replace_groups(stored, changed.select(*keys), changed))
 
-    return start_stream(store, table.name, aggregate.select(*table.types), apply, checkpoint, every)
+    return start_stream(store, table.name, aggregate.select(*table.types), apply, _settle, every)
+
+
+def _settle(changed: DataFrame) -> DataFrame:
+    """Update the state once, and share out the changes by their size, not by state partition."""
+    return checkpoint(changed).hint("rebalance")

@@ -165,12 +165,15 @@ def test_workbooks_dropped_into_a_folder_are_each_loaded_once(store, tmp_path, m
     assert len(list(inbox.iterdir())) == 4
 
 
-def test_a_table_that_jobs_have_written_can_be_replayed(spark, messy):
+def test_several_streams_can_replay_a_written_table_into_one_store_at_once(spark, messy):
     store = Store(spark, messy).working_copy([])
-    for part in ("staging_id % 2 = 0", "staging_id % 2 = 1"):
+    for part in ("staging_id < 300", "staging_id >= 300"):
         with store.change() as change:
             change.append(STAGING, Store(spark, messy).read(STAGING).where(part))
-    aggregates.keep_inverter_status(store, replay(store, STAGING)).awaitTermination()
-    assert_same_rows(
-        store.read(aggregates.INVERTER_STATUS), run_statement(messy, "stream_inverter_last_seen")
-    )
+
+    jobs = (aggregates.keep_inverter_status, alerts.keep_alerts_current)
+    for stream in [start(store, replay(store, STAGING)) for start in jobs]:
+        stream.awaitTermination()
+    status, open_alerts = store.read(aggregates.INVERTER_STATUS), store.read(alerts.ALERTS)
+    assert_same_rows(status, run_statement(messy, "stream_inverter_last_seen"))
+    assert_same_rows(open_alerts, run_statement(messy, "stream_weak_string_alerts"))
