@@ -9,7 +9,7 @@ from sunsift.functions.channels import per_tracker
 from sunsift.functions.sql_text import call, round4, total
 from sunsift.functions.text import name_key
 from sunsift.operators.joins import lookup
-from sunsift.operators.medians import exact_medians
+from sunsift.operators.large_groups import exact_medians
 from sunsift.operators.names import with_design
 from sunsift.operators.ranking import first_per_key
 from sunsift.operators.strings import BY_INVERTER, one_row_per_day, runs_of_days
@@ -49,7 +49,7 @@ def peer_deviations(
         .selectExpr("validated_id", *site_day, f"{watts} / 1000 / {installed_kw} AS load_ratio")
     )
     medians = (
-        exact_medians(ratios, site_day, "load_ratio")
+        exact_medians(ratios, site_day, "load_ratio", "validated_id")
         .toDF(*site_day, "peers", "site_median")
         .where(f"peers >= {MIN_PEERS} AND site_median > 0")
     )
@@ -116,9 +116,7 @@ def device_history(validated: DataFrame) -> DataFrame:
     """Which device sat at each inverter position from when to when."""
     position = ["site_id", "inverter_key"]
     in_time = f"OVER (PARTITION BY {', '.join(position)} ORDER BY reading_date)"
-    keyed = validated.where("site_id IS NOT NULL").withColumn(
-        "inverter_key", name_key("inverter_name")
-    )
+    keyed = validated.dropna(subset="site_id").withColumn("inverter_key", name_key("inverter_name"))
     return (
         first_per_key(keyed, [*position, "reading_date"], [F.desc("validated_id")])
         .selectExpr(

@@ -9,7 +9,7 @@ from sunsift.functions.channels import CURRENT, TICKS_PER_UNIT, VOLTAGE, ticks
 from sunsift.functions.sql_text import call, count_true, total
 from sunsift.functions.text import name_key
 from sunsift.operators.checks import ERROR, SITE_NOT_FOUND
-from sunsift.operators.joins import lookup
+from sunsift.operators.joins import lookup, within_range
 from sunsift.operators.names import with_inverter_key, with_site
 from sunsift.operators.ranking import first_per_key
 from sunsift.schemas import CURRENTS, FILE_ROW, PAYLOAD, READING_KEY, READINGS, SEND_ORDER, VOLTAGES
@@ -101,8 +101,7 @@ def reconcile_history(staged: DataFrame, history: DataFrame) -> DataFrame:
         first = first_per_key(rows.dropna(subset=FILE_ROW), FILE_ROW, [id_column])
         return first.selectExpr(*FILE_ROW, f"{call('struct', PAYLOAD)} AS {side}")
 
-    oldest_staged = staged.select(F.min("upload_id")).scalar()
-    copies = lines(history.where(F.col("upload_id") >= oldest_staged), "raw_history_id", "copy")
+    copies = lines(within_range(history, staged, "upload_id"), "raw_history_id", "copy")
     return (
         lines(staged, "staging_id", "original")
         .join(copies, list(FILE_ROW), "full")

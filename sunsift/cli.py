@@ -40,6 +40,7 @@ from sunsift.sources.workbooks import DESIGN_SHEET, read_workbooks
 from sunsift.streaming import aggregates, alerts, validation
 from sunsift.streaming.drop_folder import watch_drop_folder
 from sunsift.streaming.runner import watch_parquet
+from sunsift.workspace import temporary_scratch
 
 ROWS_SHOWN = 50
 
@@ -63,8 +64,10 @@ def main(argv: Sequence[str] | None = None) -> int:
     args = _parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("sunsift").setLevel(logging.INFO)
+    spark = build_session()
     try:
-        return args.command(Store(build_session(), args.store), args) or 0
+        with temporary_scratch(spark):
+            return args.command(Store(spark, args.store), args) or 0
     except (AnalysisException, ConcurrentChangeError, MissingTableError, ValueError) as error:
         print(f"sunsift: {error}", file=sys.stderr)
         return 1

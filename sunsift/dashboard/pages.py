@@ -6,12 +6,14 @@ functions, which apply to a page as well as to a whole table.
 
 from __future__ import annotations
 
+from itertools import product
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sunsift.functions.channels import CURRENT, VOLTAGE
-from sunsift.functions.sql_text import call
 from sunsift.operators.checks import ERROR, WARNING
+from sunsift.operators.merge import union_all
 from sunsift.operators.monitoring import (
     MONITORING_COLUMNS,
     MONITORING_GROUP,
@@ -24,12 +26,15 @@ from sunsift.operators.ranking import first_rows, with_position
 from sunsift.plans.uploads import COMPLETED, FAILED
 from sunsift.schemas import READING_KEY
 from sunsift.sources.issue_export import EXPORT_COLUMNS
+from sunsift.sources.literals import literal_rows
 
 UPLOADS_SHOWN = 100
 STRINGS_SHOWN = 2000
 ISSUES_SHOWN = 2000
 READINGS_SHOWN = 500
 
+ALL_TYPES = "All"
+
 
 def uploads_page(uploads: DataFrame, size: int = UPLOADS_SHOWN) -> DataFrame:
     """The newest uploads, each with the page's three counters."""
@@ -68,10 +73,12 @@ def staged_monitoring_page(staged: DataFrame, size: int = STRINGS_SHOWN) -> Data
 
 
 def issues_page(issues: DataFrame, size: int = ISSUES_SHOWN) -> DataFrame:
+    """The newest issues."""
     return first_rows(issues, [F.desc("issue_id")], size).selectExpr("position", *EXPORT_COLUMNS)
 
 
 def validated_page(validated: DataFrame, size: int = READINGS_SHOWN) -> DataFrame:
+    """The validated rows of the latest dates."""
     return first_rows(validated, [F.desc("reading_date"), F.desc("validated_id")], size).selectExpr(
         "validated_id",
         "position",
@@ -89,6 +96,7 @@ def filter_monitoring(
     measurement_type: str | None = None,
     anomalies_only: bool = False,
 ) -> DataFrame:
+    """The monitoring rows that pass the filters given."""
     return _where_equal(
         monitoring,
         site_name=site_name,
@@ -103,35 +111,33 @@ def filter_issues(
     severity: str | None = None,
     issue_type: str | None = None,
 ) -> DataFrame:
+    """The issues that pass the filters given."""
     return _where_equal(issues, upload_id=upload_id, severity=severity, issue_type=issue_type)
 
 
 def monitoring_counters(monitoring: DataFrame) -> DataFrame:
     """The monitoring counters under each of the six choices of type and anomaly filter."""
-    choices = [(kind, only) for kind in ("All", CURRENT, VOLTAGE) for only in ("false", "true")]
-    partials, counters = [], []
-    for i, (kind, anomalies_only) in enumerate(choices):
-        chosen = f"'{kind}' IN ('All', measurement_type) AND (is_anomaly OR NOT {anomalies_only})"
-        partials += [
-            f"sum(IF({chosen}, strings, NULL)) AS strings_{i}",
-            f"sum(IF({chosen} AND is_anomaly, strings, NULL)) AS anomalies_{i}",
-            f"sum(IF({chosen}, deviations, NULL)) AS deviations_{i}",
-        ]
-        counters.append(f"""struct(
-            '{kind}' AS type_filter,
-            {anomalies_only} AS anomalies_only,
-            coalesce(sum(strings_{i}), 0) AS total_strings,
-            coalesce(sum(anomalies_{i}), 0) AS anomalies,
-            count(strings_{i}) AS sites_shown,
-            sum(deviations_{i}) / sum(strings_{i}) AS avg_deviation
-        )""")
-    return (
+    chosen = (
         monitoring.groupBy("site_name", "measurement_type", "is_anomaly")
         .agg(F.expr("count(*) AS strings"), F.expr("sum(deviation_percent) AS deviations"))
-        .groupBy("site_name")
-        .agg(*map(F.expr, partials))
-        .selectExpr(f"{call('array', counters)} AS counters")
-        .selectExpr("inline(counters)")
+        .selectExpr("*", f"explode(array('{ALL_TYPES}', measurement_type)) AS type_filter")
+        .selectExpr("*", "explode(array(false, true)) AS anomalies_only")
+        .where("is_anomaly OR NOT anomalies_only")
+    )
+    every_choice = literal_rows(
+        monitoring.sparkSession,
+        list(product((ALL_TYPES, CURRENT, VOLTAGE), (False, True))),
+        "type_filter string, anomalies_only boolean",
+    )
+    return (
+        union_all([chosen, every_choice])
+        .groupBy(*every_choice.columns)
+        .agg(
+            F.expr("coalesce(sum(strings), 0) AS total_strings"),
+            F.expr("sum(IF(is_anomaly, strings, 0)) AS anomalies"),
+            F.expr("count(DISTINCT site_name) AS sites_shown"),
+            F.expr("sum(deviations) / sum(strings) AS avg_deviation"),
+        )
     )
 
 
@@ -156,9 +162,7 @@ def filter_choices(monitored: DataFrame, issues: DataFrame, size: int = ISSUES_S
         .where("value != ''")
         .distinct()
     )
-    sites = with_position(names, ["value"]).selectExpr(
-        "facet", "value", "int(position) AS position"
-    )
+    sites = with_position(names, ["value"]).withColumn("position", F.col("position").cast("int"))
     order = "IF(facet = 'upload_id', value, NULL) DESC, value"
     on_page = (
         issues_page(issues, size)

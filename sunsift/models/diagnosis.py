@@ -12,6 +12,7 @@ from sunsift.analytics.strings import MIN_EPISODE_DAYS, STRING
 from sunsift.functions.channels import WEAK_CURRENT, per_tracker, ticks
 from sunsift.functions.sql_text import call, total
 from sunsift.operators.names import with_design
+from sunsift.operators.partitioning import stage_break
 from sunsift.operators.strings import (
     BY_INVERTER,
     expand_strings,
@@ -91,7 +92,7 @@ def _weak_readings_with_evidence(days: DataFrame) -> DataFrame:
     by_design = f"coalesce(100 * try_divide({per_string}, best_per_string) - 100, deviation_{{n}})"
     before = f"lag(by_design_{{n}}) IGNORE NULLS OVER ({BY_INVERTER})"
     series = (
-        with_deviations(days)
+        stage_break(with_deviations(days))
         .selectExpr("*", f"{call('greatest', per_tracker(per_string))} AS best_per_string")
         .selectExpr(
             "*",

@@ -7,12 +7,13 @@ aggregation instead. Both ways give the same band.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sunsift.functions.channels import TICKS_PER_UNIT, per_tracker, ticks, tracker_rows
 from sunsift.functions.text import name_key
 from sunsift.operators.joins import lookup
+from sunsift.operators.large_groups import by_group_size
 from sunsift.operators.merge import union_all
 from sunsift.workspace import checkpoint, materialize
 
@@ -22,26 +23,17 @@ MAX_VALUES_IN_TASK = 100_000
 
 _POSITION = ["site_id", "inverter_key"]
 _TRACKER = [*_POSITION, "mppt_no"]
-# A value exactly on the edge stays; the slack, far below one tick, absorbs rounding errors there.
-_REACH = f"{SIGMAS} * {{sigma}} * (1 + 1e-12) + 1e-6"
 
 
 def voltage_bands(validated: DataFrame, max_values_in_task: int = MAX_VALUES_IN_TASK) -> DataFrame:
     """Per tracker: how many voltages it has and keeps, their mean, and the band around it."""
-    rows = validated.where("site_id IS NOT NULL").withColumn(
-        "inverter_key", name_key("inverter_name")
+    positive = f"IF(vdc_{{n}} > 0, {ticks('vdc_{n}')}, NULL) AS value_{{n}}"
+    rows = (
+        validated.dropna(subset="site_id")
+        .withColumn("inverter_key", name_key("inverter_name"))
+        .selectExpr(*_POSITION, *per_tracker(positive))
     )
-    rows = rows.selectExpr(
-        *_POSITION, *per_tracker(f"IF(vdc_{{n}} > 0, {ticks('vdc_{n}')}, NULL) AS value_{{n}}")
-    )
-    large = rows.groupBy(*_POSITION).count().where(f"count > {max_values_in_task}")
-    if large.isEmpty():
-        bands = _clip_in_arrays(rows)
-    else:
-        large = materialize(large)
-        bands = _clip_in_arrays(lookup(rows, large, _POSITION, "left_anti")).unionByName(
-            _clip_by_aggregation(lookup(rows, large, _POSITION, "left_semi"))
-        )
+    bands = by_group_size(rows, _POSITION, max_values_in_task, _clip_in_arrays, _clip_in_passes)
     return bands.where(f"value_count >= {MIN_VALUES}").selectExpr(
         *_TRACKER,
         "bigint(value_count) AS value_count",
@@ -52,41 +44,64 @@ def voltage_bands(validated: DataFrame, max_values_in_task: int = MAX_VALUES_IN_
     )
 
 
+def _reach(sigma: Column) -> Column:
+    """How far from the mean a value may lie. The slack keeps one that is exactly on the edge."""
+    return sigma * (SIGMAS * (1 + 1e-12)) + 1e-6
+
+
+def _band(kept: Column, count: Column, mean: Column, sigma: Column) -> Column:
+    return F.struct(
+        kept.alias("kept"), count.alias("kept_count"), mean.alias("mean"), sigma.alias("sigma")
+    )
+
+
+def _clip_once(values: Column) -> Column:
+    """The count, mean and sigma of an array, and the values within reach.
+
+    Each sum is handed on as the argument of a finishing function, so that it is computed once.
+    """
+    count = F.size(values)
+
+    def given_total(total: Column) -> Column:
+        mean = total / count
+
+        def given_squares(squares: Column) -> Column:
+            sigma = F.sqrt(squares / count)
+            kept = F.filter(values, lambda value: F.abs(value - mean) <= _reach(sigma))
+            return _band(kept, count, mean, sigma)
+
+        return F.aggregate(
+            values, F.lit(0.0), lambda sum_, value: sum_ + (value - mean) ** 2, given_squares
+        )
+
+    return F.aggregate(values, F.lit(0.0), lambda sum_, value: sum_ + value, given_total)
+
+
 def _clip_in_arrays(rows: DataFrame) -> DataFrame:
     """Fold over each array. A step removes a value or settles, so its length bounds the steps."""
-    # The last argument of aggregate() receives the total, and so gives it a name.
-    spread = "sqrt(squares / size(band.kept))"
-    distance = "abs(value - total / size(band.kept))"
-    step = f"""aggregate(band.kept, 0D, (total, value) -> total + value, total ->
-        aggregate(band.kept, 0D, (squares, value) -> squares + pow({distance}, 2), squares ->
-            struct(
-                filter(band.kept, value -> {distance} <= {_REACH.format(sigma=spread)}) AS kept,
-                size(band.kept) AS kept_count,
-                total / size(band.kept) AS mean,
-                {spread} AS sigma
-            )
-        )
-    )"""
-    band = f"""aggregate(
-        voltages,
-        struct(voltages AS kept, 0 AS kept_count, 0D AS mean, 0D AS sigma),
-        (band, unused) -> IF(size(band.kept) = band.kept_count, band, {step})
-    )"""
+
+    def step(band: Column, _: Column) -> Column:
+        is_settled = F.size(band["kept"]) == band["kept_count"]
+        return F.when(is_settled, band).otherwise(_clip_once(band["kept"]))
+
+    unclipped = _band(F.col("voltages"), F.lit(0), F.lit(0.0), F.lit(0.0))
+    band = F.aggregate("voltages", unclipped, step)
     return (
         rows.groupBy(*_POSITION)
         .agg(*map(F.expr, per_tracker("collect_list(value_{n}) AS voltages_{n}")))
         .selectExpr(*_POSITION, tracker_rows("mppt_no", voltages="voltages_{n}"))
-        .selectExpr(*_TRACKER, "size(voltages) AS value_count", f"inline(array({band}))")
+        .select(*_TRACKER, F.size("voltages").alias("value_count"), F.inline(F.array(band)))
         .drop("kept")
     )
 
 
-def _clip_by_aggregation(rows: DataFrame) -> DataFrame:
+def _clip_in_passes(rows: DataFrame) -> DataFrame:
     """Carry only each group's remaining range from pass to pass; the values never move."""
     values = checkpoint(
         rows.selectExpr(*_POSITION, tracker_rows("mppt_no", value="value_{n}")).dropna()
     )
-    reach = _REACH.format(sigma="sigma")
+    mean, reach = F.col("mean"), _reach(F.col("sigma"))
+    narrowed = {"low": F.greatest("least", mean - reach), "high": F.least("most", mean + reach)}
     settled, remaining = [], values
     while True:
         fits = materialize(
@@ -98,11 +113,7 @@ def _clip_by_aggregation(rows: DataFrame) -> DataFrame:
                 F.expr("min(value) AS least"),
                 F.expr("max(value) AS most"),
             )
-            .selectExpr(
-                "*",
-                f"greatest(least, mean - ({reach})) AS low",
-                f"least(most, mean + {reach}) AS high",
-            )
+            .withColumns(narrowed)
             .selectExpr("*", "low = least AND high = most AS settled")
         )
         settled.append(fits.where("settled").select(*_TRACKER, "kept_count", "mean", "sigma"))

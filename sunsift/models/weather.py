@@ -7,6 +7,8 @@ device: the parts sum up its normal equations, whose size depends only on the nu
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,6 +16,7 @@ from pyspark.sql.types import DoubleType, StructField, StructType
 
 from sunsift.models import day_effects
 from sunsift.operators.joins import lookup
+from sunsift.operators.large_groups import by_group_size
 from sunsift.workspace import checkpoint, materialize
 
 MAX_ROWS_IN_TASK = 500_000
@@ -21,6 +24,11 @@ MAX_ROWS_IN_TASK = 500_000
 _SITE_DAY = ["site_id", "reading_date"]
 _DEVICE = ["site_id", "hw_id"]
 _SUMS = ("coefficient", "right_side", "weight")
+_EQUATIONS = (
+    "site_id bigint, reading_date date, other_date date,"
+    " coefficient double, right_side double, weight double"
+)
+_DAY_EFFECTS = "site_id bigint, reading_date date, day_effect double"
 
 cloudpickle.register_pickle_by_value(day_effects)
 
@@ -30,18 +38,8 @@ def weather_adjusted(validated: DataFrame, max_rows_in_task: int = MAX_ROWS_IN_T
     rows = validated.where("site_id IS NOT NULL AND idc_total > 0").selectExpr(
         "validated_id", *_DEVICE, "reading_date", "ln(idc_total) AS log_current"
     )
-    large = (
-        rows.groupBy("site_id")
-        .agg(F.expr(f"ceil(count(*) / {max_rows_in_task}) AS parts"))
-        .where("parts > 1")
-    )
-    if large.isEmpty():
-        fitted = _fit_whole_sites(rows)
-    else:
-        large = materialize(large)
-        fitted = _fit_whole_sites(lookup(rows, large, ["site_id"], "left_anti")).unionByName(
-            _fit_split_sites(lookup(rows, large, ["site_id"], "inner"))
-        )
+    split = partial(_fit_split_sites, rows_per_part=max_rows_in_task)
+    fitted = by_group_size(rows, ["site_id"], max_rows_in_task, _fit_whole_sites, split)
     return fitted.selectExpr(
         "validated_id",
         *_DEVICE,
@@ -56,24 +54,20 @@ def _fit_whole_sites(rows: DataFrame) -> DataFrame:
     return rows.groupBy("site_id").applyInArrow(day_effects.fit_site, schema)
 
 
-def _fit_split_sites(rows: DataFrame) -> DataFrame:
+def _fit_split_sites(rows: DataFrame, rows_per_part: int) -> DataFrame:
+    part = F.pmod(F.xxhash64("hw_id"), F.ceil(F.col("group_size") / rows_per_part))
     cells = checkpoint(
-        rows.groupBy(*_DEVICE, "reading_date", F.expr("pmod(xxhash64(hw_id), parts) AS part")).agg(
+        rows.groupBy(*_DEVICE, "reading_date", part.alias("part")).agg(
             F.expr("double(count(*)) AS weight"), F.expr("avg(log_current) AS log_current")
         )
     )
-    equations = "site_id bigint, reading_date date, other_date date, " + ", ".join(
-        f"{name} double" for name in _SUMS
-    )
     days = materialize(
         cells.groupBy("site_id", "part")
-        .applyInArrow(day_effects.partial_equations, equations)
+        .applyInArrow(day_effects.partial_equations, _EQUATIONS)
         .groupBy(*_SITE_DAY, "other_date")
         .agg(*(F.sum(name).alias(name) for name in _SUMS))
         .groupBy("site_id")
-        .applyInArrow(
-            day_effects.solve_equations, "site_id bigint, reading_date date, day_effect double"
-        )
+        .applyInArrow(day_effects.solve_equations, _DAY_EFFECTS)
     )
     devices = (
         lookup(cells, days, _SITE_DAY)
@@ -81,5 +75,5 @@ def _fit_split_sites(rows: DataFrame) -> DataFrame:
         .agg(F.expr("sum(weight * (log_current - day_effect)) / sum(weight) AS device_effect"))
     )
     return lookup(lookup(rows, days, _SITE_DAY), devices, _DEVICE).selectExpr(
-        *rows.drop("parts").columns, "day_effect + device_effect AS log_expected"
+        *rows.drop("group_size").columns, "day_effect + device_effect AS log_expected"
     )

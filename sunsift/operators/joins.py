@@ -52,6 +52,15 @@ def look_up_once(
     return lookup(rows, found, same_keys).drop(*renamed.values())
 
 
+def within_range(rows: DataFrame, other: DataFrame, column: str) -> DataFrame:
+    """The rows whose ``column`` lies within its range in ``other``.
+
+    The bounds are fetched first, because only constants let a Parquet scan skip row groups.
+    """
+    ((low, high),) = other.agg(F.min(column), F.max(column)).collect()
+    return rows.where(F.col(column).between(F.lit(low), F.lit(high)))
+
+
 def fits_broadcast(table: DataFrame) -> bool:
     """Whether Spark's estimate of a table's size is within its broadcast threshold."""
     settings = table.sparkSession._jsparkSession.sessionState().conf()

@@ -36,5 +36,8 @@ def by_week(rows: DataFrame) -> DataFrame:
 
 
 def stage_break(rows: DataFrame) -> DataFrame:
-    """Start new generated code and forget how ``rows`` are partitioned, without moving them."""
+    """Start new generated code and forget how ``rows`` are partitioned, without moving them.
+
+    The JVM doesn't compile a method beyond 8000 bytes, which a long chain of wide steps can reach.
+    """
     return rows.coalesce(_MORE_THAN_ANY_PARTITION_COUNT)

@@ -15,7 +15,7 @@ from sunsift.operators.checks import (
     list_issues,
     run_checks,
 )
-from sunsift.operators.joins import lookup
+from sunsift.operators.joins import lookup, within_range
 from sunsift.operators.merge import replace_groups, union_all, upsert
 from sunsift.operators.names import MasterData
 from sunsift.operators.partitioning import by_week
@@ -27,7 +27,6 @@ from sunsift.plans.uploads import (
     DAILY_FILE,
     LOADING,
     close_uploads,
-    near_uploads,
     of_uploads,
 )
 from sunsift.schemas import (
@@ -71,13 +70,10 @@ def process_uploads(
 
 def resume_uploads(store: Store) -> DataFrame:
     """Process only the staged daily uploads that a stopped run has left 'loading'."""
+    is_unfinished = (F.col("file_type") == DAILY_FILE) & (F.col("status") == LOADING)
     with store.change() as change:
-        unfinished = change.read(UPLOADS).where(
-            f"file_type = '{DAILY_FILE}' AND status = '{LOADING}'"
-        )
-        return process_checked(
-            change, check_rows(change, of_uploads(change.read(STAGING), unfinished))
-        )
+        staged = of_uploads(change.read(STAGING), change.read(UPLOADS).where(is_unfinished))
+        return process_checked(change, check_rows(change, staged))
 
 
 def revalidate_uploads(
@@ -178,7 +174,7 @@ def copy_to_history(change: Change, staged: DataFrame) -> Written:
     held already or staged twice are found from the keys alone, so the wide rows aren't shuffled.
     """
     staged = staged.where("upload_id IS NOT NULL").selectExpr("staging_id", *FILE_ROW, *PAYLOAD)
-    held = near_uploads(change.read(HISTORY), staged).select(*FILE_ROW)
+    held = within_range(change.read(HISTORY), staged, "upload_id").select(*FILE_ROW)
     repeated = materialize(
         union_all([staged, held])
         .where("row_no IS NOT NULL")
@@ -234,10 +230,8 @@ def merge_validated(change: Change, accepted: DataFrame, in_upload_order: bool =
 
 
 def _staged(tables: Tables, upload_ids: Sequence[int] | None) -> DataFrame:
-    upload_id = F.col("upload_id")
-    return tables.read(STAGING).where(
-        upload_id.isNotNull() if upload_ids is None else upload_id.isin(*upload_ids)
-    )
+    staged = tables.read(STAGING).where("upload_id IS NOT NULL")
+    return staged if upload_ids is None else staged.where(F.col("upload_id").isin(*upload_ids))
 
 
 def _count_by_upload(rows: DataFrame, name: str) -> DataFrame:

@@ -10,7 +10,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sunsift.operators.joins import lookup
+from sunsift.operators.joins import lookup, within_range
 from sunsift.operators.merge import union_all
 from sunsift.schemas import ARCHIVED_SHEETS, FAILED_SHEETS, UPLOADS
 from sunsift.sources.store import Change, ConcurrentChangeError, Store
@@ -145,13 +145,9 @@ def archive_files(change: Change, delivery: Delivery, files: DataFrame) -> None:
 def of_uploads(rows: DataFrame, uploads: DataFrame) -> DataFrame:
     """The rows of some uploads, each of which ``uploads`` lists once."""
     upload_ids = uploads.select("upload_id")
-    return lookup(near_uploads(rows, upload_ids), upload_ids, ["upload_id"], "left_semi")
-
-
-def near_uploads(rows: DataFrame, uploads: DataFrame) -> DataFrame:
-    """The rows within the range of ids in ``uploads``, so that the scan can skip older files."""
-    first, last = (uploads.select(bound("upload_id")).scalar() for bound in (F.min, F.max))
-    return rows.where(F.col("upload_id").between(first, last))
+    return lookup(
+        within_range(rows, upload_ids, "upload_id"), upload_ids, ["upload_id"], "left_semi"
+    )
 
 
 def _opened(files: DataFrame, uploaded_by: str) -> DataFrame:

@@ -8,13 +8,14 @@ from pyspark.sql import functions as F
 
 from sunsift import Store
 from sunsift.analytics import inverters, strings
+from sunsift.audits.readings import reconcile_history
 from sunsift.operators.checks import list_issues
 from sunsift.operators.joins import lookup
-from sunsift.operators.medians import exact_medians
+from sunsift.operators.large_groups import exact_medians
 from sunsift.operators.monitoring import monitor_strings
 from sunsift.operators.ranking import first_per_key, with_position
 from sunsift.plans.processing import check_rows
-from sunsift.schemas import STAGING, VALIDATED
+from sunsift.schemas import HISTORY, STAGING, VALIDATED
 from sunsift.sources.literals import literal_rows
 from tests.support import NOTHING_BROADCAST, assert_same_rows, final_plan, rows_of
 
@@ -72,13 +73,23 @@ def test_readings_are_shuffled_once_when_master_data_outgrows_a_broadcast(spark,
     assert above_wide_scan.count("Exchange") == 1 and "Broadcast" not in plan
 
 
+def test_the_history_is_read_only_in_the_range_of_the_staged_uploads(spark, settings, messy):
+    settings({"spark.sql.maxMetadataStringLength": "1000"})
+    store = Store(spark, messy)
+    staged = store.read(STAGING).where("upload_id IN (3, 5)")
+    plan = final_plan(reconcile_history(staged, store.read(HISTORY)))
+    (scan,) = (line for line in plan.splitlines() if HISTORY.name in line)
+    assert "GreaterThanOrEqual(upload_id,3), LessThanOrEqual(upload_id,5)" in scan
+
+
 def test_positions_continue_across_partitions(spark, settings):
     settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
     numbered = with_position(spark.range(5000), [F.desc("id")])
     assert rows_of(numbered) == [(n, 5000 - n) for n in range(5000)]
 
 
-def test_medians_stay_exact_for_groups_beyond_the_task_limit(spark):
+def test_medians_stay_exact_for_groups_beyond_the_task_limit(spark, settings):
+    settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
     chance = random.Random(0)
     groups = {
         "even": [chance.random() for _ in range(6000)],
@@ -89,7 +100,8 @@ def test_medians_stay_exact_for_groups_beyond_the_task_limit(spark):
     rows = literal_rows(
         spark, [(key, value) for key in groups for value in groups[key]], "key string, value double"
     )
-    medians = exact_medians(rows, ["key"], "value", max_values_in_task=100, sketch_accuracy=100)
+    numbered = rows.withColumn("id", F.monotonically_increasing_id())
+    medians = exact_medians(numbered, ["key"], "value", "id", max_values_in_task=100)
     assert rows_of(medians) == sorted(
         (key, len(values), statistics.median(values)) for key, values in groups.items()
     )
