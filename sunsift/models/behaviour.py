@@ -12,13 +12,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sunsift.analytics.strings import MIN_READINGS, STRING
-from sunsift.functions.sql_text import call
 from sunsift.operators.strings import string_readings
 from sunsift.workspace import checkpoint
 
 # Cells widen with their distance from zero. Deviations within 100% fill at most 7,000 of them,
 # and the extremes that a reading's type allows fewer than a million.
 _CELLS_PER_E_FOLD = 16
+_AXES = ("mean_deviation", "spread")
 _RESTARTS = 24
 _MAX_STEPS = 200
 
@@ -37,27 +37,12 @@ def cluster_strings(
         )
         .where(f"readings >= {min_readings}")
     )
-    cells = points.groupBy(
-        *(
-            F.expr(f"floor(asinh({axis}) * {_CELLS_PER_E_FOLD})")
-            for axis in ("mean_deviation", "spread")
-        )
-    ).agg(
-        F.avg("mean_deviation").alias("x"), F.avg("spread").alias("y"), F.count("*").alias("weight")
-    )
-    grid = np.array(sorted(cells.select("x", "y", "weight").collect()) or [(0, 0, 1)], dtype=float)
-
-    centres = _best_centres(grid[:, :2], grid[:, 2], clusters, np.random.default_rng(seed))
-    distances = call(
-        "array",
-        (
-            f"hypot(mean_deviation - {x}D, spread - {y}D)"
-            for x, y in sorted(centres.tolist(), reverse=True)
-        ),
-    )
-    return points.selectExpr(
-        "*", f"int(array_position({distances}, array_min({distances}))) - 1 AS cluster"
-    )
+    centres = _best_centres(*_condense(points), clusters, np.random.default_rng(seed))
+    healthiest_first = sorted(centres.tolist(), reverse=True)
+    level, spread = map(F.col, _AXES)
+    distances = F.array(*(F.hypot(level - x, spread - y) for x, y in healthiest_first))
+    nearest = F.array_position(distances, F.array_min(distances)) - 1
+    return points.withColumn("cluster", nearest.cast("int"))
 
 
 def describe_clusters(clustered: DataFrame) -> DataFrame:
@@ -69,6 +54,15 @@ def describe_clusters(clustered: DataFrame) -> DataFrame:
     )
 
 
+def _condense(points: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """The mean point and the number of points of each occupied cell."""
+    cell = [F.floor(F.asinh(axis) * _CELLS_PER_E_FOLD) for axis in _AXES]
+    summary = F.array(*map(F.avg, _AXES), F.count("*")).alias("summary")
+    cells = sorted(row.summary for row in points.groupBy(*cell).agg(summary).collect())
+    grid = np.array(cells or [(0.0, 0.0, 1.0)])
+    return grid[:, :2], grid[:, 2]
+
+
 def _best_centres(
     points: np.ndarray, weights: np.ndarray, count: int, rng: np.random.Generator
 ) -> np.ndarray:

@@ -1,7 +1,7 @@
 """Name the likely cause of each weak-string episode from its current and voltage pattern.
 
 There are no labelled faults to learn from, so the causes are told apart by how they act on a
-tracker. Each episode comes with the evidence, for a technician to judge.
+tracker. Each episode comes with the evidence, for a technician to weigh.
 """
 
 from __future__ import annotations

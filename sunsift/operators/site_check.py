@@ -22,14 +22,13 @@ def check_sites(rows: DataFrame, sites: DataFrame) -> DataFrame:
         F.coalesce("site_name", F.lit("None")),
         F.lit("' not found in sites table."),
     )
-    return matched.selectExpr(
-        *rows.columns, "site_id IS NOT NULL AS passed", "site_id"
-    ).withColumns(
-        {
-            "issue_type": F.when(failed, SITE_NOT_FOUND.issue_type),
-            "severity": F.when(failed, ERROR),
-            "issue_message": F.when(failed, message),
-        }
+    return matched.select(
+        *rows.columns,
+        (~failed).alias("passed"),
+        "site_id",
+        F.when(failed, SITE_NOT_FOUND.issue_type).alias("issue_type"),
+        F.when(failed, ERROR).alias("severity"),
+        F.when(failed, message).alias("issue_message"),
     )
 
 

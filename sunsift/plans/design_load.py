@@ -37,11 +37,10 @@ def load_design(store: Store, delivery: Delivery) -> DataFrame:
 
         def close() -> DataFrame:
             summary = materialize(_summarize(_failures(delivery), rows, sites_before))
+            outcomes = summary.withColumn("remarks", F.coalesce("remarks", "failure"))
             run_together(
                 store.spark,
-                lambda: close_uploads(
-                    change, summary.withColumn("remarks", F.coalesce("remarks", "failure"))
-                ),
+                lambda: close_uploads(change, outcomes),
                 lambda: archive_files(change, delivery, summary),
             )
             return summary.withColumnRenamed("failure", "failure_reason")

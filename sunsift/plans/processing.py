@@ -8,13 +8,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sunsift.operators.checks import (
-    Check,
-    accepted_rows,
-    configure_checks,
-    list_issues,
-    run_checks,
-)
+from sunsift.operators.checks import Check, accepted_rows, configure_checks, list_issues, run_checks
 from sunsift.operators.joins import lookup, within_range
 from sunsift.operators.merge import replace_groups, union_all, upsert
 from sunsift.operators.names import MasterData

@@ -27,9 +27,8 @@ def retract_uploads(store: Store, which: Column | str) -> DataFrame:
 
     Their history and validated rows stay, without the link. Returns the counts for each table.
     """
-    return _delete(
-        store, UPLOADS, which, [*LINKS, Link(MONITORING, "upload_id", UPLOADS, cascades=True)]
-    )
+    derived = Link(MONITORING, "upload_id", UPLOADS, cascades=True)
+    return _delete(store, UPLOADS, which, [*LINKS, derived])
 
 
 def retire_sites(store: Store, which: Column | str) -> DataFrame:
@@ -70,9 +69,8 @@ def _delete(store: Store, parent: Table, which: Column | str, links: Sequence[Li
         ids = materialize(change.read(parent).where(which).select(parent.id_column))
         affected = [Link(parent, parent.id_column, parent, cascades=True)]
         affected += [link for link in links if link.parent is parent and change.has(link.child)]
-        report = run_together(
-            store.spark, *(partial(_detach, change, link, ids) for link in affected)
-        )
+        steps = (partial(_detach, change, link, ids) for link in affected)
+        report = run_together(store.spark, *steps)
     return literal_rows(store.spark, report, _REPORT)
 
 

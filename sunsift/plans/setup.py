@@ -7,7 +7,7 @@ from functools import partial
 from pyspark.sql import functions as F
 
 from sunsift.operators.checks import CHECKS
-from sunsift.schemas import CORE_TABLES, RULE_CONFIG
+from sunsift.schemas import CORE_TABLES, RULE_CONFIG, Table
 from sunsift.sources.literals import literal_rows
 from sunsift.sources.store import Change, Store
 from sunsift.workspace import run_together
@@ -20,16 +20,14 @@ def set_up(store: Store) -> list[str]:
     """
     with store.change() as change:
         missing = [table for table in CORE_TABLES if not change.has(table)]
-        run_together(
-            store.spark,
-            *(
-                partial(change.append, table, change.read(table, missing_ok=True))
-                for table in missing
-            ),
-        )
+        run_together(store.spark, *(partial(_create, change, table) for table in missing))
         return _seed_rules(change)
 
 
+def _create(change: Change, table: Table) -> None:
+    change.append(table, change.read(table, missing_ok=True))
+
+
 def _seed_rules(change: Change) -> list[str]:
     defaults = {check.issue_type: check for check in CHECKS}
     stored = change.read(RULE_CONFIG).where(F.col("rule_name").isin(*defaults))

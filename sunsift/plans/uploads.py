@@ -93,7 +93,7 @@ def register_sheets(
         files = upload_ids.withColumn("file_name", F.expr("'upload ' || upload_id"))
     with store.change() as change:
         unknown = files.join(change.read(UPLOADS, missing_ok=True), "upload_id", "left_anti")
-        if not unknown.isEmpty():
+        if not (change.has(UPLOADS) and unknown.isEmpty()):
             details = {"file_type": F.lit(file_type), "loaded_at": change.changed_at}
             change.append(UPLOADS, _opened(unknown, uploaded_by).withColumns(details))
     return Delivery(sheet_rows, sheet_rows.selectExpr("upload_id", "'' AS failure").limit(0))

@@ -42,18 +42,16 @@ def load_daily_files(spark: SparkSession, folder: str) -> DataFrame:
     """Load the waiting daily files, and give each one's status and counts."""
     source = Store(spark, folder)
     store = source.working_copy()
-    return load_daily(
-        store, register_sheets(store, source.read(DAILY_SHEETS), DAILY_FILE, AUTOMATION)
-    )
+    delivery = register_sheets(store, source.read(DAILY_SHEETS), DAILY_FILE, AUTOMATION)
+    return load_daily(store, delivery)
 
 
 def daily_files_to_validated(spark: SparkSession, folder: str) -> DataFrame:
     """Load, check and validate the waiting daily files, and give the rows that they validated."""
     source = Store(spark, folder)
     store = source.working_copy()
-    load_and_process(
-        store, register_sheets(store, source.read(DAILY_SHEETS), DAILY_FILE, AUTOMATION)
-    )
+    delivery = register_sheets(store, source.read(DAILY_SHEETS), DAILY_FILE, AUTOMATION)
+    load_and_process(store, delivery)
     merged = with_action(store, VALIDATED).where("action != 'kept'")
     return merged.selectExpr("site_id", *PAYLOAD, "source_upload_id", "warning_count", "action")
 

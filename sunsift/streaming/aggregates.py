@@ -6,7 +6,8 @@ the groups that it changed. There is no watermark, because corrections come mont
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -19,7 +20,7 @@ from sunsift.operators.monitoring import MONITORING_GROUP, channel_means, label_
 from sunsift.schemas import MONITORING, READING_TYPE, Table
 from sunsift.sources.store import Change, Store
 from sunsift.streaming.runner import start_stream
-from sunsift.workspace import checkpoint
+from sunsift.workspace import materialize
 
 INVERTER_STATUS = Table(
     "inverter_status",
@@ -55,7 +56,7 @@ def keep_monitoring_current(
         groups, strings = means.select(*MONITORING_GROUP), label_strings(means)
         change.rewrite(MONITORING, lambda stored: replace_groups(stored, groups, strings), means)
 
-    return start_stream(store, "string_monitoring", channel_means(staged), apply, _settle, every)
+    return _start(store, "string_monitoring", channel_means(staged), apply, every)
 
 
 def keep_inverter_status(
@@ -63,9 +64,8 @@ def keep_inverter_status(
 ) -> StreamingQuery:
     """Maintain for each inverter when it last reported, on which device, and last produced."""
     status = (
-        staged.withColumns(
-            {"site_key": name_key("site_name"), "inverter_key": name_key("inverter_name")}
-        )
+        staged.withColumn("site_key", name_key("site_name"))
+        .withColumn("inverter_key", name_key("inverter_name"))
         .where("site_key != '' AND inverter_key != '' AND reading_date IS NOT NULL")
         .groupBy("site_key", "inverter_key")
         .agg(
@@ -100,9 +100,19 @@ def _mirror(
     def apply(change: Change, changed: DataFrame) -> None:
         change.rewrite(table, lambda stored: replace_groups(stored, changed.select(*keys), changed))
 
-    return start_stream(store, table.name, aggregate.select(*table.types), apply, _settle, every)
+    return _start(store, table.name, aggregate.select(*table.types), apply, every)
+
 
+def _start(
+    store: Store,
+    name: str,
+    aggregate: DataFrame,
+    apply: Callable[[Change, DataFrame], None],
+    every: str | None,
+) -> StreamingQuery:
+    """Compute each batch's changes once, and take them out of the stream's own session.
 
-def _settle(changed: DataFrame) -> DataFrame:
-    """Update the state once, and share out the changes by their size, not by state partition."""
-    return checkpoint(changed).hint("rebalance")
+    That session has no adaptive execution, and would write files for every state partition.
+    """
+    hand_over = partial(materialize, session=store.spark)
+    return start_stream(store, name, aggregate, apply, hand_over, every)

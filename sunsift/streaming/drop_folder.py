@@ -15,7 +15,7 @@ from sunsift.plans.uploads import DAILY_FILE, FAILED, Delivery, register_files,
 from sunsift.schemas import STAGING, UPLOADS, Table
 from sunsift.sources.store import Change, Store, Tables
 from sunsift.sources.workbooks import FILE_SCHEMA, file_name_of, is_workbook_name, parse_workbooks
-from sunsift.streaming.runner import start_stream
+from sunsift.streaming.runner import file_reader, start_stream
 from sunsift.workspace import materialize
 
 DROP_LOG = Table(
@@ -32,17 +32,19 @@ class _Arrivals(NamedTuple):
 def watch_drop_folder(
     store: Store, folder: str, uploaded_by: str, every: str | None = None
 ) -> StreamingQuery:
-    """Load the workbooks that are put into ``folder``. Lock files and other files are ignored."""
+    """Load the workbooks that are put into ``folder``. Lock files and other files are ignored.
+
+    A path is picked up once, so each arrival needs a name of its own and must appear whole.
+    """
 
     def pick(files: DataFrame) -> _Arrivals:
         named = files.withColumn("file_name", file_name_of("path"))
         is_workbook = is_workbook_name(F.col("file_name"))
-        delivery = register_files(
-            store, parse_workbooks(named.where(is_workbook)), DAILY_FILE, uploaded_by
-        )
+        file_rows = parse_workbooks(named.where(is_workbook))
+        delivery = register_files(store, file_rows, DAILY_FILE, uploaded_by)
         return _Arrivals(delivery, named.where(~is_workbook).select("file_name"))
 
-    files = store.spark.readStream.format("binaryFile").schema(FILE_SCHEMA).load(folder)
+    files = file_reader(store.spark, FILE_SCHEMA).format("binaryFile").load(folder)
     return start_stream(store, "drop_folder", files, _load, pick, every)
 
 

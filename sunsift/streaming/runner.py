@@ -7,16 +7,21 @@ from os.path import commonprefix
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
 from sunsift.schemas import Table
 from sunsift.sources.store import Change, MissingTableError, Store, Tables
 from sunsift.workspace import temporary_scratch
 
 
+def file_reader(spark: SparkSession, schema: str) -> DataStreamReader:
+    """A reader of arriving files that, unlike Spark's default, also takes those over a week old."""
+    return spark.readStream.schema(schema).option("maxFileAge", "36500d")
+
+
 def watch_parquet(spark: SparkSession, path: str, table: Table) -> DataFrame:
     """A stream of the rows of ``table`` in the Parquet files that arrive at a folder or pattern."""
-    return spark.readStream.schema(table.ddl).parquet(path)
+    return file_reader(spark, table.ddl).parquet(path)
 
 
 def replay(tables: Tables, table: Table) -> DataFrame:

@@ -61,15 +61,15 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, session: SparkSession | None = None) -> DataFrame:
     """Like :func:`checkpoint`, but as a Parquet table, whose true size Spark can see.
 
     For the side of a join that is usually far smaller than Spark estimates: it is then broadcast
-    if it fits, before the other side has been shuffled in vain.
+    if it fits, before the other side has been shuffled in vain. Another ``session`` may read it.
     """
     path = scratch_path(rows.sparkSession, "table")
     rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return (session or rows.sparkSession).read.schema(rows.schema).parquet(path)
 
 
 def run_together(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:

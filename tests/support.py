@@ -97,8 +97,8 @@ def rows_of(result, *columns):
 
 def assert_same_rows(actual, expected, **tolerances):
     """Equal columns and rows, in any order. Doubles may differ by their column's tolerance."""
-    names = expected.columns if isinstance(expected, DataFrame) else expected.column_names
-    assert actual.columns == names
+    names = expected.schema.names
+    assert actual.schema.names == names
     actual_rows, expected_rows = rows_of(actual), rows_of(expected)
     for got, wanted in zip(actual_rows, expected_rows):
         same = got == wanted or all(

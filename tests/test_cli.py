@@ -1,11 +1,13 @@
 """A team's first days with the command line, from an empty folder to reports."""
 
 import csv
+from pathlib import Path
 
 import pytest
 
 from sunsift import Store
 from sunsift.cli import main
+from sunsift.queries.catalog import QUERIES
 from sunsift.schemas import ISSUES, MONITORING, SITES, STAGING, UPLOADS, VALIDATED
 from tests.sample_files import daily_sheet, design_sheet, write_csv, write_workbook
 from tests.support import day, reading, rows_of
@@ -88,6 +90,11 @@ def test_a_failed_file_sets_the_exit_status_and_stops_no_other(run, stored, tmp_
     assert stored(VALIDATED, "reading_date", "idc_1") == [(day(2), 10)]
 
 
+def test_every_query_is_documented():
+    guide = (Path(__file__).parents[1] / "docs" / "queries.md").read_text()
+    assert [name for name in QUERIES if f"`{name}`" not in guide] == []
+
+
 def test_a_folder_that_is_no_store_is_refused_in_plain_words(run, capsys):
     assert run("process") == 1
     assert "There is no table" in capsys.readouterr().err

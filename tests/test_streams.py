@@ -1,8 +1,9 @@
 """A stream's table doesn't depend on the order of arrival, on batching or on restarts."""
 
+import os
 import random
+import time
 from functools import partial
-from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
@@ -136,7 +137,7 @@ def test_arriving_sheets_are_each_loaded_once(spark, feed, messy):
 
 
 def test_workbooks_dropped_into_a_folder_are_each_loaded_once(store, tmp_path, monkeypatch):
-    inbox = Path(tmp_path / "inbox")
+    inbox = tmp_path / "inbox"
     inbox.mkdir()
 
     def run():
@@ -153,6 +154,8 @@ def test_workbooks_dropped_into_a_folder_are_each_loaded_once(store, tmp_path, m
 
     run()
     write_workbook(inbox / "c.xlsx", {"Data": daily_sheet(reading(2, [21]))})
+    last_year = time.time() - 365 * 86_400
+    os.utime(inbox / "c.xlsx", (last_year, last_year))
     run()
     assert rows_of(drop_folder.drop_folder_report(store).drop("upload_id")) == [
         ("a.xlsx", "archived", 2, 1),
