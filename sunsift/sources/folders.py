@@ -36,11 +36,14 @@ class Folder:
             stream.close()
 
     def publish_text(self, name: str, text: str) -> None:
+        self.publish(name, text.encode())
+
+    def publish(self, name: str, content: bytes) -> None:
         """Make a new file appear whole. Raises ``FileExistsError`` if the name is taken."""
         draft = self._path(f"{name}.{uuid.uuid4().hex}.draft")
         stream = self._file_system.create(draft, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         if self.exists(name) or not self._file_system.rename(draft, self._path(name)):

@@ -3,13 +3,17 @@
 from __future__ import annotations
 
 import atexit
+import io
 import shutil
 import tempfile
+import threading
 import uuid
+import zipfile
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from contextvars import ContextVar, copy_context
+from pathlib import Path
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -18,6 +22,8 @@ from pyspark.sql import DataFrame, SparkSession
 from sunsift.sources.folders import Folder
 
 _scratch_folder: ContextVar[str | None] = ContextVar("scratch_folder", default=None)
+_LIBRARY_ARCHIVE = "sunsift-sources.zip"
+_shipping = threading.Lock()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -39,6 +45,22 @@ def shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
+def ship_library(spark: SparkSession) -> None:
+    """Let the executors' Python workers import this library, even where it isn't installed."""
+    package, context = Path(__file__).parent, spark.sparkContext
+    with _shipping:
+        came_as_archive = not package.is_dir()
+        if came_as_archive or any(name.endswith(_LIBRARY_ARCHIVE) for name in context.listFiles):
+            return
+        content = io.BytesIO()
+        with zipfile.ZipFile(content, "w") as archive:
+            for source in package.rglob("*.py"):
+                archive.writestr(str(source.relative_to(package.parent)), source.read_bytes())
+        folder = Folder(spark, shared_folder(spark))
+        folder.publish(_LIBRARY_ARCHIVE, content.getvalue())
+        context.addPyFile(f"{folder.uri}/{_LIBRARY_ARCHIVE}")
+
+
 def scratch_path(spark: SparkSession, label: str) -> str:
     """A new, unused path in the shared folder."""
     return f"{_scratch_folder.get() or shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
