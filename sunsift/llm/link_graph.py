@@ -13,11 +13,14 @@ from pyspark.sql import functions as F
 from sunsift.operators.joins import lookup
 from sunsift.workspace import materialize
 
+# The probability that a walker follows a link instead of starting afresh.
+DAMPING = 0.85
+
 _WALKS = ("trust", "distrust")
 
 
 def propagate_trust(
-    edges: DataFrame, seeds: DataFrame, *, damping: float = 0.85, tolerance: float = 1e-4
+    edges: DataFrame, seeds: DataFrame, *, damping: float = DAMPING, tolerance: float = 1e-4
 ) -> DataFrame:
     """The ``trust`` and ``distrust`` of each ``host`` that a walk reaches; each sums to 1.
 

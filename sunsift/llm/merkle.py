@@ -16,8 +16,10 @@ from typing import NamedTuple
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from sunsift.llm.columns import arrow_struct, in_chunks, valid_text
+from sunsift.operators.ranking import first_per_key
 
 _TREE = """root string,
     sections array<struct<hash: long, paragraphs: array<struct<hash: long, length: int>>>>"""
@@ -41,6 +43,30 @@ def add_merkle_trees(docs: DataFrame, *, text: str = "text") -> DataFrame:
     return docs.withColumn("tree", merkle_tree(text))
 
 
+def changes_between(old: DataFrame, new: DataFrame, *, doc_id: str = "doc_id") -> DataFrame:
+    """What became of each id between two versions of a corpus, from their ``tree`` columns alone.
+
+    Gives ``doc_id``, ``status`` (new, gone, unchanged or edited) and, for an edited text, what
+    :func:`compare_trees` finds. Only trees whose roots differ are opened. Rows without an id can't
+    be followed and are left out; of rows that share one, that with the least root counts.
+    """
+
+    def one_per_id(trees: DataFrame, side: str) -> DataFrame:
+        known = trees.select(F.col(doc_id).alias("doc_id"), F.col("tree").alias(side)).dropna()
+        return first_per_key(known, ["doc_id"], [f"{side}.root"])
+
+    status = """CASE WHEN old IS NULL THEN 'new' WHEN new IS NULL THEN 'gone'
+        WHEN old.root = new.root THEN 'unchanged' ELSE 'edited' END AS status"""
+    differing = (F.when(F.col("status") == "edited", F.col(side)) for side in ("old", "new"))
+    return (
+        one_per_id(old, "old")
+        .join(one_per_id(new, "new"), "doc_id", "full")
+        .selectExpr("*", status)
+        .withColumn("edits", compare_trees(*differing))
+        .select("doc_id", "status", "edits.likeness", "edits.removed", "edits.added")
+    )
+
+
 def merkle_tree(text: Column | str) -> Column:
     """A struct of the ``root``, 64 hex digits of SHA-256, and the ``sections`` with ``paragraphs``.
 

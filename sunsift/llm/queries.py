@@ -14,6 +14,7 @@ from sunsift.llm.quality import select_by_labels
 from sunsift.llm.sharding import assign_shards
 from sunsift.llm.simhash import near_duplicate_groups
 from sunsift.llm.token_files import read_index, read_records, write_token_files
+from sunsift.operators.partitioning import spread
 from sunsift.workspace import materialize, scratch_path
 
 PIECE_MODEL = "piece_bpe_32k.model"
@@ -25,6 +26,11 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
+def read_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents, shared out over the cores if they are too few to fill them otherwise."""
+    return spread(read_table(spark, folder, "documents"), ["doc_id"])
+
+
 def tokenizer_path(name: str, folder: str | None = None) -> str:
     """A vocabulary file in ``folder``, by default the one that ``TOKENIZER_DIR`` names."""
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
@@ -37,14 +43,13 @@ def is_held_out(identity: str) -> Column:
 
 def sentence_pieces(spark: SparkSession, folder: str) -> DataFrame:
     """The SentencePiece ids of each document, and whether they decode to its text."""
-    docs = read_table(spark, folder, "documents")
-    encoded = encode_pieces(docs, tokenizer_path(PIECE_MODEL), verify=True)
+    encoded = encode_pieces(read_documents(spark, folder), tokenizer_path(PIECE_MODEL), verify=True)
     return encoded.select("doc_id", "ids", "n_tokens", "round_trips")
 
 
 def predicted_languages(spark: SparkSession, folder: str) -> DataFrame:
     """The language of each document, by a model that has seen none of the held-out third."""
-    docs = read_table(spark, folder, "documents").withColumn("held_out", is_held_out("doc_id"))
+    docs = read_documents(spark, folder).withColumn("held_out", is_held_out("doc_id"))
     model = train_language_model(docs.where("NOT held_out"))
     return identify_language(docs, model).select(
         "doc_id", "held_out", "lang_pred", "score", "rejected"
@@ -53,14 +58,14 @@ def predicted_languages(spark: SparkSession, folder: str) -> DataFrame:
 
 def simhash_groups(spark: SparkSession, folder: str) -> DataFrame:
     """The fingerprint of each document, in hex, and the least id among its near copies."""
-    return near_duplicate_groups(read_table(spark, folder, "documents")).selectExpr(
+    return near_duplicate_groups(read_documents(spark, folder)).selectExpr(
         "doc_id", "lpad(lower(hex(fingerprint)), 16, '0') AS fingerprint", "component_id"
     )
 
 
 def benchmark_overlaps(spark: SparkSession, folder: str) -> DataFrame:
     """For each document, whether it holds passages of the benchmark, of which items and where."""
-    docs, benchmark = (read_table(spark, folder, name) for name in ("documents", "benchmark"))
+    docs, benchmark = read_documents(spark, folder), read_table(spark, folder, "benchmark")
     return mark_contaminated(docs, benchmark).select("doc_id", "contaminated", "overlaps")
 
 
@@ -94,5 +99,5 @@ def token_record_digests(spark: SparkSession, folder: str) -> DataFrame:
 
 def quality_selection(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's importance weight towards those labelled good, and whether it is drawn."""
-    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    docs = read_documents(spark, folder).select("doc_id", "text")
     return select_by_labels(docs, read_table(spark, folder, "labels"), keep_text=False)

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sunsift.llm.columns import free_name, with_fields
-from sunsift.llm.link_graph import propagate_trust
+from sunsift.llm.link_graph import DAMPING, propagate_trust
 from sunsift.operators.joins import lookup
 from sunsift.workspace import materialize
 
@@ -49,16 +49,21 @@ def judge_urls(
     rules: Sequence[Rule],
     *,
     url: str = "url",
+    more_seeds: DataFrame | None = None,
+    damping: float = DAMPING,
     max_ratio: float = 2.0,
     min_distrust: float = 0.5,
 ) -> DataFrame:
     """Add ``host``, ``path``, ``rule``, ``verdict`` and the host's ``trust`` and ``distrust``.
 
     The longest rule that fits decides; of equal ones, a block. The rules also seed the link graph:
-    each host with the shares of its pages that they allow and block. Scores are scaled so that the
-    average host has 1. A page without a rule is blocked if its host's distrust is at least
-    ``min_distrust`` and over ``max_ratio`` times its trust. A URL that is null or lacks ``://`` has
-    an empty host and path, and a page without a host is blocked. Repeated rows stay, and count.
+    each host with the shares of its pages that they allow and block. They become part of the plan,
+    so long lists of hosts belong in ``more_seeds`` (``host``, ``trust``, ``distrust``).
+
+    Scores are scaled so that the average host has 1. A page without a rule is blocked if its host's
+    distrust is at least ``min_distrust`` and over ``max_ratio`` times its trust. A URL that is null
+    or lacks ``://`` has an empty host and path, and a page without a host is blocked. Repeated rows
+    stay, and count.
     """
     fitted = with_fields(
         pages.withColumns({"host": host_of(url), "path": _url_part(url, 2)}), _best_rule(rules)
@@ -72,7 +77,9 @@ def judge_urls(
         )
     )
     hosts, key, found = seeds.count(), free_name(pages, "host"), free_name(pages, "scores")
-    scores = propagate_trust(edges, seeds).selectExpr(
+    if more_seeds is not None:
+        seeds = seeds.union(more_seeds.select(*seeds.columns))
+    scores = propagate_trust(edges, seeds, damping=damping).selectExpr(
         f"host AS {key}",
         f"struct(trust * {hosts} AS trust, distrust * {hosts} AS distrust) AS {found}",
     )
