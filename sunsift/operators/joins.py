@@ -1,11 +1,12 @@
 """Joins that hold up when one key owns a large share of the rows.
 
-Master data grows with the fleet, so a table is broadcast only while its size is within
+Master data grows with the fleet, so Spark broadcasts a table only while its size is within
 ``spark.sql.autoBroadcastJoinThreshold``. Beyond that it is shuffled, and hot keys are split.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -17,20 +18,14 @@ from sunsift.operators.partitioning import estimated_bytes, stage_break
 def lookup(
     rows: DataFrame, table: DataFrame, on: Sequence[str] | Column, how: str = "left"
 ) -> DataFrame:
-    """Join ``rows``, whose keys may be skewed, to a ``table`` that has few rows per key."""
-    condition = on if isinstance(on, Column) else list(on)
-    if fits_broadcast(table):
-        return rows.join(F.broadcast(table), condition, how)
-    return shuffled_join(rows, table, condition, how)
-
+    """Join ``rows``, whose keys may be skewed, to a ``table`` that has few rows per key.
 
-def shuffled_join(rows: DataFrame, table: DataFrame, on: list[str] | Column, how: str) -> DataFrame:
-    """A join that adaptive execution is free to split at a hot key.
-
-    It does so only if each side has a shuffle of its own and no later step relies on the join's
-    partitioning. An aggregate on the join key, before or after, would leave the key in one task.
+    Adaptive execution splits a hot key only if each side has a shuffle of its own and no later
+    step relies on the join's partitioning. An aggregate on the join key, before or after, would
+    otherwise leave the key in one task.
     """
-    return stage_break(rows.join(stage_break(table), on, how))
+    condition = on if isinstance(on, Column) else list(on)
+    return stage_break(rows.join(stage_break(table), condition, how))
 
 
 def look_up_once(
@@ -63,5 +58,6 @@ def within_range(rows: DataFrame, other: DataFrame, column: str) -> DataFrame:
 
 def fits_broadcast(table: DataFrame) -> bool:
     """Whether Spark's estimate of a table's size is within its broadcast threshold."""
-    settings = table.sparkSession._jsparkSession.sessionState().conf()
-    return estimated_bytes(table) <= settings.autoBroadcastJoinThreshold()
+    threshold = table.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", threshold.strip().lower()).groups()
+    return estimated_bytes(table) <= int(number) << 10 * " kmgtp".index(unit or " ")

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sunsift.operators.joins import lookup, shuffled_join
+from sunsift.operators.joins import lookup
 
 MAX_EDITS = 2
 
@@ -77,4 +77,4 @@ def _deletions(texts: DataFrame) -> DataFrame:
 def _pairs(names: DataFrame, known: DataFrame) -> DataFrame:
     # Spark's size estimates overlook how explode multiplies rows, so a broadcast is ruled out.
     known = known.withColumnRenamed("text", "known").hint("merge")
-    return shuffled_join(names, known, ["block"], "inner").selectExpr("text AS name", "known")
+    return lookup(names, known, ["block"], "inner").selectExpr("text AS name", "known")
