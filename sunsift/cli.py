@@ -11,7 +11,9 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sunsift.dashboard import screens
 from sunsift.dashboard.pages import filter_issues
+from sunsift.functions.channels import CURRENT, VOLTAGE
 from sunsift.operators.checks import CHECKS, ERROR, WARNING
 from sunsift.plans import (
     daily_load,
@@ -44,6 +46,8 @@ from sunsift.workspace import temporary_scratch
 
 ROWS_SHOWN = 50
 
+_Command = Callable[[Store, Namespace], int | None]
+
 _STREAMS = {
     "issues": (STAGING, validation.append_issues),
     "validated": (STAGING, validation.keep_validated_current),
@@ -57,6 +61,9 @@ _REBUILDS = {
     "site-health": derived_tables.rebuild_site_health,
 }
 _ALIAS_EDITS = {"site": settings.set_site_aliases, "inverter": settings.set_inverter_aliases}
+_PLAIN_ERRORS = (
+    AnalysisException, ConcurrentChangeError, FileNotFoundError, MissingTableError, ValueError
+)
 
 
 def main(argv: Sequence[str] | None = None) -> int:
@@ -68,7 +75,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     try:
         with temporary_scratch(spark):
             return args.command(Store(spark, args.store), args) or 0
-    except (AnalysisException, ConcurrentChangeError, MissingTableError, ValueError) as error:
+    except _PLAIN_ERRORS as error:
         print(f"sunsift: {error}", file=sys.stderr)
         return 1
 
@@ -82,19 +89,21 @@ def load_design(store: Store, args: Namespace) -> int:
     """Load plant design files into the site master and the rulebook."""
     delivery = _register(store, args, DESIGN_FILE, DESIGN_SHEET)
     design_load.load_design(store, delivery)
-    return _report_files(store, delivery)
+    return _report_files(store, delivery, args)
 
 
 def load_daily(store: Store, args: Namespace) -> int:
     """Load daily files into staging, history and string monitoring."""
     delivery = _register(store, args, DAILY_FILE)
-    (daily_load.load_and_process if args.validate else daily_load.load_daily)(store, delivery)
-    return _report_files(store, delivery)
+    load = daily_load.load_and_process if args.validate else daily_load.load_daily
+    load(store, delivery, args.date_formats)
+    return _report_files(store, delivery, args)
 
 
 def watch(store: Store, args: Namespace) -> None:
     """Load each daily workbook that arrives in a folder, once."""
-    watch_drop_folder(store, args.folder, args.uploaded_by, args.every).awaitTermination()
+    watcher = watch_drop_folder(store, args.folder, args.uploaded_by, args.every, args.date_formats)
+    watcher.awaitTermination()
 
 
 def stream(store: Store, args: Namespace) -> None:
@@ -105,12 +114,12 @@ def stream(store: Store, args: Namespace) -> None:
 
 def process(store: Store, args: Namespace) -> None:
     """Check staged uploads and merge their accepted rows into the validated table."""
-    _show(processing.process_uploads(store, args.upload_ids or None))
+    _report_uploads(processing.process_uploads(store, args.upload_ids or None), args)
 
 
 def resume(store: Store, args: Namespace) -> None:
     """Process the staged uploads that a stopped run has left unfinished."""
-    _show(processing.resume_uploads(store))
+    _report_uploads(processing.resume_uploads(store), args)
 
 
 def revalidate(store: Store, args: Namespace) -> None:
@@ -132,18 +141,19 @@ def rebuild(store: Store, args: Namespace) -> None:
 
 
 def purge(store: Store, args: Namespace) -> None:
-    """After processing, clear staging of the completed uploads that the history holds in full."""
-    _show(removal.purge_staging(store, args.through_upload_id))
+    """Clear staging of the processed uploads that the history holds in full."""
+    report = removal.purge_staging(store, args.through_upload_id)
+    _report(report.orderBy(F.col("rows_left") == 0, "upload_id"), args)
 
 
 def retract(store: Store, args: Namespace) -> None:
     """Delete uploads with their staged rows, issues and monitoring."""
-    _show(removal.retract_uploads(store, F.col("upload_id").isin(args.upload_ids)))
+    _report(removal.retract_uploads(store, F.col("upload_id").isin(args.upload_ids)), args)
 
 
 def retire(store: Store, args: Namespace) -> None:
     """Delete sites with their rules and aliases."""
-    _show(removal.retire_sites(store, F.col("site_id").isin(args.site_ids)))
+    _report(removal.retire_sites(store, F.col("site_id").isin(args.site_ids)), args)
 
 
 def set_aliases(store: Store, args: Namespace) -> None:
@@ -166,11 +176,29 @@ def export_issues(store: Store, args: Namespace) -> None:
 
 def query(store: Store, args: Namespace) -> None:
     """Show or save a report, an analysis or the trial run of a job. The store is only read."""
-    result = QUERIES[args.name](store.spark, store.uri)
-    if args.output:
-        result.write.parquet(args.output)
-    else:
-        _show(result)
+    _report(QUERIES[args.name](store.spark, store.uri), args)
+
+
+def show_uploads(store: Store, args: Namespace) -> None:
+    """Show the newest uploads, and count them by status."""
+    _report_screen(screens.uploads_screen(store), args)
+
+
+def show_monitoring(store: Store, args: Namespace) -> None:
+    """Show and count those of the newest stored monitoring rows that pass the filters."""
+    screen = screens.monitoring_screen(store, args.site, args.type, args.anomalies_only)
+    _report_screen(screen, args)
+
+
+def show_issues(store: Store, args: Namespace) -> None:
+    """Show and count those of the newest issues that pass the filters."""
+    screen = screens.issues_screen(store, args.upload_id, args.severity, args.issue_type)
+    _report_screen(screen, args)
+
+
+def show_validated(store: Store, args: Namespace) -> None:
+    """Show the validated rows of the latest dates."""
+    _report_screen(screens.validated_screen(store), args)
 
 
 def unused(store: Store, args: Namespace) -> None:
@@ -186,19 +214,32 @@ def _parser() -> ArgumentParser:
     parser.add_argument("--store", required=True, help="the folder or URI that holds the tables")
     commands = parser.add_subparsers(required=True, metavar="command")
 
-    def add(command: Callable[[Store, Namespace], int | None]) -> ArgumentParser:
+    def add(command: _Command) -> ArgumentParser:
         name, purpose = command.__name__.replace("_", "-"), command.__doc__
         options = commands.add_parser(name, help=purpose, description=purpose)
         options.set_defaults(command=command)
         return options
 
+    def add_reporting(command: _Command) -> ArgumentParser:
+        options = add(command)
+        options.add_argument("--output", help="write all rows as Parquet to this new folder")
+        return options
+
     add(set_up)
-    design, daily, watcher = add(load_design), add(load_daily), add(watch)
+    design, daily, watcher = add_reporting(load_design), add_reporting(load_daily), add(watch)
     for loader in (design, daily):
         loader.add_argument("paths", nargs="+", help="files, folders or patterns")
         loader.add_argument("--csv", action="store_true", help="read CSV files, not workbooks")
     for loader in (design, daily, watcher):
         loader.add_argument("--uploaded-by", default=AUTOMATION)
+    for loader in (daily, watcher):
+        loader.add_argument(
+            "--date-format",
+            action="append",
+            default=[],
+            dest="date_formats",
+            help="also read dates written in this way, such as M/d/yyyy; may be repeated",
+        )
     daily.add_argument(
         "--validate",
         action="store_true",
@@ -209,26 +250,33 @@ def _parser() -> ArgumentParser:
     for poller in (watcher, streamer):
         poller.add_argument("folder")
         poller.add_argument("--every", help="keep polling at an interval such as '5 minutes'")
-    for command in (process, revalidate):
-        add(command).add_argument("upload_ids", nargs="*", type=int, help="default: all staged")
-    for command in (resume, check_sites):
-        add(command)
+    for job in (add_reporting(process), add(revalidate)):
+        job.add_argument("upload_ids", nargs="*", type=int, help="default: all staged")
+    add_reporting(resume)
+    add(check_sites)
     add(rebuild).add_argument("table", choices=_REBUILDS)
-    add(purge).add_argument("through_upload_id", type=int, help="the last upload to clear")
-    add(retract).add_argument("upload_ids", nargs="+", type=int)
-    add(retire).add_argument("site_ids", nargs="+", type=int)
+    add_reporting(purge).add_argument("through_upload_id", type=int, help="the last one to clear")
+    add_reporting(retract).add_argument("upload_ids", nargs="+", type=int)
+    add_reporting(retire).add_argument("site_ids", nargs="+", type=int)
 
-    aliases, rule, export, report = add(set_aliases), add(set_rule), add(export_issues), add(query)
+    aliases, rule, export = add(set_aliases), add(set_rule), add(export_issues)
     aliases.add_argument("kind", choices=_ALIAS_EDITS)
     aliases.add_argument("path")
     rule.add_argument("check", choices=[check.issue_type for check in CHECKS])
     rule.add_argument("severity", choices=[ERROR, WARNING, "info"])
     export.add_argument("output", help="a folder that doesn't exist yet")
-    export.add_argument("--upload-id", type=int)
-    export.add_argument("--severity")
-    export.add_argument("--issue-type")
+
+    add_reporting(show_uploads)
+    add_reporting(show_validated)
+    for issues in (export, add_reporting(show_issues)):
+        issues.add_argument("--upload-id", type=int)
+        issues.add_argument("--severity")
+        issues.add_argument("--issue-type")
+    monitoring, report = add_reporting(show_monitoring), add_reporting(query)
+    monitoring.add_argument("--site")
+    monitoring.add_argument("--type", choices=[CURRENT, VOLTAGE])
+    monitoring.add_argument("--anomalies-only", action="store_true")
     report.add_argument("name", choices=QUERIES, metavar="name", help=", ".join(QUERIES))
-    report.add_argument("--output", help="write all rows as Parquet to this new folder")
     add(unused).add_argument("--keep-versions", type=int, default=10)
     return parser
 
@@ -243,11 +291,30 @@ def _register(
     return register_files(store, file_rows, file_type, args.uploaded_by)
 
 
-def _report_files(store: Store, delivery: Delivery) -> int:
+def _report_files(store: Store, delivery: Delivery, args: Namespace) -> int:
+    """Name every file that failed, however many did, and then report on all."""
     files = store.read(UPLOADS).join(delivery.upload_ids, "upload_id", "left_semi")
-    _show(files.select("upload_id", "file_name", "status", "remarks").orderBy("upload_id"))
-    return 0 if files.where(F.col("status") == FAILED).isEmpty() else 1
+    files = files.select("upload_id", "file_name", "status", "remarks")
+    has_failed, exit_status = F.col("status") == FAILED, 0
+    for file in files.where(has_failed).orderBy("upload_id").toLocalIterator():
+        print(f"sunsift: {file.file_name} failed: {file.remarks}", file=sys.stderr)
+        exit_status = 1
+    _report(files.orderBy(has_failed.desc(), "upload_id"), args)
+    return exit_status
+
 
+def _report_uploads(summary: DataFrame, args: Namespace) -> None:
+    _report(summary.orderBy(F.desc("error_count"), "upload_id"), args)
 
-def _show(rows: DataFrame) -> None:
-    rows.show(ROWS_SHOWN, truncate=False)
+
+def _report_screen(screen: screens.Screen, args: Namespace) -> None:
+    screens.with_titles(screen.counters).show()
+    _report(screen.rows if args.output else screens.with_titles(screen.rows), args)
+
+
+def _report(rows: DataFrame, args: Namespace) -> None:
+    """Save all rows, or show the first ones; Spark then says if there are more."""
+    if args.output:
+        rows.write.parquet(args.output)
+    else:
+        rows.show(ROWS_SHOWN, truncate=False)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -27,9 +29,14 @@ def parse_boolean(cell: Column) -> Column:
     return F.when(text.isin(*TRUE_TEXTS), True).when(text.isin(*FALSE_TEXTS), False)
 
 
-def parse_date(cell: Column) -> Column:
-    """A real date written ``yyyy-MM-dd``. A valid time of day may follow and is dropped."""
-    return F.regexp_extract(strip(cell), _DATE, 1).try_cast("date")
+def parse_date(cell: Column, formats: Sequence[str] = ()) -> Column:
+    """A real date written ``yyyy-MM-dd``. A valid time of day may follow and is dropped.
+
+    Other texts are tried against the ``formats`` in turn, Spark patterns such as ``M/d/yyyy``.
+    """
+    text = strip(cell)
+    standard = F.regexp_extract(text, _DATE, 1).try_cast("date")
+    return F.coalesce(standard, *(F.try_to_date(text, pattern) for pattern in formats))
 
 
 def parse_number(cell: Column, sql_type: str, thousands_commas: bool = False) -> Column:

@@ -17,6 +17,7 @@ from sunsift.functions.channels import (
     ticks,
 )
 from sunsift.functions.sql_text import any_null, call, round4
+from sunsift.operators.partitioning import regroup
 from sunsift.schemas import CHANNELS, CURRENTS, READING_KEY, TRACKERS, VOLTAGES
 
 # One inverter-day as one upload reports it.
@@ -42,6 +43,11 @@ def monitor_strings(readings: DataFrame) -> DataFrame:
     return label_strings(channel_means(readings))
 
 
+def monitor_by_day(readings: DataFrame) -> DataFrame:
+    """:func:`monitor_strings` for writing: regrouped by day while the rows are still wide."""
+    return label_strings(regroup(channel_means(readings)))
+
+
 def monitored_rows(readings: DataFrame) -> DataFrame:
     """The readings that yield monitoring rows: with a whole key and at least one channel."""
     required = [*MONITORING_GROUP, call("coalesce", CHANNELS)]
@@ -49,14 +55,18 @@ def monitored_rows(readings: DataFrame) -> DataFrame:
 
 
 def channel_means(readings: DataFrame) -> DataFrame:
-    """Each group's mean of every channel, in ticks. Works on a stream as well."""
-    means = (F.expr(f"avg({name}) AS {name}") for name in CHANNELS)
-    return (
-        monitored_rows(readings)
-        .selectExpr(*MONITORING_GROUP, *(f"{ticks(name)} AS {name}" for name in CHANNELS))
-        .groupBy(*MONITORING_GROUP)
-        .agg(*means)
-    )
+    """Each group's mean of every channel, in ticks."""
+    return _per_channel(_in_ticks(readings), "avg({0}) AS {0}")
+
+
+def channel_sums(readings: DataFrame) -> DataFrame:
+    """Each group's ``<channel>_sum`` in ticks and ``<channel>_count``, which can be merged."""
+    return _per_channel(_in_ticks(readings), "sum({0}) AS {0}_sum", "count({0}) AS {0}_count")
+
+
+def means_of_sums(sums: DataFrame) -> DataFrame:
+    """The :func:`channel_means` of readings whose :func:`channel_sums` were taken in portions."""
+    return _per_channel(sums, "try_divide(sum({0}_sum), sum({0}_count)) AS {0}")
 
 
 def label_strings(means: DataFrame) -> DataFrame:
@@ -85,3 +95,13 @@ def label_strings(means: DataFrame) -> DataFrame:
             " AS current_category",
         )
     )
+
+
+def _in_ticks(readings: DataFrame) -> DataFrame:
+    channels = (f"{ticks(name)} AS {name}" for name in CHANNELS)
+    return monitored_rows(readings).selectExpr(*MONITORING_GROUP, *channels)
+
+
+def _per_channel(rows: DataFrame, *aggregates: str) -> DataFrame:
+    figures = (F.expr(aggregate.format(name)) for name in CHANNELS for aggregate in aggregates)
+    return rows.groupBy(*MONITORING_GROUP).agg(*figures)

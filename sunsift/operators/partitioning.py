@@ -5,8 +5,9 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from sunsift.schemas import WEEK
+from sunsift.schemas import BY_DAY, Partitioning
 
 _MORE_THAN_ANY_PARTITION_COUNT = 1 << 24
 # Spark gives a task at least this much of a file, and parsing pays for a task from this much on.
@@ -27,12 +28,15 @@ def spread(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return rows
 
 
-def by_week(rows: DataFrame) -> DataFrame:
-    """Regroup hashed rows so that each task writes one good-sized file, not a sliver per week.
+def regroup(rows: DataFrame, partitioning: Partitioning | None = BY_DAY) -> DataFrame:
+    """Move rows so that a task writes good-sized files, and not a sliver into every folder.
 
-    Adaptive execution cuts a large week into as many tasks as its size calls for.
+    Adaptive execution cuts a large folder's rows into as many tasks as their size calls for.
     """
-    return rows.selectExpr("*", f"{WEEK} AS week").hint("rebalance", "week").drop("week")
+    if partitioning is None:
+        return rows
+    name, value = partitioning
+    return rows.withColumn(name, F.expr(value)).hint("rebalance", name).drop(name)
 
 
 def stage_break(rows: DataFrame) -> DataFrame:

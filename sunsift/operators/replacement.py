@@ -29,6 +29,11 @@ def latest_claims(uploaded: DataFrame) -> DataFrame:
     )
 
 
+def claimed(stored: DataFrame, claims: DataFrame) -> DataFrame:
+    """The rows, stored before the claiming uploads came, that one of them replaces."""
+    return _with_claimant(stored, claims).where("claimed_by IS NOT NULL").drop("claimed_by")
+
+
 def unclaimed(stored: DataFrame, claims: DataFrame) -> DataFrame:
     """The rows, stored before the claiming uploads came, that none of them replaces."""
     return _with_claimant(stored, claims).where("claimed_by IS NULL").drop("claimed_by")

@@ -2,23 +2,38 @@
 
 from __future__ import annotations
 
-from functools import partial
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sunsift.functions.sql_text import count_true
 from sunsift.operators.daily_sheets import clean_daily_sheets, header_failures
-from sunsift.operators.joins import lookup
-from sunsift.operators.merge import replace_groups, union_all
-from sunsift.operators.monitoring import channel_means, monitor_strings
-from sunsift.operators.replacement import latest_claims, mark_superseded, not_superseded, unclaimed
+from sunsift.operators.merge import union_all
+from sunsift.operators.monitoring import channel_means, monitor_by_day
+from sunsift.operators.partitioning import regroup
+from sunsift.operators.replacement import (
+    claimed,
+    latest_claims,
+    mark_superseded,
+    not_superseded,
+    unclaimed,
+)
 from sunsift.operators.site_check import check_sites
 from sunsift.plans.processing import check_rows, process_checked, replace_issues
-from sunsift.plans.uploads import COMPLETED, FAILED, Delivery, archive_files, close_uploads, loading
+from sunsift.plans.uploads import (
+    COMPLETED,
+    FAILED,
+    Delivery,
+    UploadScope,
+    archive_files,
+    close_uploads,
+    loading,
+    locate_uploads,
+)
 from sunsift.schemas import CHANNELS, FILE_ROW, HISTORY, MONITORING, SITES, STAGING, Table
-from sunsift.sources.store import Change, Store
-from sunsift.workspace import checkpoint, materialize, run_together
+from sunsift.sources.store import Change, Store, partitions_of
+from sunsift.workspace import materialize, run_together
 
 _COUNTS = {
     "rows_loaded": "count(passed)",
@@ -27,35 +42,43 @@ _COUNTS = {
     "rows_kept": "count_if(NOT superseded)",
 }
 _REMARKS = "%d rows loaded, %d string monitoring rows built, %d rows of unknown sites."
+# Inside a struct, a null date counts too.
+_READING_DATES = "collect_set(struct(reading_date)).reading_date AS reading_dates"
 
 
-def load_daily(store: Store, delivery: Delivery) -> DataFrame:
+def load_daily(store: Store, delivery: Delivery, date_formats: Sequence[str] = ()) -> DataFrame:
     """Load a delivery into staging, history and monitoring, and check its sites.
 
-    Re-sent dates and sites replace what was stored. A file that lacks a required column fails
-    without changing any data. Returns each upload's status and counts.
+    Re-sent dates and sites replace what was stored; only days that lose a row are rewritten. A file
+    that lacks a required column fails without changing any data. ``date_formats`` admit other ways
+    to write a date. Returns each upload's status and counts.
     """
     with loading(store, delivery) as change:
-        return apply_daily(change, delivery)
+        return apply_daily(change, delivery, date_formats)
 
 
-def load_and_process(store: Store, delivery: Delivery) -> DataFrame:
+def load_and_process(
+    store: Store, delivery: Delivery, date_formats: Sequence[str] = ()
+) -> DataFrame:
     """Take a delivery all the way: stage it, keep its history, check it and validate it.
 
     Nothing is replaced by date and site, so a rejected re-send never costs a good reading.
     Returns the processing summary of each upload that has rows.
     """
     with loading(store, delivery) as change:
-        files, rows = _read_files(delivery)
-        uploads = files.where("failure IS NULL").select("upload_id")
-        restage = partial(replace_groups, groups=uploads, fresh=rows.orderBy(*FILE_ROW))
-        written, *_ = run_together(
+        files, uploads, rows = _read_files(change, delivery, date_formats)
+
+        def restage() -> DataFrame:
+            change.rewrite(STAGING, uploads.excluded_from, uploads.rows(change, STAGING))
+            return change.append(STAGING, rows, FILE_ROW).rows
+
+        dated = files.join(rows.groupBy("upload_id").agg(F.expr(_READING_DATES)), "upload_id", "left")
+        staged, *_ = run_together(
             store.spark,
-            lambda: change.rewrite(STAGING, restage, touching=rows),
-            lambda: close_uploads(change, _with_outcome(files, "'No data rows.'")),
+            restage,
+            lambda: close_uploads(change, _with_outcome(dated, "'No data rows.'")),
             lambda: archive_files(change, delivery, files),
         )
-        staged = lookup(written.rows, uploads, ["upload_id"], "left_semi")
         return process_checked(change, check_rows(change, staged))
 
 
@@ -64,29 +87,33 @@ def stage_with_replacement(store: Store, rows: DataFrame) -> int:
 
     Returns how many rows were removed, be they stored ones or those of an earlier file.
     """
-    rows = checkpoint(rows)
+    rows = materialize(rows)
     claims = latest_claims(rows)
-    kept = not_superseded(rows, claims).orderBy(*FILE_ROW)
     with store.change() as change:
-        offered = union_all([change.read(STAGING), rows]).count()
-        change.rewrite(STAGING, lambda stored: union_all([unclaimed(stored, claims), kept]), rows)
-    return offered - store.read(STAGING).count()
+        outdated = claimed(change.read(STAGING, partitions=partitions_of(STAGING, rows)), claims)
+        offered = union_all([outdated, rows]).count()
+        change.rewrite(STAGING, lambda stored: unclaimed(stored, claims), outdated)
+        return offered - change.append(STAGING, not_superseded(rows, claims), FILE_ROW).count
 
 
-def apply_daily(change: Change, delivery: Delivery) -> DataFrame:
+def apply_daily(change: Change, delivery: Delivery, date_formats: Sequence[str] = ()) -> DataFrame:
     """The work of :func:`load_daily`, as part of a change that the caller publishes."""
-    files, cleaned = _read_files(delivery)
-    uploads = files.where("failure IS NULL").select("upload_id")
-    claims = latest_claims(cleaned)
-    rows = checkpoint(check_sites(mark_superseded(cleaned, claims), change.read(SITES)))
+    files, uploads, cleaned = _read_files(change, delivery, date_formats)
+    claims, days = run_together(
+        change.spark, lambda: latest_claims(cleaned), lambda: partitions_of(STAGING, cleaned)
+    )
+    sites = change.read(SITES, missing_ok=True)
+    rows = materialize(check_sites(mark_superseded(cleaned, claims), sites))
     kept = rows.where("NOT superseded")
 
-    def replace(table: Table, fresh: DataFrame) -> None:
+    def replace(table: Table, fresh: DataFrame, order: Sequence[str] = ()) -> None:
+        resent = claimed(change.read(table, missing_ok=True, partitions=days), claims)
         change.rewrite(
             table,
-            lambda stored: replace_groups(unclaimed(stored, claims), uploads, fresh),
-            touching=rows,
+            lambda stored: uploads.excluded_from(unclaimed(stored, claims)),
+            touching=union_all([resent, uploads.rows(change, table)]),
         )
+        change.append(table, fresh, order)
 
     def close() -> DataFrame:
         counts = materialize(files.join(_count_by_upload(rows), "upload_id", "left").fillna(0))
@@ -98,30 +125,34 @@ def apply_daily(change: Change, delivery: Delivery) -> DataFrame:
     summary, *_ = run_together(
         change.spark,
         close,
-        lambda: replace(STAGING, kept.orderBy(*FILE_ROW)),
-        lambda: replace(HISTORY, kept),
-        lambda: replace(MONITORING, monitor_strings(kept)),
+        lambda: replace(STAGING, kept, FILE_ROW),
+        lambda: replace(HISTORY, regroup(kept)),
+        lambda: replace(MONITORING, monitor_by_day(kept)),
         lambda: replace_issues(change, uploads, rows.where("NOT passed")),
         lambda: archive_files(change, delivery, files),
     )
     return summary
 
 
-def _read_files(delivery: Delivery) -> list[DataFrame]:
-    """Each upload with its ``failure``, if any, and the cleaned rows of the others."""
-    headers = header_failures(delivery.sheet_rows)
-    return run_together(
-        headers.sparkSession,
-        lambda: materialize(union_all([headers, delivery.unreadable])),
-        lambda: checkpoint(clean_daily_sheets(delivery.sheet_rows)),
-    )
+def _read_files(
+    change: Change, delivery: Delivery, date_formats: Sequence[str]
+) -> tuple[DataFrame, UploadScope, DataFrame]:
+    """Each upload with its ``failure``, if any; the others; and their cleaned rows."""
+
+    def judge_files() -> tuple[DataFrame, UploadScope]:
+        files = materialize(union_all([header_failures(delivery.sheet_rows), delivery.unreadable]))
+        return files, locate_uploads(change, files.where("failure IS NULL"))
+
+    cleaned = clean_daily_sheets(delivery.sheet_rows, date_formats)
+    judged, rows = run_together(change.spark, judge_files, lambda: materialize(cleaned))
+    return *judged, rows
 
 
 def _count_by_upload(rows: DataFrame) -> DataFrame:
     strings = count_true(f"{channel} IS NOT NULL" for channel in CHANNELS)
-    monitored = channel_means(rows).selectExpr("upload_id", f"{strings} AS strings")
+    monitored = channel_means(rows).selectExpr("upload_id", "reading_date", f"{strings} AS strings")
     counts = (F.expr(count).alias(name) for name, count in _COUNTS.items())
-    return union_all([rows, monitored]).groupBy("upload_id").agg(*counts)
+    return union_all([rows, monitored]).groupBy("upload_id").agg(*counts, F.expr(_READING_DATES))
 
 
 def _with_outcome(files: DataFrame, remarks: str) -> DataFrame:

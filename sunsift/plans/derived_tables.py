@@ -5,10 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from sunsift.analytics.sites import site_daily_health
-from sunsift.operators.monitoring import monitor_strings
+from sunsift.operators.monitoring import monitor_by_day
 from sunsift.operators.replacement import latest_claims, not_superseded
+from sunsift.plans.uploads import locate_uploads
 from sunsift.schemas import MONITORING, SITES, STAGING, VALIDATED, Table
 from sunsift.sources.store import Store
+from sunsift.workspace import materialize
 
 SITE_HEALTH = Table(
     "site_daily_health",
@@ -26,15 +28,20 @@ SITE_HEALTH = Table(
 
 
 def rebuild_monitoring(store: Store, keep_superseded: bool = False) -> DataFrame:
-    """Rebuild the string monitoring table from staging, and return it.
+    """Rebuild the string monitoring of the staged uploads, and return it.
 
-    Results that a later upload has replaced are left out unless ``keep_superseded``.
+    That of uploads which have left staging stays. Results that a later upload has replaced are left
+    out unless ``keep_superseded``.
     """
     with store.change() as change:
         staged = change.read(STAGING)
+        if change.has(MONITORING):
+            ids = materialize(staged.select("upload_id").dropna().distinct())
+            uploads = locate_uploads(change, ids)
+            change.rewrite(MONITORING, uploads.excluded_from, uploads.rows(change, MONITORING))
         if not keep_superseded:
             staged = not_superseded(staged, latest_claims(staged))
-        return change.overwrite(MONITORING, monitor_strings(staged)).rows
+        return change.append(MONITORING, monitor_by_day(staged)).rows
 
 
 def rebuild_site_health(store: Store) -> DataFrame:

@@ -8,11 +8,18 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sunsift.operators.checks import Check, accepted_rows, configure_checks, list_issues, run_checks
+from sunsift.operators.checks import (
+    SITE_NOT_FOUND,
+    Check,
+    accepted_rows,
+    configure_checks,
+    list_issues,
+    run_checks,
+)
 from sunsift.operators.joins import lookup, within_range
-from sunsift.operators.merge import replace_groups, union_all, upsert
+from sunsift.operators.merge import union_all, upsert
 from sunsift.operators.names import MasterData
-from sunsift.operators.partitioning import by_week
+from sunsift.operators.partitioning import regroup
 from sunsift.operators.ranking import first_per_key
 from sunsift.operators.site_check import check_sites
 from sunsift.plans.uploads import (
@@ -20,8 +27,9 @@ from sunsift.plans.uploads import (
     COMPLETED_WITH_ERRORS,
     DAILY_FILE,
     LOADING,
+    UploadScope,
     close_uploads,
-    of_uploads,
+    locate_uploads,
 )
 from sunsift.schemas import (
     FILE_ROW,
@@ -36,10 +44,12 @@ from sunsift.schemas import (
     UPLOADS,
     VALIDATED,
 )
+from sunsift.sources.literals import literal_rows
 from sunsift.sources.store import Change, Store, Tables, Written
-from sunsift.workspace import checkpoint, materialize, run_together
+from sunsift.workspace import materialize, run_together
 
 _REMARKS = "Processed rows=%d, inserted/updated validated=%d, errors=%d, warnings=%d"
+_ISSUE_ORDER = (*FILE_ROW, *READING_KEY)
 
 
 class SiteCheckResult(NamedTuple):
@@ -66,8 +76,8 @@ def resume_uploads(store: Store) -> DataFrame:
     """Process only the staged daily uploads that a stopped run has left 'loading'."""
     is_unfinished = (F.col("file_type") == DAILY_FILE) & (F.col("status") == LOADING)
     with store.change() as change:
-        staged = of_uploads(change.read(STAGING), change.read(UPLOADS).where(is_unfinished))
-        return process_checked(change, check_rows(change, staged))
+        unfinished = locate_uploads(change, change.read(UPLOADS).where(is_unfinished))
+        return process_checked(change, check_rows(change, unfinished.rows(change, STAGING)))
 
 
 def revalidate_uploads(
@@ -77,26 +87,32 @@ def revalidate_uploads(
     with store.change() as change:
         staged = _staged(change, upload_ids)
         uploads = materialize(staged.select("upload_id").distinct())
-        replace_issues(change, uploads, checkpoint(list_issues(check_rows(change, staged, checks))))
+        issues = materialize(list_issues(check_rows(change, staged, checks)))
+        replace_issues(change, locate_uploads(change, uploads), issues)
     return uploads
 
 
 def validate_sites(store: Store, rows: DataFrame | None = None) -> SiteCheckResult:
     """Run the quick site check on ``rows``, or on all of staging, and store its issues.
 
-    They replace the stored site issues of the same lines, so a rerun doubles nothing.
+    They replace the stored site issues of all lines checked, so a rerun doubles nothing and clears
+    the issues of a site that has been added since.
     """
     with store.change() as change:
         rows = change.read(STAGING) if rows is None else rows
         wanted = [name for name in ("staging_id", *FILE_ROW, *READING_KEY) if name in rows.columns]
-        judged = checkpoint(check_sites(rows.select(*wanted), change.read(SITES)))
-        failed = judged.where("NOT passed")
+        judged = materialize(check_sites(rows.select(*wanted), change.read(SITES)))
         # Within a struct nulls match each other, so incomplete lines are recognised as well.
-        line = F.struct(*FILE_ROW, *READING_KEY, "issue_type").alias("line")
-        lines, issues = failed.select(line).distinct(), failed.orderBy(*FILE_ROW)
+        line = F.struct(*FILE_ROW, *READING_KEY).alias("line")
+        earlier = change.read(ISSUES, missing_ok=True).where(
+            F.col("issue_type") == SITE_NOT_FOUND.issue_type
+        )
+        rechecked = lookup(earlier.select("*", line), judged.select(line), ["line"], "left_semi")
+        outdated = materialize(rechecked.select("issue_id", "reading_date"))
         change.rewrite(
-            ISSUES, lambda stored: replace_groups(stored.select("*", line), lines, issues), failed
+            ISSUES, lambda stored: lookup(stored, outdated, ["issue_id"], "left_anti"), outdated
         )
+        change.append(ISSUES, judged.where("NOT passed"), _ISSUE_ORDER)
     ((total, passed),) = judged.selectExpr("count(*)", "count_if(passed)").collect()
     return SiteCheckResult(judged, total, passed, total - passed)
 
@@ -111,66 +127,62 @@ def check_rows(
 
 
 def process_checked(change: Change, checked: DataFrame) -> DataFrame:
-    """Store history, issues, validated rows and the status of whole, checked uploads."""
-    checked = checkpoint(checked)
+    """Store history, issues, validated rows and the status of whole, checked uploads.
 
-    def store_history() -> DataFrame:
-        return _count_by_upload(copy_to_history(change, checked).rows, "raw_history_rows")
+    The checked rows are kept as Parquet, so that each later pass reads only its own columns.
+    """
+    checked = materialize(checked)
 
-    def store_issues() -> DataFrame:
-        uploads = materialize(
+    def store_history_and_issues() -> tuple[DataFrame, DataFrame]:
+        counts = materialize(
             checked.groupBy("upload_id").agg(
                 F.expr("count(*) AS staging_rows"),
                 F.expr("sum(error_count) AS error_count"),
                 F.expr("sum(warning_count) AS warning_count"),
             )
         )
-        replace_issues(change, uploads, list_issues(checked))
-        return uploads
+        uploads = locate_uploads(change, counts)
+        copied, _ = run_together(
+            change.spark,
+            lambda: copy_to_history(change, checked, uploads.around(change, HISTORY)),
+            lambda: replace_issues(change, uploads, list_issues(checked.where("failed_tests != 0"))),
+        )
+        return counts, copied.rows.selectExpr("upload_id", "1L AS raw_history_rows")
 
     def store_validated() -> DataFrame:
         accepted = accepted_rows(checked)
+        merge_validated(change, accepted)
         keys = accepted.select("upload_id", *READING_KEY).distinct()
-        counts, _ = run_together(
-            change.spark,
-            lambda: _count_by_upload(keys, "validated_rows"),
-            lambda: merge_validated(change, accepted),
-        )
-        return counts
-
-    copied, uploads, validated = run_together(
-        change.spark, store_history, store_issues, store_validated
-    )
-    summary = (
-        uploads.join(copied, "upload_id", "left")
-        .join(validated, "upload_id", "left")
-        .fillna(0)
+        return keys.selectExpr("upload_id", "1L AS validated_rows")
+
+    stored, validated = run_together(change.spark, store_history_and_issues, store_validated)
+    figures = ("staging_rows", "raw_history_rows", "error_count", "warning_count", "validated_rows")
+    summary = materialize(
+        union_all([*stored, validated])
+        .groupBy("upload_id")
+        .agg(*(F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in figures))
         .selectExpr(
-            "upload_id",
-            "staging_rows",
-            "raw_history_rows",
-            "error_count",
-            "warning_count",
-            "validated_rows",
+            "*",
             f"IF(error_count > 0, '{COMPLETED_WITH_ERRORS}', '{COMPLETED}') AS status",
             f"format_string('{_REMARKS}', staging_rows, validated_rows, error_count, warning_count)"
             " AS remarks",
         )
     )
-    close_uploads(change, summary)
+    close_uploads(change, summary, processed=True)
     return summary
 
 
-def copy_to_history(change: Change, staged: DataFrame) -> Written:
-    """Append the staged lines that the history lacks, each once.
+def copy_to_history(change: Change, staged: DataFrame, held: DataFrame | None = None) -> Written:
+    """Append the staged lines that the history, or its part that is ``held``, lacks, each once.
 
     Rows without a row number can't be recognised and are always copied. The few lines that are
-    held already or staged twice are found from the keys alone, so the wide rows aren't shuffled.
+    held already or staged twice are found from the keys alone.
     """
     staged = staged.where("upload_id IS NOT NULL").selectExpr("staging_id", *FILE_ROW, *PAYLOAD)
-    held = within_range(change.read(HISTORY), staged, "upload_id").select(*FILE_ROW)
+    if held is None:
+        held = within_range(change.read(HISTORY), staged, "upload_id")
     repeated = materialize(
-        union_all([staged, held])
+        union_all([staged, held.select(*FILE_ROW)])
         .where("row_no IS NOT NULL")
         .groupBy(*FILE_ROW)
         .agg(
@@ -181,22 +193,18 @@ def copy_to_history(change: Change, staged: DataFrame) -> Written:
         .where("copies > 1 AND staged_copies > 0")
     )
     is_new = "copies IS NULL OR (copies = staged_copies AND staging_id = first_copy)"
-    return change.append(HISTORY, lookup(staged, repeated, FILE_ROW).where(is_new))
+    return change.append(HISTORY, regroup(lookup(staged, repeated, FILE_ROW).where(is_new)))
 
 
-def replace_issues(change: Change, uploads: DataFrame, issues: DataFrame) -> Written:
+def replace_issues(change: Change, uploads: UploadScope, issues: DataFrame) -> Written:
     """Put ``issues``, numbered in file order, in the place of all stored issues of ``uploads``."""
-    uploads = uploads.select("upload_id")
-    return change.rewrite(
-        ISSUES,
-        lambda stored: replace_groups(stored, uploads, issues.orderBy(*FILE_ROW, *READING_KEY)),
-        touching=of_uploads(change.read(ISSUES, missing_ok=True), uploads),
-    )
+    change.rewrite(ISSUES, uploads.excluded_from, touching=uploads.rows(change, ISSUES))
+    return change.append(ISSUES, issues, _ISSUE_ORDER)
 
 
 def check_and_merge(change: Change, staged: DataFrame, in_upload_order: bool = True) -> Written:
     """Apply :func:`merge_validated` to what passes the checks, without storing any issues."""
-    checked = checkpoint(check_rows(change, staged).drop("issues"))
+    checked = materialize(check_rows(change, staged).drop("issues"))
     return merge_validated(change, accepted_rows(checked), in_upload_order)
 
 
@@ -217,16 +225,13 @@ def merge_validated(change: Change, accepted: DataFrame, in_upload_order: bool =
     is_newer = f"old.source_staging_id IS NULL OR {source('new')} >= {source('old')}"
     overwrites = "true" if in_upload_order else is_newer
     return change.rewrite(
-        VALIDATED,
-        lambda stored: by_week(upsert(stored, incoming, READING_KEY, overwrites)),
-        touching=accepted,
+        VALIDATED, lambda stored: upsert(stored, incoming, READING_KEY, overwrites), accepted
     )
 
 
 def _staged(tables: Tables, upload_ids: Sequence[int] | None) -> DataFrame:
-    staged = tables.read(STAGING).where("upload_id IS NOT NULL")
-    return staged if upload_ids is None else staged.where(F.col("upload_id").isin(*upload_ids))
-
-
-def _count_by_upload(rows: DataFrame, name: str) -> DataFrame:
-    return materialize(rows.groupBy("upload_id").agg(F.expr(f"count(*) AS {name}")))
+    if upload_ids is None:
+        return tables.read(STAGING).where("upload_id IS NOT NULL")
+    ids = sorted(set(upload_ids))
+    uploads = locate_uploads(tables, literal_rows(tables.spark, list(zip(ids)), "upload_id bigint"))
+    return tables.read(STAGING, partitions=uploads.days).where(F.col("upload_id").isin(ids))

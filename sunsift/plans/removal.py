@@ -8,12 +8,22 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sunsift.audits.readings import reconcile_history
-from sunsift.operators.joins import lookup
-from sunsift.plans.uploads import COMPLETED, COMPLETED_WITH_ERRORS, of_uploads
-from sunsift.schemas import HISTORY, LINKS, MONITORING, SITES, STAGING, UPLOADS, Link, Table
+from sunsift.operators.joins import lookup, within_range
+from sunsift.operators.merge import union_all
+from sunsift.schemas import (
+    FILE_ROW,
+    HISTORY,
+    LINKS,
+    MONITORING,
+    PAYLOAD,
+    SITES,
+    STAGING,
+    UPLOADS,
+    Link,
+    Table,
+)
 from sunsift.sources.literals import literal_rows
-from sunsift.sources.store import Change, Store
+from sunsift.sources.store import Change, Store, partitions_of
 from sunsift.workspace import materialize, run_together
 
 _REPORT = (
@@ -40,28 +50,49 @@ def retire_sites(store: Store, which: Column | str) -> DataFrame:
 
 
 def purge_staging(store: Store, through_upload_id: int | None = None) -> DataFrame:
-    """Clear staging of the completed uploads that the raw history provably holds in full.
+    """Clear staging of the processed uploads that the raw history holds in full.
 
-    Rows without a row number stay, as no copy can be shown to be theirs. Returns the rows purged
-    and the rows left of each staged upload.
+    The history must have an equal of each row, in upload, row number and all values, nulls being
+    equal; a row without a number needs one of its own. An upload goes wholly or stays wholly, since
+    processing a part of it again would lose its other issues. Returns the rows purged and the rows
+    left of each staged upload.
     """
     with store.change() as change:
         staged = change.read(STAGING)
-        done = change.read(UPLOADS).where(F.col("status").isin(COMPLETED, COMPLETED_WITH_ERRORS))
+        history = change.read(HISTORY, partitions=partitions_of(STAGING, staged))
+        may_go = F.expr("processed_at IS NOT NULL AND all_held")
         if through_upload_id is not None:
-            done = done.where(F.col("upload_id") <= through_upload_id)
-        proofs = reconcile_history(of_uploads(staged, done), change.read(HISTORY))
-        copied = materialize(proofs.where("fully_copied").select("upload_id", "fully_copied"))
-
-        def mark(rows: DataFrame) -> DataFrame:
-            purged = F.expr("fully_copied IS NOT NULL AND row_no IS NOT NULL")
-            return lookup(rows, copied, ["upload_id"]).withColumn("purged", purged)
-
+            may_go &= F.col("upload_id") <= through_upload_id
+        report = materialize(
+            _held_uploads(staged, within_range(history, staged, "upload_id"))
+            .join(change.read(UPLOADS), "upload_id", "left")
+            .withColumn("rows_purged", F.when(may_go, F.col("staged_rows")).otherwise(0))
+            .selectExpr("upload_id", "rows_purged", "staged_rows - rows_purged AS rows_left")
+        )
+        purged = report.where("rows_purged > 0").select("upload_id")
         change.rewrite(
-            STAGING, lambda stored: mark(stored).where("NOT purged"), mark(staged).where("purged")
+            STAGING,
+            lambda stored: lookup(stored, purged, ["upload_id"], "left_anti"),
+            touching=lookup(staged, purged, ["upload_id"], "left_semi"),
+        )
+    return report
+
+
+def _held_uploads(staged: DataFrame, history: DataFrame) -> DataFrame:
+    """Each upload's ``staged_rows`` and whether they are ``all_held``, by aggregates alone."""
+    row = [*FILE_ROW, *PAYLOAD]
+    sides = [staged.selectExpr(*row, "1 AS staged"), history.selectExpr(*row, "1 AS held")]
+    return (
+        union_all(sides)
+        .groupBy(*row)
+        .agg(F.expr("count(staged) AS staged"), F.expr("count(held) AS held"))
+        .where("staged > 0")
+        .groupBy("upload_id")
+        .agg(
+            F.expr("sum(staged) AS staged_rows"),
+            F.expr("every(held >= IF(row_no IS NULL, staged, 1)) AS all_held"),
         )
-    counts = ("count_if(purged) AS rows_purged", "count_if(NOT purged) AS rows_left")
-    return mark(staged).groupBy("upload_id").agg(*map(F.expr, counts))
+    )
 
 
 def _delete(store: Store, parent: Table, which: Column | str, links: Sequence[Link]) -> DataFrame:

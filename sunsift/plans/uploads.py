@@ -3,19 +3,19 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sunsift.operators.joins import lookup, within_range
+from sunsift.operators.joins import lookup
 from sunsift.operators.merge import union_all
-from sunsift.schemas import ARCHIVED_SHEETS, FAILED_SHEETS, UPLOADS
-from sunsift.sources.store import Change, ConcurrentChangeError, Store
-from sunsift.sources.workbooks import file_name_of
-from sunsift.workspace import checkpoint, materialize
+from sunsift.schemas import ARCHIVED_SHEETS, FAILED_SHEETS, FILE_IDENTITY, UPLOADS, Table
+from sunsift.sources.listing import file_name_of
+from sunsift.sources.store import Change, ConcurrentChangeError, Store, Tables, partition_name
+from sunsift.workspace import materialize
 
 log = logging.getLogger(__name__)
 
@@ -32,8 +32,8 @@ FAILED = "failed"
 
 MAX_REMARKS_LENGTH = 1000
 
-# A file that is saved anew under the same name is another upload.
-_FILE_IDENTITY = ["storage_path", "file_modified_at"]
+BY_PATH = ("storage_path",)
+BY_ARRIVAL = ("file_modified_at", "storage_path")
 
 
 class Delivery(NamedTuple):
@@ -51,28 +51,69 @@ class Delivery(NamedTuple):
         return union_all(part.select("upload_id") for part in self).distinct()
 
 
+class UploadScope(NamedTuple):
+    """Some uploads, and the ``days`` whose folders hold their rows; None if any folder may."""
+
+    ids: DataFrame
+    first_id: int | None
+    last_id: int | None
+    days: set[str] | None
+
+    def around(self, tables: Tables, table: Table) -> DataFrame:
+        """The part of a daily table that holds their rows, among others."""
+        in_range = F.col("upload_id").between(F.lit(self.first_id), F.lit(self.last_id))
+        return tables.read(table, missing_ok=True, partitions=self.days).where(in_range)
+
+    def rows(self, tables: Tables, table: Table) -> DataFrame:
+        return lookup(self.around(tables, table), self.ids, ["upload_id"], "left_semi")
+
+    def excluded_from(self, rows: DataFrame) -> DataFrame:
+        return lookup(rows, self.ids, ["upload_id"], "left_anti")
+
+
+def locate_uploads(tables: Tables, uploads: DataFrame) -> UploadScope:
+    """Look up the days of some uploads, each of which ``uploads`` lists once."""
+    ids = uploads.select("upload_id")
+    ((first_id, last_id, any_day, days),) = (
+        ids.join(tables.read(UPLOADS, missing_ok=True), "upload_id", "left")
+        .selectExpr("*", "posexplode_outer(reading_dates) AS (place, day)")
+        .agg(
+            F.min("upload_id"),
+            F.max("upload_id"),
+            F.expr("any(reading_dates IS NULL)"),
+            F.collect_set(F.when(F.col("place").isNotNull(), partition_name("day"))),
+        )
+        .collect()
+    )
+    return UploadScope(ids, first_id, last_id, None if any_day else set(days))
+
+
 def register_files(
-    store: Store, file_rows: DataFrame, file_type: str, uploaded_by: str
+    store: Store,
+    file_rows: DataFrame,
+    file_type: str,
+    uploaded_by: str,
+    order: Sequence[str] = BY_PATH,
 ) -> Delivery:
-    """Register what the workbook or CSV reader found, in the order of the files' paths.
+    """Register what the workbook or CSV reader found. A file later in ``order`` counts as newer.
 
     A file that is known from a stopped or failed run keeps its id. One that has been loaded is
     left out of the delivery.
     """
-    file_rows = checkpoint(file_rows)
-    files = file_rows.groupBy(*_FILE_IDENTITY).agg(F.min("failure").alias("failure"))
+    file_rows = materialize(file_rows)
+    files = file_rows.groupBy(*FILE_IDENTITY).agg(F.min("failure").alias("failure"))
     files = files.withColumn("file_type", F.lit(file_type))
-    identity = [*_FILE_IDENTITY, "file_type"]
+    identity = [*FILE_IDENTITY, "file_type"]
     with store.change() as change:
         unknown = files.join(change.read(UPLOADS), identity, "left_anti")
-        named = unknown.withColumn("file_name", file_name_of("storage_path"))
-        change.append(UPLOADS, _opened(named, uploaded_by).orderBy(*_FILE_IDENTITY))
+        details = {"file_name": file_name_of("storage_path"), "reading_dates": F.array()}
+        change.append(UPLOADS, _opened(unknown, uploaded_by).withColumns(details), order)
 
     unfinished = store.read(UPLOADS).where(F.col("status").isin(LOADING, FAILED))
     waiting = materialize(files.join(unfinished.select(*identity, "upload_id"), identity))
-    readable = waiting.where("failure IS NULL").select(*_FILE_IDENTITY, "upload_id")
+    readable = waiting.where("failure IS NULL").select(*FILE_IDENTITY, "upload_id")
     return Delivery(
-        lookup(file_rows, readable, _FILE_IDENTITY, "inner").select(*ARCHIVED_SHEETS.types),
+        lookup(file_rows, readable, FILE_IDENTITY, "inner").select(*ARCHIVED_SHEETS.types),
         waiting.where("failure IS NOT NULL").select("upload_id", "failure"),
     )
 
@@ -94,21 +135,36 @@ def register_sheets(
     with store.change() as change:
         unknown = files.join(change.read(UPLOADS, missing_ok=True), "upload_id", "left_anti")
         if not (change.has(UPLOADS) and unknown.isEmpty()):
-            details = {"file_type": F.lit(file_type), "loaded_at": change.changed_at}
+            details = {
+                "file_type": F.lit(file_type),
+                "loaded_at": change.changed_at,
+                "reading_dates": F.when(F.col("upload_id") > change.last_id(UPLOADS), F.array()),
+            }
             change.append(UPLOADS, _opened(unknown, uploaded_by).withColumns(details))
     return Delivery(sheet_rows, sheet_rows.selectExpr("upload_id", "'' AS failure").limit(0))
 
 
-def close_uploads(change: Change, outcomes: DataFrame) -> None:
-    """Record the ``status`` and ``remarks`` that ``outcomes`` gives for each ``upload_id``."""
+def close_uploads(change: Change, outcomes: DataFrame, processed: bool = False) -> None:
+    """Record the ``status`` and ``remarks`` that ``outcomes`` gives for each ``upload_id``.
+
+    Its ``reading_dates``, if it has that column, are added to the known ones.
+    """
+    dates = "reading_dates" if "reading_dates" in outcomes.columns else "NULL"
     closing = outcomes.selectExpr(
-        "upload_id", "status AS new_status", f"left(remarks, {MAX_REMARKS_LENGTH}) AS new_remarks"
+        "upload_id",
+        "status AS new_status",
+        "remarks AS new_remarks",
+        f"coalesce({dates}, array()) AS new_dates",
     )
-    uploads = change.read(UPLOADS).join(closing, "upload_id", "left")
-    closed = {
-        "status": F.expr("coalesce(new_status, status)"),
-        "remarks": F.expr("IF(new_status IS NULL, remarks, new_remarks)"),
+    updates = {
+        "status": F.col("new_status"),
+        "remarks": F.expr(f"left(new_remarks, {MAX_REMARKS_LENGTH})"),
+        "reading_dates": F.expr("sort_array(array_union(reading_dates, new_dates))"),
+        "processed_at": F.when(F.lit(processed), change.changed_at),
     }
+    is_closed = F.col("new_status").isNotNull()
+    closed = {name: F.when(is_closed, new).otherwise(F.col(name)) for name, new in updates.items()}
+    uploads = change.read(UPLOADS).join(closing, "upload_id", "left")
     change.overwrite(UPLOADS, uploads.withColumns(closed))
 
 
@@ -136,20 +192,15 @@ def archive_files(change: Change, delivery: Delivery, files: DataFrame) -> None:
     has_failed = F.col("failure").isNotNull()
     for table, belongs in {ARCHIVED_SHEETS: ~has_failed, FAILED_SHEETS: has_failed}.items():
         wanted = files.where(belongs).select("upload_id")
+        ((first_id, last_id),) = wanted.agg(F.min("upload_id"), F.max("upload_id")).collect()
         if change.has(table):
-            held = of_uploads(change.read(table), wanted).select("upload_id").distinct()
-            wanted = wanted.join(held, "upload_id", "left_anti")
+            if first_id is None:
+                continue
+            held = change.read(table).where(F.col("upload_id").between(first_id, last_id))
+            wanted = wanted.join(held.select("upload_id").distinct(), "upload_id", "left_anti")
         change.append(table, lookup(delivery.sheet_rows, wanted, ["upload_id"], "left_semi"))
 
 
-def of_uploads(rows: DataFrame, uploads: DataFrame) -> DataFrame:
-    """The rows of some uploads, each of which ``uploads`` lists once."""
-    upload_ids = uploads.select("upload_id")
-    return lookup(
-        within_range(rows, upload_ids, "upload_id"), upload_ids, ["upload_id"], "left_semi"
-    )
-
-
 def _opened(files: DataFrame, uploaded_by: str) -> DataFrame:
     return files.withColumns({"uploaded_by": F.lit(uploaded_by), "status": F.lit(LOADING)})
 

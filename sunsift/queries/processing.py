@@ -124,8 +124,10 @@ def set_up_store(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def purge_staging(spark: SparkSession, folder: str) -> DataFrame:
-    """Clear staging of completed uploads that the history holds, and give what goes and stays."""
-    return removal.purge_staging(Store(spark, folder).working_copy([UPLOADS, STAGING, HISTORY]))
+    """Process staging, clear it of what the history then holds, and give what goes and stays."""
+    store = Store(spark, folder).working_copy()
+    processing.process_uploads(store)
+    return removal.purge_staging(store)
 
 
 def retract_failed_uploads(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,8 +1,15 @@
+WITH lacking AS (
+    SELECT * EXCLUDE (staging_id, loaded_at) FROM raw_daily_staging
+    EXCEPT
+    SELECT * EXCLUDE (raw_history_id, staging_id) FROM $history_insert_ignore
+), purged AS (
+    SELECT upload_id FROM upload_batch
+    EXCEPT
+    SELECT upload_id FROM lacking
+)
 SELECT upload_id,
-    count(row_no) FILTER (fully_copied AND status IN ('completed', 'completed_with_errors'))
-        AS rows_purged,
+    count(purged.upload_id) AS rows_purged,
     count(*) - rows_purged AS rows_left
 FROM raw_daily_staging
-LEFT JOIN upload_batch USING (upload_id)
-LEFT JOIN $staging_history_reconciliation USING (upload_id)
+LEFT JOIN purged USING (upload_id)
 GROUP BY upload_id

@@ -27,7 +27,7 @@ def stream_drop_folder(spark: SparkSession, folder: str) -> DataFrame:
     """Load the waiting daily files as they arrive, and give how each ended."""
     source = Store(spark, folder)
     store = source.working_copy([SITES])
-    arrivals, names = replay(source, DAILY_SHEETS), source.read(UPLOADS)
+    arrivals, names = replay(source, DAILY_SHEETS, whole_uploads=True), source.read(UPLOADS)
     drop_folder.load_arriving_sheets(store, arrivals, names, AUTOMATION).awaitTermination()
     return drop_folder.drop_folder_report(store)
 
@@ -44,7 +44,8 @@ def stream_validated_upsert(spark: SparkSession, folder: str) -> DataFrame:
     """The validated table, kept current while the staged uploads arrive in any order."""
     source = Store(spark, folder)
     store = source.working_copy([*MASTER_TABLES, VALIDATED])
-    validation.keep_validated_current(store, replay(source, STAGING)).awaitTermination()
+    uploads = replay(source, STAGING, whole_uploads=True)
+    validation.keep_validated_current(store, uploads).awaitTermination()
     return store.read(VALIDATED).selectExpr("site_id", *PAYLOAD, "source_upload_id")
 
 

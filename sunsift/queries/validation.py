@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from sunsift.functions.channels import tracker_rows
 from sunsift.operators import checks
 from sunsift.operators.names import MasterData, with_master_data
+from sunsift.operators.partitioning import regroup
 from sunsift.operators.site_check import tally_site_check
 from sunsift.plans.processing import check_rows, validate_sites
 from sunsift.schemas import FILE_ROW, ISSUES, READINGS, RULE_CONFIG, SITES, STAGING
@@ -80,7 +81,7 @@ def validate_uploads(spark: SparkSession, folder: str) -> DataFrame:
     """Run all six checks on the staged uploads, and give the issue table written from them."""
     store = Store(spark, folder).working_copy()
     with store.change() as change:
-        written = change.overwrite(ISSUES, _issues(store, checks.CHECKS))
+        written = change.overwrite(ISSUES, regroup(_issues(store, checks.CHECKS)))
     return written.rows.selectExpr(*checks.ISSUE_COLUMNS)
 
 

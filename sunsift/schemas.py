@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 TRACKERS = range(1, 7)
 CURRENTS = tuple(f"idc_{n}" for n in TRACKERS)
@@ -17,8 +18,8 @@ READING_KEY = (*INVERTER, "reading_date")
 FILE_ROW = ("upload_id", "row_no")
 # Of several staged rows for one reading, the greatest in this order was sent last.
 SEND_ORDER = (*FILE_ROW, "staging_id")
-# The partition of a row in a weekly table.
-WEEK = "trunc(reading_date, 'week')"
+# A file that is saved anew under the same name is another file.
+FILE_IDENTITY = {"storage_path": "string", "file_modified_at": "timestamp", "file_length": "bigint"}
 
 PAYLOAD = {
     "raw_site_id": "string",
@@ -55,19 +56,32 @@ _SHEET_ROW = {**_FILE_ROW, "cells": "array<string>"}
 _EDIT_TIMES = {"created_at": "timestamp", "updated_at": "timestamp"}
 
 
+class Partitioning(NamedTuple):
+    """A row lies in a folder ``<name>=<value>``, where the value is a SQL expression."""
+
+    name: str
+    value: str
+
+
+BY_DAY = Partitioning("day", "reading_date")
+
+
+def by_hash(keys: Sequence[str], buckets: int = 16) -> Partitioning:
+    return Partitioning("bucket", f"pmod(xxhash64({', '.join(keys)}), {buckets})")
+
+
 @dataclass(frozen=True, eq=False)
 class Table:
     """A table's name, its columns with their SQL types, and how it is stored.
 
-    ``id_column`` is filled by the store for new rows. A ``weekly`` table is partitioned by the
-    week of its ``reading_date``. Parquet enforces neither ``required`` columns nor ``unique`` keys,
-    so an audit reports the rows that break them.
+    ``id_column`` is filled by the store for new rows. Parquet enforces neither ``required`` columns
+    nor ``unique`` keys, so an audit reports the rows that break them.
     """
 
     name: str
     types: Mapping[str, str]
     id_column: str | None = None
-    weekly: bool = False
+    partitioning: Partitioning | None = None
     required: Sequence[str] = ()
     unique: Sequence[Sequence[str]] = ()
 
@@ -147,7 +161,10 @@ UPLOADS = Table(
         "loaded_at": "timestamp",
         "status": "string",
         "remarks": "string",
-        "file_modified_at": "timestamp",
+        **FILE_IDENTITY,
+        # The days whose folders may hold rows of the upload; null if any may.
+        "reading_dates": "array<date>",
+        "processed_at": "timestamp",
     },
     id_column="upload_id",
     required=["file_name", "file_type"],
@@ -156,7 +173,7 @@ STAGING = Table(
     "raw_daily_staging",
     {"staging_id": "bigint", **_FILE_ROW, **PAYLOAD, "loaded_at": "timestamp"},
     id_column="staging_id",
-    weekly=True,
+    partitioning=BY_DAY,
 )
 HISTORY = Table(
     "raw_daily_history",
@@ -168,7 +185,7 @@ HISTORY = Table(
         "staging_id": "bigint",
     },
     id_column="raw_history_id",
-    weekly=True,
+    partitioning=BY_DAY,
     unique=[FILE_ROW],
 )
 VALIDATED = Table(
@@ -184,7 +201,7 @@ VALIDATED = Table(
         "warning_count": "bigint",
     },
     id_column="validated_id",
-    weekly=True,
+    partitioning=BY_DAY,
     required=READING_KEY,
     unique=[READING_KEY],
 )
@@ -203,7 +220,7 @@ ISSUES = Table(
         "staging_id": "bigint",
     },
     id_column="issue_id",
-    weekly=True,
+    partitioning=BY_DAY,
 )
 MONITORING = Table(
     "daily_string_monitoring",
@@ -223,7 +240,7 @@ MONITORING = Table(
         "created_at": "timestamp",
     },
     id_column="monitoring_id",
-    weekly=True,
+    partitioning=BY_DAY,
 )
 
 # Files as rows of text cells: those that wait to be loaded, and those that have been.

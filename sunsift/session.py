@@ -13,7 +13,9 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    # No reading is ever too late, so streaming state grows and has to live off the heap.
+    # Up to a year of daily folders is listed faster without a job of its own.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "400",
+    # Streaming state grows with the fleet, so it has to live off the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),

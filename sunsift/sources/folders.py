@@ -28,6 +28,16 @@ class Folder:
         entries = self._file_system.listStatus(self._path(name))
         return sorted(entry.getPath().getName() for entry in entries)
 
+    def matching_files(self) -> Iterator[tuple[str, int, int]]:
+        """The URI, time in milliseconds and length of each file that the path matches or holds."""
+        matches = self._file_system.globStatus(self._path_class(self.uri))
+        if not matches:
+            raise FileNotFoundError(f"There is nothing at {self.uri}.")
+        for match in matches:
+            for entry in self._file_system.listStatus(match.getPath()):
+                if entry.isFile():
+                    yield entry.getPath().toString(), entry.getModificationTime(), entry.getLen()
+
     def read_text(self, name: str) -> str:
         stream = self._file_system.open(self._path(name))
         try:

@@ -5,7 +5,7 @@ only write new folders, and end by publishing a small version file that lists th
 table. A job that stops earlier has changed nothing, and no file is ever deleted or overwritten.
 
     <root>/<table>.parquet                 a table as it was handed over, until it is rewritten
-    <root>/<table>/<write>/week=<monday>   what the jobs wrote
+    <root>/<table>/<write>/day=<date>      what the jobs wrote
     <root>/_versions/<number>.json         the folders that make up each table
 """
 
@@ -16,23 +16,23 @@ import json
 import threading
 import time
 import uuid
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Collection, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field
-from functools import reduce
+from functools import cached_property, partial, reduce
 from itertools import chain
-from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from sunsift.schemas import CORE_TABLES, LINKS, WEEK, Table
+from sunsift.operators.partitioning import regroup
+from sunsift.schemas import CORE_TABLES, LINKS, Table
 from sunsift.sources.folders import Folder
 from sunsift.sources.literals import literal_rows
 from sunsift.workspace import scratch_path
 
 _VERSIONS = "_versions"
-_NO_WEEK = "__HIVE_DEFAULT_PARTITION__"
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 _TIME_COLUMNS = ("created_at", "updated_at", "loaded_at")
 
 
@@ -44,11 +44,16 @@ class ConcurrentChangeError(RuntimeError):
     """Another job changed the store first. Nothing was changed; the job can be run again."""
 
 
-class Written(NamedTuple):
-    """The rows of one write, read back with their ids, and their number."""
+@dataclass
+class Written:
+    """What one write stored."""
 
-    rows: DataFrame
     count: int
+    read_back: Callable[[], DataFrame]
+
+    @cached_property
+    def rows(self) -> DataFrame:
+        return self.read_back()
 
 
 @dataclass
@@ -80,9 +85,14 @@ class Tables:
     def has(self, table: Table) -> bool:
         return table.name in self._version.folders or self._root.exists(f"{table.name}.parquet")
 
-    def read(self, table: Table, missing_ok: bool = False) -> DataFrame:
-        """A table with its declared schema. With ``missing_ok`` an absent one is empty."""
-        folders = self._folders(table)
+    def read(
+        self, table: Table, missing_ok: bool = False, partitions: Collection[str] | None = None
+    ) -> DataFrame:
+        """A table with its declared schema. With ``missing_ok`` an absent one is empty.
+
+        Given ``partitions``, only the folders that may hold their rows are listed and read.
+        """
+        folders = self._folders(table, partitions)
         if not (folders or missing_ok or self.has(table)):
             raise MissingTableError(f"There is no table {table.name} in {self.uri}.")
         return self._scan(table, folders)
@@ -95,10 +105,15 @@ class Tables:
         """The last micro-batch of a stream that is stored, or -1."""
         return self._version.last_batches.get(stream_id, -1)
 
-    def _folders(self, table: Table) -> list[str]:
+    def _folders(self, table: Table, partitions: Collection[str] | None = None) -> list[str]:
         if table.name in self._version.folders:
-            return self._version.folders[table.name]
-        return [f"{table.name}.parquet"] if self.has(table) else []
+            folders = self._version.folders[table.name]
+        else:
+            folders = [f"{table.name}.parquet"] if self.has(table) else []
+        if partitions is None:
+            return folders
+        wanted = {None, *partitions} if partitions else ()
+        return [folder for folder in folders if _partition_of(folder) in wanted]
 
     def _locate(self, folder: str) -> str:
         return folder if ":/" in folder else f"{self.uri}/{folder}"
@@ -120,6 +135,9 @@ class Store(Tables):
     def refresh(self) -> None:
         """Catch up with changes that other jobs have published."""
         with self._turn:
+            own, following = (_version_file(self._version.number + step) for step in (0, 1))
+            if self._version.number and self._root.exists(own) and not self._root.exists(following):
+                return
             if published := self._version_files():
                 self._version = self._load(published[-1])
 
@@ -159,8 +177,8 @@ class Store(Tables):
             for name in self._root.list(table):
                 number, write = name.partition("-")[0], f"{table}/{name}"
                 if number.isdigit() and int(number) <= kept[-1].number and write not in needed:
-                    weeks = {f"{write}/{week}" for week in self._root.list(write) if _week_of(week)}
-                    unused += sorted(weeks - needed) if weeks & needed else [write]
+                    parts = set(_partition_folders(self._root, write))
+                    unused += sorted(parts - needed) if parts & needed else [write]
         return [self._locate(folder) for folder in unused]
 
     def _version_files(self) -> list[str]:
@@ -171,7 +189,7 @@ class Store(Tables):
         return _Version(**json.loads(self._root.read_text(version_file)))
 
     def _publish(self, version: _Version) -> None:
-        name = f"{_VERSIONS}/{version.number:012d}.json"
+        name = _version_file(version.number)
         try:
             self._root.publish_text(name, json.dumps(asdict(version), indent=1))
         except FileExistsError as taken:
@@ -187,8 +205,9 @@ class Change(Tables):
     tables may be written from different threads.
     """
 
-    def append(self, table: Table, rows: DataFrame) -> Written:
-        return self._write(table, rows, replaced=[])
+    def append(self, table: Table, rows: DataFrame, order: Sequence[str] = ()) -> Written:
+        """Add ``rows`` as they are spread over tasks, or numbered in an ``order`` and regrouped."""
+        return self._write(table, rows, replaced=[], order=order)
 
     def overwrite(self, table: Table, rows: DataFrame) -> Written:
         return self._write(table, rows, replaced=self._folders(table))
@@ -197,50 +216,69 @@ class Change(Tables):
         self,
         table: Table,
         edit: Callable[[DataFrame], DataFrame],
-        touching: DataFrame | None = None,
+        touching: DataFrame | Collection[str] | None = None,
     ) -> Written:
         """Replace stored rows by ``edit`` of them.
 
-        Of a weekly table, only the weeks of the reading dates in ``touching`` are read and
-        written. These dates must cover every stored row that ``edit`` changes or looks at.
+        Of a partitioned table, only the partitions that ``touching`` names or has rows for are
+        read and written. They must cover every row that ``edit`` adds, changes or looks at.
         """
-        folders = self._folders(table)
-        if touching is not None and any(map(_week_of, folders)):
-            weeks = touching.selectExpr(f"{WEEK} AS week").distinct().selectExpr("string(week)")
-            touched = {None, *(week or _NO_WEEK for (week,) in weeks.collect())}
-            folders = [folder for folder in folders if _week_of(folder) in touched]
-        return self._write(table, edit(self._scan(table, folders)), replaced=folders)
+        if isinstance(touching, DataFrame):
+            touching = partitions_of(table, touching) if table.partitioning else None
+        folders = self._folders(table, touching)
+        if touching is not None and not touching:
+            return Written(0, partial(self._scan, table, folders))
+        edited = regroup(edit(self._scan(table, folders)), table.partitioning)
+        return self._write(table, edited, replaced=folders)
 
     def record_batch(self, stream_id: str, batch_id: int) -> None:
         """Note that this change stores a micro-batch, so that a replay can be recognised."""
         self._version.last_batches[stream_id] = batch_id
 
-    def _write(self, table: Table, rows: DataFrame, replaced: Sequence[str]) -> Written:
-        last_id = self._last_id(table)
+    def last_id(self, table: Table) -> int:
+        """The greatest id in use. Dangling links count, or a new row would adopt their rows."""
+        if table.id_column is None or table.name in self._version.last_ids:
+            return self._version.last_ids.get(table.name, 0)
+        holders = [(table, table.id_column)]
+        holders += [(link.child, link.column) for link in LINKS if link.parent is table]
+        ids = [self.read(holder, missing_ok=True).select(column) for holder, column in holders]
+        greatest = reduce(DataFrame.union, ids).agg(F.max(table.id_column)).collect()[0][0]
+        return max(greatest or 0, 0)
+
+    def _write(
+        self, table: Table, rows: DataFrame, replaced: Sequence[str], order: Sequence[str] = ()
+    ) -> Written:
+        last_id, partitioning = self.last_id(table), table.partitioning
+        if order:
+            # Rows that tie lie in one folder, so a retried task sends the same ids to each.
+            ties = [F.expr(partitioning.value)] if partitioning else []
+            rows = regroup(self._complete(table, rows.orderBy(*order, *ties), last_id), partitioning)
+        else:
+            rows = self._complete(table, rows, last_id)
         observed = Observation()
-        rows = self._complete(table, rows, last_id).observe(
+        rows = rows.observe(
             observed, F.expr("count(*) AS count"), F.expr(f"max({table.id_column or 0}) AS last_id")
         )
         target = f"{table.name}/{self._version.number}-{uuid.uuid4().hex}"
-        if table.weekly:
-            weekly = rows.selectExpr("*", f"{WEEK} AS week")
-            weekly.write.partitionBy("week").parquet(self._locate(target))
-            added = [f"{target}/{name}" for name in self._root.list(target) if _week_of(name)]
+        if partitioning:
+            name, value = partitioning
+            rows.withColumn(name, F.expr(value)).write.partitionBy(name).parquet(self._locate(target))
+            added = _partition_folders(self._root, target)
         else:
             rows.write.parquet(self._locate(target))
             added = [target]
 
-        totals = observed.get
-        kept = [folder for folder in self._folders(table) if folder not in replaced]
+        totals, gone = observed.get, set(replaced)
+        kept = [folder for folder in self._folders(table) if folder not in gone]
         self._version.folders[table.name] = kept + added
         if table.id_column:
             self._version.last_ids[table.name] = max(last_id, totals["last_id"] or 0)
-        return Written(self._scan(table, added), totals["count"])
+        return Written(totals["count"], partial(self._scan, table, added))
 
     def _complete(self, table: Table, rows: DataFrame, last_id: int) -> DataFrame:
         """Give ``rows`` exactly the table's columns, with ids and times for the new rows.
 
-        Ids are drawn in the tasks that write them, so a retried task cannot repeat one.
+        Ids are drawn after a sort or in the tasks that write them, so a retry cannot repeat one.
         """
         given = set(rows.columns)
         values = {name: name if name in given else "NULL" for name in table.types}
@@ -255,23 +293,32 @@ class Change(Tables):
             *(f"CAST({value} AS {table.types[name]}) AS {name}" for name, value in values.items())
         )
 
-    def _last_id(self, table: Table) -> int:
-        """The greatest id in use. Dangling links count, or a new row would adopt their rows."""
-        if table.id_column is None or table.name in self._version.last_ids:
-            return self._version.last_ids.get(table.name, 0)
-        holders = [(table, table.id_column)]
-        holders += [(link.child, link.column) for link in LINKS if link.parent is table]
-        ids = [self.read(holder, missing_ok=True).select(column) for holder, column in holders]
-        greatest = reduce(DataFrame.union, ids).agg(F.max(table.id_column)).collect()[0][0]
-        return max(greatest or 0, 0)
-
 
 def read_tables(spark: SparkSession, root: str, *tables: Table) -> list[DataFrame]:
     """Some tables of the store at ``root``, all as of the same version."""
     return list(map(Store(spark, root).read, tables))
 
 
-def _week_of(folder: str) -> str | None:
-    """The week that a folder holds; None if it isn't partitioned and may hold any."""
-    name = folder.rpartition("/")[2]
-    return name.removeprefix("week=") if name.startswith("week=") else None
+def partitions_of(table: Table, rows: DataFrame) -> set[str]:
+    """The partitions of a table into which ``rows`` fall: days, or a fixed number of buckets."""
+    values = rows.select(partition_name(table.partitioning.value)).distinct()
+    return {value for (value,) in values.collect()}
+
+
+def partition_name(value: str) -> Column:
+    """The value of a SQL expression as Spark writes it into a folder's name."""
+    return F.expr(f"coalesce(string({value}), '{_NULL_PARTITION}')")
+
+
+def _partition_folders(root: Folder, write: str) -> list[str]:
+    return [f"{write}/{name}" for name in root.list(write) if _partition_of(name)]
+
+
+def _partition_of(folder: str) -> str | None:
+    """The partition that a folder holds; None if it may hold any."""
+    name, _, value = folder.rpartition("/")[2].partition("=")
+    return value if name in ("day", "bucket") else None
+
+
+def _version_file(number: int) -> str:
+    return f"{_VERSIONS}/{number:012d}.json"

@@ -14,13 +14,14 @@ from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sunsift.operators.merge import union_all
 from sunsift.sources import xlsx
+from sunsift.sources.listing import file_name_of, list_files, passed_over
 
 DESIGN_SHEET = "Meta Data"
-FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
 _FILE_ROWS = (
-    "storage_path string, file_modified_at timestamp,"
+    "storage_path string, file_modified_at timestamp, file_length bigint,"
     " row_no int, cells array<string>, failure string"
 )
 _BATCH_ROWS = 10_000
@@ -38,16 +39,22 @@ def file_name_of(path: Column | str) -> Column:
 
 
 def read_workbooks(spark: SparkSession, *paths: str, sheet_name: str | None = None) -> DataFrame:
-    """Apply :func:`parse_workbooks` to the workbooks at these files, folders or patterns."""
+    """Apply :func:`parse_workbooks` to the workbooks at these files, folders or patterns.
+
+    One that Spark doesn't open, because it is empty or its name hides it, gets a ``failure`` too.
+    """
+    listed = list_files(spark, *paths).where(is_workbook_name(file_name_of("storage_path")))
     files = spark.read.format("binaryFile").load(list(paths))
-    return parse_workbooks(files.where(is_workbook_name(file_name_of("path"))), sheet_name)
+    workbooks = files.where(is_workbook_name(file_name_of("path")))
+    unread = passed_over(listed, workbooks.select("path"))
+    return union_all([parse_workbooks(workbooks, sheet_name), unread])
 
 
 def parse_workbooks(files: DataFrame, sheet_name: str | None = None) -> DataFrame:
     """The non-empty rows of the named, or else the first, sheet of each binary file.
 
-    Gives ``storage_path``, ``file_modified_at``, ``row_no`` and ``cells``. A workbook that can't
-    be read, or has nothing on the sheet, ends with a row that only states the ``failure``.
+    Gives the file's identity, ``row_no`` and ``cells``. A workbook that can't be read, or has
+    nothing on the sheet, ends with a row that only states the ``failure``.
     """
 
     def parse_file(content: bytes) -> Iterator[tuple]:
@@ -63,7 +70,7 @@ def parse_workbooks(files: DataFrame, sheet_name: str | None = None) -> DataFram
 
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for path, modified_at, content in zip(*batch.columns, strict=True):
+            for path, modified_at, length, content in zip(*batch.columns, strict=True):
                 rows = parse_file(content.as_py())
                 while some := list(islice(rows, _BATCH_ROWS)):
                     row_nos, cells, failures = zip(*some, strict=True)
@@ -71,10 +78,12 @@ def parse_workbooks(files: DataFrame, sheet_name: str | None = None) -> DataFram
                         {
                             "storage_path": pa.repeat(path, len(some)),
                             "file_modified_at": pa.repeat(modified_at, len(some)),
+                            "file_length": pa.repeat(length, len(some)),
                             "row_no": pa.array(row_nos, pa.int32()),
                             "cells": pa.array(cells, pa.list_(pa.string())),
                             "failure": pa.array(failures, pa.string()),
                         }
                     )
 
-    return files.select("path", "modificationTime", "content").mapInArrow(parse, _FILE_ROWS)
+    contents = files.select("path", "modificationTime", "length", "content")
+    return contents.mapInArrow(parse, _FILE_ROWS)

@@ -1,7 +1,7 @@
 """Tables that follow a running aggregate.
 
-Each is a streaming aggregation, so rows are combined before the shuffle and a batch yields only
-the groups that it changed. There is no watermark, because corrections come months late.
+Rows are combined before the shuffle, and a batch rewrites only the folders of the groups that it
+changed. There is no watermark, because corrections come months late.
 """
 
 from __future__ import annotations
@@ -15,13 +15,30 @@ from pyspark.sql.streaming import StreamingQuery
 
 from sunsift.functions.text import name_key
 from sunsift.functions.times import utc_hour
-from sunsift.operators.merge import replace_groups
-from sunsift.operators.monitoring import MONITORING_GROUP, channel_means, label_strings
-from sunsift.schemas import MONITORING, READING_TYPE, Table
-from sunsift.sources.store import Change, Store
+from sunsift.operators.joins import lookup
+from sunsift.operators.merge import replace_groups, union_all
+from sunsift.operators.monitoring import (
+    MONITORING_GROUP,
+    channel_sums,
+    label_strings,
+    means_of_sums,
+)
+from sunsift.operators.partitioning import regroup
+from sunsift.schemas import BY_DAY, CHANNELS, MONITORING, READING_TYPE, Table, by_hash
+from sunsift.sources.store import Change, Store, partitions_of
 from sunsift.streaming.runner import start_stream
-from sunsift.workspace import materialize
+from sunsift.workspace import materialize, run_together
 
+# What each batch has added to each group. It is only ever appended to.
+CHANNEL_SUMS = Table(
+    "string_channel_sums",
+    {
+        **{name: MONITORING.types[name] for name in MONITORING_GROUP},
+        **{f"{name}_sum": "double" for name in CHANNELS},
+        **{f"{name}_count": "bigint" for name in CHANNELS},
+    },
+    partitioning=BY_DAY,
+)
 INVERTER_STATUS = Table(
     "inverter_status",
     {
@@ -33,6 +50,7 @@ INVERTER_STATUS = Table(
         "idc_total": READING_TYPE,
         "last_producing_date": "date",
     },
+    partitioning=by_hash(["site_key", "inverter_key"]),
 )
 HOURLY_ISSUES = Table(
     "hourly_issue_counts",
@@ -50,13 +68,34 @@ HOURLY_ISSUES = Table(
 def keep_monitoring_current(
     store: Store, staged: DataFrame, every: str | None = None
 ) -> StreamingQuery:
-    """Maintain the string monitoring table. A late row revises all strings of its group."""
+    """Maintain the string monitoring table. A late row revises all strings of its group.
 
-    def apply(change: Change, means: DataFrame) -> None:
-        groups, strings = means.select(*MONITORING_GROUP), label_strings(means)
-        change.rewrite(MONITORING, lambda stored: replace_groups(stored, groups, strings), means)
+    The stream has no state of its own: a batch reads the stored sums of its own days.
+    """
 
-    return _start(store, "string_monitoring", channel_means(staged), apply, every)
+    def apply(change: Change, sums: DataFrame) -> None:
+        days, groups = partitions_of(CHANNEL_SUMS, sums), sums.select(*MONITORING_GROUP)
+
+        def known(table: Table) -> DataFrame:
+            stored = change.read(table, missing_ok=True, partitions=days)
+            return lookup(stored, groups, MONITORING_GROUP, "left_semi")
+
+        means = means_of_sums(union_all([sums, known(CHANNEL_SUMS)]))
+        change.rewrite(
+            MONITORING,
+            lambda stored: lookup(stored, groups, MONITORING_GROUP, "left_anti"),
+            touching=known(MONITORING),
+        )
+        run_together(
+            store.spark,
+            lambda: change.append(MONITORING, label_strings(regroup(means))),
+            lambda: change.append(CHANNEL_SUMS, regroup(sums)),
+        )
+
+    def add_up(batch: DataFrame) -> DataFrame:
+        return materialize(channel_sums(batch), store.spark)
+
+    return start_stream(store, "channel_sums", staged, apply, add_up, every)
 
 
 def keep_inverter_status(
@@ -97,22 +136,15 @@ def keep_issue_counts(store: Store, issues: DataFrame, every: str | None = None)
 def _mirror(
     store: Store, table: Table, aggregate: DataFrame, keys: Sequence[str], every: str | None
 ) -> StreamingQuery:
-    def apply(change: Change, changed: DataFrame) -> None:
-        change.rewrite(table, lambda stored: replace_groups(stored, changed.select(*keys), changed))
-
-    return _start(store, table.name, aggregate.select(*table.types), apply, every)
+    """Keep a table equal to a streaming aggregate.
 
+    Each batch's changes are computed once and taken out of the stream's own session, which has no
+    adaptive execution and would write files for every state partition.
+    """
 
-def _start(
-    store: Store,
-    name: str,
-    aggregate: DataFrame,
-    apply: Callable[[Change, DataFrame], None],
-    every: str | None,
-) -> StreamingQuery:
-    """Compute each batch's changes once, and take them out of the stream's own session.
+    def apply(change: Change, changed: DataFrame) -> None:
+        groups = changed.select(*keys)
+        change.rewrite(table, lambda stored: replace_groups(stored, groups, changed), changed)
 
-    That session has no adaptive execution, and would write files for every state partition.
-    """
     hand_over = partial(materialize, session=store.spark)
-    return start_stream(store, name, aggregate, apply, hand_over, every)
+    return start_stream(store, table.name, aggregate.select(*table.types), apply, hand_over, every)

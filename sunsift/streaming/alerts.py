@@ -1,27 +1,33 @@
 """Open alerts for the strings that were weak on each of their inverter's latest days.
 
 The state, three readings per inverter, is a table of the store. It changes together with the
-alerts, and merging a batch into it is a top-k that Spark reduces before the shuffle.
+alerts. A batch recomputes only its own inverters, by a top-k that Spark reduces before the
+shuffle, and rewrites only their buckets.
 """
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from sunsift.operators.merge import union_all
+from sunsift.operators.joins import lookup
+from sunsift.operators.merge import replace_groups, union_all
 from sunsift.operators.ranking import first_per_key, top_per_key
 from sunsift.operators.strings import string_readings
-from sunsift.schemas import CURRENTS, INVERTER, READING_KEY, STAGING, Table
-from sunsift.sources.store import Change, Store
+from sunsift.schemas import CURRENTS, INVERTER, READING_KEY, STAGING, Table, by_hash
+from sunsift.sources.store import Change, Store, partitions_of
 from sunsift.streaming.runner import start_stream
+from sunsift.workspace import materialize
 
 ALERT_DAYS = 3
 
 LATEST_READINGS = Table(
     "latest_inverter_readings",
     {name: STAGING.types[name] for name in (*READING_KEY, "staging_id", *CURRENTS)},
+    partitioning=by_hash(INVERTER),
 )
 ALERTS = Table(
     "weak_string_alerts",
@@ -32,6 +38,7 @@ ALERTS = Table(
         "last_date": "date",
         "last_deviation": "double",
     },
+    partitioning=by_hash(INVERTER),
 )
 
 
@@ -40,14 +47,19 @@ def keep_alerts_current(
 ) -> StreamingQuery:
     """Open and clear alerts as rows arrive, in any order. A correction replaces its day."""
 
-    def apply(change: Change, batch: DataFrame) -> None:
-        latest = change.rewrite(
-            LATEST_READINGS, lambda stored: _latest_days(union_all([stored, batch]))
-        )
-        change.overwrite(ALERTS, _open_alerts(latest.rows))
+    def apply(change: Change, arrived: DataFrame) -> None:
+        buckets, inverters = partitions_of(ALERTS, arrived), arrived.select(*INVERTER).distinct()
+        stored = change.read(LATEST_READINGS, missing_ok=True, partitions=buckets)
+        earlier = lookup(stored, inverters, INVERTER, "left_semi")
+        latest = materialize(_latest_days(union_all([earlier, arrived])))
+        for table, fresh in ((LATEST_READINGS, latest), (ALERTS, _open_alerts(latest))):
+            change.rewrite(table, partial(replace_groups, groups=inverters, fresh=fresh), buckets)
+
+    def condense(batch: DataFrame) -> DataFrame:
+        return materialize(_latest_days(batch), store.spark)
 
     readings = staged.select(*LATEST_READINGS.types).dropna(subset=READING_KEY)
-    return start_stream(store, ALERTS.name, readings, apply, every=every)
+    return start_stream(store, ALERTS.name, readings, apply, condense, every)
 
 
 def _latest_days(readings: DataFrame) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from itertools import batched
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -11,17 +13,29 @@ from pyspark.sql.streaming import StreamingQuery
 from sunsift.operators.joins import lookup
 from sunsift.operators.merge import union_all
 from sunsift.plans.daily_load import apply_daily
-from sunsift.plans.uploads import DAILY_FILE, FAILED, Delivery, register_files, register_sheets
-from sunsift.schemas import STAGING, UPLOADS, Table
+from sunsift.plans.uploads import (
+    BY_ARRIVAL,
+    COMPLETED,
+    COMPLETED_WITH_ERRORS,
+    DAILY_FILE,
+    FAILED,
+    Delivery,
+    register_files,
+    register_sheets,
+)
+from sunsift.schemas import FILE_IDENTITY, STAGING, UPLOADS, Table
+from sunsift.sources.listing import file_name_of, list_files, literal_pattern
 from sunsift.sources.store import Change, Store, Tables
-from sunsift.sources.workbooks import FILE_SCHEMA, file_name_of, is_workbook_name, parse_workbooks
-from sunsift.streaming.runner import file_reader, start_stream
-from sunsift.workspace import materialize
+from sunsift.sources.workbooks import is_workbook_name, read_workbooks
+from sunsift.streaming.runner import start_stream, trigger_of
+from sunsift.workspace import materialize, scratch_path, temporary_scratch
 
-DROP_LOG = Table(
-    "drop_folder_log",
-    {"upload_id": "bigint", "file_name": "string", "outcome": "string", "rows_loaded": "bigint"},
-)
+FILES_PER_LOAD = 2000
+
+_OUTCOME = {
+    "upload_id": "bigint", "file_name": "string", "outcome": "string", "rows_loaded": "bigint"
+}
+DROP_LOG = Table("drop_folder_log", {**_OUTCOME, **FILE_IDENTITY})
 
 
 class _Arrivals(NamedTuple):
@@ -30,22 +44,55 @@ class _Arrivals(NamedTuple):
 
 
 def watch_drop_folder(
-    store: Store, folder: str, uploaded_by: str, every: str | None = None
+    store: Store,
+    folder: str,
+    uploaded_by: str,
+    every: str | None = None,
+    date_formats: Sequence[str] = (),
 ) -> StreamingQuery:
-    """Load the workbooks that are put into ``folder``. Lock files and other files are ignored.
+    """Run :func:`load_new_files` once, or ``every`` so often ('5 minutes').
 
-    A path is picked up once, so each arrival needs a name of its own and must appear whole.
+    The stream is only a clock. Spark's file source would take each path just once, and so miss a
+    file that is sent again under its name.
     """
+    return (
+        store.spark.readStream.format("rate-micro-batch")
+        .load(rowsPerBatch=1)
+        .writeStream.option("checkpointLocation", scratch_path(store.spark, "clock"))
+        .trigger(**trigger_of(every))
+        .foreachBatch(lambda *_: load_new_files(store, folder, uploaded_by, date_formats))
+        .start()
+    )
 
-    def pick(files: DataFrame) -> _Arrivals:
-        named = files.withColumn("file_name", file_name_of("path"))
-        is_workbook = is_workbook_name(F.col("file_name"))
-        file_rows = parse_workbooks(named.where(is_workbook))
-        delivery = register_files(store, file_rows, DAILY_FILE, uploaded_by)
-        return _Arrivals(delivery, named.where(~is_workbook).select("file_name"))
 
-    files = file_reader(store.spark, FILE_SCHEMA).format("binaryFile").load(folder)
-    return start_stream(store, "drop_folder", files, _load, pick, every)
+def load_new_files(
+    store: Store,
+    folder: str,
+    uploaded_by: str,
+    date_formats: Sequence[str] = (),
+    files_per_load: int = FILES_PER_LOAD,
+) -> None:
+    """Load the workbooks in ``folder`` that the log lacks, oldest first, in bounded portions.
+
+    A file is known by its path, time and length, and must appear whole. Lock files and other files
+    are logged as ignored. The log changes together with the data, so a restart neither skips nor
+    repeats a file.
+    """
+    store.refresh()
+    loaded = store.read(UPLOADS).where(F.col("status").isin(COMPLETED, COMPLETED_WITH_ERRORS))
+    known = union_all([store.read(DROP_LOG, missing_ok=True), loaded]).select(*FILE_IDENTITY)
+    files = list_files(store.spark, folder).withColumn("file_name", file_name_of("storage_path"))
+    is_workbook = is_workbook_name(F.col("file_name"))
+    new = files.join(known, list(FILE_IDENTITY), "left_anti").orderBy(*BY_ARRIVAL)
+    for portion in batched(new.select("storage_path", is_workbook).collect(), files_per_load):
+        workbooks = [literal_pattern(path) for path, wanted in portion if wanted]
+        others = [path for path, wanted in portion if not wanted]
+        with temporary_scratch(store.spark):
+            file_rows = read_workbooks(store.spark, *workbooks)
+            picked = register_files(store, file_rows, DAILY_FILE, uploaded_by, BY_ARRIVAL)
+            ignored = files.where(F.col("storage_path").isin(others))
+            with store.change() as change:
+                _load(change, _Arrivals(picked, ignored), date_formats)
 
 
 def load_arriving_sheets(
@@ -79,13 +126,13 @@ def drop_folder_report(tables: Tables) -> DataFrame:
     return (
         tables.read(DROP_LOG, missing_ok=True)
         .join(staged, "upload_id", "left")
-        .selectExpr(*DROP_LOG.types, "IF(outcome = 'archived', coalesce(count, 0), 0) AS rows_kept")
+        .selectExpr(*_OUTCOME, "IF(outcome = 'archived', coalesce(count, 0), 0) AS rows_kept")
     )
 
 
-def _load(change: Change, arrivals: _Arrivals) -> None:
-    names = change.read(UPLOADS).select("upload_id", "file_name")
-    loaded = apply_daily(change, arrivals.picked).join(names, "upload_id")
+def _load(change: Change, arrivals: _Arrivals, date_formats: Sequence[str] = ()) -> None:
+    names = change.read(UPLOADS).select("upload_id", "file_name", *FILE_IDENTITY)
+    loaded = apply_daily(change, arrivals.picked, date_formats).join(names, "upload_id")
     entries = [
         loaded.selectExpr("*", f"IF(status = '{FAILED}', 'failed', 'archived') AS outcome"),
         arrivals.ignored.selectExpr("*", "'ignored' AS outcome", "0L AS rows_loaded"),

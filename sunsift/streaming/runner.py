@@ -7,32 +7,45 @@ from os.path import commonprefix
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamReader, StreamingQuery
+from pyspark.sql.streaming import StreamingQuery
 
 from sunsift.schemas import Table
 from sunsift.sources.store import Change, MissingTableError, Store, Tables
 from sunsift.workspace import temporary_scratch
 
+BATCH_BYTES = 8 << 30
 
-def file_reader(spark: SparkSession, schema: str) -> DataStreamReader:
-    """A reader of arriving files that, unlike Spark's default, also takes those over a week old."""
-    return spark.readStream.schema(schema).option("maxFileAge", "36500d")
 
+def watch_parquet(
+    spark: SparkSession, path: str, table: Table, batch_bytes: int | None = BATCH_BYTES
+) -> DataFrame:
+    """A stream of the rows of ``table`` in the Parquet files that arrive at a folder or pattern.
+
+    A backlog is taken in batches of whole files, up to ``batch_bytes`` each, or with None at once.
+    Unlike in Spark's default, files over a week old are taken too.
+    """
+    reader = spark.readStream.schema(table.ddl).option("maxFileAge", "36500d")
+    return (reader.option("maxBytesPerTrigger", batch_bytes) if batch_bytes else reader).parquet(path)
 
-def watch_parquet(spark: SparkSession, path: str, table: Table) -> DataFrame:
-    """A stream of the rows of ``table`` in the Parquet files that arrive at a folder or pattern."""
-    return file_reader(spark, table.ddl).parquet(path)
 
+def replay(tables: Tables, table: Table, whole_uploads: bool = False) -> DataFrame:
+    """The rows that a table holds now, as a stream.
 
-def replay(tables: Tables, table: Table) -> DataFrame:
-    """The rows that a table holds now, as a stream."""
+    A table spreads an upload over many files, so only one batch can deliver ``whole_uploads``.
+    """
     # A pattern lets the file source take single files and several folders.
     paths = tables.paths(table)
     if not paths:
         raise MissingTableError(f"There are no files of {table.name} in {tables.uri}.")
     parent = commonprefix(paths).rpartition("/")[0]
     names = ",".join(path.removeprefix(f"{parent}/") for path in paths)
-    return watch_parquet(tables.spark, f"{parent}/{{{names}}}", table)
+    batch_bytes = None if whole_uploads else BATCH_BYTES
+    return watch_parquet(tables.spark, f"{parent}/{{{names}}}", table, batch_bytes)
+
+
+def trigger_of(every: str | None) -> dict[str, Any]:
+    """Poll ``every`` so often ('5 minutes'), or else take what has arrived and end."""
+    return {"processingTime": every} if every else {"availableNow": True}
 
 
 def start_stream(
@@ -66,7 +79,7 @@ def start_stream(
     return (
         rows.writeStream.outputMode("update")
         .option("checkpointLocation", f"{store.uri}/_streams/{name}")
-        .trigger(**({"processingTime": every} if every else {"availableNow": True}))
+        .trigger(**trigger_of(every))
         .foreachBatch(store_batch)
         .start()
     )

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from sunsift.operators.checks import list_issues
+from sunsift.operators.partitioning import regroup
 from sunsift.plans.processing import check_and_merge, check_rows
 from sunsift.schemas import ISSUES
 from sunsift.sources.store import Change, Store
@@ -16,7 +17,7 @@ def append_issues(store: Store, staged: DataFrame, every: str | None = None) ->
     """Append the issues of every arriving row to the issue table."""
 
     def apply(change: Change, batch: DataFrame) -> None:
-        change.append(ISSUES, list_issues(check_rows(change, batch)))
+        change.append(ISSUES, regroup(list_issues(check_rows(change, batch))))
 
     return start_stream(store, "validation_issues", staged, apply, every=every)
 
@@ -24,7 +25,7 @@ def append_issues(store: Store, staged: DataFrame, every: str | None = None) ->
 def keep_validated_current(
     store: Store, staged: DataFrame, every: str | None = None
 ) -> StreamingQuery:
-    """Merge the accepted rows of uploads that arrive whole, in any order.
+    """Merge the accepted rows of uploads that arrive whole, each in one file, in any order.
 
     A validated row remembers its source, so an older upload that comes late cannot displace it.
     """

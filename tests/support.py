@@ -23,6 +23,7 @@ _ARROW_TYPES = {
     "date": pa.date32(),
     "timestamp": pa.timestamp("us", "UTC"),
     "array<string>": pa.list_(pa.string()),
+    "array<date>": pa.list_(pa.date32()),
 }
 
 

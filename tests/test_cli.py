@@ -90,6 +90,45 @@ def test_a_failed_file_sets_the_exit_status_and_stops_no_other(run, stored, tmp_
     assert stored(VALIDATED, "reading_date", "idc_1") == [(day(2), 10)]
 
 
+def test_every_failed_file_is_named_and_the_whole_report_can_be_saved(spark, run, tmp_path, capsys):
+    inbox = tmp_path / "inbox"
+    inbox.mkdir()
+    for number in range(60):
+        (inbox / f"{number}.csv").touch()
+    assert run("set-up") == 0
+    assert run("load-daily", "--csv", inbox, "--output", tmp_path / "report") == 1
+    assert capsys.readouterr().err.count(".csv failed: The file is empty.") == 60
+    assert spark.read.parquet(str(tmp_path / "report")).count() == 60
+
+
+def test_pages_follow_their_filters_also_after_a_purge(run, stored, tmp_path, capsys):
+    def shown(*words):
+        capsys.readouterr()
+        assert run(*words) == 0
+        lines = capsys.readouterr().out.splitlines()
+        return [[cell.strip() for cell in line.split("|")[1:-1]] for line in lines if "|" in line]
+
+    rows = [
+        reading(currents=[10, 7], voltages=[600, 500], reading_date="5/29/2026"),
+        reading(currents=[10, 5], site_name="Birch", reading_date="2026-05-30"),
+    ]
+    daily = write_csv(tmp_path / "daily.csv", daily_sheet(*rows))
+    assert run("set-up") == run("load-daily", "--csv", daily, "--date-format", "M/d/yyyy") == 0
+    assert run("process") == run("purge", 1) == run("rebuild", "monitoring") == 0
+    assert stored(STAGING) == []
+
+    assert shown("show-monitoring")[1] == ["6", "3", "-16.11", "2"]
+    filters = ("--site", "Alder", "--type", "Current", "--anomalies-only")
+    counter_titles, counters, titles, row = shown("show-monitoring", *filters)
+    assert dict(zip(counter_titles, counters)) == {
+        "Total Strings": "1", "Anomalies": "1", "Avg Deviation": "-30.0", "Sites Shown": "1"
+    }
+    assert {("Date", "2026-05-29"), ("String No", "2")} < set(zip(titles, row))
+    assert shown("show-issues", "--severity", "error")[1] == ["2", "2", "0", "1"]
+    assert shown("show-issues", "--issue-type", "MISSING_DATE")[1] == ["0", "0", "0", "0"]
+    assert shown("show-uploads")[1] == ["1", "0", "0"] and shown("show-validated")[1] == ["0"]
+
+
 def test_every_query_is_documented():
     guide = (Path(__file__).parents[1] / "docs" / "queries.md").read_text()
     assert [name for name in QUERIES if f"`{name}`" not in guide] == []

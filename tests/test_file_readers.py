@@ -8,7 +8,8 @@ import pytest
 from sunsift.schemas import ISSUES
 from sunsift.sources.csv_files import read_csv_files, read_daily_csv
 from sunsift.sources.issue_export import export_issues
-from sunsift.sources.workbooks import file_name_of, read_workbooks
+from sunsift.sources.listing import EMPTY_FILE, HIDDEN_FILE, file_name_of
+from sunsift.sources.workbooks import read_workbooks
 from tests.sample_files import daily_sheet, write_csv, write_workbook, write_workbook_xml
 from tests.support import frame, reading, rows_of
 
@@ -152,3 +153,44 @@ def test_a_misplaced_quote_is_reported(spark, tmp_path, record):
     assert rows_of(read_csv_files(spark, str(tmp_path)).dropna(), "failure") == [
         ("Misplaced quote in record 2.",)
     ]
+
+
+@pytest.mark.parametrize(
+    ("first", "last"), [('5" pipe', "x"), ('"open', "x"), ('5" pipe', '6" pipe'), ('"open', '6" pipe')]
+)
+def test_stray_quotes_refuse_their_file_before_its_lines_are_joined(
+    spark, settings, tmp_path, first, last
+):
+    settings({"spark.sql.files.maxPartitionBytes": "50k"})
+    (tmp_path / "bad.csv").write_text(f"a,b\n{first},1\n" + "c,d\n" * 50_000 + f"{last},2\n")
+    (tmp_path / "good.csv").write_text('"a\nb",c\n')
+    assert by_file(read_csv_files(spark, str(tmp_path)), "cells", "failure") == [
+        ("bad.csv", [], "Misplaced quote in record 2."), ("good.csv", ["a\nb", "c"], None)
+    ]
+
+
+@pytest.mark.parametrize("pattern", ["", "*", "{empty,_north,.south}.xlsx"])
+def test_empty_and_hidden_workbooks_are_reported(spark, tmp_path, pattern):
+    (tmp_path / "empty.xlsx").touch()
+    for name in ("_north.xlsx", ".south.xlsx"):
+        write_workbook(tmp_path / name, {"Data": [["x"]]})
+    assert by_file(read_workbooks(spark, f"{tmp_path}/{pattern}"), "failure") == [
+        (".south.xlsx", HIDDEN_FILE), ("_north.xlsx", HIDDEN_FILE), ("empty.xlsx", EMPTY_FILE)
+    ]
+
+
+def test_every_csv_file_that_gives_no_rows_is_refused_with_a_reason(spark, tmp_path):
+    header, row = daily_sheet(reading(1))
+    for name in ("empty 100%.csv", "_SUCCESS"):
+        (tmp_path / name).touch()
+    write_csv(tmp_path / "_hidden.csv", [header, row])
+    write_csv(tmp_path / "good 100%+é.csv", [header, row])
+    for number in range(5):
+        write_csv(tmp_path / f"short{number}.csv", [header[1:], row[1:]])
+    rows, refused = read_daily_csv(spark, str(tmp_path))
+    assert by_file(rows) == [("good 100%+é.csv",)]
+    assert by_file(refused, "failure") == [
+        ("_hidden.csv", HIDDEN_FILE),
+        ("empty 100%.csv", EMPTY_FILE),
+        *((f"short{number}.csv", "Missing required columns: Site ID") for number in range(5)),
+    ]

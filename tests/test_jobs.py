@@ -49,9 +49,10 @@ def contents(store, *tables):
                 "created_at",
                 "updated_at",
                 "loaded_at",
+                "processed_at",
                 "staging_id",
                 "source_staging_id",
-                *[table.id_column] * table.weekly,
+                *[table.id_column] * bool(table.partitioning),
             )
         )
         for table in tables
@@ -230,12 +231,17 @@ def test_nothing_points_to_what_was_removed(source, parent, remove):
 def test_purging_after_processing_removes_only_what_the_history_holds(source):
     store = source.working_copy([table for table in CORE_TABLES if table is not HISTORY])
     set_up(store)
+    with store.change() as change:
+        # The even uploads no longer repeat a row number.
+        row_no = F.expr("IF(upload_id % 2 = 0 AND row_no IS NOT NULL, staging_id, row_no)")
+        staged = change.overwrite(STAGING, change.read(STAGING).withColumn("row_no", row_no)).rows
     processing.process_uploads(store)
     report = removal.purge_staging(store, through_upload_id=6)
 
-    purged = source.read(STAGING).join(store.read(STAGING), "staging_id", "left_anti")
+    purged = staged.join(store.read(STAGING), "staging_id", "left_anti")
     assert purged.count() == report.agg(F.sum("rows_purged")).first()[0] > 0
-    assert purged.join(store.read(HISTORY), list(FILE_ROW), "left_anti").isEmpty()
+    whole_row = (*FILE_ROW, *PAYLOAD)
+    assert set(rows_of(purged, *whole_row)) <= set(rows_of(store.read(HISTORY), *whole_row))
     assert purged.where("upload_id > 6").isEmpty()
 
 

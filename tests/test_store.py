@@ -75,13 +75,13 @@ def test_a_new_site_does_not_adopt_the_rules_of_a_vanished_one(spark, tmp_path):
     assert append(Store(spark, folder), SITES, [{"site_name": "Birch"}]).rows.first().site_id > 2
 
 
-def test_a_rewrite_touches_only_the_weeks_concerned(spark, store):
-    append(store, STAGING, [reading(on=n) for n in (1, 7, 8, 15, None)])
+def test_a_rewrite_touches_only_the_days_concerned(spark, store):
+    append(store, STAGING, [reading(on=n) for n in (3, 3, 4, 15, None)])
     before = set(store.paths(STAGING))
     with store.change() as change:
         touching = frame(spark, STAGING, [reading(on=3), reading(on=None)])
         change.rewrite(STAGING, lambda stored: stored.limit(0), touching)
-    assert rows_of(store.read(STAGING), "reading_date") == [(day(8),), (day(15),)]
+    assert rows_of(store.read(STAGING), "reading_date") == [(day(4),), (day(15),)]
     assert set(store.paths(STAGING)) < before
 
     dropped = before - set(store.paths(STAGING))

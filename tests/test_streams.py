@@ -10,6 +10,8 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from sunsift import Store
+from sunsift.plans.setup import set_up
+from sunsift.queries.streams import stream_drop_folder
 from sunsift.schemas import (
     DAILY_SHEETS,
     ISSUES,
@@ -22,7 +24,7 @@ from sunsift.schemas import (
 from sunsift.streaming import aggregates, alerts, drop_folder, validation
 from sunsift.streaming.runner import replay, watch_parquet
 from tests.sample_files import daily_sheet, write_workbook
-from tests.support import assert_same_rows, reading, rows_of, run_statement
+from tests.support import arrow_table, assert_same_rows, reading, rows_of, run_statement
 
 BATCHES = 3
 
@@ -180,3 +182,83 @@ def test_several_streams_can_replay_a_written_table_into_one_store_at_once(spark
     status, open_alerts = store.read(aggregates.INVERTER_STATUS), store.read(alerts.ALERTS)
     assert_same_rows(status, run_statement(messy, "stream_inverter_last_seen"))
     assert_same_rows(open_alerts, run_statement(messy, "stream_weak_string_alerts"))
+
+
+def drop(path, minute, *readings):
+    write_workbook(path, {"Data": daily_sheet(*readings)})
+    os.utime(path, (1_700_000_000 + 60 * minute,) * 2)
+
+
+def test_a_file_sent_again_under_its_name_is_another_upload(store, tmp_path):
+    inbox = tmp_path / "inbox"
+    inbox.mkdir()
+
+    def run():
+        drop_folder.watch_drop_folder(store, str(inbox), "tester").awaitTermination()
+
+    run()
+    (inbox / "notes.txt").touch()
+    run()
+    for number in (1, 2):
+        drop(inbox / "daily [1] {a,b}.xlsx", number, reading(number, [10]))
+        run()
+    (inbox / "empty.xlsx").touch()
+    run()
+    paths = store.paths(drop_folder.DROP_LOG)
+    run()
+    assert store.paths(drop_folder.DROP_LOG) == paths
+    assert rows_of(drop_folder.drop_folder_report(store), "file_name", "outcome", "rows_kept") == [
+        *[("daily [1] {a,b}.xlsx", "archived", 1)] * 2,
+        ("empty.xlsx", "failed", 0),
+        ("notes.txt", "ignored", 0),
+    ]
+
+
+@pytest.mark.parametrize("files_per_load", [1, 2])
+def test_the_later_arrival_wins_however_files_are_batched(spark, tmp_path, files_per_load):
+    store, inbox = Store(spark, str(tmp_path / "store")), tmp_path / "inbox"
+    set_up(store)
+    inbox.mkdir()
+    drop(inbox / "z.xlsx", 1, reading(1, [10]))
+    drop(inbox / "a.xlsx", 2, reading(1, [11]))
+    drop_folder.load_new_files(store, str(inbox), "tester", files_per_load=files_per_load)
+    assert rows_of(store.read(STAGING), "idc_1") == [(11,)]
+
+
+def test_the_replay_of_arrivals_needs_only_its_two_tables(spark, messy):
+    folder = Store(spark, messy).working_copy([DAILY_SHEETS, UPLOADS]).uri
+    assert_same_rows(stream_drop_folder(spark, folder), run_statement(messy, "stream_drop_folder"))
+
+
+@pytest.mark.parametrize(
+    ("start", "table"),
+    [
+        (aggregates.keep_monitoring_current, MONITORING),
+        (aggregates.keep_inverter_status, aggregates.INVERTER_STATUS),
+        (alerts.keep_alerts_current, alerts.LATEST_READINGS),
+    ],
+)
+def test_a_batch_of_one_row_rewrites_one_folder(spark, tmp_path, start, table):
+    store = Store(spark, str(tmp_path / "store"))
+    fleet = [reading(n % 9 + 1, [10], inverter_name=f"I{n}", upload_id=1) for n in range(40)]
+
+    def deliver(name, rows):
+        pq.write_table(arrow_table(STAGING, rows), tmp_path / f"{name}.parquet")
+        start(store, watch_parquet(spark, f"{tmp_path}/*.parquet", STAGING)).awaitTermination()
+        return set(store.paths(table))
+
+    before, after = deliver("all", fleet), deliver("one", fleet[:1])
+    assert len(before) >= 9 and len(before - after) == 1
+    assert store.read(table).count() == 40
+
+
+def test_a_backlog_drains_in_bounded_batches_without_streaming_state(spark, tmp_path):
+    for amps in (10, 20, 60):
+        rows = arrow_table(STAGING, [reading(1, [amps], upload_id=1)])
+        pq.write_table(rows, tmp_path / f"{amps}.parquet")
+    store = Store(spark, str(tmp_path / "store"))
+    arriving = watch_parquet(spark, f"{tmp_path}/*.parquet", STAGING, batch_bytes=1)
+    stream = aggregates.keep_monitoring_current(store, arriving)
+    stream.awaitTermination()
+    assert [progress.stateOperators for progress in stream.recentProgress] == [[]] * 3
+    assert rows_of(store.read(MONITORING), "avg_value") == [(30,)]
