@@ -2,13 +2,17 @@
 
 Spark condenses the strings into the weighted cells of a grid whose size doesn't depend on their
 number. That makes many restarts cheap, which a single distributed run can't afford and without
-which k-means is often caught by a few extreme strings. Spark then assigns every string.
+which k-means is often caught by a few extreme strings. Spark then settles the best centres on all
+strings, and assigns them.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import partial
+
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sunsift.analytics.strings import MIN_READINGS, STRING
@@ -20,7 +24,8 @@ from sunsift.workspace import checkpoint
 _CELLS_PER_E_FOLD = 16
 _AXES = ("mean_deviation", "spread")
 _RESTARTS = 24
-_MAX_STEPS = 200
+# Costs that differ by less than this share differ by rounding.
+_ROUNDING = 1e-12
 
 
 def cluster_strings(
@@ -37,12 +42,10 @@ def cluster_strings(
         )
         .where(f"readings >= {min_readings}")
     )
-    centres = _best_centres(*_condense(points), clusters, np.random.default_rng(seed))
+    rough = _best_centres(*_condense(points), clusters, np.random.default_rng(seed))
+    centres = _settle(partial(_step_on_strings, points), rough)
     healthiest_first = sorted(centres.tolist(), reverse=True)
-    level, spread = map(F.col, _AXES)
-    distances = F.array(*(F.hypot(level - x, spread - y) for x, y in healthiest_first))
-    nearest = F.array_position(distances, F.array_min(distances)) - 1
-    return points.withColumn("cluster", nearest.cast("int"))
+    return points.withColumn("cluster", _nearest(healthiest_first)["cluster"])
 
 
 def describe_clusters(clustered: DataFrame) -> DataFrame:
@@ -67,7 +70,7 @@ def _best_centres(
     points: np.ndarray, weights: np.ndarray, count: int, rng: np.random.Generator
 ) -> np.ndarray:
     trials = (
-        _settle(points, weights, _seed_centres(points, weights, count, rng))
+        _settle(partial(_step_on_grid, points, weights), _seed_centres(points, weights, count, rng))
         for _ in range(_RESTARTS)
     )
     return min(
@@ -86,15 +89,49 @@ def _seed_centres(
     return points[chosen]
 
 
-def _settle(points: np.ndarray, weights: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    for _ in range(_MAX_STEPS):
-        nearest = _squared_distances(points, centres).argmin(axis=1)
-        shares = (nearest == np.unique(nearest)[:, None]) * weights
-        moved = shares @ points / shares.sum(axis=1, keepdims=True)
-        if np.array_equal(moved, centres):
-            break
-        centres = moved
-    return centres
+def _settle(
+    step: Callable[[np.ndarray], tuple[np.ndarray, float]], centres: np.ndarray
+) -> np.ndarray:
+    """Lloyd's algorithm, for as long as the cost falls; no assignment can come twice until then.
+
+    ``step`` gives the means of the points around some centres, and the cost of those centres.
+    """
+    earlier_cost = np.inf
+    while True:
+        moved, cost = step(centres)
+        if cost >= earlier_cost * (1 - _ROUNDING):
+            return centres
+        centres, earlier_cost = moved, cost
+
+
+def _step_on_grid(
+    points: np.ndarray, weights: np.ndarray, centres: np.ndarray
+) -> tuple[np.ndarray, float]:
+    distances = _squared_distances(points, centres)
+    nearest = distances.argmin(axis=1)
+    shares = (nearest == np.unique(nearest)[:, None]) * weights
+    return shares @ points / shares.sum(axis=1, keepdims=True), weights @ distances.min(axis=1)
+
+
+def _step_on_strings(points: DataFrame, centres: np.ndarray) -> tuple[np.ndarray, float]:
+    clusters = (
+        points.select(*_AXES, _nearest(centres.tolist()).alias("nearest"))
+        .groupBy("nearest.cluster")
+        .agg(F.array(*map(F.avg, _AXES)).alias("mean"), F.sum("nearest.cost").alias("cost"))
+        .collect()
+    )
+    means = [cluster.mean for cluster in sorted(clusters)]
+    return np.array(means or centres), sum(cluster.cost for cluster in clusters)
+
+
+def _nearest(centres: list[list[float]]) -> Column:
+    """The ``cluster`` whose centre is nearest to a string, and as ``cost`` the squared distance."""
+    level, spread = map(F.col, _AXES)
+    options = (
+        F.struct(((level - x) ** 2 + (spread - y) ** 2).alias("cost"), F.lit(n).alias("cluster"))
+        for n, (x, y) in enumerate(centres)
+    )
+    return F.array_min(F.array(*options))
 
 
 def _squared_distances(points: np.ndarray, centres: np.ndarray) -> np.ndarray:

@@ -12,8 +12,8 @@ from collections.abc import Callable
 import numpy as np
 import pyarrow as pa
 
-# The solver stops once no day's mean residual, on the log scale, is above this.
-_TOLERANCE = 1e-13
+# The largest mean residual of a day, on the log scale, that the solver aims at and that it accepts.
+_TOLERANCE, _ACCEPTED = 1e-13, 1e-9
 _DEVICES_PER_SLAB = 2048
 
 
@@ -93,7 +93,23 @@ def _encode(column: pa.ChunkedArray) -> tuple[pa.Array, np.ndarray]:
 def _solve(
     apply: Callable[[np.ndarray], np.ndarray], right_side: np.ndarray, weights: np.ndarray
 ) -> np.ndarray:
-    """Conjugate gradients, preconditioned by ``weights``. The system may be singular."""
+    """A solution whose residual has been checked. Restarts go on while each halves it."""
+    solution, residual, earlier_error = np.zeros_like(right_side), right_side, np.inf
+    while True:
+        solution = solution + _conjugate_gradients(apply, residual, weights)
+        residual = right_side - apply(solution)
+        error = np.abs(residual / weights).max()
+        if error <= _ACCEPTED:
+            return solution
+        if not error < earlier_error / 2:
+            raise ArithmeticError(f"The day effects don't converge; a residual of {error:g} stays.")
+        earlier_error = error
+
+
+def _conjugate_gradients(
+    apply: Callable[[np.ndarray], np.ndarray], right_side: np.ndarray, weights: np.ndarray
+) -> np.ndarray:
+    """One run, preconditioned by ``weights``. The system may be singular."""
     solution, residual = np.zeros_like(right_side), right_side
     direction = residual / weights
     progress = residual @ direction

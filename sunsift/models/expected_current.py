@@ -33,10 +33,12 @@ def predict_current(
     inverter_aliases: DataFrame,
     rulebook: DataFrame,
     held_out_dates: int = HELD_OUT_DATES,
+    level_days: int = LEVEL_DAYS,
 ) -> Evaluation:
     """Predict ``idc_total`` on the latest dates, without a device's own readings of those dates.
 
-    The errors are median absolute errors in amperes; the plain guess is the device's earlier mean.
+    A device's level is the median of its latest ``level_days`` days with readings. The errors are
+    median absolute errors in amperes; the plain guess is the device's earlier mean.
     """
     cutoff = first_held_out_date(validated, held_out_dates)
     cases = validated.where("site_id IS NOT NULL AND idc_total > 0")
@@ -49,7 +51,7 @@ def predict_current(
         "ln(idc_total) AS log_current",
         f"ln({strings}) AS log_strings",
     )
-    devices = checkpoint(_learn_devices(cases.where(F.col("reading_date") < cutoff)))
+    devices = checkpoint(_learn_devices(cases.where(F.col("reading_date") < cutoff), level_days))
     held_out = checkpoint(_with_level(cases.where(F.col("reading_date") >= cutoff), devices))
 
     weathered = _with_others_weather(held_out, held_out, _SITE_DAY, "site_weather")
@@ -71,7 +73,7 @@ def predict_current(
     return Evaluation(predictions.drop("plain_guess"), *errors)
 
 
-def _learn_devices(earlier: DataFrame) -> DataFrame:
+def _learn_devices(earlier: DataFrame, level_days: int) -> DataFrame:
     """Each device's level: the median of its latest days, with the site's weather taken out."""
     days = checkpoint(
         earlier.groupBy(*_DEVICE, "reading_date")
@@ -86,7 +88,7 @@ def _learn_devices(earlier: DataFrame) -> DataFrame:
         )
     )
     weather = days.groupBy(*_SITE_DAY).agg(F.expr("avg(swing) AS weather"))
-    latest = f"slice(sort_array(collect_list(struct(reading_date, level)), false), 1, {LEVEL_DAYS})"
+    latest = f"slice(sort_array(collect_list(struct(reading_date, level)), false), 1, {level_days})"
     return (
         lookup(days, weather, _SITE_DAY)
         .selectExpr("*", "log_current - weather AS level")

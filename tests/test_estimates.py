@@ -7,11 +7,13 @@ from fractions import Fraction
 from itertools import product
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from sunsift.analytics.sketches import frequent_issue_sites, reporting_devices
 from sunsift.models.behaviour import cluster_strings, describe_clusters
+from sunsift.models.day_effects import solve_equations
 from sunsift.models.diagnosis import diagnose_faults
 from sunsift.models.expected_current import predict_current
 from sunsift.models.voltage_bands import voltage_bands
@@ -364,3 +366,25 @@ def test_planted_faults_are_recognised(spark):
         frame(spark, RULEBOOK, rules),
     )
     assert rows_of(diagnosed, "inverter_name", "cause") == sorted(zip(faults, faults))
+
+
+def test_every_string_is_nearest_to_the_mean_of_its_own_cluster(spark):
+    chance = random.Random(0)
+    rows = [reading(1, [100, chance.uniform(40, 60)], hw_id=f"H{n}") for n in range(1500)]
+    clustered = cluster_strings(frame(spark, VALIDATED, rows), min_readings=1)
+    means = np.array(rows_of(describe_clusters(clustered), "cluster", "mean_deviation"))[:, 1]
+    for deviation, cluster in rows_of(clustered, "mean_deviation", "cluster"):
+        assert np.abs(means - deviation).argmin() == cluster
+
+
+def test_day_effects_without_a_solution_raise():
+    contradictory = {
+        "site_id": [1] * 4,
+        "reading_date": [day(1), day(1), day(2), day(2)],
+        "other_date": [day(1), day(2)] * 2,
+        "coefficient": [1.0, -1.0, -1.0, 1.0],
+        "right_side": [1.0, 0.0, 0.0, 1.0],
+        "weight": [1.0, 0.0, 0.0, 1.0],
+    }
+    with pytest.raises(ArithmeticError, match="don't converge"):
+        solve_equations(pa.table(contradictory))
