@@ -64,31 +64,49 @@ def chunks(values: pa.Array, size: int = CHUNK_SIZE) -> Iterator[pa.Array]:
         yield values[start:end]
 
 
-def in_chunks(
+def in_chunks(function: Callable[[pa.Array], Sequence], values: Column, fields: str) -> Column:
+    """A struct of ``fields``, for which ``function`` gives one array each per chunk of values."""
+    return arrow_struct(lambda batch: map(function, chunks(batch)), [values], fields)
+
+
+def streamed_chunks(
     function: Callable[[pa.Array], Sequence], values: Column, fields: str, size: int = CHUNK_SIZE
 ) -> Column:
-    """A struct of ``fields``, for which ``function`` gives one array each per chunk of values."""
+    """:func:`in_chunks` for results as bulky as the input: each chunk's leave the worker at once.
+
+    Spark gives every such column a worker of its own.
+    """
+    schema = StructType.fromDDL(fields)
+    arrow_type = to_arrow_type(schema)
 
-    def apply(batch: pa.Array) -> Iterator[Sequence]:
-        return map(function, chunks(batch, size))
+    def compute(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for batch in batches:
+            for chunk in chunks(batch, size):
+                yield _pack(function(chunk), arrow_type)
+                pa.default_memory_pool().release_unused()
 
-    return arrow_struct(apply, [values], fields)
+    return _call(compute, schema, values)
 
 
 def arrow_struct(
     function: Callable[..., Iterator[Sequence]], arguments: Sequence[Column], fields: str
 ) -> Column:
     """A struct of ``fields``; ``function`` yields their arrays for successive runs of a batch."""
-    ship_library(SparkSession.active())
     schema = StructType.fromDDL(fields)
-    arrow_fields = list(to_arrow_type(schema))
-
-    def pack(arrays: Sequence) -> pa.Array:
-        typed = [pa.array(array, field.type) for array, field in zip(arrays, arrow_fields)]
-        return pa.StructArray.from_arrays(typed, fields=arrow_fields)
+    arrow_type = to_arrow_type(schema)
 
     def compute(*batch: pa.Array) -> pa.Array:
-        return pa.concat_arrays([pack(arrays) for arrays in function(*batch)])
+        return pa.concat_arrays([_pack(arrays, arrow_type) for arrays in function(*batch)])
+
+    return _call(compute, schema, *arguments)
+
 
+def _pack(arrays: Sequence, struct: pa.StructType) -> pa.Array:
+    typed = [pa.array(array, field.type) for array, field in zip(arrays, struct, strict=True)]
+    return pa.StructArray.from_arrays(typed, fields=list(struct))
+
+
+def _call(function: Callable, schema: StructType, *arguments: Column) -> Column:
+    ship_library(SparkSession.active())
     # Otherwise Spark copies the call into every filter on its result, and runs it twice.
-    return F.arrow_udf(compute, schema).asNondeterministic()(*arguments)
+    return F.arrow_udf(function, schema).asNondeterministic()(*arguments)

@@ -15,7 +15,7 @@ from sentencepiece import SentencePieceProcessor
 from sentencepiece.sentencepiece_model_pb2 import ModelProto, TrainerSpec
 
 from sunsift.llm.characters import offsets_of
-from sunsift.llm.columns import in_chunks, valid_text, with_fields
+from sunsift.llm.columns import streamed_chunks, valid_text, with_fields
 from sunsift.llm.piece_search import NO_PIECE, PieceSearch
 from sunsift.llm.word_cache import WordCache
 
@@ -47,7 +47,7 @@ def encode_pieces(
         return [ids, pc.list_value_length(ids), *checks]
 
     fields = "ids array<int>, n_tokens int" + (", round_trips boolean" if verify else "")
-    return with_fields(docs, in_chunks(encode, valid_text(text), fields, _CHUNK_SIZE))
+    return with_fields(docs, streamed_chunks(encode, valid_text(text), fields, _CHUNK_SIZE))
 
 
 def decode_pieces(rows: DataFrame, model_file: str, *, ids: str = "ids") -> DataFrame:
@@ -57,7 +57,7 @@ def decode_pieces(rows: DataFrame, model_file: str, *, ids: str = "ids") -> Data
     for the unknown, and each byte that is part of no character gives U+FFFD.
     """
     model = _read_model(model_file)
-    decoded = in_chunks(
+    decoded = streamed_chunks(
         lambda lists: [_codec(model).decode(lists)],
         F.col(ids).cast("array<bigint>"),
         "decoded string",
