@@ -44,9 +44,7 @@ _FILTER_BITS_PER_SEED, _SMALLEST_FILTER, _LARGEST_FILTER = 256, 1 << 24, 1 << 29
 _PROBE_SHIFTS = (0, 11, 22, 33)
 
 
-def mark_contaminated(
-    docs: DataFrame, benchmark: DataFrame, *, text: str = "text"
-) -> DataFrame:
+def mark_contaminated(docs: DataFrame, benchmark: DataFrame, *, text: str = "text") -> DataFrame:
     """Add ``contaminated`` and the ``overlaps`` with ``benchmark`` (``item_id``, ``text``).
 
     An overlap has an ``item_id`` and the ``start`` and ``end``, in the text, of its first and last

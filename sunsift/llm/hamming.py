@@ -85,7 +85,8 @@ def _verify(members: DataFrame, max_distance: int) -> DataFrame:
         return (_spanning_forest(batch.column(0), max_distance) for batch in batches)
 
     buckets = members.groupBy("bucket").agg(F.collect_list("fingerprint").alias("members"))
-    return buckets.where("size(members) > 1").select("members").mapInArrow(forests, "a long, b long")
+    shared = buckets.where("size(members) > 1").select("members")
+    return shared.mapInArrow(forests, "a long, b long")
 
 
 def _spanning_forest(buckets: pa.ListArray, max_distance: int) -> pa.RecordBatch:

@@ -24,7 +24,8 @@ class CorruptRecordError(ValueError):
 
 def pack_record(doc_id: int | None, ids: np.ndarray) -> bytes:
     width = 2 if ids.max(initial=0) < 1 << 16 else 4
-    payload = _HEAD.pack(doc_id or 0, doc_id is not None, width) + ids.astype(f"<u{width}").tobytes()
+    head = _HEAD.pack(doc_id or 0, doc_id is not None, width)
+    payload = head + ids.astype(f"<u{width}").tobytes()
     length = _LENGTH.pack(len(payload))
     return length + _masked_checksum(length) + payload + _masked_checksum(payload)
 

@@ -51,9 +51,8 @@ def near_duplicate_groups(
     ``component_id`` is the least id that links lead to; it is null only if all those ids are. An
     id that two rows share doesn't link them.
     """
-    prints = materialize(
-        docs.select(F.col(doc_id).alias("doc_id"), simhash(text, shingle_words).alias("fingerprint"))
-    )
+    fingerprint = simhash(text, shingle_words).alias("fingerprint")
+    prints = materialize(docs.select(F.col(doc_id).alias("doc_id"), fingerprint))
     return _with_least_of_group(prints, "doc_id", max_distance).selectExpr(
         "doc_id", "fingerprint", "least AS component_id"
     )

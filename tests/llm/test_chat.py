@@ -85,7 +85,9 @@ def test_rendering_is_canonical_and_defuses_control_tokens(spark, model):
 
 
 def test_null_blank_repeated_and_very_long_transcripts(spark, model):
-    texts = [None, "", " \n ", "User:", "User:", "User: a question\nAssistant: an answer\n" * 20_000]
+    texts = [
+        None, "", " \n ", "User:", "User:", "User: a question\nAssistant: an answer\n" * 20_000
+    ]
     found = column(format_chats(transcripts(spark, texts), model), "turns")
     assert list(map(len, found)) == [0, 0, 0, 1, 1, 40_000]
 

@@ -57,7 +57,9 @@ def test_overlaps_are_those_of_brute_force(spark, settings, plans):
     expected = [[n for n, item in enumerate(items) if overlaps(text, item)] for text in texts]
     assert 60 < sum(map(bool, expected)) < 240
 
-    found = column(mark_contaminated(numbered(spark, texts), benchmark_of(spark, items)), "overlaps")
+    found = column(
+        mark_contaminated(numbered(spark, texts), benchmark_of(spark, items)), "overlaps"
+    )
     assert [[overlap.item_id for overlap in own] for own in found] == expected
 
 
@@ -78,7 +80,8 @@ def test_a_passage_split_between_two_texts_is_in_neither(spark):
 def test_only_the_text_decides_and_all_columns_stay(spark):
     rows = [(1, ITEM), (1, ITEM), (1, "clean"), (None, ITEM), (None, None), (2, ""), (2, "")]
     extras = ("_digest", "digest", "_found", "seed", "item_id", "a.b")
-    docs, benchmark = with_extras(table(spark, rows), *extras, "overlaps"), benchmark_of(spark, [ITEM])
+    docs = with_extras(table(spark, rows), *extras, "overlaps")
+    benchmark = benchmark_of(spark, [ITEM])
     marked, kept = mark_contaminated(docs, benchmark), drop_contaminated(docs, benchmark)
     assert rows_of(marked.where("contaminated"), "doc_id") == [(None,), (1,), (1,)]
     assert rows_of(kept, "doc_id", "text") == [(None, None), (1, "clean"), (2, ""), (2, "")]

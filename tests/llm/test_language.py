@@ -55,7 +55,8 @@ def test_texts_without_a_letter_are_undetermined(spark, model):
 
 def test_a_very_long_text_is_judged_as_a_whole(spark, model):
     text = prose(20_000, 0, "aa") + " " + prose(300_000, 0, "bb")
-    assert column(identify_language(numbered(spark, [text, text]), model), "lang_pred") == ["bb"] * 2
+    judged = identify_language(numbered(spark, [text, text]), model)
+    assert column(judged, "lang_pred") == ["bb"] * 2
 
 
 def test_the_model_ignores_order_repeats_and_rows_that_teach_nothing(spark, model):

@@ -46,9 +46,8 @@ def test_an_insertion_changes_only_its_own_section(spark):
 
 
 def test_likeness_is_the_unedited_share_of_both_texts(spark):
-    results = compare(
-        spark, (None, ""), ("abc", "xyz"), ("abc\ndef", "abc\nxyz"), ("a\nb", "b\na"), ("a\na\na", "a")
-    )
+    pairs = [(None, ""), ("a", "x"), ("abc\ndef", "abc\nxyz"), ("a\nb", "b\na"), ("a\na\na", "a")]
+    results = compare(spark, *pairs)
     assert [result.equal for result in results] == [True, False, False, False, False]
     assert [result.likeness for result in results] == pytest.approx([1, 0, 0.5, 1, 0.5])
 

@@ -1,4 +1,4 @@
-"""On the sample corpus each query agrees with a plain computation, or is accurate on unseen rows."""
+"""On the sample corpus each query equals a plain computation, or is accurate on unseen rows."""
 
 import struct
 import zlib
@@ -34,7 +34,8 @@ def test_sentence_pieces(spark, fleet, texts):
 
 
 def test_predicted_languages(spark, fleet, read):
-    truth, rows = dict(read("documents", "doc_id", "lang")), queries.predicted_languages(spark, fleet)
+    truth = dict(read("documents", "doc_id", "lang"))
+    rows = queries.predicted_languages(spark, fleet)
     unseen = dict(rows_of(rows.where("held_out"), "doc_id", "lang_pred"))
     assert list(unseen) == [doc_id for doc_id in truth if zlib.crc32(b"%d" % doc_id) % 3 == 1]
     assert mean(lang == truth[doc_id] for doc_id, lang in unseen.items()) >= 0.99

@@ -60,7 +60,9 @@ def drifting_copies(seed, count):
 @pytest.mark.parametrize("plans", [{}, NOTHING_BROADCAST])
 def test_fingerprints_and_groups_are_those_of_brute_force(spark, settings, plans):
     settings(plans)
-    odd = [None, "", " \t\n", "One", "one", "one  TWO", "one\x0btwo", "É a b", "é a b", "a\xa0b\x1fc"]
+    odd = [
+        None, "", " \t\n", "One", "one", "one  TWO", "one\x0btwo", "É a b", "é a b", "a\xa0b\x1fc"
+    ]
     texts = [*odd, *drifting_copies(1, 40), *drifting_copies(2, 20), "x y z " * 9, prose(60_000, 3)]
     random.Random(0).shuffle(texts)
     prints = dict(enumerate(map(plain_fingerprint, texts)))

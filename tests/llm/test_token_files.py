@@ -109,7 +109,7 @@ def test_any_damage_to_a_record_is_noticed():
 
 
 @pytest.mark.parametrize(("tokenizer", "by_word"), [(WORDS, True), (BYTES, False)])
-def test_null_ids_repeats_and_very_long_texts_each_get_a_record(spark, tmp_path, tokenizer, by_word):
+def test_null_ids_repeats_and_very_long_texts_get_records(spark, tmp_path, tokenizer, by_word):
     rows = [(None, "a  b"), (0, prose(150_000, 0)), (3, "same"), (3, "same")]
     docs = with_extras(table(spark, rows), "file", "ids", "start")
     write_token_files(docs, str(tmp_path), tokenizer, end_id=2, by_word=by_word)

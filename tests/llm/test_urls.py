@@ -27,12 +27,16 @@ def exact_pagerank(weights, restart, damping):
 
 def test_both_walks_reach_the_solution_of_their_linear_system(spark):
     chance, size = random.Random(0), 25
-    edges = [(chance.randrange(20), chance.randrange(size), chance.randint(1, 9)) for _ in range(90)]
+    edges = [
+        (chance.randrange(20), chance.randrange(size), chance.randint(1, 9)) for _ in range(90)
+    ]
     weights, restarts = np.zeros((size, size)), np.zeros((2, size))
     for source, target, weight in edges:
         weights[source, target] += weight * (source != target)
     restarts[0, [1, 2]], restarts[1, 22] = (3, 1), 5
-    seeds = [("1", 2.0, None), ("1", 1.0, 0.0), ("2", 1.0, -1.0), ("22", 0.0, 5.0), (None, 9.0, 9.0)]
+    seeds = [
+        ("1", 2.0, None), ("1", 1.0, 0.0), ("2", 1.0, -1.0), ("22", 0.0, 5.0), (None, 9.0, 9.0)
+    ]
     odd = [(None, "1", 1), ("1", None, 1), ("1", "2", None), ("1", "2", -3)]
 
     named = [(str(source), str(target), weight) for source, target, weight in edges]
@@ -59,7 +63,9 @@ def test_linking_to_blocked_hosts_blocks_and_being_linked_by_them_does_not(spark
         ],
         PAGES,
     )
-    judged = judge_urls(pages, host_edges(pages), [Rule(ALLOW, "good.test"), Rule(BLOCK, "bad.test")])
+    judged = judge_urls(
+        pages, host_edges(pages), [Rule(ALLOW, "good.test"), Rule(BLOCK, "bad.test")]
+    )
     assert rows_of(judged.where("verdict = 'block'"), "host", "rule") == [
         ("bad.test", "bad.test/"), ("farm.test", None), ("feeder.test", None)
     ]
@@ -87,7 +93,9 @@ def test_the_longest_fitting_rule_wins_and_every_row_is_judged(spark):
         (None, "", "", None, BLOCK),
     ] * 2
     extras = ("_host", "_scores", "walk", "a.b")
-    pages = with_extras(table(spark, [(case[0], None) for case in cases], PAGES), *extras, "verdict")
+    pages = with_extras(
+        table(spark, [(case[0], None) for case in cases], PAGES), *extras, "verdict"
+    )
     judged = judge_urls(pages, host_edges(pages), rules)
     assert rows_of(judged, "url", "host", "path", "rule", "verdict") == sorted(
         cases, key=lambda case: (case[0] is not None, case[0] or "")
@@ -101,7 +109,9 @@ def test_edges_count_the_pages_that_link_to_another_host(spark):
         """<a href="/b"><a href="http://a.test/"><a href="mailto:x@d.test"><abbr href="//e.test">"""
     )
     long_page = "<a <p>" * 200_000 + '<a href="//b.test">'
-    pages = [("http://a.test/1", html), ("http://a.test/2", long_page), (None, html), ("x://a", None)]
+    pages = [
+        ("http://a.test/1", html), ("http://a.test/2", long_page), (None, html), ("x://a", None)
+    ]
     assert rows_of(host_edges(table(spark, pages, PAGES))) == [
         ("a.test", "b.test", 2), ("a.test", "c.test", 1)
     ]
