@@ -20,7 +20,7 @@ from sunsift.llm.decontamination import drop_contaminated
 from sunsift.llm.language import identify_language, train_language_model
 from sunsift.llm.pieces import encode_pieces
 from sunsift.llm.quality import select_by_labels
-from sunsift.llm.queries import PIECE_MODEL, read_table, tokenizer_path
+from sunsift.llm.queries import PIECE_MODEL, read_documents, read_table, tokenizer_path
 from sunsift.llm.simhash import drop_near_duplicates
 from sunsift.workspace import materialize
 
@@ -77,7 +77,7 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to ``documents``. Each reads its input from Parquet in the shared folder."""
-    docs = read_table(spark, sf_dir, "documents")
+    docs = read_documents(spark, sf_dir)
     for _, stage in STAGES[:-1]:
         docs = materialize(stage(spark, docs, sf_dir))
     _, last_stage = STAGES[-1]
