@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sunsift.operators.partitioning import estimated_bytes, stage_break
+from sunsift.workspace import summarize
 
 
 def lookup(
@@ -52,7 +53,7 @@ def within_range(rows: DataFrame, other: DataFrame, column: str) -> DataFrame:
 
     The bounds are fetched first, because only constants let a Parquet scan skip row groups.
     """
-    ((low, high),) = other.agg(F.min(column), F.max(column)).collect()
+    low, high = summarize(other.select(column), F.min(column), F.max(column))
     return rows.where(F.col(column).between(F.lit(low), F.lit(high)))
 
 

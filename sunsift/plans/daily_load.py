@@ -72,7 +72,8 @@ def load_and_process(
             change.rewrite(STAGING, uploads.excluded_from, uploads.rows(change, STAGING))
             return change.append(STAGING, rows, FILE_ROW).rows
 
-        dated = files.join(rows.groupBy("upload_id").agg(F.expr(_READING_DATES)), "upload_id", "left")
+        dates = rows.groupBy("upload_id").agg(F.expr(_READING_DATES))
+        dated = files.join(dates, "upload_id", "left")
         staged, *_ = run_together(
             store.spark,
             restage,

@@ -66,10 +66,12 @@ def process_uploads(
 ) -> DataFrame:
     """Process these uploads, or all staged ones, and return a summary row for each.
 
-    ``checks`` default to the six checks at the severities that the store configures.
+    ``checks`` default to the six checks at the severities that the store configures. Unless an
+    upload is named, it cannot displace the rows of a newer one that has been purged.
     """
     with store.change() as change:
-        return process_checked(change, check_rows(change, _staged(change, upload_ids), checks))
+        checked = check_rows(change, _staged(change, upload_ids), checks)
+        return process_checked(change, checked, in_upload_order=upload_ids is not None)
 
 
 def resume_uploads(store: Store) -> DataFrame:
@@ -126,7 +128,7 @@ def check_rows(
     return run_checks(staged, checks, MasterData.of(tables))
 
 
-def process_checked(change: Change, checked: DataFrame) -> DataFrame:
+def process_checked(change: Change, checked: DataFrame, in_upload_order: bool = True) -> DataFrame:
     """Store history, issues, validated rows and the status of whole, checked uploads.
 
     The checked rows are kept as Parquet, so that each later pass reads only its own columns.
@@ -142,16 +144,17 @@ def process_checked(change: Change, checked: DataFrame) -> DataFrame:
             )
         )
         uploads = locate_uploads(change, counts)
+        issues = list_issues(checked.where("failed_tests != 0"))
         copied, _ = run_together(
             change.spark,
             lambda: copy_to_history(change, checked, uploads.around(change, HISTORY)),
-            lambda: replace_issues(change, uploads, list_issues(checked.where("failed_tests != 0"))),
+            lambda: replace_issues(change, uploads, issues),
         )
         return counts, copied.rows.selectExpr("upload_id", "1L AS raw_history_rows")
 
     def store_validated() -> DataFrame:
         accepted = accepted_rows(checked)
-        merge_validated(change, accepted)
+        merge_validated(change, accepted, in_upload_order)
         keys = accepted.select("upload_id", *READING_KEY).distinct()
         return keys.selectExpr("upload_id", "1L AS validated_rows")
 

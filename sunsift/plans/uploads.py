@@ -7,7 +7,7 @@ from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sunsift.operators.joins import lookup
@@ -15,7 +15,7 @@ from sunsift.operators.merge import union_all
 from sunsift.schemas import ARCHIVED_SHEETS, FAILED_SHEETS, FILE_IDENTITY, UPLOADS, Table
 from sunsift.sources.listing import file_name_of
 from sunsift.sources.store import Change, ConcurrentChangeError, Store, Tables, partition_name
-from sunsift.workspace import materialize
+from sunsift.workspace import materialize, summarize
 
 log = logging.getLogger(__name__)
 
@@ -52,40 +52,46 @@ class Delivery(NamedTuple):
 
 
 class UploadScope(NamedTuple):
-    """Some uploads, and the ``days`` whose folders hold their rows; None if any folder may."""
+    """Some uploads, and the ``days`` whose folders hold their rows; None if any folder may.
 
-    ids: DataFrame
-    first_id: int | None
-    last_id: int | None
+    Their ``ids`` are None if they fill their range, as those of one delivery tend to.
+    """
+
+    in_range: Column
+    ids: DataFrame | None
     days: set[str] | None
 
     def around(self, tables: Tables, table: Table) -> DataFrame:
         """The part of a daily table that holds their rows, among others."""
-        in_range = F.col("upload_id").between(F.lit(self.first_id), F.lit(self.last_id))
-        return tables.read(table, missing_ok=True, partitions=self.days).where(in_range)
+        return tables.read(table, missing_ok=True, partitions=self.days).where(self.in_range)
 
     def rows(self, tables: Tables, table: Table) -> DataFrame:
-        return lookup(self.around(tables, table), self.ids, ["upload_id"], "left_semi")
+        near = self.around(tables, table)
+        return near if self.ids is None else lookup(near, self.ids, ["upload_id"], "left_semi")
 
     def excluded_from(self, rows: DataFrame) -> DataFrame:
+        if self.ids is None:
+            return rows.where(~self.in_range.eqNullSafe(True))
         return lookup(rows, self.ids, ["upload_id"], "left_anti")
 
 
 def locate_uploads(tables: Tables, uploads: DataFrame) -> UploadScope:
     """Look up the days of some uploads, each of which ``uploads`` lists once."""
     ids = uploads.select("upload_id")
-    ((first_id, last_id, any_day, days),) = (
+    dates = (
         ids.join(tables.read(UPLOADS, missing_ok=True), "upload_id", "left")
         .selectExpr("*", "posexplode_outer(reading_dates) AS (place, day)")
-        .agg(
-            F.min("upload_id"),
-            F.max("upload_id"),
-            F.expr("any(reading_dates IS NULL)"),
-            F.collect_set(F.when(F.col("place").isNotNull(), partition_name("day"))),
-        )
-        .collect()
+        .selectExpr("reading_dates IS NULL AS is_unknown", "place", "day")
+    )
+    first_id, last_id, count, any_day, days = summarize(
+        union_all([ids, dates]),
+        *(function("upload_id") for function in (F.min, F.max, F.count)),
+        F.max("is_unknown"),
+        F.collect_set(F.when(F.col("place").isNotNull(), partition_name("day"))),
     )
-    return UploadScope(ids, first_id, last_id, None if any_day else set(days))
+    has_gaps = count > 0 and count <= last_id - first_id
+    in_range = F.col("upload_id").between(F.lit(first_id), F.lit(last_id))
+    return UploadScope(in_range, ids if has_gaps else None, None if any_day else set(days))
 
 
 def register_files(
@@ -192,7 +198,7 @@ def archive_files(change: Change, delivery: Delivery, files: DataFrame) -> None:
     has_failed = F.col("failure").isNotNull()
     for table, belongs in {ARCHIVED_SHEETS: ~has_failed, FAILED_SHEETS: has_failed}.items():
         wanted = files.where(belongs).select("upload_id")
-        ((first_id, last_id),) = wanted.agg(F.min("upload_id"), F.max("upload_id")).collect()
+        first_id, last_id = summarize(wanted, F.min("upload_id"), F.max("upload_id"))
         if change.has(table):
             if first_id is None:
                 continue

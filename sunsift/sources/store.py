@@ -29,7 +29,7 @@ from sunsift.operators.partitioning import regroup
 from sunsift.schemas import CORE_TABLES, LINKS, Table
 from sunsift.sources.folders import Folder
 from sunsift.sources.literals import literal_rows
-from sunsift.workspace import scratch_path
+from sunsift.workspace import scratch_path, summarize
 
 _VERSIONS = "_versions"
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
@@ -242,7 +242,7 @@ class Change(Tables):
         holders = [(table, table.id_column)]
         holders += [(link.child, link.column) for link in LINKS if link.parent is table]
         ids = [self.read(holder, missing_ok=True).select(column) for holder, column in holders]
-        greatest = reduce(DataFrame.union, ids).agg(F.max(table.id_column)).collect()[0][0]
+        (greatest,) = summarize(reduce(DataFrame.union, ids), F.max(table.id_column))
         return max(greatest or 0, 0)
 
     def _write(
@@ -252,7 +252,8 @@ class Change(Tables):
         if order:
             # Rows that tie lie in one folder, so a retried task sends the same ids to each.
             ties = [F.expr(partitioning.value)] if partitioning else []
-            rows = regroup(self._complete(table, rows.orderBy(*order, *ties), last_id), partitioning)
+            numbered = self._complete(table, rows.orderBy(*order, *ties), last_id)
+            rows = regroup(numbered, partitioning)
         else:
             rows = self._complete(table, rows, last_id)
         observed = Observation()
@@ -261,8 +262,8 @@ class Change(Tables):
         )
         target = f"{table.name}/{self._version.number}-{uuid.uuid4().hex}"
         if partitioning:
-            name, value = partitioning
-            rows.withColumn(name, F.expr(value)).write.partitionBy(name).parquet(self._locate(target))
+            keyed = rows.withColumn(partitioning.name, F.expr(partitioning.value))
+            keyed.write.partitionBy(partitioning.name).parquet(self._locate(target))
             added = _partition_folders(self._root, target)
         else:
             rows.write.parquet(self._locate(target))
@@ -301,8 +302,8 @@ def read_tables(spark: SparkSession, root: str, *tables: Table) -> list[DataFram
 
 def partitions_of(table: Table, rows: DataFrame) -> set[str]:
     """The partitions of a table into which ``rows`` fall: days, or a fixed number of buckets."""
-    values = rows.select(partition_name(table.partitioning.value)).distinct()
-    return {value for (value,) in values.collect()}
+    names = rows.select(partition_name(table.partitioning.value).alias("name"))
+    return set(*summarize(names, F.collect_set("name")))
 
 
 def partition_name(value: str) -> Column:

@@ -25,7 +25,9 @@ def watch_parquet(
     Unlike in Spark's default, files over a week old are taken too.
     """
     reader = spark.readStream.schema(table.ddl).option("maxFileAge", "36500d")
-    return (reader.option("maxBytesPerTrigger", batch_bytes) if batch_bytes else reader).parquet(path)
+    if batch_bytes:
+        reader = reader.option("maxBytesPerTrigger", batch_bytes)
+    return reader.parquet(path)
 
 
 def replay(tables: Tables, table: Table, whole_uploads: bool = False) -> DataFrame:

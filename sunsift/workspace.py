@@ -17,7 +17,7 @@ from pathlib import Path
 from typing import Any
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from sunsift.sources.folders import Folder
 
@@ -94,6 +94,17 @@ def materialize(rows: DataFrame, session: SparkSession | None = None) -> DataFra
     return (session or rows.sparkSession).read.schema(rows.schema).parquet(path)
 
 
+def summarize(rows: DataFrame, *aggregates: Column) -> list[Any]:
+    """Small aggregates of all ``rows``, from a single pass that needs no shuffle.
+
+    Every column of ``rows`` is read, so select the needed ones first.
+    """
+    observed = Observation()
+    named = (aggregate.alias(f"value_{place}") for place, aggregate in enumerate(aggregates))
+    rows.observe(observed, *named).write.format("noop").mode("append").save()
+    return list(observed.get.values())
+
+
 def run_together(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     """Run independent Spark actions at once, so that one's last tasks don't idle the cluster.
 

@@ -156,7 +156,8 @@ def test_a_misplaced_quote_is_reported(spark, tmp_path, record):
 
 
 @pytest.mark.parametrize(
-    ("first", "last"), [('5" pipe', "x"), ('"open', "x"), ('5" pipe', '6" pipe'), ('"open', '6" pipe')]
+    ("first", "last"),
+    [('5" pipe', "x"), ('"open', "x"), ('5" pipe', '6" pipe'), ('"open', '6" pipe')]
 )
 def test_stray_quotes_refuse_their_file_before_its_lines_are_joined(
     spark, settings, tmp_path, first, last

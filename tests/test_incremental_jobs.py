@@ -11,6 +11,7 @@ from sunsift.schemas import (
     HISTORY,
     ISSUES,
     MONITORING,
+    RULEBOOK,
     SITES,
     STAGING,
     UPLOADS,
@@ -115,6 +116,18 @@ def test_only_processed_uploads_that_the_history_holds_in_full_are_purged(store)
     assert monitoring[0] == (1, pytest.approx(32 / 3))
 
 
+def test_an_old_upload_that_stays_staged_does_not_undo_a_purged_correction(store):
+    add(store, SITES, [{"site_name": "Alder"}])
+    add(store, RULEBOOK, [{"site_id": 1, "inverter_name": "INV-1", "mppt_no": 1}])
+    add(store, UPLOADS, [{}, {}])
+    sent = [(1, 9), (1, 10), (2, 11)]
+    add(store, STAGING, [reading(1, [amps], upload_id=upload, row_no=2) for upload, amps in sent])
+    processing.process_uploads(store)
+    assert rows_of(removal.purge_staging(store)) == [(1, 0, 2), (2, 1, 0)]
+    processing.process_uploads(store)
+    assert rows_of(store.read(VALIDATED), "idc_1") == [(11,)]
+
+
 def test_the_site_check_clears_the_issues_of_an_added_site_and_no_others(store):
     rows = [reading(upload_id=1, row_no=2), reading(upload_id=None, site_name="Birch")]
     add(store, STAGING, rows)

@@ -106,7 +106,9 @@ def test_a_trend_counts_calendar_days_and_skips_dark_ones(report):
 def test_an_empty_day_ends_an_outage(report):
     rows = [valid(1, [0]), valid(2, [-1, 0]), valid(3), valid(4, [0]), valid(2, [5], hw_id="H2")]
     columns = "first_date days days_site_producing"
-    assert report("inverter_outages", {VALIDATED: rows}, columns) == [(day(1), 2, 1), (day(4), 1, 0)]
+    assert report("inverter_outages", {VALIDATED: rows}, columns) == [
+        (day(1), 2, 1), (day(4), 1, 0)
+    ]
 
 
 def test_ninety_percent_of_the_peers_median_is_low(report):
@@ -198,7 +200,9 @@ def test_monitoring_counters_exist_for_choices_without_strings(report):
 
 
 def test_issue_counters_tell_the_total_from_the_null_upload(report):
-    cases = [(1, 2, "error", "A"), (1, 2, "error", "B"), (1, 3, "info", "A"), (None, 2, "error", "C")]
+    cases = [
+        (1, 2, "error", "A"), (1, 2, "error", "B"), (1, 3, "info", "A"), (None, 2, "error", "C")
+    ]
     issues = [dict(zip(("upload_id", "row_no", "severity", "issue_type"), case)) for case in cases]
     columns = "is_total upload_id total_issues errors warnings issue_types rows_with_errors"
     assert report("issue_metrics", {ISSUES: issues}, columns) == [
@@ -247,7 +251,9 @@ def test_the_top_lost_text_is_the_smallest_of_the_most_frequent(report):
 
 
 def test_null_links_are_no_orphans_and_null_keys_no_repeats(report):
-    tables = {SITES: [*ALDER, *ALDER, {}, {}], RULEBOOK: [rule(1, site_id=n) for n in (1, 9, 9, None)]}
+    tables = {
+        SITES: [*ALDER, *ALDER, {}, {}], RULEBOOK: [rule(1, site_id=n) for n in (1, 9, 9, None)]
+    }
     columns = "table_name row_count null_rows orphan_rows missing_ids"
     assert (RULEBOOK.name, 4, 1, 2, 1) in report("orphan_references", tables, columns)
     broken = report("constraint_violations", tables, "table_name kind violating_rows")
@@ -338,7 +344,9 @@ def test_a_null_upload_counts_as_one_among_duplicates(report):
 
 
 def test_a_tab_is_no_blank_key(report):
-    rows = [reading(hw_id=name, row_no=n) for n, name in ((2, "\t"), (None, None), (4, " "), (5, ""))]
+    rows = [
+        reading(hw_id=name, row_no=n) for n, name in ((2, "\t"), (None, None), (4, " "), (5, ""))
+    ]
     columns = "column_name row_count null_rows blank_rows first_row_no"
     assert report("null_key_report", {STAGING: rows}, columns)[:2] == [
         ("hw_id", 4, 1, 2, 4), ("inverter_name", 4, 0, 0, None)
@@ -359,7 +367,9 @@ def test_each_line_is_reconciled_once(report):
 
 def test_the_last_row_of_the_last_upload_is_the_resend(report):
     staged = [reading(1, [1, None, 3], upload_id=2, row_no=2), reading(1, [7], upload_id=2)]
-    tables = {VALIDATED: [valid(1, [1, 2])], STAGING: [*staged, reading(1, [8], upload_id=1, row_no=9)]}
+    tables = {
+        VALIDATED: [valid(1, [1, 2])], STAGING: [*staged, reading(1, [8], upload_id=1, row_no=9)]
+    }
     assert report("resend_changes", tables, "column_name staging_id old_value new_value") == [
         ("idc_2", 1, 2, None), ("idc_3", 1, None, 3)
     ]
@@ -379,11 +389,15 @@ def test_of_several_spellings_the_newest_upload_is_kept(report):
 
 
 def test_a_row_is_recoverable_only_if_its_site_was_the_only_error(report):
-    errors = [(1, "SITE_NOT_FOUND"), (2, "SITE_NOT_FOUND"), (2, "MISSING_DATE"), (3, "SITE_NOT_FOUND")]
+    errors = [
+        (1, "SITE_NOT_FOUND"), (2, "SITE_NOT_FOUND"), (2, "MISSING_DATE"), (3, "SITE_NOT_FOUND")
+    ]
     tables = {
         SITES: ALDER,
         HISTORY: [reading(n, upload_id=1, row_no=n) for n in (1, 2, 3, 4)],
-        ISSUES: [{"upload_id": 1, "row_no": n, "issue_type": t, "severity": "error"} for n, t in errors],
+        ISSUES: [
+            {"upload_id": 1, "row_no": n, "issue_type": t, "severity": "error"} for n, t in errors
+        ],
         VALIDATED: [valid(3)],
     }
     assert report("recoverable_rejected_rows", tables, "row_no site_id") == [(1, 1)]
@@ -392,7 +406,9 @@ def test_a_row_is_recoverable_only_if_its_site_was_the_only_error(report):
 def test_of_equally_near_sites_the_lowest_id_is_suggested(report):
     tables = {
         SITES: [{"site_name": "Elder"}, *ALDER],
-        STAGING: [reading(site_name=name) for name in ("Older", "older ", "Aldre", "Al", "ALDER", "")],
+        STAGING: [
+            reading(site_name=name) for name in ("Older", "older ", "Aldre", "Al", "ALDER", "")
+        ],
     }
     columns = "site_key staged_rows suggested_site_name distance"
     assert report("site_alias_suggestions", tables, columns) == [
@@ -422,7 +438,9 @@ def test_spellings_are_chained_by_ids_but_not_by_empty_ones(report):
 
 
 def test_a_site_and_a_date_from_different_rows_erase_their_pair(report):
-    sent = [(1, "A", 1), (1, "A", 1), (2, "A", 2), (3, "A", 3), (3, "B", 1), (4, "A", 4), (4, "B", 1)]
+    sent = [
+        (1, "A", 1), (1, "A", 1), (2, "A", 2), (3, "A", 3), (3, "B", 1), (4, "A", 4), (4, "B", 1)
+    ]
     rows = [reading(n, upload_id=upload, site_name=site) for upload, site, n in sent]
     columns = "site_name reading_date last_upload_id erased_by_upload_id lost_rows"
     assert report("replace_collateral_loss", {STAGING: rows}, columns) == [("A", day(1), 1, 3, 2)]
