@@ -17,9 +17,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sunsift.llm.columns import chunks, in_chunks, valid_text, with_fields
+from sunsift.llm.columns import chunks, in_chunks, prepare_workers, valid_text, with_fields
 from sunsift.llm.transcript_lines import FEATURE_VALUES, FEATURES, line_features, split_lines
-from sunsift.workspace import ship_library
 
 ROLES = ("system", "user", "assistant")
 TURN_START, TURN_END = "<|im_start|>", "<|im_end|>"
@@ -91,7 +90,7 @@ def train_transcript_model(
         cells = np.flatnonzero(counts)
         yield pa.record_batch({"cell": cells, "lines": counts.ravel()[cells]})
 
-    ship_library(examples.sparkSession)
+    prepare_workers(examples.sparkSession)
     usable = F.forall(turns, lambda turn: turn.role.isin(*roles) & turn.text.isNotNull())
     cleaned = F.transform(
         turns, lambda turn: F.struct(turn.role.alias("role"), valid_text(turn.text).alias("text"))

@@ -18,6 +18,18 @@ from sunsift.workspace import ship_library
 # Array code needs some fifty bytes per character, and is fastest while these fit the CPU's cache.
 CHUNK_SIZE = 256 << 10
 
+_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 8 << 20
+
+
+def prepare_workers(spark: SparkSession) -> None:
+    """Give the Python workers this library and, unless the session sets a size, small batches.
+
+    Every task holds several copies of its batch outside the heap, where nothing can spill.
+    """
+    ship_library(spark)
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
+
 
 def free_name(rows: DataFrame, name: str) -> str:
     """A name for a helper column that ``rows`` don't use."""
@@ -107,6 +119,6 @@ def _pack(arrays: Sequence, struct: pa.StructType) -> pa.Array:
 
 
 def _call(function: Callable, schema: StructType, *arguments: Column) -> Column:
-    ship_library(SparkSession.active())
+    prepare_workers(SparkSession.active())
     # Otherwise Spark copies the call into every filter on its result, and runs it twice.
     return F.arrow_udf(function, schema).asNondeterministic()(*arguments)

@@ -16,8 +16,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sunsift.llm.columns import prepare_workers
 from sunsift.operators.joins import lookup
-from sunsift.workspace import materialize, ship_library
+from sunsift.workspace import materialize
 
 # At a distance of 3 this makes 20 keys of about 32 bits, so that billions of unrelated
 # fingerprints still meet only a few others each.
@@ -34,7 +35,7 @@ def spanning_links(
     """
     if not 0 <= max_distance <= 64 - _BLOCKS_PER_KEY:
         raise ValueError(f"A distance of {max_distance} bits is out of range.")
-    ship_library(fingerprints.sparkSession)
+    prepare_workers(fingerprints.sparkSession)
     whole = fingerprints.selectExpr(
         "fingerprint", "0L AS bucket", f"{_key_masks(max_distance)} AS masks"
     )

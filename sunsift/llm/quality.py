@@ -26,9 +26,9 @@ from sunsift.llm.characters import (
     span_hashes,
     sums_between,
 )
-from sunsift.llm.columns import chunks, in_chunks, valid_text, with_fields
+from sunsift.llm.columns import chunks, in_chunks, prepare_workers, valid_text, with_fields
 from sunsift.operators.ranking import with_position
-from sunsift.workspace import materialize, run_together, ship_library
+from sunsift.workspace import materialize, run_together
 
 _HASHED_BUCKETS = 1 << 16
 # A token's shape has five bits, and each pair of shapes a bucket of its own.
@@ -89,7 +89,7 @@ def count_ngrams(docs: DataFrame, text: str = "text") -> np.ndarray:
         used = np.flatnonzero(counts)
         yield pa.record_batch({"bucket": used, "ngrams": counts[used]})
 
-    ship_library(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     partial = docs.select(valid_text(text).alias("text")).mapInArrow(
         count, "bucket long, ngrams long"
     )

@@ -25,12 +25,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 from tokenizers import Tokenizer
 
-from sunsift.llm.columns import chunks, valid_text
+from sunsift.llm.columns import chunks, prepare_workers, valid_text
 from sunsift.llm.records import CorruptRecordError, pack_record, unpack_record
 from sunsift.llm.word_cache import IDS, WordCache
 from sunsift.operators.joins import lookup
 from sunsift.sources.folders import Folder
-from sunsift.workspace import materialize, ship_library
+from sunsift.workspace import materialize
 
 _INDEX = pa.schema(
     [("file", pa.string())]
@@ -65,7 +65,7 @@ def write_token_files(
     definition = Path(tokenizer_file).read_text(encoding="utf-8")
     if by_word and not _drops_white_space(Tokenizer.from_str(definition)):
         raise ValueError(f"{tokenizer_file} doesn't encode a text word by word.")
-    ship_library(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     uri = Folder(docs.sparkSession, folder).uri
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -105,7 +105,7 @@ def read_records(
     only the index is shuffled for it. A damaged record fails the job with its file and offset.
     """
     spark = index.sparkSession
-    ship_library(spark)
+    prepare_workers(spark)
     uri = Folder(spark, folder).uri
     schema = pa.schema(
         {"doc_id": pa.int64(), "start": pa.int64(), "ids": pa.binary() if packed else IDS}
