@@ -36,10 +36,11 @@ _INDEX = pa.schema(
     [("file", pa.string())]
     + [(name, pa.int64()) for name in ("offset", "length", "doc_id", "n_tokens", "start_in_file")]
 )
-_CHUNK_SIZE = 2 << 20
+_CHUNK_SIZE = 4 << 20
+_CACHE_BYTES = 96 << 20
 _ROWS_PER_BATCH = 1000
 _BYTES_PER_READ_TASK = 64 << 20
-_SPACING_PROBE = " It's  one\ttext, in\r\ntwo lines. \u0301 42 "
+_SPACING_PROBE = " It's  one\ttext, in\r\ntwo lines. e.g., x.y... \u0301 42 "
 
 
 def write_token_files(
@@ -59,11 +60,11 @@ def write_token_files(
     counts as empty, and gives the end id alone. Null ids come first, equal ids follow a hash of
     their texts, and repeated rows get a record each.
 
-    ``by_word`` is for tokenizers that split at white space and drop it. A worker then encodes each
-    distinct word once, which gives the same ids several times faster.
+    ``by_word`` is for tokenizers that drop white space and part words from punctuation. A worker
+    then encodes each distinct word once, which gives the same ids several times faster.
     """
     definition = Path(tokenizer_file).read_text(encoding="utf-8")
-    if by_word and not _drops_white_space(Tokenizer.from_str(definition)):
+    if by_word and not _encodes_by_word(Tokenizer.from_str(definition)):
         raise ValueError(f"{tokenizer_file} doesn't encode a text word by word.")
     prepare_workers(docs.sparkSession)
     uri = Folder(docs.sparkSession, folder).uri
@@ -128,8 +129,15 @@ def read_records(
     return ordered.mapInArrow(read, from_arrow_schema(schema))
 
 
-def _drops_white_space(tokenizer: Tokenizer) -> bool:
-    texts = [_SPACING_PROBE, *_SPACING_PROBE.split()]
+def _split_words(texts: pa.Array) -> pa.ListArray:
+    """Split at white space, and before the full stop or comma that follows a word."""
+    return pc.ascii_split_whitespace(pc.replace_substring_regex(texts, "([a-z])([.,])", r"\1 \2"))
+
+
+def _encodes_by_word(tokenizer: Tokenizer) -> bool:
+    added = (token.content for token in tokenizer.get_added_tokens_decoder().values())
+    probe = " ".join([_SPACING_PROBE, *added])
+    texts = [probe, *_split_words(pa.array([probe])).flatten().to_pylist()]
     whole, *words = tokenizer.encode_batch_fast(texts, add_special_tokens=False)
     return whole.ids == [number for word in words for number in word.ids]
 
@@ -151,8 +159,8 @@ def _encoder(definition: str, by_word: bool) -> Callable[[pa.Array], pa.ListArra
 
     if not by_word:
         return encode
-    cache = WordCache(encode)
-    return lambda texts: cache.encode_texts(pc.ascii_split_whitespace(texts))
+    cache = WordCache(encode, _CACHE_BYTES)
+    return lambda texts: cache.encode_texts(_split_words(texts))
 
 
 def _sequences(

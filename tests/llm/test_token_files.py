@@ -21,6 +21,7 @@ TEXTS = [
     "",
     " \t\n",
     "It's  ΟΔΟΣ İ e\u0301 \u0301a\xa0b\x1fc\x0bd\u2003e 's 1234 ...!",
+    "e.g., it's. a.b,c... x.'s y.\u0338 z,<|endoftext|>. é. 1.5",
     "a<|endoftext|>b <|startoftext|> 🙂",
     *(prose(80, seed) for seed in range(60)),
 ]
