@@ -107,14 +107,16 @@ def apply_daily(change: Change, delivery: Delivery, date_formats: Sequence[str]
     rows = materialize(check_sites(mark_superseded(cleaned, claims), sites))
     kept = rows.where("NOT superseded")
 
-    def replace(table: Table, fresh: DataFrame, order: Sequence[str] = ()) -> None:
+    def outdated(table: Table) -> DataFrame:
         resent = claimed(change.read(table, missing_ok=True, partitions=days), claims)
-        change.rewrite(
-            table,
-            lambda stored: uploads.excluded_from(unclaimed(stored, claims)),
-            touching=union_all([resent, uploads.rows(change, table)]),
-        )
-        change.append(table, fresh, order)
+        return union_all([resent, uploads.rows(change, table)])
+
+    def current(stored: DataFrame) -> DataFrame:
+        return uploads.excluded_from(unclaimed(stored, claims))
+
+    def replace(table: Table, fresh: DataFrame) -> None:
+        change.rewrite(table, current, outdated(table))
+        change.append(table, fresh)
 
     def close() -> DataFrame:
         counts = materialize(files.join(_count_by_upload(rows), "upload_id", "left").fillna(0))
@@ -126,7 +128,7 @@ def apply_daily(change: Change, delivery: Delivery, date_formats: Sequence[str]
     summary, *_ = run_together(
         change.spark,
         close,
-        lambda: replace(STAGING, kept, FILE_ROW),
+        lambda: change.exchange(STAGING, current, outdated(STAGING), kept, FILE_ROW),
         lambda: replace(HISTORY, regroup(kept)),
         lambda: replace(MONITORING, monitor_by_day(kept)),
         lambda: replace_issues(change, uploads, rows.where("NOT passed")),

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -111,10 +112,8 @@ def validate_sites(store: Store, rows: DataFrame | None = None) -> SiteCheckResu
         )
         rechecked = lookup(earlier.select("*", line), judged.select(line), ["line"], "left_semi")
         outdated = materialize(rechecked.select("issue_id", "reading_date"))
-        change.rewrite(
-            ISSUES, lambda stored: lookup(stored, outdated, ["issue_id"], "left_anti"), outdated
-        )
-        change.append(ISSUES, judged.where("NOT passed"), _ISSUE_ORDER)
+        current = partial(lookup, table=outdated, on=["issue_id"], how="left_anti")
+        change.exchange(ISSUES, current, outdated, judged.where("NOT passed"), _ISSUE_ORDER)
     ((total, passed),) = judged.selectExpr("count(*)", "count_if(passed)").collect()
     return SiteCheckResult(judged, total, passed, total - passed)
 
@@ -199,10 +198,10 @@ def copy_to_history(change: Change, staged: DataFrame, held: DataFrame | None =
     return change.append(HISTORY, regroup(lookup(staged, repeated, FILE_ROW).where(is_new)))
 
 
-def replace_issues(change: Change, uploads: UploadScope, issues: DataFrame) -> Written:
+def replace_issues(change: Change, uploads: UploadScope, issues: DataFrame) -> None:
     """Put ``issues``, numbered in file order, in the place of all stored issues of ``uploads``."""
-    change.rewrite(ISSUES, uploads.excluded_from, touching=uploads.rows(change, ISSUES))
-    return change.append(ISSUES, issues, _ISSUE_ORDER)
+    outdated = uploads.rows(change, ISSUES)
+    change.exchange(ISSUES, uploads.excluded_from, outdated, issues, _ISSUE_ORDER)
 
 
 def check_and_merge(change: Change, staged: DataFrame, in_upload_order: bool = True) -> Written:

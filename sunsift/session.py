@@ -12,6 +12,8 @@ SETTINGS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Otherwise one task writes all the daily files of a small result, one after another.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "32k",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Up to a year of daily folders is listed faster without a job of its own.
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "400",

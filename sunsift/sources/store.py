@@ -231,6 +231,18 @@ class Change(Tables):
         edited = regroup(edit(self._scan(table, folders)), table.partitioning)
         return self._write(table, edited, replaced=folders)
 
+    def exchange(
+        self,
+        table: Table,
+        keep: Callable[[DataFrame], DataFrame],
+        losing: DataFrame,
+        fresh: DataFrame,
+        order: Sequence[str],
+    ) -> None:
+        """:meth:`rewrite` what is ``losing`` rows and :meth:`append` in order, as one write."""
+        folders = self._folders(table, partitions_of(table, losing))
+        self._write(table, fresh, folders, order, staying=keep(self._scan(table, folders)))
+
     def record_batch(self, stream_id: str, batch_id: int) -> None:
         """Note that this change stores a micro-batch, so that a replay can be recognised."""
         self._version.last_batches[stream_id] = batch_id
@@ -246,13 +258,20 @@ class Change(Tables):
         return max(greatest or 0, 0)
 
     def _write(
-        self, table: Table, rows: DataFrame, replaced: Sequence[str], order: Sequence[str] = ()
+        self,
+        table: Table,
+        rows: DataFrame,
+        replaced: Sequence[str],
+        order: Sequence[str] = (),
+        staying: DataFrame | None = None,
     ) -> Written:
         last_id, partitioning = self.last_id(table), table.partitioning
         if order:
             # Rows that tie lie in one folder, so a retried task sends the same ids to each.
             ties = [F.expr(partitioning.value)] if partitioning else []
             numbered = self._complete(table, rows.orderBy(*order, *ties), last_id)
+            if staying is not None:
+                numbered = numbered.union(staying.select(*table.types))
             rows = regroup(numbered, partitioning)
         else:
             rows = self._complete(table, rows, last_id)
