@@ -36,7 +36,7 @@ def encode_pieces(
     stay. With ``verify`` the ids are also decoded, and ``round_trips`` tells whether that gives
     the text again; it doesn't where the model normalises, or for "▁", which stands for a space.
     Time is linear in a text's length. The slowest case is one endless word, since it advances
-    alone, at some 20,000 characters a second.
+    alone, at some 15,000 characters a second.
     """
     model = _read_model(model_file)
 
