@@ -15,12 +15,15 @@ from sunsift.dashboard import screens
 from sunsift.dashboard.pages import filter_issues
 from sunsift.functions.channels import CURRENT, VOLTAGE
 from sunsift.operators.checks import CHECKS, ERROR, WARNING
+from sunsift.operators.date_layouts import DateRules
 from sunsift.plans import (
+    aliases,
     daily_load,
     derived_tables,
     design_load,
     processing,
     removal,
+    replay,
     settings,
     setup,
 )
@@ -33,7 +36,7 @@ from sunsift.plans.uploads import (
     register_files,
 )
 from sunsift.queries.catalog import QUERIES
-from sunsift.schemas import ISSUES, STAGING, UPLOADS
+from sunsift.schemas import DATE_FINDINGS, ISSUES, STAGING, UPLOADS
 from sunsift.session import build_session
 from sunsift.sources import issue_export
 from sunsift.sources.csv_files import read_csv_files
@@ -94,16 +97,17 @@ def load_design(store: Store, args: Namespace) -> int:
 
 def load_daily(store: Store, args: Namespace) -> int:
     """Load daily files into staging, history and string monitoring."""
+    dates = DateRules(args.date_layouts, args.date_formats)
     delivery = _register(store, args, DAILY_FILE)
     load = daily_load.load_and_process if args.validate else daily_load.load_daily
-    load(store, delivery, args.date_formats)
+    load(store, delivery, dates)
     return _report_files(store, delivery, args)
 
 
 def watch(store: Store, args: Namespace) -> None:
     """Load each daily workbook that arrives in a folder, once."""
-    watcher = watch_drop_folder(store, args.folder, args.uploaded_by, args.every, args.date_formats)
-    watcher.awaitTermination()
+    dates = DateRules(args.date_layouts, args.date_formats)
+    watch_drop_folder(store, args.folder, args.uploaded_by, args.every, dates).awaitTermination()
 
 
 def stream(store: Store, args: Namespace) -> None:
@@ -129,6 +133,14 @@ def revalidate(store: Store, args: Namespace) -> None:
     )
 
 
+def replay_history(store: Store, args: Namespace) -> None:
+    """Check purged uploads again from the raw history, and recover the readings that now pass."""
+    outcomes = replay.replay_uploads(store, args.upload_ids or None)
+    outcomes.groupBy("outcome").count().orderBy("outcome").show()
+    if args.output:
+        _report(outcomes, args)
+
+
 def check_sites(store: Store, args: Namespace) -> None:
     """Run only the quick site check, on all of staging."""
     result = processing.validate_sites(store)
@@ -158,9 +170,14 @@ def retire(store: Store, args: Namespace) -> None:
 
 def set_aliases(store: Store, args: Namespace) -> None:
     """Add or change site or inverter aliases from a CSV file with the table's column names."""
-    _ALIAS_EDITS[args.kind](
-        store, store.spark.read.csv(args.path, header=True, escape='"', multiLine=True)
-    )
+    _ALIAS_EDITS[args.kind](store, _read_list(store, args.path))
+
+
+def adopt_aliases(store: Store, args: Namespace) -> None:
+    """Store the aliases suggested for unknown names, and show the rows that each one wins back."""
+    reviewed = _read_list(store, args.reviewed) if args.reviewed else None
+    report = aliases.adopt_suggestions(store, reviewed)
+    _report(report.orderBy(F.col("action") == "added", F.desc("rows_gained"), "raw_name"), args)
 
 
 def set_rule(store: Store, args: Namespace) -> None:
@@ -190,6 +207,11 @@ def show_monitoring(store: Store, args: Namespace) -> None:
     _report_screen(screen, args)
 
 
+def show_sites(store: Store, args: Namespace) -> None:
+    """Show the sites that the monitoring page can be narrowed to."""
+    _report(screens.monitored_sites(store), args)
+
+
 def show_issues(store: Store, args: Namespace) -> None:
     """Show and count those of the newest issues that pass the filters."""
     screen = screens.issues_screen(store, args.upload_id, args.severity, args.issue_type)
@@ -240,6 +262,13 @@ def _parser() -> ArgumentParser:
             dest="date_formats",
             help="also read dates written in this way, such as M/d/yyyy; may be repeated",
         )
+        loader.add_argument(
+            "--date-layout",
+            action="append",
+            default=[],
+            dest="date_layouts",
+            help="read each file in the first of these layouts to fit its first date; repeat it",
+        )
     daily.add_argument(
         "--validate",
         action="store_true",
@@ -252,6 +281,12 @@ def _parser() -> ArgumentParser:
         poller.add_argument("--every", help="keep polling at an interval such as '5 minutes'")
     for job in (add_reporting(process), add(revalidate)):
         job.add_argument("upload_ids", nargs="*", type=int, help="default: all staged")
+    replayer, adopter = add_reporting(replay_history), add_reporting(adopt_aliases)
+    replayer.add_argument("upload_ids", nargs="*", type=int, help="default: all that left staging")
+    adopter.add_argument(
+        "--reviewed",
+        help="adopt only what this CSV file lists by alias_type, site_id, raw_name and target_name",
+    )
     add_reporting(resume)
     add(check_sites)
     add(rebuild).add_argument("table", choices=_REBUILDS)
@@ -259,14 +294,15 @@ def _parser() -> ArgumentParser:
     add_reporting(retract).add_argument("upload_ids", nargs="+", type=int)
     add_reporting(retire).add_argument("site_ids", nargs="+", type=int)
 
-    aliases, rule, export = add(set_aliases), add(set_rule), add(export_issues)
-    aliases.add_argument("kind", choices=_ALIAS_EDITS)
-    aliases.add_argument("path")
+    edits, rule, export = add(set_aliases), add(set_rule), add(export_issues)
+    edits.add_argument("kind", choices=_ALIAS_EDITS)
+    edits.add_argument("path")
     rule.add_argument("check", choices=[check.issue_type for check in CHECKS])
     rule.add_argument("severity", choices=[ERROR, WARNING, "info"])
     export.add_argument("output", help="a folder that doesn't exist yet")
 
     add_reporting(show_uploads)
+    add_reporting(show_sites)
     add_reporting(show_validated)
     for issues in (export, add_reporting(show_issues)):
         issues.add_argument("--upload-id", type=int)
@@ -291,14 +327,21 @@ def _register(
     return register_files(store, file_rows, file_type, args.uploaded_by)
 
 
+def _read_list(store: Store, path: str) -> DataFrame:
+    return store.spark.read.csv(path, header=True, escape='"', multiLine=True)
+
+
 def _report_files(store: Store, delivery: Delivery, args: Namespace) -> int:
-    """Name every file that failed, however many did, and then report on all."""
+    """Name every file that failed or has doubtful dates, however many, and then report on all."""
     files = store.read(UPLOADS).join(delivery.upload_ids, "upload_id", "left_semi")
-    files = files.select("upload_id", "file_name", "status", "remarks")
+    files = files.select("upload_id", "file_name", "status", "remarks", *DATE_FINDINGS)
     has_failed, exit_status = F.col("status") == FAILED, 0
     for file in files.where(has_failed).orderBy("upload_id").toLocalIterator():
         print(f"sunsift: {file.file_name} failed: {file.remarks}", file=sys.stderr)
         exit_status = 1
+    for file in files.where("dates_doubtful").orderBy("upload_id").toLocalIterator():
+        doubt = f"was read as {file.date_layout}, but another layout fits its dates as well"
+        print(f"sunsift: {file.file_name} {doubt}.", file=sys.stderr)
     _report(files.orderBy(has_failed.desc(), "upload_id"), args)
     return exit_status
 
@@ -309,7 +352,7 @@ def _report_uploads(summary: DataFrame, args: Namespace) -> None:
 
 def _report_screen(screen: screens.Screen, args: Namespace) -> None:
     screens.with_titles(screen.counters).show()
-    _report(screen.rows if args.output else screens.with_titles(screen.rows), args)
+    _report(screen.rows if args.output else screens.with_titles(screen.rows.drop("position")), args)
 
 
 def _report(rows: DataFrame, args: Namespace) -> None:

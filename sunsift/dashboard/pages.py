@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from itertools import product
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sunsift.functions.channels import CURRENT, VOLTAGE
@@ -35,6 +35,12 @@ READINGS_SHOWN = 500
 
 ALL_TYPES = "All"
 
+STRING_COUNTERS = {
+    "total_strings": "count(*)",
+    "anomalies": "count_if(is_anomaly)",
+    "avg_deviation": "avg(deviation_percent)",
+}
+
 
 def uploads_page(uploads: DataFrame, size: int = UPLOADS_SHOWN) -> DataFrame:
     """The newest uploads, each with the page's three counters."""
@@ -115,6 +121,12 @@ def filter_issues(
     return _where_equal(issues, upload_id=upload_id, severity=severity, issue_type=issue_type)
 
 
+def with_site_counters(page: DataFrame) -> DataFrame:
+    """Add to each row of a monitoring page the counters shown when its site is chosen."""
+    site = Window.partitionBy("site_name")
+    return page.withColumns({name: F.expr(sql).over(site) for name, sql in STRING_COUNTERS.items()})
+
+
 def monitoring_counters(monitoring: DataFrame) -> DataFrame:
     """The monitoring counters under each of the six choices of type and anomaly filter."""
     chosen = (

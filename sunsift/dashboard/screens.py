@@ -19,7 +19,6 @@ _TITLES = {
     "issue_id": "Issue ID",
     "file_type": "Type",
     "loaded_at": "Uploaded At",
-    "raw_site_id": "Site ID",
     "site_name": "Site",
     "hw_id": "HW ID",
     "inverter_name": "Inverter",
@@ -58,16 +57,19 @@ def monitoring_screen(
     anomalies_only: bool = False,
 ) -> Screen:
     """The page of the stored monitoring table, which outlives staging."""
-    page = pages.monitoring_page(tables.read(MONITORING))
+    page = pages.monitoring_page(tables.read(MONITORING)).drop("raw_site_id")
     return _screen(
         pages.filter_monitoring(page, site_name, measurement_type, anomalies_only),
-        "count(*) AS total_strings",
-        "count_if(is_anomaly) AS anomalies",
-        "round(avg(deviation_percent), 2) AS avg_deviation",
+        *(f"round({sql}, 2) AS {name}" for name, sql in pages.STRING_COUNTERS.items()),
         "count(DISTINCT site_name) AS sites_shown",
     )
 
 
+def monitored_sites(tables: Tables) -> DataFrame:
+    """The sites to choose from on the monitoring page: those of the whole table, by name."""
+    return tables.read(MONITORING).select("site_name").distinct().orderBy("site_name")
+
+
 def issues_screen(
     tables: Tables,
     upload_id: int | None = None,

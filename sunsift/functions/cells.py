@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column
@@ -14,7 +15,10 @@ EMPTY_TEXTS = ("", "nan")
 TRUE_TEXTS = ("true", "yes", "y", "1")
 FALSE_TEXTS = ("false", "no", "n", "0")
 
-_DATE = r"\A(?!0000)(\d{4}-\d\d-\d\d)(?: (?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d)?\z"
+_TIME_OR_END = r"(?: (?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d)?\z"
+_DATE = r"\A(?!0000)(\d{4}-\d\d-\d\d)" + _TIME_OR_END
+# The digits that each field of a date layout stands for.
+_FIELDS = {"yyyy": r"(?!0000)\d{4}", "MM": r"\d\d", "M": r"\d\d?", "dd": r"\d\d", "d": r"\d\d?"}
 _PLAIN_NUMBER = r"\A-?\d++\.?\d*+\z"
 _NUMBER = r"\A[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?\z"
 
@@ -29,14 +33,32 @@ def parse_boolean(cell: Column) -> Column:
     return F.when(text.isin(*TRUE_TEXTS), True).when(text.isin(*FALSE_TEXTS), False)
 
 
-def parse_date(cell: Column, formats: Sequence[str] = ()) -> Column:
-    """A real date written ``yyyy-MM-dd``. A valid time of day may follow and is dropped.
+def parse_date(cell: Column) -> Column:
+    """A real date written ``yyyy-MM-dd``. A valid time of day may follow and is dropped."""
+    return F.regexp_extract(strip(cell), _DATE, 1).try_cast("date")
 
-    Other texts are tried against the ``formats`` in turn, Spark patterns such as ``M/d/yyyy``.
-    """
-    text = strip(cell)
-    standard = F.regexp_extract(text, _DATE, 1).try_cast("date")
-    return F.coalesce(standard, *(F.try_to_date(text, pattern) for pattern in formats))
+
+def parse_date_in(cell: Column, layout: str) -> Column:
+    """:func:`parse_date` for another layout of digits, such as ``d.M.yyyy``."""
+    text, (pattern, in_iso_order) = strip(cell), layout_pattern(layout)
+    reordered = F.regexp_replace(text, pattern, in_iso_order)
+    return F.when(text.rlike(pattern), reordered).try_cast("date")
+
+
+def parse_any_date(cell: Column, formats: Sequence[str]) -> Column:
+    """A date by the first of Spark's patterns, such as ``d MMM yyyy``, that fits."""
+    return F.coalesce(*(F.try_to_date(strip(cell), pattern) for pattern in formats))
+
+
+def layout_pattern(layout: str) -> tuple[str, str]:
+    """A regular expression for dates in a layout, and the replacement that puts the year first."""
+    parts = re.findall(r"y+|M+|d+|[^yMd]", layout)
+    fields = [part[0] for part in parts if part in _FIELDS]
+    if sorted(fields) != sorted("yMd") or sum(map(str.isalpha, parts)) != len(fields):
+        raise ValueError(f"A date layout is made of yyyy, M or MM, and d or dd, unlike {layout!r}.")
+    pieces = (f"({_FIELDS[part]})" if part in _FIELDS else re.escape(part) for part in parts)
+    in_iso_order = "-".join(f"${fields.index(field) + 1}" for field in "yMd")
+    return r"\A" + "".join(pieces) + _TIME_OR_END, in_iso_order
 
 
 def parse_number(cell: Column, sql_type: str, thousands_commas: bool = False) -> Column:

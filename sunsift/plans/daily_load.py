@@ -2,13 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sunsift.functions.sql_text import count_true
 from sunsift.operators.daily_sheets import clean_daily_sheets, header_failures
+from sunsift.operators.date_layouts import ISO_DATES, DateRules
 from sunsift.operators.merge import union_all
 from sunsift.operators.monitoring import channel_means, monitor_by_day
 from sunsift.operators.partitioning import regroup
@@ -31,7 +30,16 @@ from sunsift.plans.uploads import (
     loading,
     locate_uploads,
 )
-from sunsift.schemas import CHANNELS, FILE_ROW, HISTORY, MONITORING, SITES, STAGING, Table
+from sunsift.schemas import (
+    CHANNELS,
+    DATE_FINDINGS,
+    FILE_ROW,
+    HISTORY,
+    MONITORING,
+    SITES,
+    STAGING,
+    Table,
+)
 from sunsift.sources.store import Change, Store, partitions_of
 from sunsift.workspace import materialize, run_together
 
@@ -46,34 +54,33 @@ _REMARKS = "%d rows loaded, %d string monitoring rows built, %d rows of unknown
 _READING_DATES = "collect_set(struct(reading_date)).reading_date AS reading_dates"
 
 
-def load_daily(store: Store, delivery: Delivery, date_formats: Sequence[str] = ()) -> DataFrame:
+def load_daily(store: Store, delivery: Delivery, dates: DateRules = ISO_DATES) -> DataFrame:
     """Load a delivery into staging, history and monitoring, and check its sites.
 
     Re-sent dates and sites replace what was stored; only days that lose a row are rewritten. A file
-    that lacks a required column fails without changing any data. ``date_formats`` admit other ways
-    to write a date. Returns each upload's status and counts.
+    that lacks a required column fails without changing any data. ``dates`` may admit other ways to
+    write a date; the upload table then keeps each file's layout and whether it is doubtful.
+    Returns each upload's status and counts.
     """
     with loading(store, delivery) as change:
-        return apply_daily(change, delivery, date_formats)
+        return apply_daily(change, delivery, dates)
 
 
-def load_and_process(
-    store: Store, delivery: Delivery, date_formats: Sequence[str] = ()
-) -> DataFrame:
+def load_and_process(store: Store, delivery: Delivery, dates: DateRules = ISO_DATES) -> DataFrame:
     """Take a delivery all the way: stage it, keep its history, check it and validate it.
 
     Nothing is replaced by date and site, so a rejected re-send never costs a good reading.
     Returns the processing summary of each upload that has rows.
     """
     with loading(store, delivery) as change:
-        files, uploads, rows = _read_files(change, delivery, date_formats)
+        files, uploads, rows = _read_files(change, delivery, dates)
 
         def restage() -> DataFrame:
             change.rewrite(STAGING, uploads.excluded_from, uploads.rows(change, STAGING))
             return change.append(STAGING, rows, FILE_ROW).rows
 
-        dates = rows.groupBy("upload_id").agg(F.expr(_READING_DATES))
-        dated = files.join(dates, "upload_id", "left")
+        days = rows.groupBy("upload_id").agg(F.expr(_READING_DATES))
+        dated = files.join(days, "upload_id", "left")
         staged, *_ = run_together(
             store.spark,
             restage,
@@ -97,9 +104,9 @@ def stage_with_replacement(store: Store, rows: DataFrame) -> int:
         return offered - change.append(STAGING, not_superseded(rows, claims), FILE_ROW).count
 
 
-def apply_daily(change: Change, delivery: Delivery, date_formats: Sequence[str] = ()) -> DataFrame:
+def apply_daily(change: Change, delivery: Delivery, dates: DateRules = ISO_DATES) -> DataFrame:
     """The work of :func:`load_daily`, as part of a change that the caller publishes."""
-    files, uploads, cleaned = _read_files(change, delivery, date_formats)
+    files, uploads, cleaned = _read_files(change, delivery, dates)
     claims, days = run_together(
         change.spark, lambda: latest_claims(cleaned), lambda: partitions_of(STAGING, cleaned)
     )
@@ -138,7 +145,7 @@ def apply_daily(change: Change, delivery: Delivery, date_formats: Sequence[str]
 
 
 def _read_files(
-    change: Change, delivery: Delivery, date_formats: Sequence[str]
+    change: Change, delivery: Delivery, dates: DateRules
 ) -> tuple[DataFrame, UploadScope, DataFrame]:
     """Each upload with its ``failure``, if any; the others; and their cleaned rows."""
 
@@ -146,9 +153,12 @@ def _read_files(
         files = materialize(union_all([header_failures(delivery.sheet_rows), delivery.unreadable]))
         return files, locate_uploads(change, files.where("failure IS NULL"))
 
-    cleaned = clean_daily_sheets(delivery.sheet_rows, date_formats)
-    judged, rows = run_together(change.spark, judge_files, lambda: materialize(cleaned))
-    return *judged, rows
+    cleaned = clean_daily_sheets(delivery.sheet_rows, dates)
+    (files, uploads), rows = run_together(change.spark, judge_files, lambda: materialize(cleaned))
+    if dates.layouts:
+        findings = rows.select("upload_id", *DATE_FINDINGS).distinct()
+        files = materialize(files.join(findings, "upload_id", "left"))
+    return files, uploads, rows.drop(*DATE_FINDINGS)
 
 
 def _count_by_upload(rows: DataFrame) -> DataFrame:

@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame
 
 from sunsift.analytics.sites import site_daily_health
 from sunsift.operators.monitoring import monitor_by_day
-from sunsift.operators.replacement import latest_claims, not_superseded
+from sunsift.operators.replacement import claimed, latest_claims, not_superseded, unclaimed
 from sunsift.plans.uploads import locate_uploads
 from sunsift.schemas import MONITORING, SITES, STAGING, VALIDATED, Table
-from sunsift.sources.store import Store
-from sunsift.workspace import materialize
+from sunsift.sources.store import Store, partitions_of
+from sunsift.workspace import materialize, run_together
 
 SITE_HEALTH = Table(
     "site_daily_health",
@@ -44,6 +44,18 @@ def rebuild_monitoring(store: Store, keep_superseded: bool = False) -> DataFrame
         return change.append(MONITORING, monitor_by_day(staged)).rows
 
 
+def update_monitoring(store: Store, rows: DataFrame) -> None:
+    """Add the monitoring of cleaned rows as a load does, replacing re-sent dates and sites."""
+    rows = materialize(rows)
+    claims, days = run_together(
+        store.spark, lambda: latest_claims(rows), lambda: partitions_of(MONITORING, rows)
+    )
+    with store.change() as change:
+        outdated = claimed(change.read(MONITORING, missing_ok=True, partitions=days), claims)
+        change.rewrite(MONITORING, lambda stored: unclaimed(stored, claims), outdated)
+        change.append(MONITORING, monitor_by_day(not_superseded(rows, claims)))
+
+
 def rebuild_site_health(store: Store) -> DataFrame:
     """Rebuild the site-by-day table from the validated readings, and return it."""
     with store.change() as change:

@@ -44,13 +44,14 @@ from sunsift.schemas import (
     STAGING,
     UPLOADS,
     VALIDATED,
+    Table,
 )
 from sunsift.sources.literals import literal_rows
 from sunsift.sources.store import Change, Store, Tables, Written
 from sunsift.workspace import materialize, run_together
 
 _REMARKS = "Processed rows=%d, inserted/updated validated=%d, errors=%d, warnings=%d"
-_ISSUE_ORDER = (*FILE_ROW, *READING_KEY)
+ISSUE_ORDER = (*FILE_ROW, *READING_KEY)
 
 
 class SiteCheckResult(NamedTuple):
@@ -71,7 +72,7 @@ def process_uploads(
     upload is named, it cannot displace the rows of a newer one that has been purged.
     """
     with store.change() as change:
-        checked = check_rows(change, _staged(change, upload_ids), checks)
+        checked = check_rows(change, uploaded_rows(change, STAGING, upload_ids), checks)
         return process_checked(change, checked, in_upload_order=upload_ids is not None)
 
 
@@ -88,7 +89,7 @@ def revalidate_uploads(
 ) -> DataFrame:
     """Check staged uploads anew and replace their stored issues. Returns their ids."""
     with store.change() as change:
-        staged = _staged(change, upload_ids)
+        staged = uploaded_rows(change, STAGING, upload_ids)
         uploads = materialize(staged.select("upload_id").distinct())
         issues = materialize(list_issues(check_rows(change, staged, checks)))
         replace_issues(change, locate_uploads(change, uploads), issues)
@@ -113,7 +114,7 @@ def validate_sites(store: Store, rows: DataFrame | None = None) -> SiteCheckResu
         rechecked = lookup(earlier.select("*", line), judged.select(line), ["line"], "left_semi")
         outdated = materialize(rechecked.select("issue_id", "reading_date"))
         current = partial(lookup, table=outdated, on=["issue_id"], how="left_anti")
-        change.exchange(ISSUES, current, outdated, judged.where("NOT passed"), _ISSUE_ORDER)
+        change.exchange(ISSUES, current, outdated, judged.where("NOT passed"), ISSUE_ORDER)
     ((total, passed),) = judged.selectExpr("count(*)", "count_if(passed)").collect()
     return SiteCheckResult(judged, total, passed, total - passed)
 
@@ -201,7 +202,7 @@ def copy_to_history(change: Change, staged: DataFrame, held: DataFrame | None =
 def replace_issues(change: Change, uploads: UploadScope, issues: DataFrame) -> None:
     """Put ``issues``, numbered in file order, in the place of all stored issues of ``uploads``."""
     outdated = uploads.rows(change, ISSUES)
-    change.exchange(ISSUES, uploads.excluded_from, outdated, issues, _ISSUE_ORDER)
+    change.exchange(ISSUES, uploads.excluded_from, outdated, issues, ISSUE_ORDER)
 
 
 def check_and_merge(change: Change, staged: DataFrame, in_upload_order: bool = True) -> Written:
@@ -231,9 +232,10 @@ def merge_validated(change: Change, accepted: DataFrame, in_upload_order: bool =
     )
 
 
-def _staged(tables: Tables, upload_ids: Sequence[int] | None) -> DataFrame:
+def uploaded_rows(tables: Tables, table: Table, upload_ids: Sequence[int] | None) -> DataFrame:
+    """A daily table's rows of these uploads, read from their days alone, or of any upload."""
     if upload_ids is None:
-        return tables.read(STAGING).where("upload_id IS NOT NULL")
+        return tables.read(table).where("upload_id IS NOT NULL")
     ids = sorted(set(upload_ids))
     uploads = locate_uploads(tables, literal_rows(tables.spark, list(zip(ids)), "upload_id bigint"))
-    return tables.read(STAGING, partitions=uploads.days).where(F.col("upload_id").isin(ids))
+    return tables.read(table, partitions=uploads.days).where(F.col("upload_id").isin(ids))

@@ -12,7 +12,14 @@ from pyspark.sql import functions as F
 
 from sunsift.operators.joins import lookup
 from sunsift.operators.merge import union_all
-from sunsift.schemas import ARCHIVED_SHEETS, FAILED_SHEETS, FILE_IDENTITY, UPLOADS, Table
+from sunsift.schemas import (
+    ARCHIVED_SHEETS,
+    DATE_FINDINGS,
+    FAILED_SHEETS,
+    FILE_IDENTITY,
+    UPLOADS,
+    Table,
+)
 from sunsift.sources.listing import file_name_of
 from sunsift.sources.store import Change, ConcurrentChangeError, Store, Tables, partition_name
 from sunsift.workspace import materialize, summarize
@@ -153,20 +160,24 @@ def register_sheets(
 def close_uploads(change: Change, outcomes: DataFrame, processed: bool = False) -> None:
     """Record the ``status`` and ``remarks`` that ``outcomes`` gives for each ``upload_id``.
 
-    Its ``reading_dates``, if it has that column, are added to the known ones.
+    Its ``reading_dates``, if it has that column, are added to the known ones. Findings about the
+    layout of dates, if it has any, are recorded too.
     """
+    findings = [name for name in DATE_FINDINGS if name in outcomes.columns]
     dates = "reading_dates" if "reading_dates" in outcomes.columns else "NULL"
     closing = outcomes.selectExpr(
         "upload_id",
         "status AS new_status",
         "remarks AS new_remarks",
         f"coalesce({dates}, array()) AS new_dates",
+        *(f"{name} AS new_{name}" for name in findings),
     )
     updates = {
         "status": F.col("new_status"),
         "remarks": F.expr(f"left(new_remarks, {MAX_REMARKS_LENGTH})"),
         "reading_dates": F.expr("sort_array(array_union(reading_dates, new_dates))"),
         "processed_at": F.when(F.lit(processed), change.changed_at),
+        **{name: F.col(f"new_{name}") for name in findings},
     }
     is_closed = F.col("new_status").isNotNull()
     closed = {name: F.when(is_closed, new).otherwise(F.col(name)) for name, new in updates.items()}

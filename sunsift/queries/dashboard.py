@@ -4,12 +4,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sunsift.dashboard import pages, trends
+from sunsift.dashboard import pages, screens, trends
 from sunsift.functions.channels import CURRENT
 from sunsift.operators.checks import ERROR
+from sunsift.operators.daily_sheets import clean_daily_sheets
 from sunsift.operators.monitoring import monitor_strings, monitored_rows
-from sunsift.plans.derived_tables import rebuild_site_health
-from sunsift.schemas import ISSUES, SITES, STAGING, UPLOADS, VALIDATED
+from sunsift.plans.derived_tables import rebuild_monitoring, rebuild_site_health, update_monitoring
+from sunsift.schemas import DAILY_SHEETS, ISSUES, SITES, STAGING, UPLOADS, VALIDATED
 from sunsift.sources.issue_export import export_issues, read_issue_export
 from sunsift.sources.store import Store, read_tables
 from sunsift.workspace import scratch_path
@@ -26,6 +27,15 @@ def monitoring_view(spark: SparkSession, folder: str) -> DataFrame:
     return pages.filter_monitoring(page, measurement_type=CURRENT, anomalies_only=True)
 
 
+def stored_monitoring_page(spark: SparkSession, folder: str) -> DataFrame:
+    """The currents on the stored page after the waiting files came, with each site's counters."""
+    source = Store(spark, folder)
+    store = source.working_copy([STAGING])
+    rebuild_monitoring(store, keep_superseded=True)
+    update_monitoring(store, clean_daily_sheets(source.read(DAILY_SHEETS)))
+    return pages.with_site_counters(screens.monitoring_screen(store, measurement_type=CURRENT).rows)
+
+
 def monitoring_metrics(spark: SparkSession, folder: str) -> DataFrame:
     """The monitoring counters over all staged strings, for each choice of filters."""
     return pages.monitoring_counters(monitor_strings(*read_tables(spark, folder, STAGING)))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from sunsift.operators.merge import union_all
 from sunsift.operators.monitoring import MONITORING_COLUMNS
-from sunsift.plans import processing, removal
+from sunsift.plans import aliases, processing, removal, replay
 from sunsift.plans.derived_tables import rebuild_monitoring
 from sunsift.plans.setup import set_up
 from sunsift.plans.uploads import FAILED
@@ -114,6 +114,16 @@ def reprocess_issues(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def replay_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Revalidate the uploads that have left staging, and give what became of each history row."""
+    return replay.replay_uploads(Store(spark, folder).working_copy())
+
+
+def adopt_alias_suggestions(spark: SparkSession, folder: str) -> DataFrame:
+    """Store all suggested aliases, and give how many rejected staged rows each one wins back."""
+    return aliases.adopt_suggestions(Store(spark, folder).working_copy())
+
+
 def set_up_store(spark: SparkSession, folder: str) -> DataFrame:
     """Create the missing tables and default rules, and give the rule settings afterwards."""
     store = Store(spark, folder).working_copy()

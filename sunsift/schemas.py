@@ -20,6 +20,8 @@ FILE_ROW = ("upload_id", "row_no")
 SEND_ORDER = (*FILE_ROW, "staging_id")
 # A file that is saved anew under the same name is another file.
 FILE_IDENTITY = {"storage_path": "string", "file_modified_at": "timestamp", "file_length": "bigint"}
+# What a load that was given date layouts found out about a file.
+DATE_FINDINGS = {"date_layout": "string", "dates_doubtful": "boolean"}
 
 PAYLOAD = {
     "raw_site_id": "string",
@@ -165,6 +167,7 @@ UPLOADS = Table(
         # The days whose folders may hold rows of the upload; null if any may.
         "reading_dates": "array<date>",
         "processed_at": "timestamp",
+        **DATE_FINDINGS,
     },
     id_column="upload_id",
     required=["file_name", "file_type"],

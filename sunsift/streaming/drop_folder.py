@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from itertools import batched
 from typing import NamedTuple
 
@@ -10,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from sunsift.operators.date_layouts import ISO_DATES, DateRules
 from sunsift.operators.joins import lookup
 from sunsift.operators.merge import union_all
 from sunsift.plans.daily_load import apply_daily
@@ -48,7 +48,7 @@ def watch_drop_folder(
     folder: str,
     uploaded_by: str,
     every: str | None = None,
-    date_formats: Sequence[str] = (),
+    dates: DateRules = ISO_DATES,
 ) -> StreamingQuery:
     """Run :func:`load_new_files` once, or ``every`` so often ('5 minutes').
 
@@ -60,7 +60,7 @@ def watch_drop_folder(
         .load(rowsPerBatch=1)
         .writeStream.option("checkpointLocation", scratch_path(store.spark, "clock"))
         .trigger(**trigger_of(every))
-        .foreachBatch(lambda *_: load_new_files(store, folder, uploaded_by, date_formats))
+        .foreachBatch(lambda *_: load_new_files(store, folder, uploaded_by, dates))
         .start()
     )
 
@@ -69,7 +69,7 @@ def load_new_files(
     store: Store,
     folder: str,
     uploaded_by: str,
-    date_formats: Sequence[str] = (),
+    dates: DateRules = ISO_DATES,
     files_per_load: int = FILES_PER_LOAD,
 ) -> None:
     """Load the workbooks in ``folder`` that the log lacks, oldest first, in bounded portions.
@@ -92,7 +92,7 @@ def load_new_files(
             picked = register_files(store, file_rows, DAILY_FILE, uploaded_by, BY_ARRIVAL)
             ignored = files.where(F.col("storage_path").isin(others))
             with store.change() as change:
-                _load(change, _Arrivals(picked, ignored), date_formats)
+                _load(change, _Arrivals(picked, ignored), dates)
 
 
 def load_arriving_sheets(
@@ -130,9 +130,9 @@ def drop_folder_report(tables: Tables) -> DataFrame:
     )
 
 
-def _load(change: Change, arrivals: _Arrivals, date_formats: Sequence[str] = ()) -> None:
+def _load(change: Change, arrivals: _Arrivals, dates: DateRules = ISO_DATES) -> None:
     names = change.read(UPLOADS).select("upload_id", "file_name", *FILE_IDENTITY)
-    loaded = apply_daily(change, arrivals.picked, date_formats).join(names, "upload_id")
+    loaded = apply_daily(change, arrivals.picked, dates).join(names, "upload_id")
     entries = [
         loaded.selectExpr("*", f"IF(status = '{FAILED}', 'failed', 'archived') AS outcome"),
         arrivals.ignored.selectExpr("*", "'ignored' AS outcome", "0L AS rows_loaded"),

@@ -124,11 +124,34 @@ def test_pages_follow_their_filters_also_after_a_purge(run, stored, tmp_path, ca
         "Total Strings": "1", "Anomalies": "1", "Avg Deviation": "-30.0", "Sites Shown": "1"
     }
     assert {("Date", "2026-05-29"), ("String No", "2")} < set(zip(titles, row))
+    assert ", ".join(titles) == (
+        "Upload ID, Site, HW ID, Inverter, Date, String No, Type, Avg Value, Max Current,"
+        " Max Voltage, Deviation %, Anomaly?, Category"
+    )
+    assert shown("show-sites")[1:] == [["Alder"], ["Birch"]]
+    assert shown("replay-history")[1:] == [["rejected", "2"]]
     assert shown("show-issues", "--severity", "error")[1] == ["2", "2", "0", "1"]
     assert shown("show-issues", "--issue-type", "MISSING_DATE")[1] == ["0", "0", "0", "0"]
     assert shown("show-uploads")[1] == ["1", "0", "0"] and shown("show-validated")[1] == ["0"]
 
 
+def test_each_file_is_loaded_in_its_own_date_layout_and_doubts_are_named(
+    run, stored, tmp_path, capsys
+):
+    files = [
+        write_csv(tmp_path / name, daily_sheet(*(reading(reading_date=cell) for cell in cells)))
+        for name, cells in {"a.csv": ["13/1/2024", "2/1/2024"], "b.csv": ["1/3/2024"]}.items()
+    ]
+    layouts = ("--date-layout", "M/d/yyyy", "--date-layout", "d/M/yyyy")
+    assert run("set-up") == run("load-daily", "--csv", *files, *layouts) == 0
+    assert stored(STAGING, "reading_date") == [(day(2),), (day(3),), (day(13),)]
+    assert stored(UPLOADS, "file_name", "date_layout", "dates_doubtful") == [
+        ("a.csv", "d/M/yyyy", False), ("b.csv", "M/d/yyyy", True)
+    ]
+    warnings = capsys.readouterr().err
+    assert "b.csv was read as M/d/yyyy" in warnings and "a.csv was read" not in warnings
+
+
 def test_every_query_is_documented():
     guide = (Path(__file__).parents[1] / "docs" / "queries.md").read_text()
     assert [name for name in QUERIES if f"`{name}`" not in guide] == []
