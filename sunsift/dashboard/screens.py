@@ -5,9 +5,11 @@ from __future__ import annotations
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from sunsift.dashboard import pages
 from sunsift.operators.checks import ERROR, WARNING
+from sunsift.operators.joins import within_range
 from sunsift.plans.uploads import COMPLETED, FAILED
 from sunsift.schemas import ISSUES, MONITORING, UPLOADS, VALIDATED
 from sunsift.sources.store import Tables
@@ -56,8 +58,13 @@ def monitoring_screen(
     measurement_type: str | None = None,
     anomalies_only: bool = False,
 ) -> Screen:
-    """The page of the stored monitoring table, which outlives staging."""
-    page = pages.monitoring_page(tables.read(MONITORING)).drop("raw_site_id")
+    """The page of the stored monitoring table, which outlives staging.
+
+    The page's uploads are first found from their ids alone, so that Parquet skips all older rows.
+    """
+    stored = tables.read(MONITORING)
+    newest = stored.select("upload_id").orderBy(F.desc("upload_id")).limit(pages.STRINGS_SHOWN)
+    page = pages.monitoring_page(within_range(stored, newest, "upload_id")).drop("raw_site_id")
     return _screen(
         pages.filter_monitoring(page, site_name, measurement_type, anomalies_only),
         *(f"round({sql}, 2) AS {name}" for name, sql in pages.STRING_COUNTERS.items()),

@@ -44,7 +44,9 @@ def replay_uploads(
         replayed = lookup(history, materialize(staged), ["upload_id"], "left_anti")
         checked = materialize(check_rows(change, replayed, checks))
         outcomes, _ = run_together(
-            store.spark, lambda: _recover(change, checked), lambda: _renew_issues(change, checked)
+            store.spark,
+            lambda: _recover(change, checked),
+            lambda: _renew_issues(change, checked, uploaded_rows(change, ISSUES, upload_ids)),
         )
     return outcomes
 
@@ -86,7 +88,7 @@ def _recover(change: Change, checked: DataFrame) -> DataFrame:
     )
 
 
-def _renew_issues(change: Change, checked: DataFrame) -> None:
+def _renew_issues(change: Change, checked: DataFrame, earlier: DataFrame) -> None:
     # Within a struct nulls match each other, so lines without a number are recognised as well.
     line = F.struct(*FILE_ROW).alias("line")
     lines = materialize(checked.select(line).distinct())
@@ -94,6 +96,6 @@ def _renew_issues(change: Change, checked: DataFrame) -> None:
     def by_line(issues: DataFrame, how: str) -> DataFrame:
         return lookup(issues.select("*", line), lines, ["line"], how)
 
-    outdated = by_line(change.read(ISSUES, missing_ok=True), "left_semi")
+    outdated = by_line(earlier, "left_semi")
     fresh = list_issues(checked.where("failed_tests != 0"))
     change.exchange(ISSUES, partial(by_line, how="left_anti"), outdated, fresh, ISSUE_ORDER)
