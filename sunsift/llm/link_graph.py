@@ -7,7 +7,7 @@ and Raj, "Web Spam Detection with Anti-Trust Rank", 2006).
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from sunsift.operators.joins import lookup
@@ -42,25 +42,34 @@ def propagate_trust(
             "walk", "target AS host", "0D AS restart", f"{damping}D * share * score AS inflow"
         )
         staying = state.selectExpr("walk", "host", "restart", "0D AS inflow", "inflow AS earlier")
-        state = materialize(
+        state, inflows, change = _store_pass(
             staying.unionByName(arriving.withColumn("earlier", F.lit(0.0)))
             .groupBy("walk", "host")
             .agg(*(F.sum(name).alias(name) for name in ("restart", "inflow", "earlier")))
         )
-        totals = (
-            state.groupBy("walk")
-            .agg(F.expr("sum(inflow) AS inflow"), F.expr("sum(abs(inflow - earlier)) AS change"))
-            .collect()
-        )
-        returning = _per_walk({total.walk: 1 - total.inflow for total in totals})
+        returning = _per_walk({walk: 1 - inflow for walk, inflow in inflows.items()})
         score = F.col("inflow") + returning * F.col("restart")
-        if all(total.change < tolerance for total in totals):
+        if change < tolerance:
             break
     return state.groupBy("host").agg(
         *(F.sum(F.when(F.col("walk") == walk, score).otherwise(0.0)).alias(walk) for walk in _WALKS)
     )
 
 
+def _store_pass(state: DataFrame) -> tuple[DataFrame, dict[str, float], float]:
+    """The stored state, each walk's inflow and the larger change, summed up while it is written."""
+
+    def total(walk: str, value: str) -> Column:
+        return F.expr(f"coalesce(sum(IF(walk = '{walk}', {value}, 0)), 0)")
+
+    observed = Observation()
+    inflows = (total(walk, "inflow").alias(walk) for walk in _WALKS)
+    change = F.greatest(*(total(walk, "abs(inflow - earlier)") for walk in _WALKS))
+    stored = materialize(state.observe(observed, *inflows, change.alias("change")).drop("earlier"))
+    sums = observed.get
+    return stored, {walk: sums[walk] for walk in _WALKS}, sums["change"]
+
+
 def _moves(edges: DataFrame) -> DataFrame:
     """For each walk, the ``share`` of a host's score that goes to each ``target``."""
     directed = edges.where("source != target AND weight > 0").selectExpr(
