@@ -1,41 +1,59 @@
 """Fingerprints of texts as Merkle trees: equal roots prove equality, other branches show edits.
 
-The leaves are the paragraphs, as parted by line feeds. A section ends at a blank line, or after
-one of the paragraphs, one in eight, whose hash says so. Its ends thus depend on content alone,
-and an insertion changes only the section that it falls into.
+Paragraphs are parted by line feeds. A section ends at a blank line, or after one of the paragraphs,
+one in eight, whose hash says so. Its ends thus depend on content alone, and an insertion changes
+only the section that it falls into. The leaves are a paragraph's sentences, parted by the space
+after ``.``, ``!`` or ``?``, so that an edit is also located in a text without line feeds.
 """
 
 from __future__ import annotations
 
+import re
 from collections import Counter
 from collections.abc import Iterator, Sequence
 from hashlib import sha256
-from itertools import islice
 from typing import NamedTuple
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from sunsift.llm.characters import offsets_of
 from sunsift.llm.columns import arrow_struct, in_chunks, valid_text
 from sunsift.operators.ranking import first_per_key
 
-_TREE = """root string,
-    sections array<struct<hash: long, paragraphs: array<struct<hash: long, length: int>>>>"""
+_TREE = """root string, sections array<struct<hash: long, paragraphs: array<struct<
+    hash: long, sentences: array<struct<hash: long, length: int>>>>>>"""
 _SPANS = "array<struct<start: int, end: int>>"
 _COMPARISON = f"equal boolean, likeness double, removed {_SPANS}, added {_SPANS}"
 # Each level hashes under a tag of its own, so that no text can pose as a branch.
-_PARAGRAPH, _SECTION, _ROOT = b"\x00", b"\x01", b"\x02"
+_SENTENCE, _PARAGRAPH, _SECTION, _ROOT = b"\x00", b"\x01", b"\x02", b"\x03"
+_SENTENCE_BREAK = re.compile(r" (?<=[.!?] )")
 _PARAGRAPHS_PER_SECTION = 8
 _TREES_AT_ONCE = 200
 
 
-class _Node(NamedTuple):
-    hash: int
-    start: int
-    end: int
-    children: Sequence[tuple[int, int]] = ()
+class _Level(NamedTuple):
+    """The ``hashes`` of one level of many trees, and where the children of each parent start."""
+
+    hashes: list[int]
+    offsets: list[int]
+
+    def below(self, parents: list[int]) -> dict[int, int]:
+        """The hash of each child of these parents, by its number."""
+        ranges = (range(self.offsets[parent], self.offsets[parent + 1]) for parent in parents)
+        return {node: self.hashes[node] for children in ranges for node in children}
+
+
+class _Forest(NamedTuple):
+    """Many trees, with their texts laid end to end and a separator after every sentence."""
+
+    roots: list[str | None]
+    levels: list[_Level]
+    text_starts: list[int]
+    sentence_starts: list[int]
 
 
 def add_merkle_trees(docs: DataFrame, *, text: str = "text") -> DataFrame:
@@ -70,8 +88,9 @@ def changes_between(old: DataFrame, new: DataFrame, *, doc_id: str = "doc_id") -
 def merkle_tree(text: Column | str) -> Column:
     """A struct of the ``root``, 64 hex digits of SHA-256, and the ``sections`` with ``paragraphs``.
 
-    Branches keep 64 bits of their hashes. A null text counts as empty, which is one empty
-    paragraph. Time and size are linear in the text, however long.
+    Each paragraph lists its ``sentences``. All nodes below the root keep 64 bits of their hashes.
+    A null text counts as empty, which is one empty sentence. Time and size are linear in the text,
+    however long.
     """
 
     def trees(texts: pa.Array) -> list[Sequence]:
@@ -84,94 +103,90 @@ def merkle_tree(text: Column | str) -> Column:
 def compare_trees(old: Column, new: Column) -> Column:
     """What two trees tell of their texts: ``equal``, ``likeness``, ``removed`` and ``added``.
 
-    Only sections that the other tree lacks are opened. Their paragraphs that it lacks too are the
-    edits: ``removed`` spans of the old text and ``added`` spans of the new, neighbours joined. Of
-    repeated paragraphs the earlier ones are matched first, and a moved one is no edit. The likeness
-    is the share of both texts that is unedited, from 0 to 1. A null tree gives nulls.
+    Only sections and paragraphs that the other tree lacks are opened. Their sentences that it lacks
+    too are the edits: ``removed`` spans of the old text and ``added`` spans of the new, neighbours
+    joined. Of repeated nodes the earlier ones are matched first, and a moved one is no edit. The
+    likeness is the share of both texts that is unedited, from 0 to 1. A null tree gives nulls.
     """
 
     def compare(olds: pa.Array, news: pa.Array) -> Iterator[Sequence]:
         for first in range(0, len(olds), _TREES_AT_ONCE):
-            pairs = (_unpack(trees.slice(first, _TREES_AT_ONCE)) for trees in (olds, news))
-            yield list(zip(*map(_compare, *pairs)))
+            before, after = (_unpack(trees.slice(first, _TREES_AT_ONCE)) for trees in (olds, news))
+            yield list(zip(*(_compare(before, after, tree) for tree in range(len(before.roots)))))
 
     return arrow_struct(compare, [old, new], _COMPARISON)
 
 
 def _build_tree(text: str) -> tuple[str, list]:
-    paragraphs = text.split("\n")
+    lines = text.split("\n")
     root, sections = sha256(_ROOT), []
-    section, leaves = sha256(_SECTION), []
-    for number, paragraph in enumerate(paragraphs, 1):
-        digest = sha256(_PARAGRAPH + paragraph.encode()).digest()
+    section, paragraphs = sha256(_SECTION), []
+    for number, line in enumerate(lines, 1):
+        digest, sentences = _build_paragraph(line)
         section.update(digest)
-        leaves.append((_short(digest), len(paragraph)))
-        is_break = not paragraph.strip() or digest[-1] % _PARAGRAPHS_PER_SECTION == 0
-        if is_break or number == len(paragraphs):
+        paragraphs.append((_short(digest), sentences))
+        is_break = not line.strip() or digest[-1] % _PARAGRAPHS_PER_SECTION == 0
+        if is_break or number == len(lines):
             root.update(section.digest())
-            sections.append((_short(section.digest()), leaves))
-            section, leaves = sha256(_SECTION), []
+            sections.append((_short(section.digest()), paragraphs))
+            section, paragraphs = sha256(_SECTION), []
     return root.hexdigest(), sections
 
 
+def _build_paragraph(line: str) -> tuple[bytes, list[tuple[int, int]]]:
+    paragraph, sentences = sha256(_PARAGRAPH), []
+    for sentence in _SENTENCE_BREAK.split(line):
+        digest = sha256(_SENTENCE + sentence.encode()).digest()
+        paragraph.update(digest)
+        sentences.append((_short(digest), len(sentence)))
+    return paragraph.digest(), sentences
+
+
 def _short(digest: bytes) -> int:
     return int.from_bytes(digest[:8], signed=True)
 
 
-def _unpack(trees: pa.StructArray) -> Iterator[tuple[str | None, list[_Node]]]:
-    """Each tree's root and sections. A node's end lies beyond the line feed that follows it."""
-    roots, section_lists = trees.flatten()
-    hashes, paragraph_lists = section_lists.flatten().flatten()
-    leaves = zip(*(field.to_numpy().tolist() for field in paragraph_lists.flatten().flatten()))
-    branches = zip(hashes.to_numpy().tolist(), paragraph_lists.value_lengths().to_numpy().tolist())
-    counts = pc.list_value_length(section_lists).fill_null(0).to_pylist()
-    for root, count in zip(roots.to_pylist(), counts):
-        sections, end = [], 0
-        for section_hash, size in islice(branches, count):
-            paragraphs = list(islice(leaves, size))
-            start, end = end, end + sum(length + 1 for _, length in paragraphs)
-            sections.append(_Node(section_hash, start, end, paragraphs))
-        yield root, sections
-
-
-def _compare(old: tuple[str | None, list[_Node]], new: tuple[str | None, list[_Node]]) -> tuple:
-    (old_root, old_sections), (new_root, new_sections) = old, new
-    if old_root is None or new_root is None:
+def _unpack(trees: pa.StructArray) -> _Forest:
+    roots, below = trees.flatten()
+    levels, first_nodes = [], np.arange(len(trees) + 1)
+    while pa.types.is_nested(below.type):
+        offsets = offsets_of(pc.list_value_length(below).fill_null(0))
+        hashes, below = below.flatten().flatten()
+        levels.append(_Level(hashes.to_numpy().tolist(), offsets.tolist()))
+        first_nodes = offsets[first_nodes]
+    starts = offsets_of(below.to_numpy() + 1)
+    return _Forest(roots.to_pylist(), levels, starts[first_nodes].tolist(), starts.tolist())
+
+
+def _compare(old: _Forest, new: _Forest, tree: int) -> tuple:
+    if old.roots[tree] is None or new.roots[tree] is None:
         return None, None, None, None
-    if old_root == new_root:
+    if old.roots[tree] == new.roots[tree]:
         return True, 1.0, [], []
-    removed, added = _unmatched(*map(_paragraphs, _unmatched(old_sections, new_sections)))
-    edited = sum(node.end - node.start for node in removed + added)
-    likeness = 1 - edited / (old_sections[-1].end + new_sections[-1].end)
-    return False, likeness, _spans(removed), _spans(added)
-
-
-def _unmatched(old: list[_Node], new: list[_Node]) -> tuple[list[_Node], list[_Node]]:
-    def without(nodes: list[_Node], others: list[_Node]) -> list[_Node]:
-        spare, left = Counter(node.hash for node in others), []
-        for node in nodes:
-            if spare.get(node.hash):
-                spare[node.hash] -= 1
-            else:
-                left.append(node)
-        return left
-
-    return without(old, new), without(new, old)
-
-
-def _paragraphs(sections: list[_Node]) -> list[_Node]:
-    paragraphs = []
-    for section in sections:
-        end = section.start
-        for paragraph_hash, length in section.children:
-            start, end = end, end + length + 1
-            paragraphs.append(_Node(paragraph_hash, start, end))
-    return paragraphs
-
-
-def _spans(paragraphs: list[_Node]) -> list[tuple[int, int]]:
-    spans = []
-    for node in paragraphs:
-        follows = spans and spans[-1][1] + 1 == node.start
-        spans.append((spans.pop()[0] if follows else node.start, node.end - 1))
+    gone = come = [tree]
+    for old_level, new_level in zip(old.levels, new.levels):
+        before, after = old_level.below(gone), new_level.below(come)
+        gone, come = _unmatched(before, after), _unmatched(after, before)
+    removed, added = _spans(old, tree, gone), _spans(new, tree, come)
+    edited = sum(end + 1 - start for start, end in removed + added)
+    whole = sum(side.text_starts[tree + 1] - side.text_starts[tree] for side in (old, new))
+    return False, 1 - edited / whole, removed, added
+
+
+def _unmatched(nodes: dict[int, int], others: dict[int, int]) -> list[int]:
+    spare, left = Counter(others.values()), []
+    for node, node_hash in nodes.items():
+        if spare.get(node_hash):
+            spare[node_hash] -= 1
+        else:
+            left.append(node)
+    return left
+
+
+def _spans(forest: _Forest, tree: int, sentences: list[int]) -> list[tuple[int, int]]:
+    spans, starts, origin = [], forest.sentence_starts, forest.text_starts[tree]
+    for sentence in sentences:
+        start, end = starts[sentence] - origin, starts[sentence + 1] - origin - 1
+        follows = spans and spans[-1][1] + 1 == start
+        spans.append((spans.pop()[0] if follows else start, end))
     return spans

@@ -1,5 +1,9 @@
 """Roots tell whether texts are equal, and branches where they differ."""
 
+import random
+import re
+from collections import Counter
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -36,6 +40,32 @@ def test_edits_are_located_by_code_point(spark):
     assert not result.equal and 0.98 < result.likeness < 1
 
 
+def test_an_edit_is_located_within_its_paragraph(spark):
+    old, new = "Añejo one. Two! Is it 3.5? Four.", "Añejo one. Deux 🙂! Is it 3.5? Four. Five."
+    (result,) = compare(spark, (old, new))
+    assert cut_out(old, result.removed) == ["Two!"]
+    assert cut_out(new, result.added) == ["Deux 🙂!", "Five."]
+
+
+def test_descending_the_trees_finds_what_comparing_all_sentences_does(spark):
+    def sentences(*texts):
+        return Counter(part for text in texts for part in re.split(r"\n|(?<=[.!?]) ", text))
+
+    chance, pairs = random.Random(0), []
+    parts = ["a", "b.", "é!", "🙂?", " ", " ", ". ", "\n", "\n\n"]
+    for _ in range(1500):
+        old = chance.choices(parts, k=chance.randrange(80))
+        new = [chance.choice(parts) if chance.random() < 0.05 else part for part in old]
+        pairs.append(("".join(old), "".join(new)))
+    for (old, new), result in zip(pairs, compare(spark, *pairs), strict=True):
+        removed, added = sentences(old) - sentences(new), sentences(new) - sentences(old)
+        assert result.equal == (old == new)
+        assert sentences(*cut_out(old, result.removed)) == removed
+        assert sentences(*cut_out(new, result.added)) == added
+        edited = sum(len(sentence) + 1 for sentence in (removed + added).elements())
+        assert result.likeness == pytest.approx(1 - edited / (len(old) + len(new) + 2))
+
+
 def test_an_insertion_changes_only_its_own_section(spark):
     texts = ["\n".join(PARAGRAPHS), "\n".join([*PARAGRAPHS[:9], "inserted", *PARAGRAPHS[9:]])]
     old, new = (
