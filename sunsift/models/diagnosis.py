@@ -1,7 +1,7 @@
 """Name the likely cause of each weak-string episode from its current and voltage pattern.
 
-There are no labelled faults to learn from, so the causes are told apart by how they act on a
-tracker. Each episode comes with the evidence, for a technician to weigh.
+The causes are told apart by how they act on a tracker, and each episode comes with the evidence,
+for a technician to weigh. :mod:`sunsift.analytics.inspections` scores them against crews' reports.
 """
 
 from __future__ import annotations
@@ -22,6 +22,10 @@ from sunsift.operators.strings import (
 )
 from sunsift.schemas import CHANNELS, VOLTAGES
 
+# A change of this many points from one reading to the next is a jump, and is remembered this long.
+JUMP_POINTS = 8
+MEMORY_DAYS = 30
+
 _LOST_STRINGS = "(-design_deviation / 100 * strings_per_mppt)"
 
 # Each cause with the evidence for it; the first that holds decides.
@@ -41,11 +45,17 @@ CAUSES = (
         f"jitter < 2.5 AND rint({_LOST_STRINGS}) >= 1"
         f" AND abs({_LOST_STRINGS} - rint({_LOST_STRINGS})) <= 0.04 * strings_per_mppt",
     ),
+    # Neither shade, dirt nor a sensor's error takes this much from a tracker that was sound.
+    ("open_string", "design_deviation <= -40 AND (strings_per_mppt > 0 OR onset_step <= -10)"),
     # Shade varies with the weather, and bypass diodes pull the voltage down.
-    ("shading", "jitter >= 2.5 OR voltage_ratio < 0.9"),
+    ("shading", "(jitter >= 2.5 AND design_deviation > -25) OR voltage_ratio < 0.9"),
+    # No whole string is lost, yet the loss is steady and came at once or is too deep for dirt. The
+    # sensor reads low, which a total that merely adds up the channels cannot show.
+    ("sensor_fault", "last_jump <= -10 OR (design_deviation <= -17 AND strings_per_mppt > 0)"),
     # Dirt builds up slowly, so the episode starts without a step.
-    ("soiling", "abs(onset_step) < 5 AND design_deviation > -25"),
-    ("sudden_partial_loss", "onset_step <= -5"),
+    ("soiling", "abs(onset_step) < 5 AND last_jump IS NULL AND design_deviation > -25"),
+    # A small step down, or a string that has lately come and gone: shade, as the sky clears.
+    ("shading", "onset_step <= -5 OR last_jump IS NOT NULL OR jitter >= 2.5"),
 )
 UNKNOWN_CAUSE = "unclear"
 
@@ -55,13 +65,15 @@ def diagnose_faults(
     inverter_aliases: DataFrame,
     rulebook: DataFrame,
     min_days: int = MIN_EPISODE_DAYS,
+    memory_days: int = MEMORY_DAYS,
 ) -> DataFrame:
     """One row per weak-string episode, with its ``cause`` and the evidence.
 
     Medians over the episode: ``deviation`` from the best string; ``design_deviation``, the same per
     installed string; ``voltage_ratio`` to the best tracker; ``jitter``, the change from day to day;
     and ``share_in_total``, how much of the missing current the inverter's total does contain.
-    ``onset_step`` is the change with which the episode began.
+    ``onset_step`` is the change with which the episode began, and ``last_jump`` the latest large
+    one of the ``memory_days`` up to then: a missing day cuts a fault into several episodes.
     """
     columns = ["site_id", "idc_total", *CHANNELS]
     days = with_design(
@@ -69,13 +81,14 @@ def diagnose_faults(
     )
     typical = ("deviation", "design_deviation", "voltage_ratio", "share_in_total")
     episodes = runs_of_days(
-        _weak_readings_with_evidence(days),
+        _weak_readings_with_evidence(days, memory_days),
         STRING,
         "max_by(site_id, reading_date) AS site_id",
         "max_by(strings, reading_date) AS strings_per_mppt",
         *(f"median({name}) AS {name}" for name in typical),
         "median(abs(step)) AS jitter",
         "min_by(step, reading_date) AS onset_step",
+        "min_by(jump, reading_date) AS last_jump",
         "min(current) = max(current) AND min(current) > 0"
         " AND min(best_current) < max(best_current) AS is_frozen",
         "any(ever_produced) AS ever_produced",
@@ -86,11 +99,15 @@ def diagnose_faults(
     )
 
 
-def _weak_readings_with_evidence(days: DataFrame) -> DataFrame:
+def _weak_readings_with_evidence(days: DataFrame, memory_days: int) -> DataFrame:
     per_string = "IF(strings_per_mppt_{n} > 0, current_{n} / strings_per_mppt_{n}, NULL)"
     # Without a rule the plain deviation stands in; a dark inverter tells nothing.
     by_design = f"coalesce(100 * try_divide({per_string}, best_per_string) - 100, deviation_{{n}})"
     before = f"lag(by_design_{{n}}) IGNORE NULLS OVER ({BY_INVERTER})"
+    jump = (
+        f"last(IF(abs(step_{{n}}) >= {JUMP_POINTS}, step_{{n}}, NULL)) IGNORE NULLS"
+        f" OVER ({BY_INVERTER} RANGE {memory_days} PRECEDING)"
+    )
     series = (
         stage_break(with_deviations(days))
         .selectExpr("*", f"{call('greatest', per_tracker(per_string))} AS best_per_string")
@@ -105,12 +122,14 @@ def _weak_readings_with_evidence(days: DataFrame) -> DataFrame:
             *per_tracker(f"by_design_{{n}} - {before} AS step_{{n}}"),
             *per_tracker(f"max(current_{{n}}) OVER ({BY_INVERTER}) AS peak_{{n}}"),
         )
+        .selectExpr("*", *per_tracker(f"{jump} AS jump_{{n}}"))
     )
     readings = expand_strings(
         series,
         strings="strings_per_mppt_{n}",
         design_deviation="by_design_{n}",
         step="step_{n}",
+        jump="jump_{n}",
         ever_produced="peak_{n} > 0",
         voltage="vdc_{n}",
     )

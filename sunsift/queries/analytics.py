@@ -6,7 +6,7 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sunsift.analytics import inverters, sites, sketches, strings
+from sunsift.analytics import inspections, inverters, sites, sketches, strings
 from sunsift.models.behaviour import cluster_strings, describe_clusters
 from sunsift.models.diagnosis import diagnose_faults
 from sunsift.models.expected_current import predict_current
@@ -14,7 +14,16 @@ from sunsift.models.voltage_bands import voltage_bands
 from sunsift.models.weak_forecast import forecast_weak_strings
 from sunsift.models.weather import weather_adjusted
 from sunsift.operators.merge import union_all
-from sunsift.schemas import HISTORY, INVERTER_ALIASES, ISSUES, RULEBOOK, SITES, STAGING, VALIDATED
+from sunsift.schemas import (
+    HISTORY,
+    INSPECTIONS,
+    INVERTER_ALIASES,
+    ISSUES,
+    RULEBOOK,
+    SITES,
+    STAGING,
+    VALIDATED,
+)
 from sunsift.sources.store import read_tables
 
 log = logging.getLogger(__name__)
@@ -136,3 +145,14 @@ def string_behaviour_clusters(spark: SparkSession, folder: str) -> DataFrame:
 def fault_cause_diagnosis(spark: SparkSession, folder: str) -> DataFrame:
     """The likely cause of each weak-string episode, with the evidence."""
     return diagnose_faults(*read_tables(spark, folder, *_WITH_DESIGN))
+
+
+def diagnosis_scorecard(spark: SparkSession, folder: str) -> DataFrame:
+    """How often each diagnosed cause met each finding of the field crews."""
+    reports, *tables = read_tables(spark, folder, INSPECTIONS, *_WITH_DESIGN)
+    return inspections.score_diagnoses(diagnose_faults(*tables), reports)
+
+
+def weak_threshold_review(spark: SparkSession, folder: str) -> DataFrame:
+    """The faults caught and the false alarms under other limits for a weak string."""
+    return inspections.review_thresholds(*read_tables(spark, folder, VALIDATED, INSPECTIONS))

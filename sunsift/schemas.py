@@ -245,6 +245,18 @@ MONITORING = Table(
     id_column="monitoring_id",
     partitioning=BY_DAY,
 )
+# The reports of field crews, which are kept elsewhere and only read here.
+INSPECTIONS = Table(
+    "string_inspections",
+    {
+        "inspection_id": "bigint",
+        "hw_id": "string",
+        "string_number": "int",
+        "inspected_on": "date",
+        "finding": "string",
+    },
+    id_column="inspection_id",
+)
 
 # Files as rows of text cells: those that wait to be loaded, and those that have been.
 DAILY_SHEETS = Table("daily_sheet_rows", _SHEET_ROW)

@@ -7,6 +7,7 @@ import random
 from datetime import UTC, date, datetime, timedelta
 
 from sunsift import schemas
+from sunsift.analytics.inspections import FINDINGS
 from sunsift.operators.checks import CHECKS
 from sunsift.operators.daily_sheets import DAILY_TITLES
 from sunsift.operators.design_sheets import DESIGN_TITLES
@@ -48,7 +49,7 @@ RANGE_CELLS = [
 
 def write_empty_tables(folder):
     tables = (*schemas.CORE_TABLES, schemas.DAILY_SHEETS, schemas.DESIGN_SHEETS)
-    return write_tables(folder, dict.fromkeys(tables, []))
+    return write_tables(folder, dict.fromkeys((*tables, schemas.INSPECTIONS), []))
 
 
 def write_messy_tables(folder, seed):
@@ -69,6 +70,7 @@ def write_messy_tables(folder, seed):
             schemas.ISSUES: maker.issues(),
             schemas.DAILY_SHEETS: maker.daily_sheets(),
             schemas.DESIGN_SHEETS: maker.design_sheets(),
+            schemas.INSPECTIONS: maker.inspections(),
         },
     )
 
@@ -248,6 +250,17 @@ class _Maker(random.Random):
             for _ in range(500)
         ]
 
+    def inspections(self):
+        return [
+            {
+                "hw_id": self.choice([*DEVICES, "H9", None]),
+                "string_number": self.mostly([1, 2, 6], [0, 7, None]),
+                "inspected_on": self.mostly([day(self.randint(1, 20))], [day(50), None]),
+                "finding": self.mostly(FINDINGS, [" Shading\t", "NO_FAULT\xa0", "wasps", "", None]),
+            }
+            for _ in range(500)
+        ]
+
     def name_cell(self, names):
         return self.mostly(names, [f"\xa0{names[0]}\n", f"{names[0]} ", " NaN", "", None])
 

@@ -345,7 +345,10 @@ def test_planted_faults_are_recognised(spark):
         "soiling": ([96, 93, 91, 89, 88, 87, 86], 600),
         "sensor_fault": ([67, 66, 67, 68, 66, 67], 600),
         "fewer_strings_by_design": ([67, 66, 67, 68, 66, 67], 600),
-        "sudden_partial_loss": ([84, 85, 84, 85], 600),
+        "sensor_fault, in the total too": ([84, 85, 84, 85], 600),
+        "sensor_fault, around the limit": ([88, 91, 89, 88, 89], 600),
+        "open_string, one after another": ([67, 33, 33, 20], 600),
+        "shading, in steady sun": ([94, 87, 86, 87], 600),
     }
     rules, rows = [], []
     for cause, (percents, volts) in faults.items():
@@ -365,7 +368,8 @@ def test_planted_faults_are_recognised(spark):
         frame(spark, INVERTER_ALIASES, []),
         frame(spark, RULEBOOK, rules),
     )
-    assert rows_of(diagnosed, "inverter_name", "cause") == sorted(zip(faults, faults))
+    expected = [(name, name.partition(",")[0]) for name in sorted(faults)]
+    assert rows_of(diagnosed, "inverter_name", "cause") == expected
 
 
 def test_every_string_is_nearest_to_the_mean_of_its_own_cluster(spark):
