@@ -1,17 +1,16 @@
 """Fingerprints of texts as Merkle trees: equal roots prove equality, other branches show edits.
 
-Paragraphs are parted by line feeds. A section ends at a blank line, or after one of the paragraphs,
-one in eight, whose hash says so. Its ends thus depend on content alone, and an insertion changes
-only the section that it falls into. The leaves are a paragraph's sentences, parted by the space
-after ``.``, ``!`` or ``?``, so that an edit is also located in a text without line feeds.
+The leaves are the paragraphs, as parted by line feeds. A section ends at a blank line, or after
+one of the paragraphs, one in eight, whose hash says so. Its ends thus depend on content alone,
+and an insertion changes only the section that it falls into. Each leaf also lists quick hashes of
+its sentences, parted by the space after ``.``, ``!`` or ``?``, to narrow an edit down within it.
 """
 
 from __future__ import annotations
 
-import re
-from collections import Counter
 from collections.abc import Iterator, Sequence
 from hashlib import sha256
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -19,8 +18,9 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from xxhash import xxh3_64_intdigest
 
-from sunsift.llm.characters import offsets_of
+from sunsift.llm.characters import BASE, offsets_of
 from sunsift.llm.columns import arrow_struct, in_chunks, valid_text
 from sunsift.operators.ranking import first_per_key
 
@@ -29,31 +29,26 @@ _TREE = """root string, sections array<struct<hash: long, paragraphs: array<stru
 _SPANS = "array<struct<start: int, end: int>>"
 _COMPARISON = f"equal boolean, likeness double, removed {_SPANS}, added {_SPANS}"
 # Each level hashes under a tag of its own, so that no text can pose as a branch.
-_SENTENCE, _PARAGRAPH, _SECTION, _ROOT = b"\x00", b"\x01", b"\x02", b"\x03"
-_SENTENCE_BREAK = re.compile(r" (?<=[.!?] )")
+_PARAGRAPH, _SECTION, _ROOT = b"\x00", b"\x01", b"\x02"
+_SENTENCE_ENDS = ".!?"
 _PARAGRAPHS_PER_SECTION = 8
 _TREES_AT_ONCE = 200
 
 
 class _Level(NamedTuple):
-    """The ``hashes`` of one level of many trees, and where the children of each parent start."""
+    """The nodes of one level of many trees. Keys are equal for equal hashes in the same tree."""
 
-    hashes: list[int]
-    offsets: list[int]
-
-    def below(self, parents: list[int]) -> dict[int, int]:
-        """The hash of each child of these parents, by its number."""
-        ranges = (range(self.offsets[parent], self.offsets[parent + 1]) for parent in parents)
-        return {node: self.hashes[node] for children in ranges for node in children}
+    trees: np.ndarray
+    parents: np.ndarray
+    keys: np.ndarray
 
 
 class _Forest(NamedTuple):
-    """Many trees, with their texts laid end to end and a separator after every sentence."""
+    """Many trees, and the size of each of their sentences with the separator that follows it."""
 
-    roots: list[str | None]
+    roots: pa.Array
     levels: list[_Level]
-    text_starts: list[int]
-    sentence_starts: list[int]
+    sizes: np.ndarray
 
 
 def add_merkle_trees(docs: DataFrame, *, text: str = "text") -> DataFrame:
@@ -92,12 +87,7 @@ def merkle_tree(text: Column | str) -> Column:
     A null text counts as empty, which is one empty sentence. Time and size are linear in the text,
     however long.
     """
-
-    def trees(texts: pa.Array) -> list[Sequence]:
-        built = [_build_tree(text) for text in texts.fill_null("").to_pylist()]
-        return [[root for root, _ in built], [sections for _, sections in built]]
-
-    return in_chunks(trees, valid_text(text), _TREE)
+    return in_chunks(_build_trees, valid_text(text), _TREE)
 
 
 def compare_trees(old: Column, new: Column) -> Column:
@@ -111,82 +101,105 @@ def compare_trees(old: Column, new: Column) -> Column:
 
     def compare(olds: pa.Array, news: pa.Array) -> Iterator[Sequence]:
         for first in range(0, len(olds), _TREES_AT_ONCE):
-            before, after = (_unpack(trees.slice(first, _TREES_AT_ONCE)) for trees in (olds, news))
-            yield list(zip(*(_compare(before, after, tree) for tree in range(len(before.roots)))))
+            yield _compare(*(_unpack(trees.slice(first, _TREES_AT_ONCE)) for trees in (olds, news)))
 
     return arrow_struct(compare, [old, new], _COMPARISON)
 
 
-def _build_tree(text: str) -> tuple[str, list]:
-    lines = text.split("\n")
-    root, sections = sha256(_ROOT), []
-    section, paragraphs = sha256(_SECTION), []
-    for number, line in enumerate(lines, 1):
-        digest, sentences = _build_paragraph(line)
-        section.update(digest)
-        paragraphs.append((_short(digest), sentences))
-        is_break = not line.strip() or digest[-1] % _PARAGRAPHS_PER_SECTION == 0
-        if is_break or number == len(lines):
-            root.update(section.digest())
-            sections.append((_short(section.digest()), paragraphs))
-            section, paragraphs = sha256(_SECTION), []
-    return root.hexdigest(), sections
+def _build_trees(texts: pa.Array) -> list[Sequence]:
+    lines = pc.split_pattern(texts.fill_null(""), "\n")
+    paragraphs, text_offsets = lines.flatten(), lines.offsets.to_numpy()
+    leaves = [sha256(_PARAGRAPH + content).digest() for content in _contents(paragraphs)]
+
+    is_last = np.array([digest[-1] % _PARAGRAPHS_PER_SECTION == 0 for digest in leaves], bool)
+    is_last |= pc.binary_length(pc.utf8_ltrim_whitespace(paragraphs)).to_numpy() == 0
+    is_last[text_offsets[1:] - 1] = True
+    section_offsets = np.append(0, np.flatnonzero(is_last) + 1)
+    root_offsets = section_offsets.searchsorted(text_offsets)
+    branches = _parent_digests(_SECTION, leaves, section_offsets)
+    roots = _parent_digests(_ROOT, branches, root_offsets)
+
+    below = _node_lists(section_offsets, hash=_short(leaves), sentences=_sentences(paragraphs))
+    sections = _node_lists(root_offsets, hash=_short(branches), paragraphs=below)
+    return [[root.hex() for root in roots], sections]
+
 
+def _sentences(paragraphs: pa.Array) -> pa.ListArray:
+    for mark in _SENTENCE_ENDS:
+        paragraphs = pc.replace_substring(paragraphs, f"{mark} ", f"{mark}\n")
+    parted = pc.split_pattern(paragraphs, "\n")
+    hashes = np.fromiter(map(xxh3_64_intdigest, _contents(parted.values)), np.uint64)
+    lengths = pc.utf8_length(parted.values).cast(pa.int32())
+    return _node_lists(parted.offsets.to_numpy(), hash=hashes.view(np.int64), length=lengths)
 
-def _build_paragraph(line: str) -> tuple[bytes, list[tuple[int, int]]]:
-    paragraph, sentences = sha256(_PARAGRAPH), []
-    for sentence in _SENTENCE_BREAK.split(line):
-        digest = sha256(_SENTENCE + sentence.encode()).digest()
-        paragraph.update(digest)
-        sentences.append((_short(digest), len(sentence)))
-    return paragraph.digest(), sentences
 
+def _contents(texts: pa.Array) -> np.ndarray:
+    return texts.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
 
-def _short(digest: bytes) -> int:
-    return int.from_bytes(digest[:8], signed=True)
+
+def _parent_digests(tag: bytes, children: list[bytes], offsets: np.ndarray) -> list[bytes]:
+    families = (children[start:end] for start, end in pairwise(offsets.tolist()))
+    return [sha256(tag + b"".join(family)).digest() for family in families]
+
+
+def _short(digests: list[bytes]) -> np.ndarray:
+    return np.frombuffer(b"".join(digests), ">i8")[::4].astype(np.int64)
+
+
+def _node_lists(offsets: np.ndarray, **fields: Sequence) -> pa.ListArray:
+    nodes = pa.StructArray.from_arrays(list(fields.values()), names=list(fields))
+    return pa.ListArray.from_arrays(offsets, nodes)
 
 
 def _unpack(trees: pa.StructArray) -> _Forest:
     roots, below = trees.flatten()
-    levels, first_nodes = [], np.arange(len(trees) + 1)
+    levels, owners = [], np.arange(len(trees))
     while pa.types.is_nested(below.type):
-        offsets = offsets_of(pc.list_value_length(below).fill_null(0))
+        parents = np.repeat(np.arange(len(below)), pc.list_value_length(below).fill_null(0))
+        owners = owners[parents]
         hashes, below = below.flatten().flatten()
-        levels.append(_Level(hashes.to_numpy().tolist(), offsets.tolist()))
-        first_nodes = offsets[first_nodes]
-    starts = offsets_of(below.to_numpy() + 1)
-    return _Forest(roots.to_pylist(), levels, starts[first_nodes].tolist(), starts.tolist())
-
-
-def _compare(old: _Forest, new: _Forest, tree: int) -> tuple:
-    if old.roots[tree] is None or new.roots[tree] is None:
-        return None, None, None, None
-    if old.roots[tree] == new.roots[tree]:
-        return True, 1.0, [], []
-    gone = come = [tree]
-    for old_level, new_level in zip(old.levels, new.levels):
-        before, after = old_level.below(gone), new_level.below(come)
-        gone, come = _unmatched(before, after), _unmatched(after, before)
-    removed, added = _spans(old, tree, gone), _spans(new, tree, come)
-    edited = sum(end + 1 - start for start, end in removed + added)
-    whole = sum(side.text_starts[tree + 1] - side.text_starts[tree] for side in (old, new))
-    return False, 1 - edited / whole, removed, added
-
-
-def _unmatched(nodes: dict[int, int], others: dict[int, int]) -> list[int]:
-    spare, left = Counter(others.values()), []
-    for node, node_hash in nodes.items():
-        if spare.get(node_hash):
-            spare[node_hash] -= 1
-        else:
-            left.append(node)
-    return left
-
-
-def _spans(forest: _Forest, tree: int, sentences: list[int]) -> list[tuple[int, int]]:
-    spans, starts, origin = [], forest.sentence_starts, forest.text_starts[tree]
-    for sentence in sentences:
-        start, end = starts[sentence] - origin, starts[sentence + 1] - origin - 1
-        follows = spans and spans[-1][1] + 1 == start
-        spans.append((spans.pop()[0] if follows else start, end))
-    return spans
+        keys = hashes.to_numpy().view(np.uint64) + owners.view(np.uint64) * BASE
+        levels.append(_Level(owners, parents, keys))
+    return _Forest(roots, levels, below.to_numpy() + 1)
+
+
+def _compare(old: _Forest, new: _Forest) -> list[pa.Array]:
+    """Descend all pairs of trees together, level by level, into the nodes that stay unmatched."""
+    equal = pc.equal(old.roots, new.roots)
+    removed = added = ~equal.fill_null(True).to_numpy(zero_copy_only=False)
+    for before, after in zip(old.levels, new.levels):
+        removed, added = removed[before.parents], added[after.parents]
+        old_keys, new_keys = before.keys[removed], after.keys[added]
+        removed[np.flatnonzero(removed)] = _is_unmatched(old_keys, new_keys)
+        added[np.flatnonzero(added)] = _is_unmatched(new_keys, old_keys)
+    edited = _size_per_tree(old, removed) + _size_per_tree(new, added)
+    likeness = 1 - edited / np.maximum(_size_per_tree(old) + _size_per_tree(new), 1)
+    results = (pa.array(likeness), _spans(old, removed), _spans(new, added))
+    return [equal, *(pc.if_else(equal.is_valid(), result, None) for result in results)]
+
+
+def _is_unmatched(keys: np.ndarray, others: np.ndarray) -> np.ndarray:
+    """Whether a key has already occurred as often as it does among ``others``."""
+    order, unmatched = np.argsort(keys, kind="stable"), np.empty(len(keys), bool)
+    keys, others = keys[order], np.sort(others)
+    earlier = np.arange(len(keys)) - keys.searchsorted(keys)
+    unmatched[order] = earlier >= others.searchsorted(keys, "right") - others.searchsorted(keys)
+    return unmatched
+
+
+def _size_per_tree(forest: _Forest, chosen: np.ndarray | bool = True) -> np.ndarray:
+    return np.bincount(forest.levels[-1].trees, forest.sizes * chosen, len(forest.roots))
+
+
+def _spans(forest: _Forest, chosen: np.ndarray) -> pa.ListArray:
+    """The runs of chosen sentences in each text."""
+    trees, places = forest.levels[-1].trees, offsets_of(forest.sizes)
+    continues = np.zeros(len(chosen) + 1, bool)
+    continues[1:-1] = chosen[1:] & chosen[:-1] & (trees[1:] == trees[:-1])
+    firsts, lasts = (np.flatnonzero(chosen & ~side) for side in (continues[:-1], continues[1:]))
+    origins = places[trees.searchsorted(trees[firsts])]
+    return _node_lists(
+        trees[firsts].searchsorted(np.arange(len(forest.roots) + 1)),
+        start=(places[firsts] - origins).astype(np.int32),
+        end=(places[lasts + 1] - origins - 1).astype(np.int32),
+    )
