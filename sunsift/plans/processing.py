@@ -20,7 +20,7 @@ from sunsift.operators.checks import (
 from sunsift.operators.joins import lookup, within_range
 from sunsift.operators.merge import union_all, upsert
 from sunsift.operators.names import MasterData
-from sunsift.operators.partitioning import regroup
+from sunsift.operators.partitioning import regroup, spread
 from sunsift.operators.ranking import first_per_key
 from sunsift.operators.site_check import check_sites
 from sunsift.plans.uploads import (
@@ -125,7 +125,7 @@ def check_rows(
     """Run the checks against the master data and the rule settings of a store."""
     if checks is None:
         checks = configure_checks(tables.read(RULE_CONFIG))
-    return run_checks(staged, checks, MasterData.of(tables))
+    return run_checks(spread(staged, SEND_ORDER), checks, MasterData.of(tables))
 
 
 def process_checked(change: Change, checked: DataFrame, in_upload_order: bool = True) -> DataFrame:
