@@ -24,7 +24,22 @@ def upsert(
     The incoming columns replace the stored ones, nulls included. Other columns, such as the id,
     stay as stored and are null in added rows. ``only_if`` is a SQL condition on the ``old`` and
     the ``new`` row that a stored row must meet to be overwritten.
+
+    If only ``incoming`` is small enough to broadcast, the stored rows that it leaves alone are not
+    shuffled.
     """
+    if fits_broadcast(stored) or not fits_broadcast(incoming):
+        return _merge_all(stored, incoming, keys, only_if)
+    touched, untouched = (
+        lookup(stored, incoming.select(*keys), keys, how).select(*stored.columns)
+        for how in ("left_semi", "left_anti")
+    )
+    return untouched.union(_merge_all(touched, incoming, keys, only_if))
+
+
+def _merge_all(
+    stored: DataFrame, incoming: DataFrame, keys: Sequence[str], only_if: str
+) -> DataFrame:
     old = stored.selectExpr("*", "true AS present").alias("old")
     new = incoming.selectExpr("*", "true AS present").alias("new")
     takes_new = f"new.present AND (old.present IS NULL OR ({only_if}))"

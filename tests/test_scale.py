@@ -12,6 +12,7 @@ from sunsift.audits.readings import reconcile_history
 from sunsift.operators.checks import list_issues
 from sunsift.operators.joins import lookup
 from sunsift.operators.large_groups import exact_medians
+from sunsift.operators.merge import upsert
 from sunsift.operators.monitoring import monitor_strings
 from sunsift.operators.ranking import first_per_key, with_position
 from sunsift.plans.processing import check_rows
@@ -49,6 +50,24 @@ def test_picking_a_row_per_key_reduces_before_the_shuffle(spark):
     assert "WindowGroupLimit" in before_shuffle
 
 
+def test_a_small_upsert_leaves_the_other_stored_rows_where_they_are(spark, settings):
+    stored = spark.range(5000).selectExpr("id", "nullif(id, 0) AS key", "'b' AS text")
+    changes = [(None, "c"), (1, "a"), (2, "c"), (3, None), (-1, "a")]
+    incoming = literal_rows(spark, changes, "key long, text string")
+    arguments = (stored, incoming, ["key"], "new.text IS NULL OR new.text > old.text")
+
+    settings({"spark.sql.autoBroadcastJoinThreshold": "10k"})
+    merged = upsert(*arguments)
+    untouched = final_plan(merged).partition("Range")[0]
+    assert "LeftAnti" in untouched and "Exchange" not in untouched
+    rows = rows_of(merged)
+    assert rows[:6] == [
+        (None, None, "c"), (None, -1, "a"), (0, None, "b"), (1, 1, "b"), (2, 2, "c"), (3, 3, None)
+    ]
+    settings(NOTHING_BROADCAST)
+    assert rows == rows_of(upsert(*arguments))
+
+
 def test_monitoring_shuffles_once_before_it_expands_and_reads_only_its_columns(spark, messy):
     plan = final_plan(monitor_strings(Store(spark, messy).read(STAGING)))
     after_shuffle, before_shuffle = plan.split("Exchange")
