@@ -17,7 +17,8 @@ from sunsift.functions.channels import (
     ticks,
 )
 from sunsift.functions.sql_text import any_null, call, round4
-from sunsift.operators.partitioning import regroup
+from sunsift.operators.partitioning import in_day_order, regroup
+from sunsift.operators.sieve import sieve_of_repeats, sift
 from sunsift.schemas import CHANNELS, CURRENTS, READING_KEY, TRACKERS, VOLTAGES
 
 # One inverter-day as one upload reports it.
@@ -61,22 +62,44 @@ def channel_means(readings: DataFrame) -> DataFrame:
 
 def channel_sums(readings: DataFrame) -> DataFrame:
     """Each group's ``<channel>_sum`` in ticks and ``<channel>_count``, which can be merged."""
-    return _per_channel(_in_ticks(readings), "sum({0}) AS {0}_sum", "count({0}) AS {0}_count")
+    alone, others = map(_in_ticks, _alone_and_others(readings))
+    sums = _per_channel(others, "sum({0}) AS {0}_sum", "count({0}) AS {0}_count")
+    return sums.union(_each_channel(alone, "{0}", "bigint({0} IS NOT NULL)"))
 
 
 def means_of_sums(sums: DataFrame) -> DataFrame:
     """The :func:`channel_means` of readings whose :func:`channel_sums` were taken in portions."""
-    return _per_channel(sums, "try_divide(sum({0}_sum), sum({0}_count)) AS {0}")
+    alone, others = _alone_and_others(sums)
+    means = _per_channel(others, "try_divide(sum({0}_sum), sum({0}_count)) AS {0}")
+    return means.union(_each_channel(alone, "try_divide({0}_sum, {0}_count)"))
 
 
 def label_strings(means: DataFrame) -> DataFrame:
     """Expand the rows of :func:`channel_means` into strings with deviation and labels."""
-    strings = means.selectExpr(
+    return _label(_with_best(means).selectExpr("*", "posexplode_outer(means) AS (channel, mean)"))
+
+
+def label_by_day(means: DataFrame) -> DataFrame:
+    """:func:`label_strings` for writing: moved and sorted by day while the rows are still wide.
+
+    A join with the channel numbers keeps that order. After a generator, Spark would sort the
+    twelvefold rows once more.
+    """
+    channels = means.sparkSession.range(0, len(CHANNELS), 1, 1).selectExpr("int(id) AS channel")
+    strings = in_day_order(_with_best(means)).crossJoin(F.broadcast(channels))
+    return _label(strings.selectExpr("*", "means[channel] AS mean"))
+
+
+def _with_best(means: DataFrame) -> DataFrame:
+    return means.selectExpr(
         *MONITORING_GROUP,
         f"{call('array', CHANNELS)} AS means",
         f"{call('greatest', CURRENTS)} AS best_current",
         f"{call('greatest', VOLTAGES)} AS best_voltage",
-    ).selectExpr("*", "posexplode_outer(means) AS (channel, mean)")
+    )
+
+
+def _label(strings: DataFrame) -> DataFrame:
     is_current = f"channel < {len(TRACKERS)}"
     best = f"IF({is_current}, best_current, best_voltage)"
     return (
@@ -102,6 +125,16 @@ def _in_ticks(readings: DataFrame) -> DataFrame:
     return monitored_rows(readings).selectExpr(*MONITORING_GROUP, *channels)
 
 
+def _alone_and_others(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows that are surely a group of their own, and so need no aggregate; and the others."""
+    return sift(rows, MONITORING_GROUP, sieve_of_repeats(rows, MONITORING_GROUP))
+
+
+def _each_channel(rows: DataFrame, *values: str) -> DataFrame:
+    figures = (value.format(name) for name in CHANNELS for value in values)
+    return rows.selectExpr(*MONITORING_GROUP, *figures)
+
+
 def _per_channel(rows: DataFrame, *aggregates: str) -> DataFrame:
     figures = (F.expr(aggregate.format(name)) for name in CHANNELS for aggregate in aggregates)
     return rows.groupBy(*MONITORING_GROUP).agg(*figures)

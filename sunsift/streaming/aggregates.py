@@ -20,7 +20,7 @@ from sunsift.operators.merge import replace_groups, union_all
 from sunsift.operators.monitoring import (
     MONITORING_GROUP,
     channel_sums,
-    label_strings,
+    label_by_day,
     means_of_sums,
 )
 from sunsift.operators.partitioning import regroup
@@ -80,7 +80,8 @@ def keep_monitoring_current(
             stored = change.read(table, missing_ok=True, partitions=days)
             return lookup(stored, groups, MONITORING_GROUP, "left_semi")
 
-        means = means_of_sums(union_all([sums, known(CHANNEL_SUMS)]))
+        earlier = [materialize(known(CHANNEL_SUMS))] if change.has(CHANNEL_SUMS) else []
+        means = means_of_sums(union_all([sums, *earlier]))
         change.rewrite(
             MONITORING,
             lambda stored: lookup(stored, groups, MONITORING_GROUP, "left_anti"),
@@ -88,7 +89,7 @@ def keep_monitoring_current(
         )
         run_together(
             store.spark,
-            lambda: change.append(MONITORING, label_strings(regroup(means))),
+            lambda: change.append(MONITORING, label_by_day(means)),
             lambda: change.append(CHANNEL_SUMS, regroup(sums)),
         )
 
