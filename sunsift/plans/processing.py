@@ -17,11 +17,12 @@ from sunsift.operators.checks import (
     list_issues,
     run_checks,
 )
-from sunsift.operators.joins import lookup, within_range
+from sunsift.operators.joins import fits_broadcast, lookup, within_range
 from sunsift.operators.merge import union_all, upsert
 from sunsift.operators.names import MasterData
 from sunsift.operators.partitioning import regroup, spread
 from sunsift.operators.ranking import first_per_key
+from sunsift.operators.sieve import sieve_of, sieve_of_repeats, sift
 from sunsift.operators.site_check import check_sites
 from sunsift.plans.uploads import (
     COMPLETED,
@@ -179,7 +180,8 @@ def copy_to_history(change: Change, staged: DataFrame, held: DataFrame | None =
     """Append the staged lines that the history, or its part that is ``held``, lacks, each once.
 
     Rows without a row number can't be recognised and are always copied. The few lines that are
-    held already or staged twice are found from the keys alone.
+    held already or staged twice are found from the keys alone. If they are too many to broadcast,
+    the other rows still stay out of the join.
     """
     staged = staged.where("upload_id IS NOT NULL").selectExpr("staging_id", *FILE_ROW, *PAYLOAD)
     if held is None:
@@ -196,7 +198,11 @@ def copy_to_history(change: Change, staged: DataFrame, held: DataFrame | None =
         .where("copies > 1 AND staged_copies > 0")
     )
     is_new = "copies IS NULL OR (copies = staged_copies AND staging_id = first_copy)"
-    return change.append(HISTORY, regroup(lookup(staged, repeated, FILE_ROW).where(is_new)))
+    unseen = []
+    if not fits_broadcast(repeated):
+        *unseen, staged = sift(staged, FILE_ROW, sieve_of(repeated, FILE_ROW))
+    new = lookup(staged, repeated, FILE_ROW).where(is_new)
+    return change.append(HISTORY, regroup(union_all([new, *unseen])))
 
 
 def replace_issues(change: Change, uploads: UploadScope, issues: DataFrame) -> None:
@@ -215,21 +221,33 @@ def merge_validated(change: Change, accepted: DataFrame, in_upload_order: bool =
     """Upsert the newest accepted row of each reading into the validated table.
 
     Unless uploads are processed ``in_upload_order``, a row yields to a newer one that an earlier
-    merge has stored.
+    merge has stored. In a large table, only rows that may share their key are ranked and joined.
     """
-    winners = first_per_key(accepted, READING_KEY, [F.desc(name) for name in SEND_ORDER])
-    incoming = winners.selectExpr(
-        "site_id", *PAYLOAD, "warning_count", *(f"{name} AS source_{name}" for name in SEND_ORDER)
-    ).withColumn("updated_at", change.changed_at)
+
+    def incoming(rows: DataFrame) -> DataFrame:
+        sources = (f"{name} AS source_{name}" for name in SEND_ORDER)
+        values = rows.selectExpr("site_id", *PAYLOAD, "warning_count", *sources)
+        return values.withColumn("updated_at", change.changed_at)
 
     def source(side: str) -> str:
         return f"struct({', '.join(f'{side}.source_{name}' for name in SEND_ORDER)})"
 
     is_newer = f"old.source_staging_id IS NULL OR {source('new')} >= {source('old')}"
     overwrites = "true" if in_upload_order else is_newer
-    return change.rewrite(
-        VALIDATED, lambda stored: upsert(stored, incoming, READING_KEY, overwrites), accepted
-    )
+
+    def merge(stored: DataFrame, sent: DataFrame) -> DataFrame:
+        winners = first_per_key(sent, READING_KEY, [F.desc(name) for name in SEND_ORDER])
+        return upsert(stored, incoming(winners), READING_KEY, overwrites)
+
+    def edit(stored: DataFrame) -> DataFrame:
+        if fits_broadcast(stored):
+            return merge(stored, accepted)
+        shared = materialize(sieve_of_repeats(union_all([stored, accepted]), READING_KEY))
+        untouched, contested = sift(stored, READING_KEY, shared)
+        added, contending = sift(accepted, READING_KEY, shared)
+        return union_all([merge(contested, contending), untouched, incoming(added)])
+
+    return change.rewrite(VALIDATED, edit, accepted)
 
 
 def uploaded_rows(tables: Tables, table: Table, upload_ids: Sequence[int] | None) -> DataFrame:

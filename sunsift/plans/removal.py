@@ -79,12 +79,20 @@ def purge_staging(store: Store, through_upload_id: int | None = None) -> DataFra
 
 
 def _held_uploads(staged: DataFrame, history: DataFrame) -> DataFrame:
-    """Each upload's ``staged_rows`` and whether they are ``all_held``, by aggregates alone."""
-    row = [*FILE_ROW, *PAYLOAD]
+    """Each upload's ``staged_rows`` and whether they are ``all_held``, by aggregates alone.
+
+    A row's values travel as their SHA-256 digest. Names enter it in hex, so that none can pass for
+    a separator or for a null.
+    """
+    values = (
+        f"coalesce({'hex' if sql_type == 'string' else 'string'}({name}), 'null')"
+        for name, sql_type in PAYLOAD.items()
+    )
+    row = [*FILE_ROW, f"unhex(sha2(concat_ws(',', {', '.join(values)}), 256)) AS digest"]
     sides = [staged.selectExpr(*row, "1 AS staged"), history.selectExpr(*row, "1 AS held")]
     return (
         union_all(sides)
-        .groupBy(*row)
+        .groupBy(*FILE_ROW, "digest")
         .agg(F.expr("count(staged) AS staged"), F.expr("count(held) AS held"))
         .where("staged > 0")
         .groupBy("upload_id")
