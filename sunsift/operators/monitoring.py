@@ -17,7 +17,7 @@ from sunsift.functions.channels import (
     ticks,
 )
 from sunsift.functions.sql_text import any_null, call, round4
-from sunsift.operators.partitioning import in_day_order, regroup
+from sunsift.operators.partitioning import in_day_order
 from sunsift.operators.sieve import sieve_of_repeats, sift
 from sunsift.schemas import CHANNELS, CURRENTS, READING_KEY, TRACKERS, VOLTAGES
 
@@ -45,8 +45,9 @@ def monitor_strings(readings: DataFrame) -> DataFrame:
 
 
 def monitor_by_day(readings: DataFrame) -> DataFrame:
-    """:func:`monitor_strings` for writing: regrouped by day while the rows are still wide."""
-    return label_strings(regroup(channel_means(readings)))
+    """:func:`monitor_strings` for writing. A reading that is its own group is shuffled once."""
+    alone, others = _alone_and_others(readings)
+    return label_by_day(channel_means(others).union(_in_ticks(alone)))
 
 
 def monitored_rows(readings: DataFrame) -> DataFrame:
