@@ -76,7 +76,7 @@ def load_and_process(store: Store, delivery: Delivery, dates: DateRules = ISO_DA
         files, uploads, rows = _read_files(change, delivery, dates)
 
         def restage() -> DataFrame:
-            change.rewrite(STAGING, uploads.excluded_from, uploads.rows(change, STAGING))
+            change.prune(STAGING, uploads.excluded_from, uploads.rows(change, STAGING))
             return change.append(STAGING, rows, FILE_ROW).rows
 
         days = rows.groupBy("upload_id").agg(F.expr(_READING_DATES))
@@ -100,7 +100,7 @@ def stage_with_replacement(store: Store, rows: DataFrame) -> int:
     with store.change() as change:
         outdated = claimed(change.read(STAGING, partitions=partitions_of(STAGING, rows)), claims)
         offered = union_all([outdated, rows]).count()
-        change.rewrite(STAGING, lambda stored: unclaimed(stored, claims), outdated)
+        change.prune(STAGING, lambda stored: unclaimed(stored, claims), outdated)
         return offered - change.append(STAGING, not_superseded(rows, claims), FILE_ROW).count
 
 
@@ -122,7 +122,7 @@ def apply_daily(change: Change, delivery: Delivery, dates: DateRules = ISO_DATES
         return uploads.excluded_from(unclaimed(stored, claims))
 
     def replace(table: Table, fresh: DataFrame) -> None:
-        change.rewrite(table, current, outdated(table))
+        change.prune(table, current, outdated(table))
         change.append(table, fresh)
 
     def close() -> DataFrame:

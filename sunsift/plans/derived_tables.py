@@ -38,7 +38,7 @@ def rebuild_monitoring(store: Store, keep_superseded: bool = False) -> DataFrame
         if change.has(MONITORING):
             ids = materialize(staged.select("upload_id").dropna().distinct())
             uploads = locate_uploads(change, ids)
-            change.rewrite(MONITORING, uploads.excluded_from, uploads.rows(change, MONITORING))
+            change.prune(MONITORING, uploads.excluded_from, uploads.rows(change, MONITORING))
         if not keep_superseded:
             staged = not_superseded(staged, latest_claims(staged))
         return change.append(MONITORING, monitor_by_day(staged)).rows
@@ -52,7 +52,7 @@ def update_monitoring(store: Store, rows: DataFrame) -> None:
     )
     with store.change() as change:
         outdated = claimed(change.read(MONITORING, missing_ok=True, partitions=days), claims)
-        change.rewrite(MONITORING, lambda stored: unclaimed(stored, claims), outdated)
+        change.prune(MONITORING, lambda stored: unclaimed(stored, claims), outdated)
         change.append(MONITORING, monitor_by_day(not_superseded(rows, claims)))
 
 

@@ -70,7 +70,7 @@ def purge_staging(store: Store, through_upload_id: int | None = None) -> DataFra
             .selectExpr("upload_id", "rows_purged", "staged_rows - rows_purged AS rows_left")
         )
         purged = report.where("rows_purged > 0").select("upload_id")
-        change.rewrite(
+        change.prune(
             STAGING,
             lambda stored: lookup(stored, purged, ["upload_id"], "left_anti"),
             touching=lookup(staged, purged, ["upload_id"], "left_semi"),
@@ -128,6 +128,6 @@ def _detach(change: Change, link: Link, ids: DataFrame) -> tuple[str, int, int,
     marked = mark(change.read(link.child))
     ((before, hit),) = marked.selectExpr("count(*)", "count(removed)").collect()
     if hit:
-        change.rewrite(link.child, edit, touching=marked.where("removed"))
+        change.prune(link.child, edit, touching=marked.where("removed"))
     deleted, unlinked = (hit, 0) if link.cascades else (0, hit)
     return link.child.name, before, deleted, unlinked, change.read(link.child).count()

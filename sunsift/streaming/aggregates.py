@@ -82,7 +82,7 @@ def keep_monitoring_current(
 
         earlier = [materialize(known(CHANNEL_SUMS))] if change.has(CHANNEL_SUMS) else []
         means = means_of_sums(union_all([sums, *earlier]))
-        change.rewrite(
+        change.prune(
             MONITORING,
             lambda stored: lookup(stored, groups, MONITORING_GROUP, "left_anti"),
             touching=known(MONITORING),
