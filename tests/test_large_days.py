@@ -6,8 +6,11 @@ import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from sunsift.operators.partitioning import in_portions
+from sunsift.plans.daily_load import load_daily
 from sunsift.plans.derived_tables import update_monitoring
-from sunsift.schemas import MONITORING, STAGING
+from sunsift.plans.uploads import DAILY_FILE, register_sheets
+from sunsift.schemas import CHANNELS, DAILY_SHEETS, MONITORING, STAGING
+from tests.sample_files import daily_sheet, sheet_rows
 from tests.support import day, frame, reading, rows_of
 
 STORED_ROWS = 800_000
@@ -40,6 +43,13 @@ def test_no_task_rewrites_a_whole_day_of_monitoring(spark, store):
     assert_alder_was_replaced_in_portions(store, MONITORING)
 
 
+def test_no_task_of_a_load_rewrites_a_whole_day_of_staging(spark, store):
+    store_one_large_day(store, STAGING, CHANNELS)
+    sheets = frame(spark, DAILY_SHEETS, sheet_rows(2, daily_sheet(reading(currents=[5]))))
+    load_daily(store, register_sheets(store, sheets, DAILY_FILE, "tester"))
+    assert_alder_was_replaced_in_portions(store, STAGING)
+
+
 def test_portions_keep_repeated_rows_and_those_without_id_or_date(spark):
     rows = [reading(on=on, staging_id=n) for on in (1, 1, 2, None) for n in (-7, 1, 2, None)]
     stored = frame(spark, STAGING, rows)
