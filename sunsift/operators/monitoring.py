@@ -56,6 +56,18 @@ def monitored_rows(readings: DataFrame) -> DataFrame:
     return readings.where(f"NOT {any_null(required)}")
 
 
+def string_counts(readings: DataFrame) -> DataFrame:
+    """How many monitoring rows each group yields, as ``strings``, without working them out.
+
+    A reading is reduced to one bit per channel, and only those that may share a group are merged.
+    """
+    bits = " | ".join(f"IF({name} IS NULL, 0, {1 << n})" for n, name in enumerate(CHANNELS))
+    filled = monitored_rows(readings).selectExpr(*MONITORING_GROUP, f"{bits} AS filled")
+    alone, others = _alone_and_others(filled)
+    merged = others.groupBy(*MONITORING_GROUP).agg(F.expr("bit_or(filled) AS filled"))
+    return merged.union(alone).selectExpr(*MONITORING_GROUP, "bit_count(filled) AS strings")
+
+
 def channel_means(readings: DataFrame) -> DataFrame:
     """Each group's mean of every channel, in ticks."""
     return _per_channel(_in_ticks(readings), "avg({0}) AS {0}")
